@@ -26,9 +26,10 @@ SETTLED_DAYS = 35
 COVERAGE = 0.9
 # After a longer silence, a place's increase is a backlog and not that day's cases.
 MAX_GAP_DAYS = 14
-# A size class with fewer settled examples borrows the range of all countries.
+# Errors are compared among dates that are alike. With fewer examples than this, all dates count.
 MIN_CLASS_EXAMPLES = 100
 
+_NOTABLE_SHARE = 0.05
 # The age under which the triangle holds what is known on the as-of date.
 _LATEST = 0
 _COUNTRY_DAY = ("country_region", "report_date")
@@ -75,7 +76,7 @@ def development_triangle(
     """Per country, date and ``age_days``: the new cases ``reported`` by then, and the ``latest``.
 
     New cases are the increases of places over their previous known report. ``awaited`` is the usual
-    cases of the places that were still expected at that age.
+    cases of the places that were still expected at that age, and ``scale`` the size of the day.
     """
     day = F.unix_date("report_date")
     by_day = Window.partitionBy(*PLACE).orderBy(day)
@@ -112,29 +113,98 @@ def development_triangle(
         return F.struct(age.alias("age_days"), new_cases_on(when).alias("reported"))
 
     ages = F.sequence(F.lit(_LATEST), F.lit(max_age))
-    is_latest = F.col("age_days") == _LATEST
-    country_days = Window.partitionBy("country_region").orderBy(day)
-
-    def latest(column: str, days_ago: int) -> Column:
-        that_day = country_days.rangeBetween(-days_ago, -days_ago)
-        return F.zeroifnull(F.max(F.when(is_latest, F.col(column))).over(that_day))
-
-    return (
+    cells = (
         versions.select(*_COUNTRY_DAY, "usual", "expected", F.inline(F.transform(ages, cell)))
         .groupBy(*_COUNTRY_DAY, "age_days")
         .agg(
-            F.zeroifnull(F.sum("reported")).alias("reported"),
             F.count("reported").alias("n_places"),
+            F.sum("reported").alias("reported"),
             F.sum("usual").alias("usual"),
-            F.zeroifnull(F.sum(F.when(F.isnotnull("reported"), F.col("expected")))).alias("came"),
+            F.sum(F.when(F.isnotnull("reported"), F.col("expected"))).alias("came"),
         )
+    )
+    return _with_awaited(cells).where(F.col("age_days").between(1, _age_on(as_of)))
+
+
+def nowcast_recent_cases(
+    reports: DataFrame,
+    revisions: DataFrame,
+    as_of: date,
+    days: int = NOWCAST_DAYS,
+    coverage: float = COVERAGE,
+) -> DataFrame:
+    """For each country and each of the last ``days`` dates: the cases so far, and what they will be.
+
+    The final figure should lie from ``low_cases`` to ``high_cases`` with probability ``coverage``.
+    While the lake has no settled date to learn from, the range is null.
+    """
+    triangle = materialize(development_triangle(reports, revisions, as_of, days))
+    is_settled = _age_on(as_of) >= max(SETTLED_DAYS, days + 1)
+    awaited, growth = F.col("awaited"), F.col("latest") - F.col("reported")
+    # Only dates that await much say what the awaited bring; on the others, revisions drown it out.
+    shares = (
+        triangle.where(is_settled & (awaited > _NOTABLE_SHARE * F.col("scale")))
+        .groupBy("age_days")
+        .agg(F.percentile_approx(growth / awaited, 0.5).alias("share"))
+    )
+    cells = triangle.join(shares, "age_days", "left").withColumns(
+        {
+            "completed": F.col("reported") + F.zeroifnull("share") * awaited,
+            "size_class": F.floor(F.log(4.0, F.col("n_places") + 1)),
+            "awaits_much": awaited > _NOTABLE_SHARE * F.col("scale"),
+        }
+    )
+
+    tail = (1 - coverage) / 2
+    error = (F.col("latest") - F.col("completed")) / F.col("scale")
+    quantiles = F.percentile_approx(error, [tail, 0.5, 1 - tail])
+    alike = ["age_days", "size_class", "awaits_much"]
+    settled = cells.where(is_settled)
+    of_alike = settled.groupBy(*alike).agg(
+        F.when(F.count("*") >= MIN_CLASS_EXAMPLES, quantiles).alias("of_alike")
+    )
+    of_all = settled.groupBy("age_days").agg(quantiles.alias("of_all"))
+    low, middle, high = (
+        F.col("completed") + F.coalesce("of_alike", "of_all")[n] * F.col("scale") for n in range(3)
+    )
+    return (
+        cells.where(F.col("age_days") == _age_on(as_of))
+        .join(of_alike, alike, "left")
+        .join(of_all, "age_days", "left")
         .select(
             *_COUNTRY_DAY,
             "age_days",
             "n_places",
-            "reported",
-            positive_part(latest("usual", WEEK) - F.col("came")).alias("awaited"),
-            latest("reported", 0).alias("latest"),
+            F.col("reported").alias("reported_cases"),
+            positive_part(F.floor(F.coalesce(middle, "completed") + 0.5)).alias("nowcast_cases"),
+            F.when(low.isNotNull(), positive_part(F.floor(low))).alias("low_cases"),
+            F.when(high.isNotNull(), positive_part(F.ceil(high))).alias("high_cases"),
+        )
+    )
+
+
+def _age_on(day: date) -> Column:
+    return F.datediff(F.lit(day), "report_date")
+
+
+def _with_awaited(cells: DataFrame) -> DataFrame:
+    """Set each cell against the usual cases of a week before, also where nothing has come yet."""
+    is_own = F.col("weeks_on") == 0
+
+    def own(column: str) -> Column:
+        return F.zeroifnull(F.sum(F.when(is_own, F.col(column))))
+
+    due = F.zeroifnull(F.sum(F.when(~is_own, F.col("usual"))))
+    latest = F.max(F.when(F.col("age_days") == _LATEST, F.col("reported")))
+    return (
+        cells.withColumn("weeks_on", F.explode(F.lit([0, 1])))
+        .withColumn("report_date", F.date_add("report_date", WEEK * F.col("weeks_on")))
+        .groupBy(*_COUNTRY_DAY, "age_days")
+        .agg(
+            own("n_places").alias("n_places"),
+            own("reported").alias("reported"),
+            positive_part(due - own("came")).alias("awaited"),
+            (F.greatest(due, own("reported")) + 1).alias("scale"),
         )
-        .where(F.col("age_days").between(1, F.datediff(F.lit(as_of), "report_date")))
+        .withColumn("latest", latest.over(Window.partitionBy(*_COUNTRY_DAY)))
     )

@@ -26,6 +26,8 @@ def curve_shapes(series: DataFrame, first_month: date, n_months: int = SHAPE_MON
     """
     month = F.months_between(month_start("date"), F.lit(first_month.replace(day=1))).cast("int")
     total = F.col("total_cases")
+    # The k-means of Spark ML takes only arrays that are declared to hold no null.
+    shares = F.transform("months", lambda month: F.coalesce(month["cases"] / total, F.lit(0.0)))
     return (
         series.where(month.between(0, n_months - 1))
         .groupBy(*PLACE, month.alias("month"))
@@ -36,7 +38,7 @@ def curve_shapes(series: DataFrame, first_month: date, n_months: int = SHAPE_MON
             F.sort_array(F.collect_list(F.struct("month", "cases"))).alias("months"),
         )
         .where((F.size("months") == n_months) & (total >= MIN_SHAPE_CASES))
-        .select(*PLACE, total, F.transform("months", lambda m: m["cases"] / total).alias("shape"))
+        .select(*PLACE, total, shares.alias("shape"))
     )
 
 

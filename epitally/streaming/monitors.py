@@ -72,8 +72,9 @@ def pass_distinct_observations(reports: DataFrame, store: str) -> DataFrame | No
     table = AppendedTable(reports.sparkSession, f"{store}/table")
     first_sightings = (
         drop_missing_time(reports)
+        .withColumn("seen", F.current_timestamp())
         .groupBy(*OBSERVATION)
-        .agg(F.min(F.current_timestamp()).alias("first_seen"))
+        .agg(F.min("seen").alias("first_seen"))
         .where(F.col("first_seen") == F.current_timestamp())
         .drop("first_seen")
     )

@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epitally.operators.joins import join_null_safe
 from epitally.sources.files import FileSystem
 
 _FOLDER_PREFIX = "batch="
@@ -66,16 +66,13 @@ class SnapshotTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
         """Store a batch's rows in place of those with the same ``keys``."""
-        stored = self.read(before=batch_id)
-        if stored is None:
-            self.replace(rows, batch_id)
-            return
-        rows.persist()
-        try:
-            unchanged = join_null_safe(stored, rows.select(*keys), keys, "left_anti")
-            self.replace(unchanged.unionByName(rows), batch_id)
-        finally:
-            rows.unpersist()
+        if (stored := self.read(before=batch_id)) is not None:
+            both = rows.withColumn("_is_new", F.lit(True)).unionByName(
+                stored.withColumn("_is_new", F.lit(False))
+            )
+            newest = F.max_by(F.struct(*rows.columns), "_is_new").alias("newest")
+            rows = both.groupBy(*keys).agg(newest).select("newest.*")
+        self.replace(rows, batch_id)
 
     def _complete(self) -> dict[int, str]:
         markers = {folder: f"{folder}/{_COMPLETE}" for folder in self._folders}
