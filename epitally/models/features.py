@@ -1,27 +1,25 @@
-"""What the learned models know about a place at the end of a week.
+"""What the learned models know about a place at the end of a week, and how they are fitted.
 
 Every feature looks back only. Counts enter as logarithms, so that one model serves places of all
-sizes, and each week also enters in a steadied form that a backlog dump or a correction leaves alone.
+sizes, and each week also enters in a steadied form that a backlog dump or correction leaves alone.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.analytics.daily import WEEK, by_place, days_after, days_before
-from epitally.functions.dates import is_sunday
+from epitally.analytics.daily import WEEK
+from epitally.functions.dates import is_sunday, week_start
 from epitally.functions.numbers import positive_part
+from epitally.schema import PLACE
+from epitally.workspace import materialize
 
 _WEEKS_SEEN = 3
-CURVE_FEATURES = (
-    *(f"log_cases_{week}" for week in range(_WEEKS_SEEN)),
-    *(f"log_steadied_{week}" for week in range(_WEEKS_SEEN)),
-    "late_week_lead",
-    "level_if_silent",
-    "level_if_inflated",
-    "rebound_due",
-)
+# A place is sporadic if it has reported on less than this share of its days; weekly is not.
+_SPORADIC_SHARE = 0.1
+# The outcome that a model with no coefficients at all predicts.
+_NEUTRAL_LABEL = {"gaussian": 0.0, "binomial": 0.5}
 
 
 def log_count(count: Column | str) -> Column:
@@ -32,57 +30,112 @@ def log_count(count: Column | str) -> Column:
 def weekly_examples(series: DataFrame) -> DataFrame:
     """One row per place and Sunday (``week_end``) with three weeks of its daily series behind it.
 
-    Besides ``CURVE_FEATURES`` it has the net cases of the last and the next one and two weeks. The
-    next weeks' are the outcomes to learn, and are null where the series ends sooner.
+    It has what ``curve_features`` reads, and the net cases of the last and the next one and two
+    weeks. The next weeks' are the outcomes to learn, and are null where the series ends sooner.
     """
-    confirmed, rise = F.col("confirmed"), positive_part("new_cases")
-    this_week = by_place().rowsBetween(1 - WEEK, 0)
-    rising_days = F.count_if(rise > 0).over(this_week)
-    all_rises, largest = F.sum(rise).over(this_week), F.max(rise).over(this_week)
-    # The week's largest rise is replaced by the mean of its other rises.
-    steadied = F.when(rising_days > 1, (all_rises - largest) * rising_days / (rising_days - 1))
-    daily = series.withColumns(
+    so_far = Window.partitionBy(*PLACE).orderBy("week_end")
+    total = F.col("confirmed")
+
+    def weeks_ago(column: str, weeks: int) -> Column:
+        return F.lag(column, weeks).over(so_far)
+
+    weeks = _calendar_weeks(series).withColumns(
         {
-            "last_week": confirmed - days_before(confirmed, WEEK),
-            "last_two_weeks": confirmed - days_before(confirmed, 2 * WEEK),
-            "next_week": days_after(confirmed, WEEK) - confirmed,
-            "next_two_weeks": days_after(confirmed, 2 * WEEK) - confirmed,
-            "steadied": steadied.otherwise(all_rises),
-            "late_share": F.try_divide(F.sum(rise).over(by_place().rowsBetween(-3, 0)), all_rises),
-            "is_silent": F.max(F.abs("new_cases")).over(by_place().rowsBetween(-9, 0)) == 0,
-            "day_number": F.row_number().over(by_place()),
+            "last_two_weeks": total - weeks_ago("confirmed", 2),
+            "next_week": weeks_ago("confirmed", -1) - total,
+            "next_two_weeks": weeks_ago("confirmed", -2) - total,
+            "is_old_enough": weeks_ago("confirmed", _WEEKS_SEEN).isNotNull(),
+            "is_silent": F.col("rises") + weeks_ago("rises", 1) == 0,
+            "is_sporadic": F.avg("n_reports").over(so_far) < _SPORADIC_SHARE * WEEK,
+            "days_unreported": F.datediff("week_end", F.max("last_report").over(so_far)),
+            "long_run_level": log_count(F.avg("last_week").over(so_far)),
+            **{f"log_cases_{n}": log_count(weeks_ago("last_week", n)) for n in range(_WEEKS_SEEN)},
+            **{f"log_steady_{n}": log_count(weeks_ago("steady", n)) for n in range(_WEEKS_SEEN)},
         }
     )
-    weeks = {}
-    for week in range(_WEEKS_SEEN):
-        weeks[f"log_cases_{week}"] = log_count(days_before("last_week", week * WEEK))
-        weeks[f"log_steadied_{week}"] = log_count(days_before("steadied", week * WEEK))
-    level, change = F.col("log_steadied_1"), F.col("last_week")
-    # A total that has just tripled or halved is mostly a slip, which the next week takes back.
-    is_inflated, has_collapsed = 3 * change > 2 * confirmed, -change > confirmed
-    return (
-        daily.withColumns(weeks)
-        .where(is_sunday("date") & (F.col("day_number") > _WEEKS_SEEN * WEEK))
-        .withColumns(
-            {
-                "late_week_lead": F.zeroifnull(F.col("late_share") - 0.5),
-                "level_if_silent": F.when(F.col("is_silent"), F.col("log_steadied_2")).otherwise(0),
-                "level_if_inflated": F.when(is_inflated, level).otherwise(0),
-                "rebound_due": F.when(has_collapsed, log_count(-change) - level).otherwise(0),
-            }
-        )
-        .withColumnRenamed("date", "week_end")
-    )
+    return weeks.where("is_old_enough")
+
+
+def curve_features() -> dict[str, Column]:
+    """The features of a weekly example, by name."""
+    total, change = F.col("confirmed"), F.col("last_week")
+    steady = [F.col(f"log_steady_{n}") for n in range(_WEEKS_SEEN)]
+    late_lead = F.try_divide("late_rises", "rises") - 0.5
+    return {
+        "constant": F.lit(1),
+        **{f"log_cases_{n}": F.col(f"log_cases_{n}") for n in range(_WEEKS_SEEN)},
+        **{f"log_steady_{n}": steady[n] for n in range(_WEEKS_SEEN)},
+        "long_run_level": F.col("long_run_level"),
+        "log_total": log_count(total),
+        # Moderate growth tends to go on, while a wild swing is noise: hence the clipped forms.
+        "growth_in_one_week": _clipped(steady[0] - steady[1], 0.7),
+        "growth_in_two_weeks": _clipped(steady[0] - steady[2], 1.0),
+        "growth_within_week": _clipped(late_lead, 0.2),
+        "late_week_lead": late_lead,
+        # A total that has just tripled or halved is mostly a slip, which the next week takes back.
+        "level_if_inflated": F.when(3 * change > 2 * total, steady[1]),
+        "rebound_if_collapsed": F.when(-change > total, log_count(-change) - steady[1]),
+        "log_days_unreported": F.log1p("days_unreported"),
+        "is_silent": F.col("is_silent"),
+        "level_if_silent": F.when(F.col("is_silent"), F.col("long_run_level")),
+    }
 
 
-def with_neutral_examples(
-    examples: DataFrame, features: Sequence[str], label: Column, neutral_labels: Sequence[float]
-) -> DataFrame:
-    """The ``features`` and ``label`` of the examples with a known outcome, and a few of all zeros.
+def fit_model(
+    examples: DataFrame, features: dict[str, Column], label: Column, family: str, model_path: str
+) -> None:
+    """Fit a linear (``gaussian``) or logistic (``binomial``) model to known outcomes, and save it.
 
-    Like Laplace smoothing, the added rows vanish among real data, and leave a model that predicts
-    no change, instead of a failed fit, while the history is too short to learn from.
+    One neutral pseudo-example per coefficient acts as a weak prior. It vanishes among real data,
+    and keeps the fit well defined for a feature, or a whole history, that has no data yet.
     """
-    known = examples.select(*features, label.cast("double").alias("label")).dropna(subset="label")
-    neutral = examples.sparkSession.tvf.explode(F.lit(list(neutral_labels)))
-    return known.union(neutral.select(*(F.lit(0.0) for _ in features), "col"))
+    known = examples.select(_by_regime(features).alias("x"), label.cast("double").alias("label"))
+    width = 2 * len(features)
+    slots = F.sequence(F.lit(0), F.lit(width - 1))
+    prior = examples.sparkSession.range(0, width, numPartitions=1).select(
+        F.transform(slots, lambda slot: (slot == F.col("id")).cast("double")),
+        F.lit(_NEUTRAL_LABEL[family]),
+    )
+    training = materialize(known.where(F.isnotnull("label")).union(prior))
+    regression = GeneralizedLinearRegression(family=family, fitIntercept=False, tol=1e-4)
+    model = regression.fit(training.withColumn("features", array_to_vector("x")))
+    model.write().overwrite().save(model_path)
+
+
+def apply_model(examples: DataFrame, features: dict[str, Column], model_path: str) -> DataFrame:
+    """Add the ``prediction`` of a saved model that was fitted with the same features."""
+    model = GeneralizedLinearRegressionModel.load(model_path)
+    return model.transform(examples.withColumn("features", array_to_vector(_by_regime(features))))
+
+
+def _by_regime(features: dict[str, Column]) -> Column:
+    """The features in one half of an array: sporadic places get coefficients of their own."""
+    values = F.array(*(F.zeroifnull(value.cast("double")) for value in features.values()))
+    zeros = F.array_repeat(F.lit(0.0), len(features))
+    return F.when(F.col("is_sporadic"), F.concat(zeros, values)).otherwise(F.concat(values, zeros))
+
+
+def _clipped(value: Column, limit: float) -> Column:
+    return F.sign(value) * F.least(F.abs(value), F.lit(limit))
+
+
+def _calendar_weeks(series: DataFrame) -> DataFrame:
+    """Sum up each Monday-to-Sunday week of a place that its series covers to the end."""
+    rise, rising_days = positive_part("new_cases"), F.col("rising_days")
+    # The week's largest rise is replaced by the mean of its other rises.
+    without_largest = (F.col("rises") - F.col("largest_rise")) * rising_days / (rising_days - 1)
+    return (
+        series.groupBy(*PLACE, F.date_add(week_start("date"), WEEK - 1).alias("week_end"))
+        .agg(
+            F.max(F.when(is_sunday("date"), F.col("confirmed"))).alias("confirmed"),
+            F.sum("new_cases").alias("last_week"),
+            F.sum(rise).alias("rises"),
+            F.max(rise).alias("largest_rise"),
+            F.count_if(rise > 0).alias("rising_days"),
+            F.sum(F.when(F.weekday("date") >= WEEK // 2, rise)).alias("late_rises"),
+            F.count_if("reported").alias("n_reports"),
+            F.max(F.when(F.col("reported"), F.col("date"))).alias("last_report"),
+        )
+        .where(F.isnotnull("confirmed"))
+        .withColumn("steady", F.when(rising_days > 1, without_largest).otherwise(F.col("rises")))
+    )

@@ -3,24 +3,19 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.analytics.daily import daily_place_series
 from epitally.functions.numbers import positive_part
 from epitally.models.features import (
-    CURVE_FEATURES,
+    apply_model,
+    curve_features,
+    fit_model,
     log_count,
     weekly_examples,
-    with_neutral_examples,
 )
 from epitally.schema import PLACE
-from epitally.workspace import materialize
-
-_RIDGE = 0.001
 
 
 @dataclass(frozen=True)
@@ -35,16 +30,11 @@ class Backtest:
 def train_forecast(reports: DataFrame, through: date, model_path: str) -> None:
     """Learn from the reports dated ``through`` or earlier, and save the model.
 
-    It is a ridge regression of next week's growth, solved from sums that take one pass to gather.
+    It is a linear regression of next week's growth, solved from sums that take one pass to gather.
     """
     examples = weekly_examples(daily_place_series(reports.where(F.col("report_date") <= through)))
     growth = F.when(F.isnotnull("next_week"), log_count("next_week") - log_count("last_week"))
-    training = with_neutral_examples(examples, CURVE_FEATURES, growth, [-0.1, 0.1])
-    stages = [
-        VectorAssembler(inputCols=list(CURVE_FEATURES), outputCol="features"),
-        LinearRegression(solver="normal", regParam=_RIDGE),
-    ]
-    Pipeline(stages=stages).fit(materialize(training)).write().overwrite().save(model_path)
+    fit_model(examples, curve_features(), growth, "gaussian", model_path)
 
 
 def forecast_next_week(reports: DataFrame, since: date, model_path: str) -> DataFrame:
@@ -53,16 +43,12 @@ def forecast_next_week(reports: DataFrame, since: date, model_path: str) -> Data
     ``cases`` is the week that ended then, and ``actual`` the next one where it is already known.
     """
     examples = weekly_examples(daily_place_series(reports)).where(F.col("week_end") >= since)
-    return (
-        PipelineModel.load(model_path)
-        .transform(examples)
-        .select(
-            *PLACE,
-            "week_end",
-            positive_part("last_week").alias("cases"),
-            F.when(F.isnotnull("next_week"), positive_part("next_week")).alias("actual"),
-            positive_part(F.expm1(log_count("last_week") + F.col("prediction"))).alias("forecast"),
-        )
+    return apply_model(examples, curve_features(), model_path).select(
+        *PLACE,
+        "week_end",
+        positive_part("last_week").alias("cases"),
+        F.when(F.isnotnull("next_week"), positive_part("next_week")).alias("actual"),
+        positive_part(F.expm1(log_count("last_week") + F.col("prediction"))).alias("forecast"),
     )
 
 

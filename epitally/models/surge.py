@@ -3,31 +3,24 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.analytics.daily import daily_place_series
 from epitally.models.features import (
-    CURVE_FEATURES,
+    apply_model,
+    curve_features,
+    fit_model,
     log_count,
     weekly_examples,
-    with_neutral_examples,
 )
 from epitally.schema import PLACE
-from epitally.workspace import materialize
 
 # A surge is two weeks with at least so many cases, and so many times those of the two before.
 SURGE_MIN_CASES = 20
 SURGE_FACTOR = 1.5
 
-_FEATURES = (*CURVE_FEATURES, "log_threshold")
-_RIDGE = 0.0001
-
 
 @dataclass(frozen=True)
 class WarningQuality:
@@ -45,27 +38,18 @@ class WarningQuality:
 def train_surge_warning(reports: DataFrame, through: date, model_path: str) -> None:
     """Fit a logistic regression to the reports dated ``through`` or earlier, and save it."""
     examples = _examples(reports.where(F.col("report_date") <= through))
-    training = with_neutral_examples(examples, _FEATURES, F.col("surged"), [0.0, 1.0])
-    stages = [
-        VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        LogisticRegression(family="binomial", regParam=_RIDGE),
-    ]
-    Pipeline(stages=stages).fit(materialize(training)).write().overwrite().save(model_path)
+    fit_model(examples, _features(), F.col("surged"), "binomial", model_path)
 
 
 def predict_surge(reports: DataFrame, since: date, model_path: str) -> DataFrame:
     """Score every place on each Sunday from ``since`` on; ``surged`` is the outcome, if known."""
     examples = _examples(reports).where(F.col("week_end") >= since)
-    return (
-        PipelineModel.load(model_path)
-        .transform(examples)
-        .select(
-            *PLACE,
-            "week_end",
-            F.col("last_two_weeks").alias("past_cases"),
-            "surged",
-            vector_to_array("probability")[1].alias("probability"),
-        )
+    return apply_model(examples, _features(), model_path).select(
+        *PLACE,
+        "week_end",
+        F.col("last_two_weeks").alias("past_cases"),
+        "surged",
+        F.col("prediction").alias("probability"),
     )
 
 
@@ -83,8 +67,14 @@ def warning_quality(scores: DataFrame) -> WarningQuality:
     return WarningQuality(n_weeks, n_surges, brier, area)
 
 
+def _threshold() -> Column:
+    return F.greatest(F.lit(SURGE_MIN_CASES), SURGE_FACTOR * F.col("last_two_weeks"))
+
+
+def _features() -> dict[str, Column]:
+    return {**curve_features(), "log_threshold": log_count(_threshold())}
+
+
 def _examples(reports: DataFrame) -> DataFrame:
-    threshold = F.greatest(F.lit(SURGE_MIN_CASES), SURGE_FACTOR * F.col("last_two_weeks"))
-    return weekly_examples(daily_place_series(reports)).withColumns(
-        {"log_threshold": log_count(threshold), "surged": F.col("next_two_weeks") >= threshold}
-    )
+    weeks = weekly_examples(daily_place_series(reports))
+    return weeks.withColumn("surged", F.col("next_two_weeks") >= _threshold())
