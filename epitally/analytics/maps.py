@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import week_start
 from epitally.functions.geo import is_valid_point
 from epitally.operators.graphs import connected_components, follow_to_root
+from epitally.operators.lookups import join_lookup, with_group_aggregates
 from epitally.operators.proximity import PointIndex
 from epitally.operators.serving import at_points
 from epitally.schema import LABELS, PLACE, POINT
@@ -63,8 +64,9 @@ def lookup_nearest_point(
 ) -> DataFrame:
     """The map point nearest to each viewer, with its cases; null if none is within the radius."""
     index = PointIndex(heatmap.where(is_valid_point()), radius_metres)
-    matches = index.nearest(lookups.where(is_valid_point()), ["lookup_id"])
-    return lookups.join(matches, "lookup_id", "left").select(
+    positions = lookups.where(is_valid_point()).select(*POINT).distinct()
+    matches = materialize(index.nearest(positions, POINT))
+    return join_lookup(lookups, matches, POINT, "left").select(
         "lookup_id",
         F.col("point.lat").alias("point_lat"),
         F.col("point.long_").alias("point_long"),
@@ -79,13 +81,14 @@ def hotspot_clusters(
     """Merge hot points that are linked by short steps into regions, each named after its peak."""
     hot = heatmap.where(is_valid_point() & (F.col("cases") >= min_cases))
     index = PointIndex(hot, link_metres)
-    members = _with_groups(index.points, index.patch_links())
-    regions = members.groupBy("group").agg(
-        F.min(F.struct(-F.col("cases"), *POINT)).alias("peak"),
-        F.count("*").alias("n_points"),
-        F.sum("cases").alias("cluster_cases"),
-    )
-    return members.join(regions, "group").select(
+    return with_group_aggregates(
+        _with_groups(index.points, index.patch_links()),
+        ["group"],
+        spread_by=POINT,
+        peak=(F.min, F.struct(-F.col("cases"), *POINT)),
+        n_points=(F.sum, F.lit(1)),
+        cluster_cases=(F.sum, F.col("cases")),
+    ).select(
         *POINT,
         "cases",
         F.col("peak.lat").alias("peak_lat"),
@@ -103,14 +106,15 @@ def stitch_places(reports: DataFrame, link_metres: int = SAME_PLACE_METRES) -> D
     """
     places = reports.where(is_valid_point()).groupBy(*PLACE)
     index = PointIndex(places.agg(F.max("report_date").alias("last_date")), link_metres, by=LABELS)
-    hubs = index.points.groupBy(*POINT).agg(F.min("patch").alias("hub"))
-    renames = index.points.join(hubs, list(POINT)).select("patch", "hub")
-    members = _with_groups(index.points, index.patch_links().union(renames))
-    heads = members.groupBy("group").agg(
-        F.min(F.struct(-F.unix_date("last_date"), *PLACE)).alias("head"),
-        F.count("*").alias("n_members"),
-    )
-    return members.join(heads, "group").select(
+    # All places at one point are linked to one of them, and not each to each.
+    renames = with_group_aggregates(index.points, POINT, LABELS, hub=(F.min, F.col("patch")))
+    return with_group_aggregates(
+        _with_groups(index.points, index.patch_links().union(renames.select("patch", "hub"))),
+        ["group"],
+        spread_by=PLACE,
+        head=(F.min, F.struct(-F.unix_date("last_date"), *PLACE)),
+        n_members=(F.sum, F.lit(1)),
+    ).select(
         *PLACE,
         F.col("head.country_region").alias("head_country_region"),
         F.col("head.province_state").alias("head_province_state"),
@@ -151,5 +155,5 @@ def outbreak_spread_chains(
 def _with_groups(points: DataFrame, patch_links: DataFrame) -> DataFrame:
     """Add each point's ``group``: the smallest patch that its own is connected to."""
     components = connected_components(patch_links).withColumnRenamed("node", "patch")
-    grouped = points.join(components, "patch", "left")
+    grouped = join_lookup(points, components, ["patch"], "left")
     return grouped.withColumn("group", F.coalesce("component", "patch"))

@@ -10,6 +10,7 @@ from epitally.functions.locations import location_label
 from epitally.functions.numbers import PER_100K, implied_population, is_finite
 from epitally.functions.text import null_if_empty
 from epitally.operators.joins import join_null_safe
+from epitally.operators.lookups import join_lookup
 from epitally.operators.ordered import Least, Total, look_back
 from epitally.schema import PLACE
 from epitally.workspace import materialize
@@ -43,7 +44,7 @@ def fill_missing_rates(reports: DataFrame) -> DataFrame:
     confirmed, deaths = F.col("confirmed"), F.col("deaths")
     rate = F.when(confirmed >= 0, F.try_divide(PER_100K * confirmed, "population"))
     ratio = F.when((confirmed > 0) & (deaths >= 0), F.try_divide(100.0 * deaths, confirmed))
-    return join_null_safe(reports, place_populations(reports), PLACE, "left").select(
+    return join_lookup(reports, materialize(place_populations(reports)), PLACE, "left").select(
         *PLACE,
         "report_date",
         "confirmed",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # The space and all control characters below it: what counts as padding around a value.
 PADDING = "".join(map(chr, range(0x21)))
+_FIRST_VISIBLE = chr(0x21)
 
 # Possessive quantifiers keep the match linear, and off the stack, on fields of many kilobytes.
 _FIELD_AND_COMMA = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
@@ -17,7 +18,9 @@ def null_if_empty(text: Column) -> Column:
 
 def trimmed(text: Column) -> Column:
     """The text without padding, or null if nothing is left."""
-    return null_if_empty(F.btrim(text, F.lit(PADDING)))
+    # Hardly any value is padded, and looking at its two ends is much cheaper than trimming it.
+    is_bare = (text >= _FIRST_VISIBLE) & (F.substring(text, -1, 1) >= _FIRST_VISIBLE)
+    return F.when(is_bare, text).otherwise(null_if_empty(F.btrim(text, F.lit(PADDING))))
 
 
 def is_blank(text: Column) -> Column:

@@ -52,16 +52,16 @@ def count_versions(reports: DataFrame, revisions: DataFrame, as_of: date) -> Dat
         "revision_id",
         F.when(~F.col("withdrawn"), count).alias("confirmed"),
     )
-    in_order = Window.partitionBy(*PLACE, "report_date").orderBy("known_from")
+    in_order = Window.partitionBy(*PLACE).orderBy("report_date", "known_from")
+    is_replaced = F.lead("report_date").over(in_order) == F.col("report_date")
     return (
         loaded.unionByName(revised, allowMissingColumns=True)
         .where(F.col("known_from") <= as_of)
         .groupBy(*PLACE, "report_date", "known_from")
-        .agg(F.max(F.struct("issued_at", "revision_id", "confirmed")).alias("claim"))
-        .repartition(*PLACE)
+        .agg(F.max(F.struct("report_date", "issued_at", "revision_id", "confirmed")).alias("claim"))
         .withColumns(
             {
-                "known_until": F.lead("known_from").over(in_order),
+                "known_until": F.when(is_replaced, F.lead("known_from").over(in_order)),
                 "confirmed": F.max("claim").over(in_order)["confirmed"],
             }
         )
@@ -82,13 +82,13 @@ def development_triangle(
     by_day = Window.partitionBy(*PLACE).orderBy(day)
     before = by_day.rangeBetween(-MAX_GAP_DAYS, -1)
     version = F.struct("known_from", "known_until", "confirmed")
+    nearest = F.try_element_at("earlier", F.lit(-1))
 
     def stands_on(candidate: Column, when: Column) -> Column:
         until = candidate["known_until"]
         return (candidate["known_from"] <= when) & (until.isNull() | (when < until))
 
     def new_cases_on(when: Column) -> Column:
-        nearest = F.try_element_at("earlier", F.lit(-1))
         searched = F.try_element_at(F.filter("earlier", lambda v: stands_on(v, when)), F.lit(-1))
         previous = F.when(stands_on(nearest, when), nearest).otherwise(searched)
         rise = positive_part(F.col("confirmed") - previous["confirmed"])
@@ -109,10 +109,16 @@ def development_triangle(
     )
 
     def cell(age: Column) -> Column:
-        when = F.when(age == _LATEST, F.lit(as_of)).otherwise(F.date_add("report_date", age))
+        when = F.when(age > _LATEST, F.date_add("report_date", age)).otherwise(F.lit(as_of))
         return F.struct(age.alias("age_days"), new_cases_on(when).alias("reported"))
 
-    ages = F.sequence(F.lit(_LATEST), F.lit(max_age))
+    # Most increases are final from the first day. They get one cell, of no age, until they are summed.
+    first_day = F.date_add("report_date", 1)
+    was_prompt = F.greatest("known_from", nearest["known_from"]) <= first_day
+    never_changed = was_prompt & F.isnull("known_until") & nearest["known_until"].isNull()
+    all_ages = F.sequence(F.lit(_LATEST), F.lit(max_age))
+    ages = F.when(never_changed, F.array(F.lit(None))).otherwise(all_ages)
+    ages_of_cell = F.when(F.isnull("age_days"), all_ages).otherwise(F.array("age_days"))
     cells = (
         versions.select(*_COUNTRY_DAY, "usual", "expected", F.inline(F.transform(ages, cell)))
         .groupBy(*_COUNTRY_DAY, "age_days")
@@ -122,6 +128,7 @@ def development_triangle(
             F.sum("usual").alias("usual"),
             F.sum(F.when(F.isnotnull("reported"), F.col("expected"))).alias("came"),
         )
+        .withColumn("age_days", F.explode(ages_of_cell))
     )
     return _with_awaited(cells).where(F.col("age_days").between(1, _age_on(as_of)))
 

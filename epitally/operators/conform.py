@@ -11,6 +11,7 @@ from epitally.functions.parsing import parse_double, parse_int, parse_iso_time,
 from epitally.functions.text import csv_fields, is_blank, trimmed
 from epitally.layouts import LAYOUTS, Layout
 from epitally.operators.deliveries import check_by_calendar, current_deliveries, is_accepted
+from epitally.operators.lookups import join_lookup
 from epitally.schema import REPORT_COLUMNS, REPORT_SCHEMA
 
 _PARSERS: dict[type, Callable[[Column], Column]] = {
@@ -22,11 +23,9 @@ _PARSERS: dict[type, Callable[[Column], Column]] = {
 
 def split_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The non-blank lines of the given deliveries, each with its ``fields`` and its file's row."""
-    return (
-        lines.where(~is_blank(F.col("line_text")))
-        .withColumn("fields", csv_fields(F.col("line_text")))
-        .join(deliveries, "file_id")
-    )
+    text = F.col("line_text")
+    records = lines.where(~is_blank(text)).withColumn("fields", csv_fields(text))
+    return join_lookup(records, deliveries, ["file_id"])
 
 
 def conform_fields(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ Nodes may be of any orderable type, structs included. Each pass ends in a checkp
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.lookups import join_lookup, with_group_aggregates
 from epitally.workspace import materialize
 
 
@@ -14,11 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component``, without the smallest nodes themselves. This is the
     alternating star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014), with minima and joins in place of neighbour lists, so that no task holds a whole hub.
+    (2014), with salted minima in place of neighbour lists, so that no task holds a whole hub.
     """
     edges = materialize(_downhill(edges))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
@@ -67,7 +68,7 @@ def cycle_minima(links: DataFrame) -> DataFrame:
 def _look_ahead(rows: DataFrame, nodes: DataFrame, pointer: str) -> DataFrame:
     """Add, as the struct ``ahead``, the row of ``nodes`` at which each row's ``pointer`` points."""
     targets = nodes.select(F.col("node").alias(pointer), F.struct(*nodes.columns).alias("ahead"))
-    return rows.join(targets, pointer)
+    return join_lookup(rows, targets, [pointer])
 
 
 def _edge(a: Column | str, b: Column | str) -> Column:
@@ -81,7 +82,7 @@ def _downhill(edges: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("a").agg(F.min(F.least("a", "b")).alias("lowest")), "a")
+    return with_group_aggregates(edges, ["a"], ["b"], lowest=(F.min, F.least("a", "b")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -78,10 +78,18 @@ def cumulative_to_increment(
     )
 
 
-def increment_after(previous_row: Column) -> Column:
-    """The history's ``diff`` against a row given as a struct, which is null if there is none."""
-    previous = F.when(previous_row.isNull(), 0).otherwise(previous_row["confirmed"])
-    return increment("confirmed", previous)
+def carried_count() -> Column:
+    """``confirmed`` in a form that is never null, so that looking back can skip other rows by null.
+
+    A null count becomes one so large that any increment over it overflows, and is null as it should.
+    """
+    return F.coalesce(F.col("confirmed").cast("long"), F.lit(2**40))
+
+
+def increment_over(carried: Column | str) -> Column:
+    """The history's ``diff`` against a ``carried_count``, which is null if no row came before."""
+    diff = F.col("confirmed") - F.zeroifnull(carried)
+    return F.when(diff.between(-(2**31), 2**31 - 1), diff).cast("int")
 
 
 def full_history(reports: DataFrame) -> DataFrame:

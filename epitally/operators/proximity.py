@@ -1,37 +1,38 @@
 """Exact searches within a radius on the globe that stay cheap where points crowd together.
 
 Points are filed in a grid of cubes as wide as the search circle, so a probe touches eight cubes
-and finds them by an equi-join. It is compared with single points only in cubes that hold few. A
-crowded cube is judged as a whole, by the box around its points: it is out of reach, or it answers
-the question from its summary, or the probe moves on to its finer cubes. No probe is ever paired
-with all points of a dense area.
+and finds them by an equi-join. A cube is first judged as a whole, by the box around its points: it
+may be out of reach, or answer the question from its summary. Otherwise the probe is compared with
+its points if they are few, and moves on to its finer cubes if it is crowded. So no probe is ever
+paired with all points of a dense area.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.geo import cartesian, chord_metres, distance_metres
+from epitally.operators.lookups import join_lookup
 from epitally.workspace import materialize
 
 _AXES = ("x", "y", "z")
 _SPLITS_PER_AXIS = 4
 _FINEST_SIDE_METRES = 0.001
 _MIN_RADIUS_METRES = 10
-DEFAULT_LEAF_POINTS = 128
+DEFAULT_LEAF_POINTS = 64
 
-# Parts the visits of probes to crowded cubes into those that are answered and those that go on.
+# Parts the visits of probes to cubes into those that are answered and those that go on.
 _Triage = Callable[[DataFrame], tuple[DataFrame | None, DataFrame]]
 
 
 @dataclass(frozen=True)
 class _Level:
-    loose_points: DataFrame
-    crowded_cubes: DataFrame | None
+    points: DataFrame
+    cubes: DataFrame
 
 
 class PointIndex:
@@ -90,12 +91,15 @@ class PointIndex:
         """
 
         def triage(visits: DataFrame) -> tuple[None, DataFrame]:
+            witness = F.col("summary.witness")
             if self._rank:
-                visits = visits.where(F.col("summary.rank") < F.col(self._rank))
-            # Each cube left holds a candidate within its farthest corner. The slack keeps the
-            # points that tie with it once distances are whole metres.
-            good_enough = F.min("farthest").over(Window.partitionBy(*key)) + 2
-            return None, visits.withColumn("bound", good_enough).where("closest <= bound")
+                visits = visits.where(witness[self._rank] < F.col(self._rank))
+            # The answer is no farther than any cube's witness, unless that is the probe itself.
+            # The slack keeps the points that tie with it once distances are whole metres.
+            to_witness = _straight_distance(witness)
+            enough = F.min(F.when(to_witness > (1 if elsewhere else -1), to_witness + 2))
+            reach = F.least("reach", enough.over(Window.partitionBy(*key)))
+            return None, visits.withColumn("reach", reach).where("closest <= reach")
 
         pairs, _ = self._search(probes.select(*self._probe_columns(key)), triage)
         if self._rank:
@@ -132,59 +136,69 @@ class PointIndex:
     def _cube_id(self, indexes: Iterable[Column]) -> Column:
         return F.struct(*self._by, *(index.alias(axis) for axis, index in zip(_AXES, indexes)))
 
-    def _build_levels(self, leaf_points: int) -> Iterable[_Level]:
-        points, level = self.points, 0
-        while True:
+    def _build_levels(self, leaf_points: int) -> Iterator[_Level]:
+        """File the points ever finer. Each level holds only those of the crowded cubes above it."""
+        points = self.points
+        for level in count():
             filed = points.withColumn("cube", self._cube(level))
-            as_structs = filed.select("cube", F.struct(*points.columns).alias("point"))
-            summaries = filed.groupBy("cube").agg(self._summary(level).alias("summary"))
-            crowded = materialize(summaries.where(F.col("summary.n") > leaf_points))
-            if self._side(level) < _FINEST_SIDE_METRES or crowded.isEmpty():
-                yield _Level(as_structs, None)
+            can_split = F.lit(self._side(level) > _FINEST_SIDE_METRES)
+            cubes = materialize(
+                filed.groupBy("cube")
+                .agg(self._summary(level).alias("summary"))
+                .withColumn("is_crowded", can_split & (F.col("summary.n") > leaf_points))
+            )
+            yield _Level(filed.select("cube", F.struct(*points.columns).alias("point")), cubes)
+            crowded = cubes.where("is_crowded").select("cube")
+            if crowded.isEmpty():
                 return
-            yield _Level(as_structs.join(crowded, "cube", "left_anti"), crowded)
-            points = materialize(filed.join(crowded, "cube", "left_semi").drop("cube"))
-            level += 1
+            points = materialize(join_lookup(filed, crowded, ["cube"], "left_semi").drop("cube"))
 
     def _summary(self, level: int) -> Column:
-        patch = F.first("patch")
-        fields = [
+        ranked = [self._rank] if self._rank else []
+        return F.struct(
             F.count("*").alias("n"),
+            F.sum(self._weight or F.lit(1)).alias("weight"),
             *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
             *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+            # One real point of the cube, and one of the lowest rank.
+            F.min(F.struct(*ranked, *_AXES)).alias("witness"),
+            F.when(F.lit(level > 0), F.first("patch")).alias("patch"),
             F.collect_set(self._cube(level + 1)).alias("finer_cubes"),
-            F.when(F.lit(level > 0), patch).alias("patch"),
-        ]
-        if self._weight:
-            fields.append(F.sum(self._weight).alias("weight"))
-        if self._rank:
-            fields.append(F.min(self._rank).alias("rank"))
-        return F.struct(*fields)
+        )
 
     def _search(self, probes: DataFrame, triage: _Triage) -> tuple[DataFrame, list[DataFrame]]:
-        """Walk down the levels. Returns the probes paired with single points, and what was answered."""
-        probes = probes.withColumns(cartesian(F.col("lat"), F.col("long_")))
+        """Walk down the levels. Returns the probes paired with points in reach, and the answers."""
+        probes = probes.withColumns(
+            {**cartesian(F.col("lat"), F.col("long_")), "reach": F.lit(self._reach)}
+        )
         lowest = [F.floor((F.col(axis) - self._reach) / self._side(0)) for axis in _AXES]
         touched = [self._cube_id(corner) for corner in product(*((low, low + 1) for low in lowest))]
         frontier = probes.withColumn("cube", F.explode(F.array(*touched)))
+        if len(self._levels) == 1:
+            return self._in_reach(frontier.join(self._levels[0].points, "cube")), []
+
         box_distances = _box_distances()
         pairs, answered = [], []
         for level in self._levels:
-            pairs.append(frontier.join(level.loose_points, "cube"))
-            if level.crowded_cubes is None:
-                break
-            visits = frontier.join(level.crowded_cubes, "cube").withColumns(box_distances)
-            answers, going_on = triage(materialize(visits.where(F.col("closest") <= self._reach)))
+            visits = join_lookup(frontier, level.cubes, ["cube"]).withColumns(box_distances)
+            answers, still_open = triage(materialize(visits.where("closest <= reach")))
             if answers is not None:
                 answered.append(answers)
+            leaves = still_open.where(~F.col("is_crowded")).select(*probes.columns, "cube")
+            pairs.append(leaves.join(level.points, "cube"))
             finer = F.explode("summary.finer_cubes").alias("cube")
-            frontier = going_on.select(*probes.columns, finer)
+            frontier = still_open.where("is_crowded").select(*probes.columns, finer)
+        return self._in_reach(_stacked(pairs)), answered
 
+    def _in_reach(self, pairs: DataFrame) -> DataFrame:
         point = F.col("point")
-        straight = _length(F.col(axis) - point[axis] for axis in _AXES)
         metres = distance_metres(F.col("lat"), F.col("long_"), point["lat"], point["long_"])
-        in_reach = _stacked(pairs).where(straight <= self._reach).withColumn("metres", metres)
-        return in_reach.where(F.col("metres") <= self._radius), answered
+        candidates = pairs.where(_straight_distance(point) <= F.col("reach"))
+        return candidates.withColumn("metres", metres).where(F.col("metres") <= self._radius)
+
+
+def _straight_distance(point: Column) -> Column:
+    return _length(F.col(axis) - point[axis] for axis in _AXES)
 
 
 def _box_distances() -> dict[str, Column]:

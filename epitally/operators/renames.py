@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.graphs import cycle_minima, follow_to_root
+from epitally.operators.lookups import join_lookup
 
 
 def resolve_renames(renames: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def resolve_renames(renames: DataFrame) -> DataFrame:
 
 def with_current_names(rows: DataFrame, resolved: DataFrame) -> DataFrame:
     """Add ``current_name`` and ``n_steps`` to rows. An unlisted or null country stays as it is."""
-    return rows.join(resolved, "country_region", "left").withColumns(
+    return join_lookup(rows, resolved, ["country_region"], "left").withColumns(
         {
             "current_name": F.coalesce("current_name", "country_region"),
             "n_steps": F.zeroifnull("n_steps"),

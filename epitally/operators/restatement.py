@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from epitally.functions.numbers import increment
 from epitally.operators.copies import repeat_rows
-from epitally.operators.history import SERIES_KEY, SERIES_ORDER, increment_after
+from epitally.operators.history import SERIES_KEY, SERIES_ORDER, carried_count, increment_over
+from epitally.operators.lookups import join_lookup
 from epitally.operators.ordered import LastKnown, Previous, look_back
 from epitally.workspace import materialize
 
@@ -37,10 +38,10 @@ def history_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         SERIES_KEY,
         [*STORED_ORDER, "is_new"],
         previous_now=Previous("confirmed", default=0),
-        previous_before=LastKnown(F.when(~is_new, F.struct("confirmed"))),
+        previous_before=LastKnown(F.when(~is_new, carried_count())),
     )
     new_diff = increment("confirmed", "previous_now")
-    old_diff = increment_after(F.col("previous_before"))
+    old_diff = increment_over("previous_before")
     added = F.struct(new_diff.alias("diff"), F.lit(1).alias("copies_change"))
     taken_back = F.struct(old_diff.alias("diff"), F.lit(-1).alias("copies_change"))
     changes = F.when(is_new, F.array(added)).when(
@@ -65,7 +66,7 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
 def _reopened(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored rows from each series' earliest arrival on, and the one row before these."""
     earliest = arrivals.groupBy(*SERIES_KEY).agg(F.min("last_update").alias("reopened_at"))
-    touched = stored.join(earliest, list(SERIES_KEY))
+    touched = join_lookup(stored, materialize(earliest), SERIES_KEY)
     is_settled = F.col("last_update") < F.col("reopened_at")
     anchors = (
         touched.where(is_settled)

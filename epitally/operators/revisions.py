@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import join_null_safe
+from epitally.operators.lookups import join_lookup
 from epitally.schema import DATED_REPORT_COLUMNS, PLACE
 
 REVISION_KEY = ("report_date", *PLACE)
@@ -23,7 +23,7 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 def apply_revisions(reports: DataFrame, winners: DataFrame) -> DataFrame:
     """Remove all rows with a revised key, and add one for each winner that is no withdrawal."""
-    untouched = join_null_safe(reports, winners.select(*REVISION_KEY), REVISION_KEY, "left_anti")
+    untouched = join_lookup(reports, winners.select(*REVISION_KEY), REVISION_KEY, "left_anti")
     revised = winners.where(~F.col("withdrawn")).select(
         *DATED_REPORT_COLUMNS, F.col("issued_at").alias("loaded_at"), "revision_id"
     )

@@ -11,8 +11,9 @@ from epitally.functions.locations import key_point
 from epitally.operators.history import (
     SERIES_KEY,
     SERIES_ORDER,
+    carried_count,
     cumulative_to_increment,
-    increment_after,
+    increment_over,
     project_observations,
 )
 from epitally.operators.ordered import LastKnown, look_back
@@ -109,7 +110,7 @@ def totals_by_run(
         SERIES_KEY,
         [*SERIES_ORDER, "visible_from"],
         **{
-            name: LastKnown(F.when(F.col("visible_from") <= day, F.struct("confirmed")))
+            name: LastKnown(F.when(F.col("visible_from") <= day, carried_count()))
             for name, day in runs.items()
         },
     )
@@ -122,7 +123,7 @@ def totals_by_run(
         .select("*", F.inline(F.array(*per_run)))
         .where(F.col("visible_from") <= F.col("run_date"))
         .where(event_date("last_update") >= lookback_start(F.col("run_date"), days))
-        .withColumn("diff", increment_after(F.col("before")))
+        .withColumn("diff", increment_over("before"))
     )
     totals = sum_by_location(
         positive_increments(increases), "diff", "monthly_cases", ("run_date", *LOCATION)

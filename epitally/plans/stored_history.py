@@ -8,6 +8,7 @@ from epitally.operators.history import (
     cumulative_to_increment,
     project_observations,
 )
+from epitally.operators.lookups import join_lookup
 from epitally.operators.restatement import STORED_ORDER, apply_changes, history_changes, net_changes
 from epitally.schema import LOADED_REPORT_SCHEMA
 from epitally.sources.lake import Lake, report_days
@@ -45,9 +46,9 @@ class StoredHistory:
         """
         self._table.finish_rewrites()
         stored = self._table.read()
-        arrivals = project_observations(reports, keep=["loaded_at"]).join(
-            stored.select("loaded_at").distinct(), "loaded_at", "left_anti"
-        )
+        known_loads = materialize(stored.select("loaded_at").distinct())
+        observations = project_observations(reports, keep=["loaded_at"])
+        arrivals = join_lookup(observations, known_loads, ["loaded_at"], "left_anti")
         changes = materialize(history_changes(stored, materialize(arrivals)))
         days = report_days(changes)
         self._table.rewrite_days(apply_changes(self._table.read(days), changes), days)

@@ -14,6 +14,7 @@ from epitally.operators.conform import (
     typed_columns,
 )
 from epitally.operators.deliveries import DELIVERY_ORDER, check_by_calendar, is_accepted, is_current
+from epitally.operators.lookups import join_lookup
 from epitally.schema import PLACE
 
 
@@ -21,13 +22,12 @@ def validate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One verdict per landed file, with counts of its blank, short, long and repeated lines."""
     deliveries = check_by_calendar(files)
     blank = is_blank(F.col("line_text"))
-    surplus = F.size(csv_fields(F.col("line_text"))) - F.col("header_width")
-    texts = (
-        lines.groupBy("file_id", "line_text")
-        .agg(F.count("*").alias("copies"))
-        .join(deliveries.select("file_id", F.size("header").alias("header_width")), "file_id")
-        .select("file_id", "copies", F.when(~blank, surplus).alias("surplus"))
-    )
+    extra_fields = F.size(csv_fields(F.col("line_text"))) - F.col("header_width")
+    texts = join_lookup(
+        lines.groupBy("file_id", "line_text").agg(F.count("*").alias("copies")),
+        deliveries.select("file_id", F.size("header").alias("header_width")),
+        ["file_id"],
+    ).withColumn("surplus", F.when(~blank, extra_fields))
     copies, surplus = F.col("copies"), F.col("surplus")
     counts = {
         "n_lines": copies,
@@ -110,10 +110,10 @@ def redelivery_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
         check_by_calendar(files)
         .where(is_accepted())
         .withColumn("roles", roles)
-        .select("file_id", "report_date", "positions", F.inline("roles"))
-        .where(F.isnotnull("compared_in"))
+        .withColumn("roles", F.filter("roles", lambda role: role["compared_in"].isNotNull()))
+        .where(F.size("roles") > 0)
     )
-    redelivered = lines.join(compared, "file_id", "left_semi")
+    redelivered = join_lookup(lines, compared, ["file_id"], "left_semi")
     is_new = F.col("is_new")
     sides = {
         f"{side}_{measure}": F.max(F.when(on_side, F.col(measure)))
@@ -130,6 +130,7 @@ def redelivery_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
     return (
         apply_schema(conform_fields(split_lines(redelivered, compared)))
+        .select("*", F.inline("roles"))
         .groupBy(F.col("compared_in").alias("file_id"), "report_date", *PLACE)
         .agg(
             F.every(is_new).alias("only_new"),
