@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from epitally.operators.lookups import MAX_BROADCAST_ROWS_SETTING
 from epitally.operators.segments import MIN_SEGMENT_ROWS_SETTING
 from epitally.session import build_session, session_settings
+from tests.feeds import write_hostile_feed
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,16 @@ def tiny_segments(spark: SparkSession) -> Iterator[None]:
     """Treat even small groups as hot, so that a few rows exercise the code for skewed data."""
     with session_settings(spark, {MIN_SEGMENT_ROWS_SETTING: "3"}):
         yield
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to broadcast."""
+    settings = {MAX_BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(scope="session")
+def hostile_feed(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return str(write_hostile_feed(tmp_path_factory.mktemp("hostile")))
