@@ -1,7 +1,9 @@
 """Compare results as multisets of rows, with each other and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -42,6 +44,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str)
     assert_same_rows(actual, expected)
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def _sort_key(value: object) -> tuple:
     if value is None:
         return (0,)

@@ -54,3 +54,8 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def hostile_feed(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(write_hostile_feed(tmp_path_factory.mktemp("hostile")))
+
+
+@pytest.fixture(params=["sample", "hostile"])
+def any_feed(request: pytest.FixtureRequest, data_root: Path, hostile_feed: str) -> str:
+    return str(data_root / "sf0.01") if request.param == "sample" else hostile_feed

@@ -141,8 +141,8 @@ _PLACES = [
     ("", "", 0.0, 0.0),
     ("Ýs", "East", 1.5, None),
     ("Ýs", "South", None, 1.5),
-    ("Ýs", "😀", 64.0, 179.95),
-    ("Ýs", "￮", 64.0, -179.95),
+    ("Ýs", "\U00010400", 64.0, 179.95),
+    ("Ýs", "\uffee", 64.0, -179.95),
     (None, "Pole", 90.0, 10.0),
     (None, "Pole", 89.99, -170.0),
     ("Old", 'Say "hi", then', 0.0001, 411.0),
@@ -230,7 +230,7 @@ def _hostile_deliveries(chance: random.Random) -> tuple[list[dict], list[dict]]:
     # Name, header, hours until it landed, number of lines.
     deliveries = [
         ("01-21-2020.csv", early, 0, 3),
-        ("01-22-2020.csv", f"﻿{early}", 0, 9),
+        ("01-22-2020.csv", f"\ufeff{early}", 0, 9),
         ("02-29-2020.csv.gz", f"{early},Latitude,Longitude", 0, 9),
         ("03-01-2020.csv", early, 0, 9),
         ("03-21-2020.csv", f"Longitude,{early},Latitude", 0, 9),
@@ -240,7 +240,7 @@ def _hostile_deliveries(chance: random.Random) -> tuple[list[dict], list[dict]]:
         ("11-08-2020.csv", HEADER, 0, 9),
         ("11-09-2020.csv.gz", f'"{HEADER}"'.replace(",", '","'), 0, 9),
         ("03-01-2021.csv", HEADER, 5, 30),
-        ("03-01-2021.csv.gz", f"﻿{HEADER}", 5, 200),
+        ("03-01-2021.csv.gz", f"\ufeff{HEADER}", 5, 200),
         ("03-01-2021.csv", HEADER, 1, 30),
         ("03-02-2021.csv", HEADER, 1, 20),
         ("03-02-2021.csv", rated, 9, 20),
@@ -262,7 +262,7 @@ def _hostile_deliveries(chance: random.Random) -> tuple[list[dict], list[dict]]:
     meanings |= {"lati": 5, "long": 6, "inci": 7, "case": 8}
 
     def field(name: str, texts: list[str | None]) -> str:
-        meaning = meanings.get(name.strip('﻿" ').lower()[:4])
+        meaning = meanings.get(name.strip('\ufeff" ').lower()[:4])
         remark = chance.choice(["", "001", 'long, "quoted" ' * 900])
         text = remark if meaning is None else texts[meaning] or ""
         needs_quotes = "," in text or '"' in text or chance.random() < 0.1
