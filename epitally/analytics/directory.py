@@ -1,10 +1,12 @@
-"""A versioned directory of map points: a slowly changing dimension over their labels."""
+"""The directory of map points: which labels a point has carried, and which point a label lacks."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.geo import is_valid_point
-from epitally.schema import LABELS, POINT
+from epitally.operators.lookups import join_lookup
+from epitally.schema import LABELS, PLACE, POINT
+from epitally.workspace import materialize
 
 
 def point_label_history(reports: DataFrame) -> DataFrame:
@@ -32,3 +34,43 @@ def point_label_history(reports: DataFrame) -> DataFrame:
             "n_dates",
         )
     )
+
+
+def suggest_map_points(reports: DataFrame) -> DataFrame:
+    """A point for every place that the map cannot show, taken from a valid place of its labels.
+
+    ``evidence`` says how that place fits, best first: its coordinates are the same but swapped, it
+    shares one of them, or it shares just the labels. Among equals, the one with most rows is taken.
+    """
+    places = materialize(reports.groupBy(*PLACE).agg(F.count("*").alias("n_rows")))
+    lat, long_, ignored = F.col("lat"), F.col("long_"), F.lit(0.0)
+    # What must agree for each kind of evidence: the values of the lost place, and of the valid one.
+    clues = {
+        "swapped": ((lat, long_), (long_, lat)),
+        "same_lat": ((lat, ignored), (lat, ignored)),
+        "same_long": ((long_, ignored), (long_, ignored)),
+        "same_labels": ((ignored, ignored), (ignored, ignored)),
+    }
+
+    def with_clues(rows: DataFrame, side: int) -> DataFrame:
+        values = F.array(*(F.array(*sides[side]) for sides in clues.values()))
+        return rows.select("*", F.posexplode(values).alias("kind", "clue"))
+
+    key = [*LABELS, "kind", "clue"]
+    offers = (
+        with_clues(places.where(is_valid_point() & F.isnotnull("country_region")), side=1)
+        .groupBy(*key)
+        .agg(F.min(F.struct("kind", -F.col("n_rows"), *POINT)).alias("offer"))
+    )
+    return (
+        join_lookup(with_clues(places.where(~is_valid_point()), side=0), offers, key, "left")
+        .groupBy(*PLACE, "n_rows")
+        .agg(F.min("offer").alias("best"))
+        .select(
+            *PLACE,
+            "n_rows",
+            F.get(F.lit(list(clues)), F.col("best.kind")).alias("evidence"),
+            F.col("best.lat").alias("suggested_lat"),
+            F.col("best.long_").alias("suggested_long"),
+        )
+    )

@@ -127,7 +127,7 @@ def stitch_places(reports: DataFrame, link_metres: int = SAME_PLACE_METRES) -> D
 def outbreak_spread_chains(
     reports: DataFrame, onset_cases: int = ONSET_CASES, link_metres: int = SPREAD_METRES
 ) -> DataFrame:
-    """Link each point to the nearest one that was hit earlier, and follow the links to the origin."""
+    """Link each point to the nearest one hit earlier, and follow the links to the origin."""
     onsets = (
         reports.where(is_valid_point() & (F.col("confirmed") >= onset_cases))
         .groupBy(*POINT)

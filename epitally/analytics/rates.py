@@ -1,4 +1,4 @@
-"""Incidence rates. A rate is never summed or averaged; it is weighted by the population it implies."""
+"""Incidence rates. They are never summed, but weighted by the populations that they imply."""
 
 from datetime import date, timedelta
 

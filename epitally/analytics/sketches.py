@@ -75,12 +75,12 @@ def heavy_locations(daily_cases: DataFrame, share: float = HEAVY_SHARE) -> DataF
     counters = cases.select(F.explode(F.array(*buckets)).alias("bucket"), "cases")
     sketch = dict(counters.groupBy("bucket").sum("cases").collect())
     total = sum(sketch.values()) // _COUNT_MIN_ROWS
-    heavy = ", ".join(str(key) for key, weight in sketch.items() if weight >= share * total)
+    heavy = ", ".join(str(key) for key, weight in sketch.items() if weight / total >= share)
     for row_bucket in buckets:
         cases = cases.withColumn("bucket", row_bucket).where(f"bucket IN ({heavy or 'NULL'})")
     return (
         cases.groupBy("province_state")
         .agg(F.sum("cases").alias("estimated_cases"))
-        .where(F.col("estimated_cases") >= share * total)
+        .where(F.try_divide("estimated_cases", F.lit(total)) >= share)
         .withColumn("total_cases", F.lit(total).cast("long"))
     )

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.operators.history import full_history
 from epitally.plans import full_run, ingest, maintenance, serving
+from epitally.plans.quarantine import quarantine_bad_lines
+from epitally.plans.stored_history import StoredHistory
 from epitally.queries.catalog import all_queries
 from epitally.schema import LOADED_REPORT_SCHEMA, REVISION_SCHEMA
 from epitally.session import build_session
@@ -49,6 +51,16 @@ def _relabel(spark: SparkSession, source: str, target: str, renames: str) -> Non
     maintenance.relabel_countries(spark, source, target, spark.read.parquet(renames))
 
 
+def _update_history(spark: SparkSession, arrivals: str, store: str) -> None:
+    """Add a Parquet table of newly loaded lake rows to a stored history."""
+    StoredHistory(spark, store).add(spark.read.parquet(arrivals))
+
+
+def _quarantine(spark: SparkSession, deliveries: str, lines: str, out: str) -> None:
+    """Store the faulty and the sound lines of deliveries apart."""
+    quarantine_bad_lines(spark.read.parquet(deliveries), spark.read.parquet(lines), out)
+
+
 def _monitor(spark: SparkSession, monitor: str, inbox: str, store: str) -> None:
     """Work off the lake rows that have arrived in a folder since the last run."""
     _MONITORS[monitor](read_inbox(spark, inbox, LOADED_REPORT_SCHEMA), store)
@@ -104,6 +116,8 @@ _COMMANDS: dict[str, Callable[..., object]] = {
     "compact": maintenance.compact_lake,
     "expire": maintenance.expire_lake,
     "relabel": _relabel,
+    "update-history": _update_history,
+    "quarantine": _quarantine,
     "monitor": _monitor,
     "track-totals": _track_totals,
     "track-revisions": _track_revisions,
@@ -121,7 +135,7 @@ _OPTIONS = {
     "lake": {"help": "folder of the Parquet lake"},
     "source": {"help": "lake to read"},
     "target": {"help": "lake to write"},
-    "out": {"help": "folder of the published datasets"},
+    "out": {"help": "folder of the datasets to write"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
     "inbox": {"help": "folder in which Parquet files arrive"},
     "store": {"help": "folder for the job's table and progress"},
@@ -129,6 +143,7 @@ _OPTIONS = {
     "result": {"help": "new folder for the result; without it, the first rows are shown"},
     "deliveries": {"help": "Parquet table of delivered files"},
     "lines": {"help": "Parquet table of their lines"},
+    "arrivals": {"help": "Parquet table of lake rows with their loaded_at"},
     "revisions": {"help": "Parquet table of corrections"},
     "renames": {"help": "Parquet table of old_name and new_name"},
     "start": {**_DAY, "help": "first report date"},

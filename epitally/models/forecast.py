@@ -20,7 +20,7 @@ from epitally.schema import PLACE
 
 @dataclass(frozen=True)
 class Backtest:
-    """Root mean squared errors in ``ln(1 + cases)``: the model's, and that of repeating last week."""
+    """Root mean squared errors in ``ln(1 + cases)``: of the model, and of repeating last week."""
 
     n_weeks: int
     model_error: float | None

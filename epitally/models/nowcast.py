@@ -112,7 +112,7 @@ def development_triangle(
         when = F.when(age > _LATEST, F.date_add("report_date", age)).otherwise(F.lit(as_of))
         return F.struct(age.alias("age_days"), new_cases_on(when).alias("reported"))
 
-    # Most increases are final from the first day. They get one cell, of no age, until they are summed.
+    # Most increases are final from the first day. They are summed as one cell of no age.
     first_day = F.date_add("report_date", 1)
     was_prompt = F.greatest("known_from", nearest["known_from"]) <= first_day
     never_changed = was_prompt & F.isnull("known_until") & nearest["known_until"].isNull()
@@ -140,7 +140,7 @@ def nowcast_recent_cases(
     days: int = NOWCAST_DAYS,
     coverage: float = COVERAGE,
 ) -> DataFrame:
-    """For each country and each of the last ``days`` dates: the cases so far, and what they will be.
+    """Per country and each of the last ``days`` dates: the cases so far, and what they will be.
 
     The final figure should lie from ``low_cases`` to ``high_cases`` with probability ``coverage``.
     While the lake has no settled date to learn from, the range is null.

@@ -92,7 +92,7 @@ def apply_schema(rows: DataFrame, slash_times: bool = False) -> DataFrame:
 
 
 def recover_legacy_timestamps(rows: DataFrame) -> DataFrame:
-    """Type rows with the slash times accepted, and say in ``time_form`` how each time was written."""
+    """Type rows with slash times accepted; ``time_form`` says how each time was written."""
     text = F.col("last_update")
     time_form = (
         F.when(text.isNull(), "missing")

@@ -81,7 +81,7 @@ def cumulative_to_increment(
 def carried_count() -> Column:
     """``confirmed`` in a form that is never null, so that looking back can skip other rows by null.
 
-    A null count becomes one so large that any increment over it overflows, and is null as it should.
+    A null count becomes one so large that any increment over it overflows, and so is null.
     """
     return F.coalesce(F.col("confirmed").cast("long"), F.lit(2**40))
 

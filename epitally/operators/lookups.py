@@ -48,8 +48,8 @@ def with_group_aggregates(
     """Add aggregates of each row's whole group, like an unordered window over non-null ``keys``.
 
     Each is a function that can be applied to its own results (``sum``, ``min``, ``max``) and the
-    value to apply it to. A group is salted by the ``spread_by`` columns, which should differ between
-    its rows; only the partial results of its salts, at most one per task, ever meet.
+    value to apply it to. A group is salted by the ``spread_by`` columns, which should differ
+    between its rows; only the partial results of its salts, at most one per task, ever meet.
     """
     n_salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))

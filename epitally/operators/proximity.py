@@ -84,7 +84,7 @@ class PointIndex:
     def nearest(
         self, probes: DataFrame, key: Sequence[str], *, elsewhere: bool = False
     ) -> DataFrame:
-        """Per ``key`` of the probes, the nearest ``point`` in reach as a struct, and its ``metres``.
+        """Per ``key`` of the probes, the nearest ``point`` in reach (a struct) and its ``metres``.
 
         Ties go to the smaller ``lat``, then ``long_``. ``elsewhere`` skips a point at the probe's
         own position. Probes with nothing in reach are absent.
@@ -110,7 +110,7 @@ class PointIndex:
         return pairs.groupBy(*key).agg(best).select(*key, "best.point", "best.metres")
 
     def patch_links(self) -> DataFrame:
-        """The pairs ``a``, ``b`` of patches with a point of one in reach of a point of the other."""
+        """The pairs ``a``, ``b`` of patches that have points in reach of each other."""
         own, other = F.col("patch"), F.col("summary.patch")
 
         def triage(visits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from epitally.operators.lookups import join_lookup
 
 
 def resolve_renames(renames: DataFrame) -> DataFrame:
-    """The ``current_name`` of every name in a list of ``old_name`` to ``new_name``, and ``n_steps``.
+    """Follow ``old_name`` to ``new_name``: every listed name's ``current_name`` and ``n_steps``.
 
     A chain ends at a name that was never renamed or, if it runs into a cycle, at the cycle's
     smallest name.

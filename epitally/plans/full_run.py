@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Callable
 from datetime import date
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,6 +17,8 @@ from epitally.sources.files import FileSystem
 
 logger = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 _RETRIED_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
 
@@ -32,23 +35,23 @@ def raw_to_serving(
 ) -> list[str]:
     """Go from landed files to published tables, and return the names of the stages that ran.
 
-    A stage starts only after the one before it has completed. The two loads leave a marker under
-    ``out`` and are skipped when the same run date is started again. The refresh always runs, so the
-    tables are registered also in a catalog that did not outlive the stop.
+    A stage starts only after the one before it has completed. A load that found reports leaves a
+    marker in the lake, and is skipped when the same run date is started again. The refresh always
+    runs, so the tables are registered also in a catalog that did not outlive the stop.
     """
-    fs = FileSystem(spark, out)
+    fs = FileSystem(spark, lake)
     loads = {
         "backfill": lambda: backfill(spark, raw, lake, FIRST_REPORT_DAY, run_date - ARCHIVE_LAG),
         "daily_load": lambda: ingest_day(spark, raw, lake, run_date),
     }
     ran = []
     for name, load in loads.items():
-        marker = f"{out}/_runs/{run_date}/{name}"
+        marker = f"{lake}/_runs/{run_date}/{name}"
         if fs.exists(marker):
             logger.info("Skipping %s, which has completed for %s", name, run_date)
             continue
-        _with_retries(name, load, retries, retry_delay_seconds)
-        fs.write_marker(marker)
+        if _with_retries(name, load, retries, retry_delay_seconds).loaded_days:
+            fs.write_marker(marker)
         ran.append(name)
 
     def refresh() -> None:
@@ -58,14 +61,12 @@ def raw_to_serving(
     return [*ran, "refresh"]
 
 
-def _with_retries(name: str, stage: Callable[[], object], retries: int, delay: float) -> None:
+def _with_retries(name: str, stage: Callable[[], Result], retries: int, delay: float) -> Result:
     """Every stage replaces what it writes, so a failed one can simply be run again."""
-    for retries_left in range(retries, -1, -1):
+    for attempt in range(1, retries + 1):
         try:
-            stage()
-            return
+            return stage()
         except _RETRIED_ERRORS:
-            if retries_left == 0:
-                raise
-            logger.exception("Stage %s failed; %d retries left", name, retries_left)
+            logger.exception("Stage %s failed; starting retry %d of %d", name, attempt, retries)
             time.sleep(delay)
+    return stage()

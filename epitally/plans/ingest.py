@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import calendar_days
 from epitally.functions.text import null_if_empty, without_byte_order_mark
 from epitally.layouts import FIRST_REPORT_DAY, LATEST_FULL_HEADER
-from epitally.operators.conform import apply_schema, conform_fields, trim_values
+from epitally.operators.conform import apply_schema, conform_fields
 from epitally.operators.deliveries import (
     check_by_calendar,
     current_deliveries,
@@ -21,7 +21,12 @@ from epitally.operators.deliveries import (
 from epitally.schema import DATED_REPORT_COLUMNS
 from epitally.sources.lake import Lake, report_days
 from epitally.sources.raw_zone import list_deliveries, scan_deliveries
-from epitally.sources.year_folders import read_clean_zone, write_clean_zone, write_typed_zone
+from epitally.sources.year_folders import (
+    read_clean_zone,
+    scan_typed_csv,
+    write_clean_zone,
+    write_typed_zone,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -94,7 +99,7 @@ def scan_days(
 
 
 def as_lake_rows(conformed: DataFrame, slash_times: bool = False) -> DataFrame:
-    """Type conformed lines. They count as loaded when their file landed, so a rerun is identical."""
+    """Type conformed lines. They count as loaded when their file landed, so reruns agree."""
     typed = apply_schema(conformed, slash_times)
     return typed.select(*DATED_REPORT_COLUMNS, F.col("landed_at").alias("loaded_at"))
 
@@ -171,7 +176,7 @@ def type_clean_zone(
     spark: SparkSession, clean: str, typed: str, years: Collection[int] | None = None
 ) -> None:
     """Apply the report schema to the clean zone, or some years of it, and write the typed zone."""
-    write_typed_zone(apply_schema(trim_values(read_clean_zone(spark, clean, years))), typed)
+    write_typed_zone(scan_typed_csv(spark, clean, years), typed)
 
 
 def scan_year_folder(

@@ -6,21 +6,34 @@ from pyspark.sql import functions as F
 from epitally.operators.conform import apply_schema, conform_current
 from epitally.quality.raw import with_faults
 from epitally.schema import DATED_REPORT_COLUMNS
-from epitally.sources.catalog import overwrite_dataset
 
 
 def quarantine_bad_lines(
-    files: DataFrame, lines: DataFrame, quarantine: str, accepted: str
-) -> DataFrame:
-    """Write faulty lines to ``quarantine``, one row per fault, and the rest typed to ``accepted``.
+    files: DataFrame, lines: DataFrame, out: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store the lines of the current, accepted reports; return the accepted rows and the faults.
 
-    Every line of the current, accepted reports lands in exactly one of the two folders. Returns the
-    quarantine.
+    Sound lines go, typed, to the folder ``verdict=accepted`` under ``out``. Faulty ones go to
+    ``verdict=quarantined`` with their text, once per fault. One write fills both, so each line is
+    parsed once and cannot end up in both folders or in neither.
     """
-    examined = with_faults(conform_current(files, lines)).select("*", F.inline_outer("faults"))
-    sound = apply_schema(examined.where(F.isnull("fault")))
-    overwrite_dataset(sound.select("line_id", *DATED_REPORT_COLUMNS), accepted)
-    faulty = examined.where(F.isnotnull("fault"))
-    return overwrite_dataset(
-        faulty.select("line_id", "fault", "report_date", "bad_text", "line_text"), quarantine
+    is_faulty = F.isnotnull("fault")
+    examined = (
+        apply_schema(with_faults(conform_current(files, lines)))
+        .select("line_id", *DATED_REPORT_COLUMNS, F.inline_outer("faults"), "line_text")
+        .withColumns(
+            {
+                "line_text": F.when(is_faulty, F.col("line_text")),
+                "verdict": F.when(is_faulty, "quarantined").otherwise("accepted"),
+            }
+        )
+    )
+    writer = examined.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("verdict").parquet(out)
+    stored = files.sparkSession.read.schema(examined.schema).parquet(out)
+    accepted = stored.where(F.col("verdict") == "accepted")
+    quarantined = stored.where(F.col("verdict") == "quarantined")
+    return (
+        accepted.select("line_id", *DATED_REPORT_COLUMNS),
+        quarantined.select("line_id", "fault", "report_date", "bad_text", "line_text"),
     )

@@ -1,4 +1,4 @@
-"""How far the history's two simplifications distort what the dashboard publishes."""
+"""How far the history's simplifications distort what the dashboard publishes."""
 
 from datetime import date
 
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from epitally.functions.numbers import increment, positive_part
 from epitally.operators.history import SERIES_KEY, SERIES_ORDER, project_observations
 from epitally.operators.ordered import Previous, look_back
-from epitally.operators.serving import LOOKBACK_DAYS, trailing_days
+from epitally.operators.serving import LOOKBACK_DAYS, positive_increments, trailing_days
 from epitally.schema import LABELS, LOCATION
 
 
 def shared_key_audit(reports: DataFrame) -> DataFrame:
-    """The series that mix several labels, and the cases that come from subtracting across labels."""
+    """The series that mix several labels, and the cases that come from mixing them."""
     rows = look_back(
         project_observations(reports),
         SERIES_KEY,
@@ -45,7 +45,7 @@ def shared_key_audit(reports: DataFrame) -> DataFrame:
 def correction_overstatement(
     history: DataFrame, as_of: date, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """For each location with recent downward corrections, its published total and its net growth."""
+    """For each location with recent downward corrections, its published total and net growth."""
     diff = F.col("diff").cast("long")
     correction = F.when(diff < 0, -diff)
     return (
@@ -68,3 +68,29 @@ def correction_overstatement(
             F.col("largest.last_update").alias("largest_at"),
         )
     )
+
+
+def opening_balance_audit(reports: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The locations whose recent total includes the whole count with which their series began.
+
+    A series starts from zero, so a place that joins the feed late, or whose coordinates shift,
+    publishes all of its past cases as new.
+    """
+    rows = look_back(
+        project_observations(reports),
+        SERIES_KEY,
+        SERIES_ORDER,
+        previous_update=Previous("last_update"),
+        previous_confirmed=Previous("confirmed", default=0),
+    ).withColumn("diff", increment("confirmed", "previous_confirmed"))
+    is_first = F.isnull("previous_update")
+    return (
+        positive_increments(trailing_days(rows, as_of, days))
+        .groupBy(*LOCATION)
+        .agg(
+            F.min(F.when(is_first, F.col("last_update"))).alias("opened_at"),
+            F.sum(F.when(is_first, F.col("diff"))).alias("opening_cases"),
+            F.sum("diff").alias("published_cases"),
+        )
+        .where(F.isnotnull("opened_at"))
+    )

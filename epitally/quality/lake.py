@@ -8,6 +8,7 @@ from epitally.functions.dates import event_date, month_start
 from epitally.functions.geo import is_valid_point
 from epitally.functions.numbers import is_finite
 from epitally.layouts import FIRST_REPORT_DAY
+from epitally.operators.joins import join_null_safe
 from epitally.schema import DATED_REPORT_COLUMNS, PLACE, REPORT_SCHEMA
 
 # Percentage points by which a reported fatality ratio may differ from the counts' own.
@@ -77,39 +78,27 @@ def reporting_gaps(reports: DataFrame, min_dates: int = MIN_GAP_DATES) -> DataFr
     Days without any report neither count nor split a run. A run that lasts to the end of the feed
     has no ``resumed_on``.
     """
-    dates, number = F.col("dates"), F.col("number")
-    # One row per report date: the calendar bounds what is broadcast.
-    feed = (
-        reports.agg(F.sort_array(F.collect_set("report_date")).alias("dates"))
-        .select("dates", F.posexplode("dates").alias("number", "report_date"))
-        .select(
-            "report_date",
-            F.get(dates, number + 1).alias("gap_start"),
-            F.struct(number, F.get(dates, number - 1).alias("date_before")).alias("seen"),
-            F.struct(F.size(dates).alias("number"), F.array_max(dates).alias("date_before")).alias(
-                "feed_end"
-            ),
-        )
+    # The calendar bounds the number of report dates, so the numbered feed is safe to broadcast.
+    feed = reports.agg(F.sort_array(F.collect_set("report_date")).alias("dates"))
+    # A null closes the feed, and stands for the next report of a place that has none.
+    feed = feed.select(
+        "dates", F.posexplode(F.array_append("dates", F.lit(None).cast("date"))).alias("n", "date")
     )
-    in_order = Window.partitionBy(*PLACE).orderBy("report_date")
-    return (
+    last_seen = feed.select("date", "n", F.get("dates", F.col("n") + 1))
+    next_seen = feed.select("date", "n", F.get("dates", F.col("n") - 1))
+    next_report = F.lead("report_date").over(Window.partitionBy(*PLACE).orderBy("report_date"))
+    absences = (
         reports.select(*PLACE, "report_date")
         .distinct()
-        .join(F.broadcast(feed), "report_date")
-        .withColumns(
-            {
-                "next_seen": F.coalesce(F.lead("seen").over(in_order), "feed_end"),
-                "resumed_on": F.lead("report_date").over(in_order),
-            }
-        )
-        .select(
-            *PLACE,
-            "gap_start",
-            F.col("next_seen.date_before").alias("gap_end"),
-            (F.col("next_seen.number") - F.col("seen.number") - 1).alias("n_missed"),
-            "resumed_on",
-        )
+        .withColumn("resumed_on", next_report)
+        .join(F.broadcast(last_seen.toDF("report_date", "n_last", "gap_start")), "report_date")
+    )
+    next_seen = F.broadcast(next_seen.toDF("resumed_on", "n_next", "gap_end"))
+    return (
+        join_null_safe(absences, next_seen, ["resumed_on"])
+        .withColumn("n_missed", F.col("n_next") - F.col("n_last") - 1)
         .where(F.col("n_missed") >= min_dates)
+        .select(*PLACE, "gap_start", "gap_end", "n_missed", "resumed_on")
     )
 
 

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.text import csv_fields, is_blank
+from epitally.functions.text import csv_fields, is_blank, trimmed
+from epitally.layouts import known_spellings
 from epitally.operators.conform import (
     apply_schema,
     conform_current,
@@ -13,7 +14,14 @@ from epitally.operators.conform import (
     split_lines,
     typed_columns,
 )
-from epitally.operators.deliveries import DELIVERY_ORDER, check_by_calendar, is_accepted, is_current
+from epitally.operators.deliveries import (
+    DELIVERY_ORDER,
+    check_by_calendar,
+    current_deliveries,
+    describe_deliveries,
+    is_accepted,
+    is_current,
+)
 from epitally.operators.lookups import join_lookup
 from epitally.schema import PLACE
 
@@ -59,7 +67,7 @@ def validate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def row_count_audit(conformed: DataFrame) -> DataFrame:
-    """Each year's conformed rows, and how many keep a usable time, count and position when typed."""
+    """Each year's conformed rows, and how many keep a usable time, count and position."""
     rows = apply_schema(conformed.withColumn("has_time_text", F.isnotnull("last_update")))
     counts = {
         "n_rows": F.count("*"),
@@ -173,3 +181,30 @@ def reconcile_raw_and_lake(
     )
     calendar = reports.sparkSession.tvf.explode(F.sequence(F.lit(start), F.lit(end)))
     return calendar.toDF("report_date").join(days, "report_date", "left").fillna(0)
+
+
+def source_column_coverage(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every header name in the current reports: when it was used, and how often it held a value.
+
+    A name without a ``uniform_column`` is data that the load discards, or the first sign of a new
+    layout. Rejected reports count too.
+    """
+    meanings = {name: column for column, names in known_spellings().items() for name in names}
+    uniform_column = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
+    is_filled = F.transform("fields", lambda field: trimmed(field).isNotNull())
+    return (
+        split_lines(lines, current_deliveries(describe_deliveries(files)))
+        .select("report_date", "header", is_filled.alias("is_filled"))
+        .select("report_date", F.inline(F.arrays_zip("header", "is_filled")))
+        .where(F.isnotnull("header"))
+        .groupBy(F.col("header").alias("header_name"), "report_date")
+        .agg(F.count("*").alias("n_fields"), F.count_if("is_filled").alias("n_filled"))
+        .groupBy("header_name", uniform_column[F.col("header_name")].alias("uniform_column"))
+        .agg(
+            F.min("report_date").alias("first_date"),
+            F.max("report_date").alias("last_date"),
+            F.count("*").alias("n_dates"),
+            F.sum("n_fields").alias("n_fields"),
+            F.sum("n_filled").alias("n_filled"),
+        )
+    )

@@ -3,5 +3,5 @@
 The folder holds the feed as tables: ``report_files`` and ``report_lines`` (the deliveries),
 ``clean_rows``, ``lake_reports``, ``report_revisions``, ``dashboard_lookups`` and
 ``country_renames``. A query that stores something does so in a new folder below
-``spark.checkpoint.dir``, and returns what it stored, read back. The data folder is never written to.
+``spark.checkpoint.dir``, and returns what it stored, read back. The data folder is only read.
 """

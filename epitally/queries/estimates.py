@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.analytics import sketches
-from epitally.models import forecast, growth, nowcast, shapes, surge, trend_changes
+from epitally.models import forecast, growth, nowcast, reproduction, shapes, surge, trend_changes
 from epitally.operators.serving import recent_daily_cases
 from epitally.plans.ingest import DAILY_LAG
 from epitally.queries.inputs import RUN_DATE, lake_history, lake_reports, lake_series
@@ -41,6 +41,11 @@ def growth_trend_fit(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
     return growth.growth_trend_fit(lake_series(spark, data_dir), as_of - DAILY_LAG)
 
 
+def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place's daily reproduction number, with a credible interval."""
+    return reproduction.reproduction_number(lake_reports(spark, data_dir))
+
+
 def forecast_next_week(
     spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
 ) -> DataFrame:
@@ -69,7 +74,8 @@ def cluster_curve_shapes(
     spark: SparkSession, data_dir: str, first_month: date = date(RUN_DATE.year, 1, 1)
 ) -> DataFrame:
     """Cluster the places by the course of six months, and store the centres with their sizes."""
-    clustered = shapes.cluster_shapes(shapes.curve_shapes(lake_series(spark, data_dir), first_month))
+    series = lake_series(spark, data_dir)
+    clustered = shapes.cluster_shapes(shapes.curve_shapes(series, first_month))
     overwrite_dataset(shapes.cluster_centres(clustered), new_work_folder(spark, "centres"))
     return clustered.drop("shape")
 

@@ -75,7 +75,8 @@ def raw_to_serving_run(spark: SparkSession, data_dir: str, run_date: date = RUN_
 def normalize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all deliveries, conform them to the uniform text columns, and return the clean zone."""
     files, lines = deliveries(spark, data_dir)
-    years = {day.year for day in report_days(describe_deliveries(files).dropna(subset="report_date"))}
+    reports = describe_deliveries(files).where(F.isnotnull("report_date"))
+    years = {day.year for day in report_days(reports)}
     clean = new_work_folder(spark, "clean")
     ingest.normalize_reports(spark, new_raw_zone(files, lines), clean, years)
     return read_clean_zone(spark, clean).select(*DATED_REPORT_COLUMNS)
@@ -98,7 +99,7 @@ def scan_year_folder(spark: SparkSession, data_dir: str, year: int = RUN_DATE.ye
 
 
 def conform_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform every current delivery by the header that it really has, and log the hopeless ones."""
+    """Conform every current delivery by the header it really has, and log the rejected ones."""
     files, lines = deliveries(spark, data_dir)
     current = current_deliveries(check_by_header(files))
     ingest.report_rejected(current.where(~is_accepted()))

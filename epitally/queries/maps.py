@@ -45,3 +45,8 @@ def stitch_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that each map point has carried over time."""
     return directory.point_label_history(lake_reports(spark, data_dir))
+
+
+def suggest_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely point for every place whose coordinates are missing or impossible."""
+    return directory.suggest_map_points(lake_reports(spark, data_dir))

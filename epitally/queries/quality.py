@@ -25,11 +25,14 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store faulty and sound lines apart, and return the faults."""
-    folder = new_work_folder(spark, "examined")
     files, lines = deliveries(spark, data_dir)
-    return quarantine.quarantine_bad_lines(
-        files, lines, quarantine=f"{folder}/quarantine", accepted=f"{folder}/accepted"
-    )
+    _, faults = quarantine.quarantine_bad_lines(files, lines, new_work_folder(spark, "examined"))
+    return faults
+
+
+def source_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column that the reports have had, how full it is, and whether the load keeps it."""
+    return raw.source_column_coverage(*deliveries(spark, data_dir))
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +79,8 @@ def correction_overstatement(
 ) -> DataFrame:
     """How far the recent totals overstate growth by leaving out downward corrections."""
     return history.correction_overstatement(lake_history(spark, data_dir), as_of)
+
+
+def opening_balance_audit(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """How many recent cases are just the count with which a new series began."""
+    return history.opening_balance_audit(lake_reports(spark, data_dir), as_of)

@@ -17,7 +17,8 @@ WITH snapshots AS (
      AND a.province_state IS NOT DISTINCT FROM b.province_state
      AND a.lat IS NOT DISTINCT FROM b.lat AND a.long_ IS NOT DISTINCT FROM b.long_
 ), carried AS (
-    SELECT country_region, province_state, lat, long_, date, joined.confirmed IS NOT NULL AS reported,
+    SELECT country_region, province_state, lat, long_, date,
+           joined.confirmed IS NOT NULL AS reported,
            last_value(confirmed IGNORE NULLS) OVER place AS confirmed,
            last_value(deaths IGNORE NULLS) OVER place AS deaths
     FROM joined

@@ -2,12 +2,13 @@
 -- uses: weekly_place_series
 WITH marked AS (
     SELECT *, cases_7d > 0
-              AND cases_7d > avg(cases_7d) OVER (PARTITION BY country_region, province_state, lat, long_)
-                  AS is_high
+              AND cases_7d > avg(cases_7d)
+                  OVER (PARTITION BY country_region, province_state, lat, long_) AS is_high
     FROM weekly_place_series
     WHERE cases_7d IS NOT NULL
 ), waves AS (
-    SELECT country_region, province_state, lat, long_, min(date) AS start_date, max(date) AS end_date,
+    SELECT country_region, province_state, lat, long_,
+           min(date) AS start_date, max(date) AS end_date,
            first(date ORDER BY cases_7d DESC, date) AS peak_date, max(cases_7d) AS peak_cases_7d,
            sum(new_cases)::BIGINT AS cases
     FROM (SELECT *, count(*) FILTER (NOT is_high) OVER place AS lows_before FROM marked

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.layouts import LATEST
-from epitally.queries.inputs import RUN_DATE, deliveries, lake_reports, new_lake
 from epitally.operators.deliveries import describe_deliveries
+from epitally.queries.inputs import RUN_DATE, deliveries, lake_reports, new_lake
 from epitally.schema import DATED_REPORT_COLUMNS, LOADED_REPORT_SCHEMA, REVISION_SCHEMA
 from epitally.sources.landing import land_deliveries
 from epitally.sources.tables import read_table
@@ -70,7 +70,7 @@ def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the corrections to a stored lake, the newest first, and list the outcome of each key."""
+    """Apply the corrections to a stored lake, newest first, and list the outcome of each key."""
     lake = new_lake(spark, lake_reports(spark, data_dir))
     slices = time_slices(read_table(spark, data_dir, "report_revisions"), "issued_at", N_DELIVERIES)
     job = partial(apply_revision_stream, lake=lake.root, store=new_work_folder(spark, "store"))

@@ -1,13 +1,19 @@
-"""Folder housekeeping on any file system that Spark can reach. No table data passes through here."""
+"""Folder housekeeping on any file system that Spark can reach. No rows pass through here."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
+from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from epitally.session import session_settings
+from epitally.session import session_defaults
+
+Result = TypeVar("Result")
+
+_PARALLEL_REQUESTS = 8
 
 
 class FileSystem:
@@ -88,18 +94,19 @@ class FileSystem:
         self._fs.delete(self._path(folder), True)
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
+def in_parallel(action: Callable[..., Result], *arguments: Iterable[object]) -> list[Result]:
+    """Map a file operation over many files at once, since each mostly waits for the file system."""
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(action, *arguments))
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List folders with one task per core. By default Spark starts a task for every folder."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    with session_settings(
-        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    ):
-        yield
+    tasks = max(spark.sparkContext.defaultParallelism, _PARALLEL_REQUESTS)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return session_defaults(spark, {setting: str(tasks)})
 
 
-@contextmanager
-def many_partition_write(spark: SparkSession) -> Iterator[None]:
+def many_partition_write(spark: SparkSession) -> AbstractContextManager[None]:
     """Keep all cores busy while writing many folders, where a file costs more than its bytes."""
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
-        yield
+    return session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})

@@ -43,10 +43,12 @@ class Lake:
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Lake":
-        """A lake that must be there, so that a mistyped path does not pass for an empty one."""
+        """A lake that must be there and be whole, for jobs that publish what they read."""
         lake = cls(spark, root)
         if not lake._fs.exists(root):
             raise FileNotFoundError(f"There is no lake at {root}")
+        if lake._unfinished_rewrites():
+            raise RuntimeError(f"A job is rewriting {root}, or has stopped and must be run again")
         return lake
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
@@ -87,9 +89,12 @@ class Lake:
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that an earlier job began but did not end."""
-        for name in self._fs.children(self._rewrites):
-            if self._fs.exists(f"{self._rewrites}/{name}/pending"):
-                self._finish_rewrite(f"{self._rewrites}/{name}")
+        for saved in self._unfinished_rewrites():
+            self._finish_rewrite(saved)
+
+    def _unfinished_rewrites(self) -> list[str]:
+        folders = (f"{self._rewrites}/{name}" for name in self._fs.children(self._rewrites))
+        return [saved for saved in folders if self._fs.exists(f"{saved}/pending")]
 
     def _finish_rewrite(self, saved: str) -> None:
         days = self._fs.first_line(f"{saved}/pending").split(",")

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections import defaultdict
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import report_date
 from epitally.operators.segments import SEGMENT, find_cuts
 from epitally.session import shuffle_partitions
-from epitally.sources.files import FileSystem
+from epitally.sources.files import FileSystem, in_parallel
 from epitally.sources.raw_zone import delivery_folder, part_name
 
 # A delivered name is used as it is only if it cannot leave its folder, hide, or pass for a part.
@@ -23,37 +23,33 @@ def land_deliveries(files: DataFrame, lines: DataFrame, root: str) -> int:
 
     A file's text is its ``header_line``, then its ``lines`` by ``line_id``; it is gzipped if its
     name says so. Executors write the text to a hidden folder, from where each delivery is renamed
-    into place as a whole. Readers never see half a delivery, and one that has landed stays as it is.
+    into place as a whole. Readers never see half a delivery, and a landed one stays as it is.
     """
-    spark = files.sparkSession
-    fs = FileSystem(spark, root)
+    fs = FileSystem(files.sparkSession, root)
     deliveries = _not_yet_landed(fs, files, root)
-    if not deliveries:
-        return 0
-
     staging = f"{root}/_landing-{uuid.uuid4().hex}"
+    staged: dict[int, list[str]] = {}
     for codec, gzipped in (("none", False), ("gzip", True)):
         ids = [d.file_id for d in deliveries.values() if d.file_name.endswith(".gz") == gzipped]
         if ids:
-            chosen = f"file_id IN ({', '.join(map(str, ids))})"
-            text = _text_by_part(files.where(chosen), lines.where(chosen))
+            # A list and not a join, so that landing a few files skips the lines of all others.
+            has_codec = f"file_id IN ({', '.join(map(str, ids))})"
+            text = _text_by_part(files.where(has_codec), lines.where(has_codec))
             text.write.partitionBy("file_id", "part").text(f"{staging}/{codec}", compression=codec)
+            staged |= _parts_by_file(fs, f"{staging}/{codec}")
+
+    def publish(folder: str, delivery: Row) -> None:
+        _publish(fs, staged[delivery.file_id], delivery.file_name, f"{root}/{folder}")
 
-    staged = defaultdict(list)
-    for path in fs.data_files(f"{staging}/none") + fs.data_files(f"{staging}/gzip"):
-        file_id, part = (int(folder.split("=")[1]) for folder in path.split("/")[-3:-1])
-        staged[file_id].append((part, path))
     for year in {delivery.year for delivery in deliveries.values()}:
         fs.make_folder(f"{root}/{year}")
-    for folder, delivery in deliveries.items():
-        parts = [path for _, path in sorted(staged[delivery.file_id])]
-        _publish(fs, parts, delivery.file_name, f"{root}/{folder}")
+    in_parallel(publish, deliveries, deliveries.values())
     fs.remove_staging(staging)
     return len(deliveries)
 
 
 def _not_yet_landed(fs: FileSystem, files: DataFrame, root: str) -> dict[str, Row]:
-    """The deliveries to land, by their folder. A file that is no report goes by its landing year."""
+    """The deliveries to land, by folder. A file that is no report goes by its landing year."""
     year = F.coalesce(F.year(report_date(F.col("file_name"))), F.year("landed_at"))
     listing = files.select("file_id", "file_name", "landed_at", year.alias("year")).collect()
     landed = {"/".join(path.split("/")[-3:-1]) for path in fs.data_files(root)}
@@ -82,6 +78,16 @@ def _text_by_part(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _parts_by_file(fs: FileSystem, folder: str) -> dict[int, list[str]]:
+    """The written files of each delivery in order, from their ``file_id=/part=`` folders."""
+
+    def file_and_part(path: str) -> list[int]:
+        return [int(name.split("=")[1]) for name in path.split("/")[-3:-1]]
+
+    paths = sorted(fs.data_files(folder), key=file_and_part)
+    return {key: list(parts) for key, parts in groupby(paths, lambda path: file_and_part(path)[0])}
+
+
 def _publish(fs: FileSystem, parts: list[str], file_name: str, target: str) -> None:
     name = file_name if _SAFE_NAME.fullmatch(file_name) else _UNSAFE_NAME
     gathered = parts[0].rsplit("/", 1)[0]

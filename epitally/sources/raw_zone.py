@@ -13,7 +13,6 @@ delivery it is. A very large delivery continues in further parts, each with the
 
 import re
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from epitally.functions.dates import report_names
-from epitally.sources.files import FileSystem, batched_listing
+from epitally.sources.files import FileSystem, batched_listing, in_parallel
 
 # Inside quotes, a doubled quote stands for one; a backslash is ordinary text.
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
@@ -31,7 +30,6 @@ _LANDED_AT_FORMAT = "%Y%m%dT%H%M%S.%f"
 _DELIVERY_FOLDER = re.compile(r".*/(\d{8}T\d{6}\.\d{6})_(-?\d+)")
 _PART_PREFIX = re.compile(r"^part-\d+\.")
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
-_HEADER_READERS = 8
 _LISTING_SCHEMA = pa.schema(
     {
         "file_id": pa.int64(),
@@ -89,8 +87,7 @@ def list_deliveries(spark: SparkSession, root: str, days: Iterable[date]) -> Dat
         }
 
     # Dropped files have no id of their own and are numbered below zero.
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        deliveries = list(pool.map(describe, parts, range(-len(parts), 0)))
+    deliveries = in_parallel(describe, parts, range(-len(parts), 0))
     return spark.createDataFrame(
         pa.Table.from_pylist(deliveries, _LISTING_SCHEMA),
         "file_id long, file_name string, header_line string, landed_at timestamp_ntz,"

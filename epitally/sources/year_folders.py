@@ -1,6 +1,7 @@
 """The clean zone (uniform text as CSV) and the typed zone (Parquet), with one folder per year.
 
-A write replaces the years that it holds rows for, so running a year again doubles nothing.
+A write replaces the years that it holds rows for, so running a year again doubles nothing. With
+``append`` it adds to them instead, and it is then up to the caller not to write anything twice.
 """
 
 from collections.abc import Collection
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from epitally.operators.conform import apply_schema, trim_values
 from epitally.schema import REPORT_COLUMNS, REPORT_SCHEMA
 from epitally.sources.raw_zone import CSV_DIALECT
 
@@ -20,11 +22,11 @@ _CLEAN_DIALECT = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n"}
 _ROWS_PER_CSV_FILE = 2_000_000
 
 
-def write_clean_zone(rows: DataFrame, root: str) -> None:
+def write_clean_zone(rows: DataFrame, root: str, *, append: bool = False) -> None:
     """Write text rows with a ``report_year`` as CSV with headers; ``report_date`` is optional."""
     if "report_date" not in rows.columns:
         rows = rows.withColumn("report_date", F.lit(None).cast("date"))
-    writer = _replacing_years(rows.select(*_CLEAN_COLUMNS, _YEAR.name))
+    writer = _by_year(rows.select(*_CLEAN_COLUMNS, _YEAR.name), append)
     writer.options(**_CLEAN_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(root)
 
 
@@ -38,9 +40,19 @@ def read_clean_zone(
     return rows if years is None else rows.where(F.col(_YEAR.name).isin(*years))
 
 
-def write_typed_zone(rows: DataFrame, root: str) -> None:
+def scan_typed_csv(
+    spark: SparkSession, root: str, years: Collection[int] | None = None
+) -> DataFrame:
+    """Read CSV files with the nine columns in their uniform order, under the report schema.
+
+    The columns are bound by position, whatever the headers say. No bad value stops the scan.
+    """
+    return apply_schema(trim_values(read_clean_zone(spark, root, years)))
+
+
+def write_typed_zone(rows: DataFrame, root: str, *, append: bool = False) -> None:
     """Write typed rows with a ``report_year`` as Parquet."""
-    _replacing_years(rows.select(*REPORT_COLUMNS, _YEAR.name)).parquet(root)
+    _by_year(rows, append).parquet(root)
 
 
 def read_typed_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -49,6 +61,6 @@ def read_typed_zone(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(_YEAR.name, *REPORT_COLUMNS)
 
 
-def _replacing_years(rows: DataFrame) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return writer.partitionBy(_YEAR.name)
+def _by_year(rows: DataFrame, append: bool) -> DataFrameWriter:
+    writer = rows.write.mode("append" if append else "overwrite")
+    return writer.option("partitionOverwriteMode", "dynamic").partitionBy(_YEAR.name)

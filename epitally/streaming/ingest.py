@@ -32,7 +32,8 @@ def ingest_new_reports(
 
     The stream only announces the names of new files, and never reads or removes one. Each date ends
     up with its latest accepted delivery, in whatever order the files are found: a rejected or an
-    older delivery changes nothing.
+    older delivery changes nothing. A file that is overwritten in place is not new; load its date
+    with ``ingest_day``.
     """
     FileSystem(spark, raw).make_folder(raw)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)

@@ -30,7 +30,7 @@ def time_slices(rows: DataFrame, time_column: str, n_slices: int) -> list[DataFr
 def replay(
     slices: list[DataFrame], inbox: str, schema: StructType, job: Callable[[DataFrame], Result]
 ) -> Result:
-    """Deliver each slice to ``inbox`` and run ``job`` on the inbox's stream; return its last result.
+    """Deliver each slice to ``inbox`` and run ``job`` on its stream; return its last result.
 
     The job stops after every slice and starts again from its saved progress.
     """

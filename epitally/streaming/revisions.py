@@ -39,7 +39,7 @@ def apply_revision_stream(revisions: DataFrame, lake: str, store: str) -> DataFr
 
 
 def _newer_than_ledger(batch: DataFrame, ledger: DataFrame | None, lake: Lake) -> DataFrame:
-    """The batch's winners that are news, with the ``old_rows`` their key had before any revision."""
+    """The batch's winners that are news, with the ``old_rows`` their key started out with."""
     in_lake = lake.read(report_days(batch)).groupBy(*REVISION_KEY).count()
     winners = join_null_safe(winning_revisions(batch), in_lake, REVISION_KEY, "left")
     winners = winners.withColumn("old_rows", F.zeroifnull("count")).drop("count")

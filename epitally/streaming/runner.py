@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from epitally.session import session_settings
+from epitally.session import session_defaults
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State grows with the number of places, so it is kept on disk and not on the executors' heap.
@@ -30,7 +30,7 @@ def read_inbox(
 
 
 def however_old(reader: DataStreamReader) -> DataStreamReader:
-    """Take new files whatever their age. By default, those a week older than the newest are lost."""
+    """Take new files of any age. By default, those a week older than the newest are lost."""
     return reader.option("maxFileAge", "36500d")
 
 
@@ -46,7 +46,7 @@ def drain(
     so ``on_batch`` has to replace what that id wrote before.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    with session_settings(stream.sparkSession, _STATE_ON_DISK):
+    with session_defaults(stream.sparkSession, _STATE_ON_DISK):
         query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
         try:
             query.awaitTermination()

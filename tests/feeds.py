@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from epitally.functions.dates import calendar_days
 from epitally.layouts import LATEST_FULL_HEADER
-from epitally.schema import LOADED_REPORT_SCHEMA, REPORT_COLUMNS, REVISION_SCHEMA
+from epitally.schema import LOADED_REPORT_SCHEMA, PLACE, REPORT_COLUMNS, REVISION_SCHEMA
 
 HEADER = ",".join(LATEST_FULL_HEADER)
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
@@ -149,11 +149,12 @@ _PLACES = [
 ]
 _LABELS = ["North", " padded\t", "a, b", 'say "hi"', "back\\slash\\", "#1", " É ", "", None]
 _TIMES = [
-    *("2021-03-02 04:00:00", "2021-03-02T04:05", " 2021-03-14 02:30:00 ", "2021-02-28", "2021", None),
+    *("2021-03-02 04:00:00", "2021-03-02T04:05", " 2021-03-14 02:30:00 ", "2021-02-28", None),
     *("2021-02-30", "2021-03-02 24:00", "2021-03-02 04:00:00Z", "0000-01-01", "2021-3-2", ""),
     *("1/22/2020 17:00", "3/22/20 9:45", "02/29/99 0:00", "13/1/20 1:00", "1/2/20 24:00", "1/2/20"),
+    *("2021", "04:00:00"),
 ]
-_COUNTS = ["5", "120", "007", "+5", "-3", "28.0", "1,000", "2147483647", "3000000000", "٣", "", None]
+_COUNTS = ["120", "007", "+5", "-3", "28.0", "1,000", str(INT_MAX), "2147483648", "٣", "", None]
 _NUMBERS = ["10.5", "-.5", "2.", "1.5E0", "1e999", "NaN", "1d", "0x10", "#DIV/0!", " 7 ", ".", None]
 
 
@@ -169,18 +170,18 @@ def _hostile_lake(chance: random.Random) -> list[dict]:
         *calendar_days(date(2021, 6, 12), date(2021, 6, 30)),
     ]
     rows = []
-    for number, (country, province, lat, long_) in enumerate(_PLACES):
-        total = 0
+    for number, values in enumerate(_PLACES):
+        place, total = dict(zip(PLACE, values)), 0
         for step, day in enumerate(days):
             total += int((number + 1) * 20 * (1.1 + math.sin(step / 8 + number)))
             if number % 5 == 3 and 20 < step < 27 or chance.random() < 0.05:
                 continue
-            place = {"country_region": country, "province_state": province, "lat": lat, "long_": long_}
             rates = {"incident_rate": total / chance.choice([3, 4]), "case_fatality_ratio": 2.0}
             dirt = [
                 {"confirmed": chance.choice([None, 0, -7, total * 10, INT_MAX, INT_MIN])},
                 {"deaths": chance.choice([None, -1, INT_MAX])},
-                {"last_update": chance.choice([None, datetime(1970, 1, 1), at(day, 9000), at(day, -44)])},
+                {"last_update": chance.choice([None, datetime(1970, 1, 1)])},
+                {"last_update": chance.choice([at(day, 9000), at(day, -44)])},
                 {"incident_rate": chance.choice([None, math.nan, math.inf, 0.0, -1.0])},
                 {"case_fatality_ratio": chance.choice([None, math.nan, -math.inf])},
                 {"loaded_at": chance.choice([at(day, 150), datetime(2021, 6, 27, 6), at(day, -9)])},

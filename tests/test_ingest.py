@@ -8,12 +8,19 @@ import pytest
 
 from epitally import layouts
 from epitally.operators.conform import conform, union_reports
+from epitally.operators.deliveries import check_by_header
 from epitally.plans import ingest
 from epitally.schema import REPORT_COLUMNS
 from epitally.sources.lake import Lake
 from epitally.sources.landing import land_deliveries
 from epitally.sources.raw_zone import scan_csv
-from epitally.sources.year_folders import read_clean_zone, read_typed_zone
+from epitally.sources.year_folders import (
+    read_clean_zone,
+    read_typed_zone,
+    scan_typed_csv,
+    write_clean_zone,
+    write_typed_zone,
+)
 from epitally.streaming.ingest import ingest_new_reports
 from tests.compare import rows_of
 from tests.feeds import HEADER, drop_file, line, stored_files, table
@@ -138,10 +145,30 @@ def test_rerunning_a_year_of_the_clean_and_typed_zones_doubles_nothing(spark, ra
     for years, expected in (([2020, 2021], {2020: 1, 2021: 2}), ([2021], {2021: 2})):
         assert ingest.normalize_reports(spark, str(raw), clean, years).rows_per_year == expected
         ingest.type_clean_zone(spark, clean, typed, years)
-    assert rows_of(read_clean_zone(spark, clean).select("confirmed")) == [("007",), ("28.0",), ("3",)]
+    texts = read_clean_zone(spark, clean).select("confirmed")
+    assert rows_of(texts) == [("007",), ("28.0",), ("3",)]
     assert rows_of(read_typed_zone(spark, typed).select("confirmed")) == [(None,), (3,), (7,)]
 
 
+def test_batches_can_be_appended_to_a_year(spark, raw, tmp_path):
+    clean, typed = str(tmp_path / "clean"), str(tmp_path / "typed")
+    drop_file(raw, "03-01-2021.csv", "North,Avalon,2021-03-02,7,x", header="any,names,will,do")
+    batch = read_clean_zone(spark, f"{raw}/2021").fillna({"report_year": 2021})
+    for _ in range(2):
+        write_clean_zone(batch, clean, append=True)
+        write_typed_zone(scan_typed_csv(spark, clean), typed, append=True)
+    assert rows_of(read_typed_zone(spark, typed).select("confirmed", "deaths")) == [(7, None)] * 3
+
+
+def test_a_new_spelling_needs_no_new_code(spark):
+    header = "Nation,Last_Update,Confirmed"
+    files = table(spark, [(1, "03-01-2021.csv", header, None)], FILE_COLUMNS)
+    assert check_by_header(files).first().missing_columns == ["country_region"]
+    spellings = layouts.known_spellings()
+    spellings["country_region"].add("nation")
+    assert check_by_header(files, spellings).first().missing_columns == []
+
+
 def test_a_reordered_header_is_never_misread(spark, raw):
     drop_file(raw, "03-01-2021.csv", line(1))
     swapped = HEADER.replace("Confirmed,Deaths", "Deaths,Confirmed")

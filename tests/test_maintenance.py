@@ -65,6 +65,8 @@ def test_a_merge_that_dies_while_replacing_loses_no_row(spark, lake, revisions,
         patch.setattr(Lake, "_write", die_with_a_day_emptied)
         maintenance.merge_revisions(spark, lake.root, revisions)
     assert (2, "South", 3) not in content(lake)
+    with pytest.raises(RuntimeError, match="must be run again"):
+        Lake.existing(spark, lake.root)
 
     maintenance.merge_revisions(spark, lake.root, revisions)
     assert content(lake) == MERGED
@@ -110,8 +112,8 @@ def test_relabelling_keeps_every_row(spark, lake, tmp_path):
 
 
 def test_every_examined_line_is_either_quarantined_or_accepted(spark, hostile_feed, tmp_path):
-    quarantine, accepted = str(tmp_path / "quarantine"), str(tmp_path / "accepted")
-    faults = quarantine_bad_lines(*deliveries(spark, hostile_feed), quarantine, accepted)
-    sound = spark.read.parquet(accepted).select("line_id")
+    accepted, faults = quarantine_bad_lines(*deliveries(spark, hostile_feed), str(tmp_path))
+    stored = faults.select("line_id").distinct().union(accepted.select("line_id"))
     examined = f"SELECT line_id FROM ({sql_definition('conformed_lines')}) WHERE is_current"
-    assert_same_rows(faults.select("line_id").distinct().union(sound), run_sql(examined, hostile_feed))
+    assert_same_rows(stored, run_sql(examined, hostile_feed))
+    assert (tmp_path / "verdict=accepted").is_dir() and (tmp_path / "verdict=quarantined").is_dir()

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from epitally.analytics.daily import daily_place_series
 from epitally.models import forecast, nowcast, shapes, surge
+from epitally.models.reproduction import reproduction_number, serial_interval
 from epitally.models.trend_changes import detect_trend_changes
 from epitally.queries import estimates
 from epitally.queries.definitions import sql_definition
 from epitally.schema import REVISION_SCHEMA
 from epitally.sources.tables import read_table
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.feeds import at, frame, report, revision
 
 START = date(2021, 1, 1)
@@ -174,3 +176,30 @@ def test_trend_changes_are_found_and_reporting_habits_are_not(spark):
         ("trough", "rebounded"),
     ]
     assert all(abs((row[2] - START).days - 100) <= 3 for row in found)
+
+
+def test_the_reproduction_number_of_steady_growth(spark):
+    growth = 0.05
+    rows = [report(START + timedelta(days=n), round(1e5 * math.exp(growth * n))) for n in range(60)]
+    shares = np.array(serial_interval())
+    expected = 1 / (shares * np.exp(-growth * np.arange(1, 15))).sum()
+    estimated = rows_of(reproduction_number(frame(spark, rows)))
+    assert len(estimated) == 60 - 20
+    for *_, number, low, high in estimated:
+        assert number == pytest.approx(expected, rel=1e-3)
+        assert low < expected < high < 1.02 * low
+
+
+def test_reproduction_numbers_equal_a_plain_convolution(spark, hostile_feed):
+    expected = []
+    days = rows_of(run_sql(sql_definition("spread_gap_cases"), hostile_feed))
+    for place, group in groupby(days, key=lambda row: row[:4]):
+        dates, cases = zip(*((row[4], max(row[-1], 0)) for row in group))
+        pressure = np.convolve(cases, [0, *serial_interval()])
+        for n in range(20, len(dates)):
+            week_cases, week_pressure = sum(cases[n - 6 : n + 1]), pressure[n - 6 : n + 1].sum()
+            if week_pressure >= 12:
+                number = (week_cases + 1) / (week_pressure + 0.2)
+                expected.append((*place, dates[n], week_cases, number))
+    estimated = estimates.reproduction_number(spark, hostile_feed)
+    assert_same_rows(estimated.drop("low", "high"), expected)

@@ -3,7 +3,6 @@
 from bisect import bisect_left, bisect_right
 
 import pytest
-from pyspark.sql import functions as F
 
 from epitally.analytics.sketches import QUANTILES, active_places, heavy_locations, place_sketches
 from epitally.queries import estimates

@@ -30,8 +30,8 @@ def looked_back_by_hand(rows):
     for _, group in groupby(rows_of(rows), key=lambda row: row[0]):
         previous, known = -1, []
         for row in group:
-            last = known[-1] if known else None
-            yield (*row, previous, sum(known), max(known, default=None), min(known, default=None), last)
+            picked = (max(known), min(known), known[-1]) if known else (None, None, None)
+            yield (*row, previous, sum(known), *picked)
             previous = row[2]
             known += [] if previous is None else [previous]
 
