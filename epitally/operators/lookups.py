@@ -20,7 +20,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a ``lookup`` that has one row per key, nulls being equal.
+    """Join rows to a ``lookup`` that has only a few rows for any of their keys, nulls being equal.
 
     A lookup that is counted and found small is broadcast. Of a larger one, only the rows of the few
     hot keys are, and the rest is shuffled. Materialize a lookup that is costly to compute.

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import count, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.geo import cartesian, chord_metres, distance_metres
 from epitally.operators.lookups import join_lookup
+from epitally.session import shuffle_partitions
 from epitally.workspace import materialize
 
 _AXES = ("x", "y", "z")
@@ -25,14 +26,27 @@ _FINEST_SIDE_METRES = 0.001
 _MIN_RADIUS_METRES = 10
 DEFAULT_LEAF_POINTS = 64
 
-# Parts the visits of probes to cubes into those that are answered and those that go on.
-_Triage = Callable[[DataFrame], tuple[DataFrame | None, DataFrame]]
-
 
 @dataclass(frozen=True)
 class _Level:
-    points: DataFrame
+    """The cubes of one size, each under the ``parent`` that leads to it, and their points."""
+
     cubes: DataFrame
+    points: DataFrame
+
+    def visit(self, frontier: DataFrame) -> DataFrame:
+        """Pair probes with those cubes under their ``parent`` that are within their ``reach``."""
+        beyond = [(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}")) for a in _AXES]
+        to_box = {
+            "closest": _length(F.greatest(below, above, F.lit(0.0)) for below, above in beyond),
+            "farthest": _length(F.least(below, above) for below, above in beyond),
+        }
+        visits = join_lookup(frontier, self.cubes, ["parent"]).withColumns(to_box)
+        return visits.where("closest <= reach")
+
+
+# Lets the probes visit a level. Returns what that answers, and the visits that need a closer look.
+_Triage = Callable[[DataFrame, _Level], tuple[DataFrame | None, DataFrame]]
 
 
 class PointIndex:
@@ -69,15 +83,13 @@ class PointIndex:
     def totals(self, probes: DataFrame, key: Sequence[str]) -> DataFrame:
         """Per ``key`` of the probes, the ``n_points`` in reach and their ``total`` weight."""
 
-        def triage(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-            covered = F.col("farthest") <= self._surely_within
-            return visits.where(covered), visits.where(~covered)
+        def triage(frontier: DataFrame, level: _Level) -> tuple[DataFrame, DataFrame]:
+            visits, covered = level.visit(frontier), F.col("farthest") <= self._surely_within
+            return visits.where(covered).select(*key, "n", "weight"), visits.where(~covered)
 
         pairs, covered_cubes = self._search(probes.select(*self._probe_columns(key)), triage)
-        parts = [
-            pairs.select(*key, F.lit(1).alias("n"), F.col("point")[self._weight].alias("weight")),
-            *(cubes.select(*key, "summary.n", "summary.weight") for cubes in covered_cubes),
-        ]
+        weight = F.col("point")[self._weight].alias("weight")
+        parts = [pairs.select(*key, F.lit(1).alias("n"), weight), *covered_cubes]
         totals = F.sum("n").alias("n_points"), F.sum("weight").alias("total")
         return _stacked(parts).groupBy(*key).agg(*totals)
 
@@ -90,16 +102,20 @@ class PointIndex:
         own position. Probes with nothing in reach are absent.
         """
 
-        def triage(visits: DataFrame) -> tuple[None, DataFrame]:
-            witness = F.col("summary.witness")
-            if self._rank:
-                visits = visits.where(witness[self._rank] < F.col(self._rank))
-            # The answer is no farther than any cube's witness, unless that is the probe itself.
-            # The slack keeps the points that tie with it once distances are whole metres.
-            to_witness = _straight_distance(witness)
-            enough = F.min(F.when(to_witness > (1 if elsewhere else -1), to_witness + 2))
-            reach = F.least("reach", enough.over(Window.partitionBy(*key)))
-            return None, visits.withColumn("reach", reach).where("closest <= reach")
+        def promising(visits: DataFrame) -> DataFrame:
+            rank = self._rank
+            return visits.where(F.col("witness")[rank] < F.col(rank)) if rank else visits
+
+        # The answer is no farther than any cube's witness, unless that is the probe itself. The
+        # slack keeps the points that tie with it once distances are whole metres.
+        to_witness = _straight_distance(F.col("witness"))
+        enough = F.min(F.when(to_witness > (1 if elsewhere else -1), to_witness + 2))
+
+        def triage(frontier: DataFrame, level: _Level) -> tuple[None, DataFrame]:
+            bounds = promising(level.visit(frontier)).groupBy(*key).agg(enough.alias("enough"))
+            bounded = frontier.join(bounds, list(key), "left")
+            bounded = bounded.withColumn("reach", F.least("reach", "enough")).drop("enough")
+            return None, promising(level.visit(_spread(bounded)))
 
         pairs, _ = self._search(probes.select(*self._probe_columns(key)), triage)
         if self._rank:
@@ -111,13 +127,13 @@ class PointIndex:
 
     def patch_links(self) -> DataFrame:
         """The pairs ``a``, ``b`` of patches that have points in reach of each other."""
-        own, other = F.col("patch"), F.col("summary.patch")
+        own, other = F.col("patch"), F.col("cube_patch")
 
-        def triage(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-            visits = visits.withColumn("other_patch", other).where(other.isNull() | (other > own))
+        def triage(frontier: DataFrame, level: _Level) -> tuple[DataFrame, DataFrame]:
+            visits = level.visit(frontier).where(other.isNull() | (other > own))
             linked = visits.where(other.isNotNull() & (F.col("farthest") <= self._surely_within))
-            links = linked.select("patch", "other_patch").distinct()
-            return links, visits.join(links, ["patch", "other_patch"], "left_anti")
+            links = materialize(linked.select(own, other).distinct())
+            return links, join_lookup(visits, links, links.columns, "left_anti")
 
         pairs, links = self._search(self.points.select(*self._probe_columns(["patch"])), triage)
         paired = pairs.where(F.col("point.patch") > own).select(own, "point.patch")
@@ -140,31 +156,32 @@ class PointIndex:
         """File the points ever finer. Each level holds only those of the crowded cubes above it."""
         points = self.points
         for level in count():
-            filed = points.withColumn("cube", self._cube(level))
+            # Probes find the cubes of the first level directly, so these are their own parents.
+            ids = {"cube": self._cube(level), "parent": self._cube(max(level - 1, 0))}
+            filed = points.withColumns(ids)
             can_split = F.lit(self._side(level) > _FINEST_SIDE_METRES)
             cubes = materialize(
-                filed.groupBy("cube")
-                .agg(self._summary(level).alias("summary"))
-                .withColumn("is_crowded", can_split & (F.col("summary.n") > leaf_points))
+                filed.groupBy(*ids)
+                .agg(*self._summary(level))
+                .withColumn("is_crowded", can_split & (F.col("n") > leaf_points))
             )
-            yield _Level(filed.select("cube", F.struct(*points.columns).alias("point")), cubes)
+            yield _Level(cubes, filed.select("cube", F.struct(*points.columns).alias("point")))
             crowded = cubes.where("is_crowded").select("cube")
             if crowded.isEmpty():
                 return
-            points = materialize(join_lookup(filed, crowded, ["cube"], "left_semi").drop("cube"))
+            points = materialize(join_lookup(filed, crowded, ["cube"], "left_semi").drop(*ids))
 
-    def _summary(self, level: int) -> Column:
+    def _summary(self, level: int) -> list[Column]:
         ranked = [self._rank] if self._rank else []
-        return F.struct(
+        return [
             F.count("*").alias("n"),
             F.sum(self._weight or F.lit(1)).alias("weight"),
             *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
             *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
             # One real point of the cube, and one of the lowest rank.
             F.min(F.struct(*ranked, *_AXES)).alias("witness"),
-            F.when(F.lit(level > 0), F.first("patch")).alias("patch"),
-            F.collect_set(self._cube(level + 1)).alias("finer_cubes"),
-        )
+            F.when(F.lit(level > 0), F.first("patch")).alias("cube_patch"),
+        ]
 
     def _search(self, probes: DataFrame, triage: _Triage) -> tuple[DataFrame, list[DataFrame]]:
         """Walk down the levels. Returns the probes paired with points in reach, and the answers."""
@@ -175,19 +192,16 @@ class PointIndex:
         touched = [self._cube_id(corner) for corner in product(*((low, low + 1) for low in lowest))]
         frontier = probes.withColumn("cube", F.explode(F.array(*touched)))
         if len(self._levels) == 1:
-            return self._in_reach(frontier.join(self._levels[0].points, "cube")), []
+            return self._in_reach(join_lookup(frontier, self._levels[0].points, ["cube"])), []
 
-        box_distances = _box_distances()
         pairs, answered = [], []
         for level in self._levels:
-            visits = join_lookup(frontier, level.cubes, ["cube"]).withColumns(box_distances)
-            answers, still_open = triage(materialize(visits.where("closest <= reach")))
+            answers, unsure = triage(_spread(frontier.withColumnRenamed("cube", "parent")), level)
             if answers is not None:
                 answered.append(answers)
-            leaves = still_open.where(~F.col("is_crowded")).select(*probes.columns, "cube")
-            pairs.append(leaves.join(level.points, "cube"))
-            finer = F.explode("summary.finer_cubes").alias("cube")
-            frontier = still_open.where("is_crowded").select(*probes.columns, finer)
+            leaves = unsure.where(~F.col("is_crowded")).select(*frontier.columns)
+            pairs.append(join_lookup(leaves, level.points, ["cube"]))
+            frontier = unsure.where("is_crowded").select(*frontier.columns)
         return self._in_reach(_stacked(pairs)), answered
 
     def _in_reach(self, pairs: DataFrame) -> DataFrame:
@@ -201,16 +215,10 @@ def _straight_distance(point: Column) -> Column:
     return _length(F.col(axis) - point[axis] for axis in _AXES)
 
 
-def _box_distances() -> dict[str, Column]:
-    """The straight distances from a probe to the closest and farthest spot of a cube's box."""
-    beyond = [
-        (F.col(f"summary.min_{axis}") - F.col(axis), F.col(axis) - F.col(f"summary.max_{axis}"))
-        for axis in _AXES
-    ]
-    return {
-        "closest": _length(F.greatest(below, above, F.lit(0.0)) for below, above in beyond),
-        "farthest": _length(F.least(below, above) for below, above in beyond),
-    }
+def _spread(frontier: DataFrame) -> DataFrame:
+    """Checkpoint probes on all tasks. They are few bytes, but each is much work."""
+    tasks = shuffle_partitions(frontier.sparkSession)
+    return materialize(frontier.repartition(tasks, *_AXES))
 
 
 def _length(components: Iterable[Column]) -> Column:

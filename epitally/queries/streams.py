@@ -20,6 +20,7 @@ from epitally.streaming import increments, monitors
 from epitally.streaming.ingest import ingest_new_reports
 from epitally.streaming.replay import replay, time_slices
 from epitally.streaming.revisions import apply_revision_stream
+from epitally.streaming.runner import state_sized_for
 from epitally.workspace import new_work_folder
 
 N_DELIVERIES = 3
@@ -78,6 +79,8 @@ def stream_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_lake(spark: SparkSession, data_dir: str, job: Callable[..., DataFrame]) -> DataFrame:
-    slices = time_slices(lake_reports(spark, data_dir), "loaded_at", N_DELIVERIES)
+    reports = lake_reports(spark, data_dir)
+    slices = time_slices(reports, "loaded_at", N_DELIVERIES)
     inbox, store = new_work_folder(spark, "inbox"), new_work_folder(spark, "store")
-    return replay(slices, inbox, LOADED_REPORT_SCHEMA, partial(job, store=store))
+    with state_sized_for(reports):
+        return replay(slices, inbox, LOADED_REPORT_SCHEMA, partial(job, store=store))

@@ -1,6 +1,39 @@
 """The feed as a folder of Parquet tables, one ``<name>.parquet`` each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+from epitally.schema import LOADED_REPORT_SCHEMA, REPORT_COLUMNS, REVISION_SCHEMA
+
+
+def _columns(**types: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
+_ID, _TEXT, _TIME, _DEGREES = LongType(), StringType(), TimestampNTZType(), DoubleType()
+
+TABLE_SCHEMAS = {
+    # One row per delivered file, and one per line after its header.
+    "report_files": _columns(file_id=_ID, file_name=_TEXT, header_line=_TEXT, landed_at=_TIME),
+    "report_lines": _columns(line_id=_ID, file_id=_ID, line_text=_TEXT),
+    "clean_rows": _columns(report_year=IntegerType(), **dict.fromkeys(REPORT_COLUMNS, _TEXT)),
+    "lake_reports": LOADED_REPORT_SCHEMA,
+    "report_revisions": REVISION_SCHEMA,
+    # Viewers asking for a place by name, and where they are.
+    "dashboard_lookups": _columns(
+        lookup_id=_ID, asked_at=_TIME, place_name=_TEXT, lat=_DEGREES, long_=_DEGREES
+    ),
+    "country_renames": _columns(old_name=_TEXT, new_name=_TEXT),
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -9,5 +42,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table of the data folder under its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))

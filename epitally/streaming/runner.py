@@ -1,13 +1,15 @@
 """Read a folder as a stream, and work off whatever has arrived since the last run."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from epitally.session import session_defaults
+from epitally.session import session_defaults, session_settings, shuffle_partitions
 
+_ROWS_PER_STATE_PARTITION = 250_000
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State grows with the number of places, so it is kept on disk and not on the executors' heap.
 _STATE_ON_DISK = {
@@ -34,6 +36,17 @@ def however_old(reader: DataStreamReader) -> DataStreamReader:
     return reader.option("maxFileAge", "36500d")
 
 
+def state_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Give the streams started in this block no more state partitions than ``rows`` can fill.
+
+    Adaptive execution cannot merge state partitions, and each writes files in every batch.
+    """
+    spark = rows.sparkSession
+    needed = max(spark.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_STATE_PARTITION)
+    partitions = min(needed, shuffle_partitions(spark))
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
 def drain(
     stream: DataFrame,
     checkpoint: str,

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from epitally.functions.dates import calendar_days
 from epitally.layouts import LATEST_FULL_HEADER
-from epitally.schema import LOADED_REPORT_SCHEMA, PLACE, REPORT_COLUMNS, REVISION_SCHEMA
+from epitally.schema import LOADED_REPORT_SCHEMA, PLACE, REPORT_COLUMNS
+from epitally.sources.tables import TABLE_SCHEMAS
 
 HEADER = ",".join(LATEST_FULL_HEADER)
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
@@ -76,32 +77,10 @@ def stored_files(folder: Path) -> dict[str, int]:
     return {str(p.relative_to(folder)): p.stat().st_mtime_ns for p in folder.rglob("*.parquet")}
 
 
-_TEXT, _TIME = pa.string(), pa.timestamp("us")
-_SCHEMAS = {
-    "report_files": pa.schema(
-        {"file_id": pa.int64(), "file_name": _TEXT, "header_line": _TEXT, "landed_at": _TIME}
-    ),
-    "report_lines": pa.schema({"line_id": pa.int64(), "file_id": pa.int64(), "line_text": _TEXT}),
-    "clean_rows": pa.schema({"report_year": pa.int32(), **dict.fromkeys(REPORT_COLUMNS, _TEXT)}),
-    "lake_reports": to_arrow_schema(LOADED_REPORT_SCHEMA),
-    "report_revisions": to_arrow_schema(REVISION_SCHEMA),
-    "dashboard_lookups": pa.schema(
-        {
-            "lookup_id": pa.int64(),
-            "asked_at": _TIME,
-            "place_name": _TEXT,
-            "lat": pa.float64(),
-            "long_": pa.float64(),
-        }
-    ),
-    "country_renames": pa.schema({"old_name": _TEXT, "new_name": _TEXT}),
-}
-
-
 def write_feed(folder: Path, **tables: list[dict]) -> Path:
     """Write a data folder; the tables that are not given are empty."""
-    for name, schema in _SCHEMAS.items():
-        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+    for name, schema in TABLE_SCHEMAS.items():
+        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(schema))
         pq.write_table(rows, folder / f"{name}.parquet")
     return folder
 
