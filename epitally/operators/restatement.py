@@ -1,7 +1,7 @@
 """What newly arrived rows do to a history that has already been computed.
 
 A row that arrives late takes its place inside its series, and so also changes the increment of the
-row after it. Only the part of each series from its earliest arrival on is sorted again.
+row after it. The stored rows are scanned, but only those near an arrival are differenced again.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.dates import week_start
 from epitally.functions.numbers import increment
 from epitally.operators.copies import repeat_rows
 from epitally.operators.history import SERIES_KEY, SERIES_ORDER, carried_count, increment_over
@@ -64,14 +65,21 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _reopened(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows from each series' earliest arrival on, and the one row before these."""
-    earliest = arrivals.groupBy(*SERIES_KEY).agg(F.min("last_update").alias("reopened_at"))
-    touched = join_lookup(stored, materialize(earliest), SERIES_KEY)
-    is_settled = F.col("last_update") < F.col("reopened_at")
-    anchors = (
-        touched.where(is_settled)
-        .groupBy(*SERIES_KEY)
-        .agg(F.max(F.struct(*STORED_ORDER)).alias("anchor"))
-        .select(*SERIES_KEY, "anchor.*")
+    """The stored rows that can stand next to an arrival in their series.
+
+    These are the rows of the weeks with arrivals, and both ends of each stretch between them.
+    Whatever lies inside a stretch keeps its neighbours, so leaving it out alters no change.
+    """
+    week = F.unix_date(week_start("last_update"))
+    open_weeks = arrivals.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_set(week)).alias("open"))
+    touched = join_lookup(stored, materialize(open_weeks), SERIES_KEY)
+    is_open = F.array_contains("open", week)
+    stretch = F.array_position(F.sort_array(F.array_append("open", week)), week)
+    row = F.struct(*STORED_ORDER)
+    ends = (
+        touched.where(~is_open)
+        .groupBy(*SERIES_KEY, stretch.alias("stretch"))
+        .agg(F.array(F.min(row), F.max(row)).alias("ends"))
+        .select(*SERIES_KEY, F.inline("ends"))
     )
-    return touched.where(~is_settled).drop("reopened_at").unionByName(anchors)
+    return touched.where(is_open).drop("open").unionByName(ends)

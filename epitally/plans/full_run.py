@@ -33,11 +33,12 @@ def raw_to_serving(
     retries: int = 2,
     retry_delay_seconds: float = 30.0,
 ) -> list[str]:
-    """Go from landed files to published tables, and return the names of the stages that ran.
+    """Go from landed files to published tables: backfill, daily load, refresh.
 
     A stage starts only after the one before it has completed. A load that found reports leaves a
     marker in the lake, and is skipped when the same run date is started again. The refresh always
-    runs, so the tables are registered also in a catalog that did not outlive the stop.
+    runs, so the tables are registered also in a catalog that did not outlive the stop. Returns the
+    names of the stages that ran.
     """
     fs = FileSystem(spark, lake)
     loads = {

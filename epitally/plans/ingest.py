@@ -151,7 +151,7 @@ def missing_days(
 def backfill_missing_days(
     spark: SparkSession, raw: str, lake: str, end: date, start: date = FIRST_REPORT_DAY
 ) -> LoadReport:
-    """Load just the days that the lake lacks. The report lists those that it still lacks."""
+    """Load just the days that the lake lacks, and report those that it still lacks."""
     lacking = missing_days(spark, lake, end, start)
     report = load_days(spark, raw, lake, lacking)
     added = report_days(Lake(spark, lake).read(report.loaded_days))

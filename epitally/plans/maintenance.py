@@ -14,7 +14,7 @@ from epitally.operators.renames import resolve_renames, with_current_names
 from epitally.operators.retention import collapse_copies, expire_with_baseline
 from epitally.operators.revisions import apply_revisions, winning_revisions
 from epitally.schema import DATED_REPORT_COLUMNS
-from epitally.sources.files import FileSystem
+from epitally.sources.files import absolute_path
 from epitally.sources.lake import Lake, report_days
 
 RETENTION_DAYS = 30
@@ -78,7 +78,7 @@ def fingerprint(rows: DataFrame) -> Row:
 
 
 def _source_and_target(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, Lake]:
-    first, second = sorted(f"{FileSystem(spark, p).absolute(p)}/" for p in (source, target))
+    first, second = sorted(f"{absolute_path(spark, path)}/" for path in (source, target))
     if second.startswith(first):
         raise ValueError(f"The target {target} must lie apart from the source {source}")
     return Lake.existing(spark, source).read(), Lake(spark, target)

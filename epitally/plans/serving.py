@@ -33,11 +33,11 @@ def refresh_serving(
     days: int = LOOKBACK_DAYS,
     files: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Overwrite the three datasets under ``out``, and return the four published tables by name.
+    """Overwrite the dashboard's three datasets under ``out``, and publish them as tables.
 
     The lake is differenced once. Each further dataset is derived from the written one before it,
     so they agree with each other and nothing has to be cached. ``files`` fixes the number of files
-    per dataset, for consumers that want a single one.
+    per dataset, for consumers that want a single one. Returns the four tables by name.
     """
     history = full_history(Lake.existing(spark, lake).read())
     history = overwrite_dataset(history, f"{out}/{HISTORY}", files)

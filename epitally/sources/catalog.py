@@ -1,11 +1,14 @@
-"""Published datasets, and the tables and views through which SQL clients see them."""
+"""Published datasets, and the tables and views through which SQL clients see them.
+
+The catalog is given absolute paths, since it would look for a relative one in its own warehouse.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.dates import event_date
-from epitally.sources.files import batched_listing, many_partition_write
+from epitally.sources.files import absolute_path, batched_listing, many_partition_write
 
 # Warehouses that load a dataset by wildcard choke on a marker file among the Parquet files.
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -26,14 +29,14 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database unless it exists."""
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-        args={"name": name, "location": location},
+        args={"name": name, "location": absolute_path(spark, location)},
     )
 
 
 def register_external_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Create or replace a table over a Parquet folder, with the schema of its files."""
     _unregister(spark, name)
-    return spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.catalog.createTable(name, path=absolute_path(spark, path), source="parquet")
 
 
 def publish_partitioned_table(
@@ -51,8 +54,9 @@ def publish_partitioned_table(
     _unregister(spark, name)
     by_day = df.withColumn(day_column, event_date(time_column)).hint("rebalance", day_column)
     writer = by_day.write.format("parquet").mode("overwrite").partitionBy(day_column)
+    writer = writer.options(partitionOverwriteMode="static", **_NO_SUCCESS_MARKER)
     with many_partition_write(spark), batched_listing(spark):
-        writer.saveAsTable(name, path=path, partitionOverwriteMode="static", **_NO_SUCCESS_MARKER)
+        writer.saveAsTable(name, path=absolute_path(spark, path))
     return spark.table(name)
 
 

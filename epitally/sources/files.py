@@ -94,6 +94,11 @@ class FileSystem:
         self._fs.delete(self._path(folder), True)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The full URI of the place that a reader or writer would take a path to mean."""
+    return FileSystem(spark, path).absolute(path)
+
+
 def in_parallel(action: Callable[..., Result], *arguments: Iterable[object]) -> list[Result]:
     """Map a file operation over many files at once, since each mostly waits for the file system."""
     with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:

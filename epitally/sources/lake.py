@@ -52,8 +52,14 @@ class Lake:
         return lake
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of some ``days``. A lake that does not exist yet is empty."""
-        paths = [self.root] if self._fs.exists(self.root) else []
+        """All rows, or those of some ``days``. A lake that does not exist yet is empty.
+
+        Parquet files that lie directly in ``root``, or in plain year folders, can be read too.
+        """
+        entries = self._entries()
+        paths = [f"{self.root}/{name}" for name in entries if name.isdigit()]
+        if entries and not paths:
+            paths = [self.root]
         with batched_listing(self.spark):
             rows = self.spark.read.schema(self._schema).parquet(*paths)
         rows = rows.select(*self._schema.names)
@@ -68,6 +74,7 @@ class Lake:
 
         Files of other days stay untouched. One of ``days`` that has no rows is left empty.
         """
+        self._require_filed_by_date()
         self._fs.make_folder(self.root)
         self.finish_rewrites()
         return self._replace_days(rows, days)
@@ -81,6 +88,7 @@ class Lake:
         """
         if not days:
             return
+        self._require_filed_by_date()
         saved = f"{self._rewrites}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{saved}/rows")
         self._fs.write_marker(f"{saved}/pending", ",".join(map(str, days)))
@@ -92,6 +100,13 @@ class Lake:
         for saved in self._unfinished_rewrites():
             self._finish_rewrite(saved)
 
+    def _entries(self) -> list[str]:
+        return [name for name in self._fs.children(self.root) if not name.startswith(("_", "."))]
+
+    def _require_filed_by_date(self) -> None:
+        if not all(name.startswith("report_year=") for name in self._entries()):
+            raise ValueError(f"{self.root} is not filed by report date, so no day can be replaced")
+
     def _unfinished_rewrites(self) -> list[str]:
         folders = (f"{self._rewrites}/{name}" for name in self._fs.children(self._rewrites))
         return [saved for saved in folders if self._fs.exists(f"{saved}/pending")]

@@ -28,12 +28,12 @@ def ingest_new_reports(
     since: date = FIRST_REPORT_DAY,
     files_per_batch: int | None = None,
 ) -> list[RejectedFile]:
-    """Load the newly landed reports dated ``since`` or later, and return those that were rejected.
+    """Load the reports that have landed since the last run.
 
     The stream only announces the names of new files, and never reads or removes one. Each date ends
     up with its latest accepted delivery, in whatever order the files are found: a rejected or an
     older delivery changes nothing. A file that is overwritten in place is not new; load its date
-    with ``ingest_day``.
+    with ``ingest_day``. Reports dated before ``since`` are ignored. Returns the rejected files.
     """
     FileSystem(spark, raw).make_folder(raw)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)

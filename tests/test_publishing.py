@@ -1,12 +1,19 @@
 """Published datasets and tables, the whole chain, and the command line."""
 
+import os
 from datetime import date
 
 import pytest
 
 from epitally import cli
 from epitally.plans import full_run
-from epitally.plans.serving import CASE_TOTALS, HISTORY, PARTITIONED_HISTORY, refresh_serving
+from epitally.plans.serving import (
+    CASE_TOTALS,
+    DAILY_CASES,
+    HISTORY,
+    PARTITIONED_HISTORY,
+    refresh_serving,
+)
 from epitally.sources.catalog import register_external_table
 from epitally.sources.lake import Lake
 from tests.compare import physical_plan, rows_of
@@ -41,6 +48,26 @@ def test_a_second_refresh_leaves_nothing_of_the_first(spark, tmp_path):
     assert rows_of(one_day.select("diff")) == [(9,)]
 
 
+def test_the_output_folder_may_be_relative(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    lake.overwrite(frame(spark, [report("2021-01-05", 5)]))
+    out = os.path.relpath(tmp_path / "my tables")
+    tables = refresh_serving(spark, lake.root, out, RUN_DATE, database="relative")
+    assert [table.count() for table in tables.values()] == [1, 1, 1, 1]
+    assert sorted(os.listdir(out)) == sorted(tables)
+
+
+def test_an_older_lake_in_plain_year_folders_can_be_served_but_not_loaded(spark, folders):
+    raw, lake, out = folders
+    for year, confirmed in ((2020, 4), (2021, 10)):
+        columns = f"{confirmed} AS Confirmed, timestamp '{year}-02-01 23:00:00Z' AS Last_Update"
+        spark.sql(f"SELECT 'Avalon' AS Country_Region, {columns}").write.parquet(f"{lake}/{year}")
+    tables = refresh_serving(spark, lake, out, RUN_DATE, database="older")
+    assert rows_of(tables[DAILY_CASES]) == [("", "Avalon", date(2021, 2, 1), 6, None)]
+    with pytest.raises(ValueError, match="not filed by report date"):
+        full_run.raw_to_serving(spark, raw, lake, out, RUN_DATE)
+
+
 def test_a_mistyped_lake_does_not_empty_the_dashboard(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         refresh_serving(spark, str(tmp_path / "laek"), str(tmp_path / "out"), RUN_DATE)
@@ -58,9 +85,10 @@ def test_the_chain_retries_a_stage_and_resumes_after_a_stop(spark, folders, monk
     ingest_day = full_run.ingest_day
 
     def flaky_ingest(*arguments):
-        ingest_day(*arguments)
+        loaded = ingest_day(*arguments)
         if failures:
             raise failures.pop()
+        return loaded
 
     def run():
         options = {"database": "chain", "retries": 1, "retry_delay_seconds": 0}

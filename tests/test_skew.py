@@ -1,6 +1,7 @@
 """The operators for hot keys give exact results, and really spread the work."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -12,6 +13,7 @@ from epitally.operators.lookups import join_lookup, with_group_aggregates
 from epitally.operators.ordered import Greatest, LastKnown, Least, Previous, Total, look_back
 from epitally.operators.segments import find_cuts
 from epitally.session import session_settings
+from epitally.sources.lake import Lake
 from tests.compare import assert_same_rows, rows_of
 from tests.feeds import table
 
@@ -121,6 +123,22 @@ def test_group_aggregates_are_whole_although_the_group_is_spread(spark):
     assert largest_task_share(result) < 0.15
 
 
+def test_a_huge_date_is_written_by_many_tasks_and_a_small_one_by_one(spark, tmp_path):
+    rows = spark.range(90_000, numPartitions=16).selectExpr(
+        "date '2021-03-01' + int(if(id % 3 = 0, 0, 1 + id % 29)) AS report_date",
+        "hash(id) AS confirmed",
+    )
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.shuffle.partitions": "500",
+    }
+    with session_settings(spark, settings):
+        Lake(spark, str(tmp_path)).overwrite(rows)
+    files_per_day = Counter(path.parent.name for path in tmp_path.rglob("*.parquet"))
+    assert files_per_day.pop("report_date=2021-03-01") >= 4
+    assert set(files_per_day.values()) == {1}
+
+
 def test_repeat_rows_numbers_every_copy(spark):
     counted = table(spark, [("a", 25_001), ("b", 1), ("c", 0)], "key string, n long")
     copies = repeat_rows(counted, "n").groupBy("key")
