@@ -1,136 +1,29 @@
 """Estimate what each country's latest daily cases will be once late rows and revisions are in.
 
-Load and issue times tell what the lake knew on every past day. That gives a *development triangle*:
-each country's new cases of each date, as they stood at every age. Old dates show how figures of a
-given age went on to change, and the young dates are completed in the same way.
-
-What is still to come depends on who is missing, so the estimate adds a learned share of the usual
-cases of the places that are *awaited*: they reported on the same weekday a week before, but not yet
-for this date. The range is taken from the errors that this estimate made on the old dates.
+Old dates in the development triangle show how figures of a given age went on to change, and the
+young dates are completed in the same way. What is still to come depends on who is missing, so the
+estimate adds a learned share of the usual cases of the places that are still awaited. The range is
+taken from the errors that this estimate made on the old dates.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.analytics.daily import WEEK
-from epitally.functions.dates import event_date
 from epitally.functions.numbers import positive_part
-from epitally.schema import PLACE
+from epitally.models.triangle import COUNTRY_DAY, age_on, development_triangle
 from epitally.workspace import materialize
 
-# Dates of at most this age are estimated; those of the second age or more count as settled.
+# Dates of at most the first age are estimated; those of the second or more count as settled.
 NOWCAST_DAYS = 14
 SETTLED_DAYS = 35
 COVERAGE = 0.9
-# After a longer silence, a place's increase is a backlog and not that day's cases.
-MAX_GAP_DAYS = 14
-# Errors are compared among dates that are alike. With fewer examples than this, all dates count.
-MIN_CLASS_EXAMPLES = 100
-
-_NOTABLE_SHARE = 0.05
-# The age under which the triangle holds what is known on the as-of date.
-_LATEST = 0
-_COUNTRY_DAY = ("country_region", "report_date")
-
-
-def count_versions(reports: DataFrame, revisions: DataFrame, as_of: date) -> DataFrame:
-    """Every cumulative count that a place has had for a date: ``known_from``, ``known_until``.
-
-    The largest loaded count stands until a revision replaces or withdraws it.
-    """
-    count = F.when(F.col("confirmed") >= 0, F.col("confirmed"))
-    loaded = reports.where(count.isNotNull()).select(
-        *PLACE, "report_date", event_date("loaded_at").alias("known_from"), "confirmed"
-    )
-    revised = revisions.select(
-        *PLACE,
-        "report_date",
-        event_date("issued_at").alias("known_from"),
-        "issued_at",
-        "revision_id",
-        F.when(~F.col("withdrawn"), count).alias("confirmed"),
-    )
-    in_order = Window.partitionBy(*PLACE).orderBy("report_date", "known_from")
-    is_replaced = F.lead("report_date").over(in_order) == F.col("report_date")
-    return (
-        loaded.unionByName(revised, allowMissingColumns=True)
-        .where(F.col("known_from") <= as_of)
-        .groupBy(*PLACE, "report_date", "known_from")
-        .agg(F.max(F.struct("report_date", "issued_at", "revision_id", "confirmed")).alias("claim"))
-        .withColumns(
-            {
-                "known_until": F.when(is_replaced, F.lead("known_from").over(in_order)),
-                "confirmed": F.max("claim").over(in_order)["confirmed"],
-            }
-        )
-        .where(F.isnotnull("confirmed"))
-        .drop("claim")
-    )
-
 
-def development_triangle(
-    reports: DataFrame, revisions: DataFrame, as_of: date, max_age: int = NOWCAST_DAYS
-) -> DataFrame:
-    """Per country, date and ``age_days``: the new cases ``reported`` by then, and the ``latest``.
-
-    New cases are the increases of places over their previous known report. ``awaited`` is the usual
-    cases of the places that were still expected at that age, and ``scale`` the size of the day.
-    """
-    day = F.unix_date("report_date")
-    by_day = Window.partitionBy(*PLACE).orderBy(day)
-    before = by_day.rangeBetween(-MAX_GAP_DAYS, -1)
-    version = F.struct("known_from", "known_until", "confirmed")
-    nearest = F.try_element_at("earlier", F.lit(-1))
-
-    def stands_on(candidate: Column, when: Column) -> Column:
-        until = candidate["known_until"]
-        return (candidate["known_from"] <= when) & (until.isNull() | (when < until))
-
-    def new_cases_on(when: Column) -> Column:
-        searched = F.try_element_at(F.filter("earlier", lambda v: stands_on(v, when)), F.lit(-1))
-        previous = F.when(stands_on(nearest, when), nearest).otherwise(searched)
-        rise = positive_part(F.col("confirmed") - previous["confirmed"])
-        return F.when(stands_on(version, when), rise)
-
-    versions = (
-        count_versions(reports, revisions, as_of)
-        .withColumn("earlier", F.collect_list(version).over(before))
-        .withColumn("cases", new_cases_on(F.lit(as_of)))
-        .withColumn(
-            "usual",
-            F.when(
-                F.isnotnull("cases"),
-                F.percentile("cases", 0.5).over(by_day.rangeBetween(-WEEK, 0)),
-            ),
-        )
-        .withColumn("expected", F.max("usual").over(by_day.rangeBetween(-WEEK, -WEEK)))
-    )
-
-    def cell(age: Column) -> Column:
-        when = F.when(age > _LATEST, F.date_add("report_date", age)).otherwise(F.lit(as_of))
-        return F.struct(age.alias("age_days"), new_cases_on(when).alias("reported"))
-
-    # Most increases are final from the first day. They are summed as one cell of no age.
-    first_day = F.date_add("report_date", 1)
-    was_prompt = F.greatest("known_from", nearest["known_from"]) <= first_day
-    never_changed = was_prompt & F.isnull("known_until") & nearest["known_until"].isNull()
-    all_ages = F.sequence(F.lit(_LATEST), F.lit(max_age))
-    ages = F.when(never_changed, F.array(F.lit(None))).otherwise(all_ages)
-    ages_of_cell = F.when(F.isnull("age_days"), all_ages).otherwise(F.array("age_days"))
-    cells = (
-        versions.select(*_COUNTRY_DAY, "usual", "expected", F.inline(F.transform(ages, cell)))
-        .groupBy(*_COUNTRY_DAY, "age_days")
-        .agg(
-            F.count("reported").alias("n_places"),
-            F.sum("reported").alias("reported"),
-            F.sum("usual").alias("usual"),
-            F.sum(F.when(F.isnotnull("reported"), F.col("expected"))).alias("came"),
-        )
-        .withColumn("age_days", F.explode(ages_of_cell))
-    )
-    return _with_awaited(cells).where(F.col("age_days").between(1, _age_on(as_of)))
+# Errors are compared among cells that are alike in these. If too few are, the age alone decides.
+_ALIKE = ["age_days", "size_class", "awaits_much"]
+_MIN_ALIKE_CELLS = 100
+_MUCH_OF_A_DAY = 0.05
 
 
 def nowcast_recent_cases(
@@ -143,43 +36,30 @@ def nowcast_recent_cases(
     """Per country and each of the last ``days`` dates: the cases so far, and what they will be.
 
     The final figure should lie from ``low_cases`` to ``high_cases`` with probability ``coverage``.
-    While the lake has no settled date to learn from, the range is null.
+    While the lake has no settled date to learn from, the range is null. Nothing that was loaded or
+    issued after ``as_of`` is used, so an earlier date gives an honest backtest.
     """
     triangle = materialize(development_triangle(reports, revisions, as_of, days))
-    is_settled = _age_on(as_of) >= max(SETTLED_DAYS, days + 1)
-    awaited, growth = F.col("awaited"), F.col("latest") - F.col("reported")
-    # Only dates that await much say what the awaited bring; on the others, revisions drown it out.
-    shares = (
-        triangle.where(is_settled & (awaited > _NOTABLE_SHARE * F.col("scale")))
-        .groupBy("age_days")
-        .agg(F.percentile_approx(growth / awaited, 0.5).alias("share"))
-    )
-    cells = triangle.join(shares, "age_days", "left").withColumns(
-        {
-            "completed": F.col("reported") + F.zeroifnull("share") * awaited,
-            "size_class": F.floor(F.log(4.0, F.col("n_places") + 1)),
-            "awaits_much": awaited > _NOTABLE_SHARE * F.col("scale"),
-        }
-    )
+    is_settled = age_on(as_of) >= max(SETTLED_DAYS, days + 1)
+    cells = _completed(triangle, is_settled)
 
     tail = (1 - coverage) / 2
     error = (F.col("latest") - F.col("completed")) / F.col("scale")
     quantiles = F.percentile_approx(error, [tail, 0.5, 1 - tail])
-    alike = ["age_days", "size_class", "awaits_much"]
     settled = cells.where(is_settled)
-    of_alike = settled.groupBy(*alike).agg(
-        F.when(F.count("*") >= MIN_CLASS_EXAMPLES, quantiles).alias("of_alike")
+    of_alike = settled.groupBy(*_ALIKE).agg(
+        F.when(F.count("*") >= _MIN_ALIKE_CELLS, quantiles).alias("of_alike")
     )
-    of_all = settled.groupBy("age_days").agg(quantiles.alias("of_all"))
+    of_age = settled.groupBy("age_days").agg(quantiles.alias("of_age"))
     low, middle, high = (
-        F.col("completed") + F.coalesce("of_alike", "of_all")[n] * F.col("scale") for n in range(3)
+        F.col("completed") + F.coalesce("of_alike", "of_age")[n] * F.col("scale") for n in range(3)
     )
     return (
-        cells.where(F.col("age_days") == _age_on(as_of))
-        .join(of_alike, alike, "left")
-        .join(of_all, "age_days", "left")
+        cells.where(F.col("age_days") == age_on(as_of))
+        .join(of_alike, _ALIKE, "left")
+        .join(of_age, "age_days", "left")
         .select(
-            *_COUNTRY_DAY,
+            *COUNTRY_DAY,
             "age_days",
             "n_places",
             F.col("reported").alias("reported_cases"),
@@ -190,28 +70,20 @@ def nowcast_recent_cases(
     )
 
 
-def _age_on(day: date) -> Column:
-    return F.datediff(F.lit(day), "report_date")
-
-
-def _with_awaited(cells: DataFrame) -> DataFrame:
-    """Set each cell against the usual cases of a week before, also where nothing has come yet."""
-    is_own = F.col("weeks_on") == 0
-
-    def own(column: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(is_own, F.col(column))))
-
-    due = F.zeroifnull(F.sum(F.when(~is_own, F.col("usual"))))
-    latest = F.max(F.when(F.col("age_days") == _LATEST, F.col("reported")))
-    return (
-        cells.withColumn("weeks_on", F.explode(F.lit([0, 1])))
-        .withColumn("report_date", F.date_add("report_date", WEEK * F.col("weeks_on")))
-        .groupBy(*_COUNTRY_DAY, "age_days")
-        .agg(
-            own("n_places").alias("n_places"),
-            own("reported").alias("reported"),
-            positive_part(due - own("came")).alias("awaited"),
-            (F.greatest(due, own("reported")) + 1).alias("scale"),
-        )
-        .withColumn("latest", latest.over(Window.partitionBy(*_COUNTRY_DAY)))
+def _completed(triangle: DataFrame, is_settled: Column) -> DataFrame:
+    """Add to each cell the share of its awaited cases that came on settled dates."""
+    awaited, growth = F.col("awaited"), F.col("latest") - F.col("reported")
+    cells = triangle.withColumns(
+        {
+            "size_class": F.floor(F.log(4.0, F.col("n_places") + 1)),
+            "awaits_much": awaited > _MUCH_OF_A_DAY * F.col("scale"),
+        }
+    )
+    # Only cells that await much say what the awaited bring; on the others, revisions drown it out.
+    shares = (
+        cells.where(is_settled & F.col("awaits_much"))
+        .groupBy("age_days")
+        .agg(F.percentile_approx(growth / awaited, 0.5).alias("share"))
     )
+    completed = F.col("reported") + F.zeroifnull("share") * awaited
+    return cells.join(shares, "age_days", "left").withColumn("completed", completed)

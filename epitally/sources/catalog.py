@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.functions.dates import event_date
-from epitally.sources.files import absolute_path, batched_listing, many_partition_write
+from epitally.sources.files import absolute_path, batched_listing, gathered_by
 
 # Warehouses that load a dataset by wildcard choke on a marker file among the Parquet files.
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -52,10 +52,10 @@ def publish_partitioned_table(
     """
     spark = df.sparkSession
     _unregister(spark, name)
-    by_day = df.withColumn(day_column, event_date(time_column)).hint("rebalance", day_column)
-    writer = by_day.write.format("parquet").mode("overwrite").partitionBy(day_column)
-    writer = writer.options(partitionOverwriteMode="static", **_NO_SUCCESS_MARKER)
-    with many_partition_write(spark), batched_listing(spark):
+    dated = df.withColumn(day_column, event_date(time_column))
+    with gathered_by(dated, day_column) as by_day, batched_listing(spark):
+        writer = by_day.write.format("parquet").mode("overwrite").partitionBy(day_column)
+        writer = writer.options(partitionOverwriteMode="static", **_NO_SUCCESS_MARKER)
         writer.saveAsTable(name, path=absolute_path(spark, path))
     return spark.table(name)
 

@@ -1,15 +1,15 @@
 """Folder housekeeping on any file system that Spark can reach. No rows pass through here."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from typing import TypeVar
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from epitally.session import session_defaults
+from epitally.session import session_defaults, session_settings
 
 Result = TypeVar("Result")
 
@@ -112,6 +112,16 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(spark, {setting: str(tasks)})
 
 
-def many_partition_write(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep all cores busy while writing many folders, where a file costs more than its bytes."""
-    return session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+@contextmanager
+def gathered_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """The rows arranged for writing one folder per value of ``column``, within this block.
+
+    A small value goes to one task and so into one file. Adaptive execution splits a large one, and
+    is switched on for that. No core is left idle, since a file costs more here than its bytes do.
+    """
+    spark = rows.sparkSession
+    with (
+        session_settings(spark, {"spark.sql.adaptive.enabled": "true"}),
+        session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}),
+    ):
+        yield rows.hint("rebalance", column)

@@ -7,13 +7,14 @@ The report date is the unit of every write. It comes from the file name and neve
 import uuid
 from collections.abc import Collection
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from epitally.schema import LOADED_REPORT_SCHEMA
-from epitally.sources.files import FileSystem, batched_listing, many_partition_write
+from epitally.sources.files import FileSystem, batched_listing, gathered_by
 
 # Besides the report, a row may say which correction made it, how many copies it stands for, and
 # whether it was kept past its retention as the baseline of its series.
@@ -67,7 +68,7 @@ class Lake:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole lake."""
-        self._write(_filed(rows), "static")
+        self._write(rows, "static")
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> dict[int, int]:
         """Make ``rows`` the whole content of ``days``, and return the row count of each year.
@@ -121,14 +122,12 @@ class Lake:
         if not days:
             return {}
         years = sorted({day.year for day in days})
-        written = Observation()
-        observed = _filed(rows).observe(
-            written,
+        counts = self._write(
+            rows,
+            "dynamic",
             F.collect_set("report_date").alias("days"),
             *(F.count_if(F.col("report_year") == year).alias(str(year)) for year in years),
         )
-        self._write(observed, "dynamic")
-        counts = written.get
         no_rows = rows.drop(*_FOLDERS).limit(0)
         for day in set(days) - set(counts["days"]):
             folder = f"{self.root}/report_year={day.year}/report_date={day}"
@@ -136,10 +135,15 @@ class Lake:
                 no_rows.write.mode("overwrite").parquet(folder)
         return {year: counts[str(year)] for year in years}
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        with many_partition_write(self.spark):
+    def _write(self, rows: DataFrame, overwrite_mode: str, *metrics: Column) -> dict[str, Any]:
+        """Write the rows, and return ``metrics`` of them that are taken on the way."""
+        written = Observation()
+        with_year = rows.withColumn("report_year", F.year("report_date"))
+        with gathered_by(with_year, "report_date") as filed:
+            writer = (filed.observe(written, *metrics) if metrics else filed).write
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
             writer.partitionBy(*_FOLDERS).parquet(self.root)
+        return written.get if metrics else {}
 
 
 def report_days(rows: DataFrame) -> list[date]:
@@ -151,8 +155,3 @@ def on_days(days: Collection[date]) -> Column:
     """Whether a row's report date is one of ``days``. On a lake this prunes the other folders."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
     return F.expr(f"report_date IN ({listed})") if listed else F.lit(False)
-
-
-def _filed(rows: DataFrame) -> DataFrame:
-    """Gather each date into few files. Rebalancing splits a date that is too large for one task."""
-    return rows.withColumn("report_year", F.year("report_date")).hint("rebalance", "report_date")

@@ -56,7 +56,7 @@ def test_merging_twice_equals_merging_once_and_spares_other_days(spark, lake, re
 
 
 def test_a_merge_that_dies_while_replacing_loses_no_row(spark, lake, revisions, monkeypatch):
-    def die_with_a_day_emptied(self, rows, overwrite_mode):
+    def die_with_a_day_emptied(*arguments):
         day = f"{lake.root}/report_year=2021/report_date=2021-03-02"
         frame(spark, []).drop("report_date").write.mode("overwrite").parquet(day)
         raise OSError("made-up crash")

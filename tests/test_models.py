@@ -92,7 +92,7 @@ def test_every_place_with_a_shape_is_clustered(spark, any_feed):
 def test_the_nowcast_on_held_out_days(spark, sample):
     reports = read_table(spark, sample, "lake_reports")
     revisions = read_table(spark, sample, "report_revisions")
-    triangle = nowcast.development_triangle(reports, revisions, date(2021, 7, 1))
+    triangle = nowcast.development_triangle(reports, revisions, date(2021, 7, 1), max_age=1)
     final = triangle.where("age_days = 1").select("country_region", "report_date", "latest")
     first, second = (
         nowcast.nowcast_recent_cases(reports, revisions, as_of)
@@ -132,7 +132,7 @@ def test_the_triangle_follows_late_rows_revisions_and_withdrawals(spark):
         revision(2, "2021-03-07", report("2021-03-02", 0), withdrawn=True),
     ]
     triangle = nowcast.development_triangle(
-        frame(spark, rows), frame(spark, changes, REVISION_SCHEMA), date(2021, 3, 7)
+        frame(spark, rows), frame(spark, changes, REVISION_SCHEMA), date(2021, 3, 7), max_age=14
     )
     third = triangle.where("report_date = '2021-03-03'").select("age_days", "reported", "latest")
     assert rows_of(third) == [(1, 25, 30), (2, 15, 30), (3, 20, 30), (4, 30, 30)]
