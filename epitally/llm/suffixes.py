@@ -29,7 +29,11 @@ class Runs(NamedTuple):
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, q: int) -> Runs:
-    """Put every window of every row into exactly one run."""
+    """Put every window of every row into exactly one run.
+
+    Periodic text can have equal windows side by side. Such a run is split, so that an anchor with
+    a single run always stands for windows that occur only once.
+    """
     found = [np.empty((4, 0), np.int64)]
     for begin in range(0, len(data) - length + 1, _HASHED_AT_ONCE):
         grams = _grams(data[begin : begin + _HASHED_AT_ONCE + length - 1])
@@ -38,6 +42,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, q: int) -> R
         heads = run_heads(anchors)
         first, last = np.searchsorted(offsets, [begin, begin + len(anchors)])
         heads[offsets[first:last] - begin] = True
+        renewed = np.flatnonzero((hashes[: len(anchors) - 1] == anchors[1:]) & ~heads[1:]) + 1
+        heads[renewed[run_heads(np.searchsorted(np.flatnonzero(heads), renewed))]] = True
         starts = begin + np.flatnonzero(heads)
         rows = np.searchsorted(offsets, starts, "right") - 1
         ends = np.append(starts[1:], begin + len(anchors))
