@@ -37,8 +37,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, q: int) -> R
     found = [np.empty((4, 0), np.int64)]
     for begin in range(0, len(data) - length + 1, _HASHED_AT_ONCE):
         grams = _grams(data[begin : begin + _HASHED_AT_ONCE + length - 1])
-        hashes = _slide(chain_hashes(grams, grams), GRAM_BYTES, q, chain_hashes)
-        anchors = _slide(hashes, 1, length - q + 1, np.minimum).view(np.int64)
+        hashes = _slide(chain_hashes(grams, grams), GRAM_BYTES, q, chain_hashes).view(np.int64)
+        anchors = _slide(hashes, 1, length - q + 1, np.minimum)
         heads = run_heads(anchors)
         first, last = np.searchsorted(offsets, [begin, begin + len(anchors)])
         heads[offsets[first:last] - begin] = True
