@@ -16,7 +16,6 @@ from epitally.sources.files import FileSystem, in_parallel
 
 _GZIP_START = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
-_RECORD_START = re.compile(re.escape(_GZIP_START) + rb"|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _FIELD = re.compile(r"^([\w-]+):[ \t]*(.*?)[ \t]*\r$", re.MULTILINE)
 _RECORD_END = b"\r\n\r\n"
@@ -63,7 +62,7 @@ def resource_record(key: Column, url: Column, page: Column, fetched_at: Column)
         "WARC-Target-URI: %s\r\nWARC-Block-Digest: sha256:%s\r\n"
         "Content-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n",
         F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5"),
-        F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.regexp_replace(time.cast("string"), " (.*)", "T$1Z"),
         F.coalesce(F.regexp_replace(url, r"\p{Cntrl}", ""), F.lit("about:blank")),
         digest,
         F.octet_length(content),
@@ -131,9 +130,12 @@ def _scan_file(file: str, data: memoryview, with_content: bool) -> Iterator[dict
         digest = hashlib.sha256(data[start:end]).digest()
         return dict(file=file, offset=start, length=end - start, digest=digest, sound=sound)
 
+    is_gzipped = file.endswith(".gz")
+    record_start = re.compile(_GZIP_START if is_gzipped else b"WARC/")
+    read = _read_gzipped_record if is_gzipped else _read_record
     done = position = 0
-    while start := _RECORD_START.search(data, position):
-        found = _read_record(data[start.start() :])
+    while start := record_start.search(data, position):
+        found = read(data[start.start() :])
         if found is None:
             position = start.start() + 1
             continue
@@ -153,8 +155,6 @@ def _scan_file(file: str, data: memoryview, with_content: bool) -> Iterator[dict
 
 def _read_record(data: memoryview) -> tuple[int, dict[str, str], memoryview] | None:
     """The stored length, the fields and the block of the record at the start, if it is sound."""
-    if data[: len(_GZIP_START)] == _GZIP_START:
-        return _read_gzipped_record(data)
     header = _HEADER.match(data)
     pairs = _FIELD.findall(header[1].decode(errors="replace")) if header else []
     fields = {name.lower(): value for name, value in pairs}
@@ -177,7 +177,7 @@ def _read_gzipped_record(data: memoryview) -> tuple[int, dict[str, str], memoryv
     except zlib.error:
         return None
     record = memoryview(b"".join(parts))
-    found = _read_record(record) if inflater.eof and _HEADER.match(record) else None
+    found = _read_record(record) if inflater.eof else None
     if found is None or found[0] != len(record):
         return None
     length = n_fed - len(inflater.unused_data)
