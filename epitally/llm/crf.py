@@ -65,7 +65,7 @@ class ChainModel:
 
 
 def fit_chain(
-    sequences: Sequences, labels: np.ndarray, n_features: int, n_steps: int = 80, ridge: float = 0.3
+    sequences: Sequences, labels: np.ndarray, n_features: int, n_steps: int = 90, ridge: float = 0.1
 ) -> ChainModel:
     """Maximize the conditional likelihood of the labels, less a ridge penalty, by AdaGrad."""
     followers = np.concatenate([np.empty(0, np.int64), *sequences.steps()])

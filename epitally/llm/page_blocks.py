@@ -29,6 +29,11 @@ NAME_HINTS = {
 }
 _HINT_OF_WORD = {word: hint for hint, words in NAME_HINTS.items() for word in words.split()}
 
+# What all kinds of page furniture have in common is learned once, under a feature of its own.
+_FURNITURE = {f"in:{tag}" for tag in "aside button dialog footer form menu nav select".split()}
+_FURNITURE |= {f"named:{hint}" for hint in NAME_HINTS if hint != "content"}
+_LANDMARKS = frozenset({"in:article", "in:main", "named:content"})
+
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
     | <(?P<unshown>{_NEVER_SHOWN})(?=[\s>])(?:[^<>]*/>|.*?(?:</(?P=unshown)\s*>|\Z))
@@ -88,7 +93,7 @@ def block_features(blocks: list[Block]) -> Iterator[tuple[frozenset[str], list[s
         prose[element.outer_container] += len(text) * (1 - link_share) / 2
     most_prose = max(prose.values(), default=0) or 1
     on_page = frozenset().union(*{block.element.traits for block in blocks})
-    landmarks = on_page & {"in:article", "in:main", "named:content"}
+    landmarks = on_page & _LANDMARKS
 
     for number, (text, element, link_share) in enumerate(blocks):
         around = max(prose[element.container], prose[element.outer_container] / 2)
@@ -136,12 +141,13 @@ def _text_nodes(page: str) -> Iterator[tuple[str, Element, bool]]:
 
 
 def _child(parent: Element, tag: str, attributes: str, position: int) -> Element:
-    traits = parent.traits
+    own = {f"in:{tag}"} if tag == "a" or tag not in _INLINE else set()
     # The outermost elements are often named after everything that the page holds.
     if tag not in ("html", "body") and attributes:
-        traits = traits.union(_attribute_traits(attributes))
-    if tag == "a" or tag not in _INLINE:
-        traits = traits | {f"in:{tag}"}
+        own.update(_attribute_traits(attributes))
+    traits = parent.traits | own
+    if own & _FURNITURE:
+        traits = traits - _LANDMARKS | {"furniture"}
     if tag in _CONTAINERS:
         return Element(tag, tag, traits, position, parent.container)
     block_tag = parent.block_tag if tag in _INLINE else tag

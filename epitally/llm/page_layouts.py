@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from epitally.llm.page_blocks import NAME_HINTS, leaf_blocks
 
+_FILLER = [letter * length for letter in string.ascii_letters for length in range(2, 10)]
+
 
 def starter_pages(spark: SparkSession, n_pages: int = 800) -> DataFrame:
     """``html`` and ``main_text`` of as many different layouts, the same in every run."""
@@ -64,8 +66,7 @@ class _Layout:
         return markup if self._random.random() < chance else ""
 
     def _words(self, fewest: int, most: int) -> str:
-        lengths = self._random.choices(range(2, 10), k=self._random.randint(fewest, most))
-        return " ".join("".join(self._random.sample(string.ascii_lowercase, n)) for n in lengths)
+        return " ".join(self._random.choices(_FILLER, k=self._random.randint(fewest, most)))
 
     def _prose(self, most: int = 90) -> str:
         link = self._maybe(0.15, f' <a href="/">{self._words(1, 3)}</a> {self._words(2, 9)}')
