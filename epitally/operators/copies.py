@@ -1,4 +1,4 @@
-"""Turn counted rows back into repeated rows."""
+"""Turn repeated rows into counted rows, and back."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,20 @@ from epitally.session import shuffle_partitions
 _COPIES_PER_CHUNK = 10_000
 
 
+def count_copies(df: DataFrame, times: str) -> DataFrame:
+    """Each distinct row once, with the number of its copies in the column ``times``.
+
+    Grouping by a value turns -0.0 into 0.0, so floating-point columns are grouped by their text.
+    """
+    inexact = [name for name, kind in df.dtypes if "double" in kind or "float" in kind]
+    spelt = [F.to_json(F.struct(*inexact))] if inexact else []
+    return (
+        df.groupBy(*df.drop(*inexact).columns, *spelt)
+        .agg(F.count("*").alias(times), *(F.first(name).alias(name) for name in inexact))
+        .select(*df.columns, times)
+    )
+
+
 def repeat_rows(df: DataFrame, times: str, number: str = "copy") -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 0.
 

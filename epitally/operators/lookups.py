@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from epitally.operators.joins import join_null_safe
 from epitally.operators.segments import find_cuts
@@ -15,6 +16,10 @@ from epitally.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS_SETTING = "spark.epitally.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES_SETTING = "spark.epitally.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
+
+_SLOT_BYTES = 8
 
 
 def join_lookup(
@@ -22,21 +27,51 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a ``lookup`` that has only a few rows for any of their keys, nulls being equal.
 
-    A lookup that is counted and found small is broadcast. Of a larger one, only the rows of the few
-    hot keys are, and the rest is shuffled. Materialize a lookup that is costly to compute.
+    A lookup that is measured and found small is broadcast. Of a larger one, only the rows of the
+    few hot keys are, and the rest is shuffled; should even those be too large, the hot keys are
+    salted. Materialize a lookup that is costly to compute.
     """
-    setting = rows.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, None)
-    if lookup.count() <= int(setting or DEFAULT_MAX_BROADCAST_ROWS):
+    if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     cuts = find_cuts(rows, keys, order=keys)
     if cuts is None:
         return join_null_safe(rows, lookup, keys, how)
 
     hot_keys = F.broadcast(cuts.table.select(*keys))
-    hot_lookup = F.broadcast(join_null_safe(lookup, hot_keys, keys, "left_semi"))
-    hot = join_null_safe(join_null_safe(rows, hot_keys, keys, "left_semi"), hot_lookup, keys, how)
     cold = join_null_safe(join_null_safe(rows, hot_keys, keys, "left_anti"), lookup, keys, how)
-    return cold.union(hot)
+    rows, lookup = (join_null_safe(side, hot_keys, keys, "left_semi") for side in (rows, lookup))
+    if fits_broadcast(lookup):
+        return cold.union(join_null_safe(rows, F.broadcast(lookup), keys, how))
+    n_salts = shuffle_partitions(rows.sparkSession)
+    rows = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return cold.union(join_null_safe(rows, lookup, [*keys, "_salt"], how).drop("_salt"))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether one pass over ``df`` finds it within the session's limits on rows and on bytes."""
+    settings = df.sparkSession.conf
+    max_rows = int(settings.get(MAX_BROADCAST_ROWS_SETTING, None) or DEFAULT_MAX_BROADCAST_ROWS)
+    max_bytes = int(settings.get(MAX_BROADCAST_BYTES_SETTING, None) or DEFAULT_MAX_BROADCAST_BYTES)
+    row_bytes = sum(_bytes(df[number], field.dataType) for number, field in enumerate(df.schema))
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= max_rows and (n_bytes or 0) <= max_bytes
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, MapType):
+        keys = _bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda total, item: total + _bytes(item, kind.elementType))
+        return F.coalesce(items, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    return slot
 
 
 def with_group_aggregates(

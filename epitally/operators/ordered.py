@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epitally.operators.copies import repeat_rows
+from epitally.operators.copies import count_copies, repeat_rows
 from epitally.operators.joins import join_null_safe
 from epitally.operators.segments import IS_HOT, PRECEDING_ROW, SEGMENT, Cuts, find_cuts
 
@@ -124,20 +124,30 @@ def look_back(
     Groups are equal in ``keys``, nulls included, and ascend by ``order`` with nulls first. Rows
     that tie must be interchangeable: they have to agree in every column that a measure reads.
 
-    ``df`` is counted and sampled right away to find its hot groups; materialize it first if it is
-    costly to compute.
+    Some columns of ``df`` are sampled right away to find its hot groups; materialize it first if
+    it is costly to compute.
     """
-    cuts = find_cuts(df, keys, order)
+    leading = _leading_columns(order, measures)
+    cuts = find_cuts(df, keys, leading)
+    if cuts and cuts.has_mass_copies and len(leading) < len(order):
+        cuts = find_cuts(df, keys, order)
     if cuts is None:
         measured = _measure_whole_groups(df, keys, order, measures)
     elif cuts.has_mass_copies:
-        distinct = df.groupBy(*df.columns).agg(F.count("*").alias(_COPIES))
-        measured = _restore_copies(_measure_segments(distinct, cuts, measures), measures)
+        distinct = _measure_segments(count_copies(df, _COPIES), cuts, order, measures)
+        measured = _restore_copies(distinct, measures)
     else:
-        measured = _measure_segments(df.withColumn(_COPIES, F.lit(1)), cuts, measures)
+        measured = _measure_segments(df.withColumn(_COPIES, F.lit(1)), cuts, order, measures)
     return measured.select(*df.columns, *measures)
 
 
+def _leading_columns(order: Sequence[str], measures: Mapping[str, Measure]) -> Sequence[str]:
+    """As much of the order as a cut must hold to tell the previous values of the row after it."""
+    if not all(isinstance(measure, Previous) for measure in measures.values()):
+        return order
+    return order[: 1 + max(order.index(measure.column) for measure in measures.values())]
+
+
 def _earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -155,13 +165,15 @@ def _measure_whole_groups(
     return df.withColumns({name: measured(measure) for name, measure in measures.items()})
 
 
-def _measure_segments(df: DataFrame, cuts: Cuts, measures: Mapping[str, Measure]) -> DataFrame:
+def _measure_segments(
+    df: DataFrame, cuts: Cuts, order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
     rows = cuts.assign(df)
     running = {name: m for name, m in measures.items() if isinstance(m, Running)}
     if running:
         handed_on = F.broadcast(_before_segments(rows, cuts, running))
         rows = join_null_safe(rows, handed_on, [*cuts.keys, SEGMENT], "left")
-    segment = Window.partitionBy(*cuts.keys, SEGMENT).orderBy(*cuts.order)
+    segment = Window.partitionBy(*cuts.keys, SEGMENT).orderBy(*order)
 
     def measured(name: str, measure: Measure) -> Column:
         if isinstance(measure, Previous):

@@ -26,13 +26,16 @@ DEFAULT_MIN_SEGMENT_ROWS = 20_000
 
 _SEGMENTS_PER_TASK = 4
 _SAMPLED_ROWS_PER_SEGMENT = 32
+# A first guess at the size of a stored row. The sample shows if it is off by more than the factor.
+_BYTES_PER_ROW = 16
+_TOLERATED_FACTOR = 4
 
 
 @dataclass(frozen=True)
 class Cuts:
     """Where the hot groups of a DataFrame are cut.
 
-    ``table`` holds the sorted cut rows of each hot group. It has at most four cut rows per shuffle
+    ``table`` holds the sorted cut rows of each hot group. It has about four cut rows per shuffle
     partition, however large the data is, so it is always safe to broadcast.
     """
 
@@ -46,8 +49,8 @@ class Cuts:
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's ``SEGMENT``, whether its group ``IS_HOT``, and the ``PRECEDING_ROW``.
 
-        A cut is a real row and closes its segment. The row just before a segment is therefore
-        known from the cuts alone, without another pass over the data.
+        A cut is a real row and closes its segment. The ``order`` columns of the row just before a
+        segment are therefore known from the cuts alone, without another pass over the data.
         """
         position = F.struct(*self.order)
         rows = join_null_safe(df, F.broadcast(self.table), self.keys, "left")
@@ -62,34 +65,66 @@ class Cuts:
 
 
 def find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Count and sample ``df`` to cut its hot groups; None if no group needs it."""
+    """Sample these columns of ``df`` to cut its hot groups; None if no group needs it.
+
+    The sample is sized from the files behind ``df``. Its rows are counted only if there are no
+    such files, or if the sample shows that their size was misleading.
+    """
     spark = df.sparkSession
-    max_cuts = _SEGMENTS_PER_TASK * shuffle_partitions(spark)
+    n_segments = _SEGMENTS_PER_TASK * shuffle_partitions(spark)
     min_rows = int(spark.conf.get(MIN_SEGMENT_ROWS_SETTING, str(DEFAULT_MIN_SEGMENT_ROWS)))
+
+    def segment_size(n_rows: int) -> int:
+        return max(min_rows, n_rows // n_segments, 1)
+
+    if (n_bytes := _stored_bytes(df)) is not None:
+        guess = segment_size(n_bytes // _BYTES_PER_ROW)
+        cuts, n_rows = _sample_cuts(df, keys, order, guess)
+        if 1 / _TOLERATED_FACTOR <= guess / segment_size(n_rows) <= _TOLERATED_FACTOR:
+            return cuts
     n_rows = df.count()
-    if n_rows <= min_rows:
-        return None
+    return _sample_cuts(df, keys, order, segment_size(n_rows))[0] if n_rows > min_rows else None
+
+
+def _stored_bytes(df: DataFrame) -> int | None:
+    """The size of the files that ``df`` reads; None if it also reads anything else."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = [leaves.apply(number) for number in range(leaves.size())]
+    if all(leaf.nodeName() == "LogicalRelation" for leaf in leaves):
+        return sum(leaf.relation().sizeInBytes() for leaf in leaves)
+    return None
+
 
-    segment_rows = max(min_rows, n_rows // max_cuts, 1)
+def _sample_cuts(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], segment_rows: int
+) -> tuple[Cuts | None, int]:
+    """The cuts for segments of about ``segment_rows``, and a rough count of all rows."""
     stride = min(_SAMPLED_ROWS_PER_SEGMENT, segment_rows)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("cut"))
     per_group = (
-        df.sample(fraction=stride / segment_rows, seed=0)
-        .select(*keys, F.struct(*order).alias("cut"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut")))
-        .where(F.col("rank") % stride == 0)
-        .limit(max_cuts)
+        df.select(*keys, F.struct(*order).alias("cut"))
+        .sample(fraction=stride / segment_rows, seed=0)
+        .withColumns({"is_cut": rank % stride == 0, "is_tally": F.rand(1 << 40) * stride < 1})
+        .where("is_cut OR is_tally")
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("cut")).alias("picked"))
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("is_cut"), F.col("cut")))).alias("picked"),
+            F.count_if("is_tally").alias("_tally"),
+        )
         .withColumn("_cuts", F.array_distinct("picked"))
-        .select(*keys, "_cuts", (F.size("picked") > F.size("_cuts")).alias("_picked_twice"))
+        .withColumn("_picked_twice", F.size("picked") > F.size("_cuts"))
+        .drop("picked")
     )
     found = per_group.toArrow()
+    n_rows = segment_rows * pc.sum(found["_tally"], min_count=0).as_py()
+    found = found.filter(pc.greater(pc.list_value_length(found["_cuts"]), 0))
     if found.num_rows == 0:
-        return None
-    return Cuts(
+        return None, n_rows
+    cuts = Cuts(
         keys=keys,
         order=order,
-        table=spark.createDataFrame(found, per_group.schema).drop("_picked_twice"),
+        table=df.sparkSession.createDataFrame(found, per_group.schema).select(*keys, "_cuts"),
         most_per_group=pc.max(pc.list_value_length(found["_cuts"])).as_py(),
         has_mass_copies=pc.any(found["_picked_twice"]).as_py(),
     )
+    return cuts, n_rows
