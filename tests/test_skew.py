@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from epitally.operators.copies import repeat_rows
 from epitally.operators.joins import join_null_safe
-from epitally.operators.lookups import join_lookup, with_group_aggregates
+from epitally.operators.lookups import (
+    MAX_BROADCAST_BYTES_SETTING,
+    fits_broadcast,
+    join_lookup,
+    with_group_aggregates,
+)
 from epitally.operators.ordered import Greatest, LastKnown, Least, Previous, Total, look_back
 from epitally.operators.segments import find_cuts
 from epitally.session import session_settings
 from epitally.sources.lake import Lake
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.feeds import table
 
 COLUMNS = "key string, time int, value int"
@@ -91,6 +96,40 @@ def test_cut_groups_give_the_same_answers(spark, copies):
     assert_same_rows(looked_back(df), looked_back_by_hand(rows))
 
 
+@pytest.mark.usefixtures("tiny_segments")
+@pytest.mark.parametrize("n_times", [1, 2, 200])
+@pytest.mark.parametrize("n_rows", [2, 200])
+def test_the_sign_of_zero_passes_through_every_plan(spark, n_rows, n_times):
+    rows = [("a", n % n_times, -0.0 if n < n_rows / 2 else 0.0) for n in range(n_rows)]
+    df = table(spark, rows, "key string, time int, rate double")
+    result = look_back(df, ["key"], ["time", "rate"], previous=Previous("time"))
+    signs = Counter(str(row.rate) for row in result.collect())
+    assert signs == {"-0.0": n_rows / 2, "0.0": n_rows / 2}
+
+
+@pytest.mark.usefixtures("tiny_segments")
+@pytest.mark.parametrize("padding", [0, 8])
+def test_files_of_misleading_size_are_cut_as_finely_as_any(spark, tmp_path, padding):
+    wide = [F.sha2(F.concat("time", F.lit(n)).cast("string"), 512) for n in range(padding)]
+    rows = third_under_one_key(spark, identical=False).where("time < 9000").coalesce(1)
+    rows.select("*", *wide).write.parquet(str(tmp_path / "rows"))
+    cuts = find_cuts(spark.read.parquet(str(tmp_path / "rows")), ["key"], ["time"])
+    assert 32 / 3 / 4 <= cuts.most_per_group <= 32 / 3 * 4
+
+
+@pytest.mark.usefixtures("tiny_segments")
+def test_a_few_large_rows_are_not_broadcast(spark):
+    rows = table(spark, skewed_rows(copies=0), COLUMNS)
+    lookup = table(spark, [("hot", ["x" * 999] * 9), ("a", None)], "key string, note array<string>")
+    limits = {MAX_BROADCAST_BYTES_SETTING: "8000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    assert fits_broadcast(lookup)
+    with session_settings(spark, limits):
+        assert not fits_broadcast(lookup)
+        joined = join_lookup(rows, lookup, ["key"])
+        assert "_salt" in physical_plan(joined)
+        assert_same_rows(joined, join_null_safe(rows, lookup, ["key"]))
+
+
 @pytest.mark.usefixtures("tiny_segments", "many_tasks")
 @pytest.mark.parametrize("identical", [False, True])
 def test_no_task_gets_a_hot_series(spark, identical):
