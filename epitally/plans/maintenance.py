@@ -16,6 +16,7 @@ from epitally.operators.revisions import apply_revisions, winning_revisions
 from epitally.schema import DATED_REPORT_COLUMNS
 from epitally.sources.files import absolute_path
 from epitally.sources.lake import Lake, report_days
+from epitally.workspace import materialize
 
 RETENTION_DAYS = 30
 
@@ -28,8 +29,9 @@ def merge_revisions(spark: SparkSession, lake: str, revisions: DataFrame) -> Non
     """Merge corrections into the lake in place. Only dates that have revisions are rewritten."""
     table = Lake(spark, lake)
     table.finish_rewrites()
-    days = report_days(revisions)
-    table.rewrite_days(apply_revisions(table.read(days), winning_revisions(revisions)), days)
+    winners = materialize(winning_revisions(revisions))
+    days = report_days(winners)
+    table.rewrite_days(apply_revisions(table.read(days), winners), days)
 
 
 def compact_lake(spark: SparkSession, source: str, target: str) -> None:

@@ -4,9 +4,9 @@ The report date is the unit of every write. It comes from the file name and neve
 ``last_update``, since replacing by event time would erase rows that other reports brought.
 """
 
-import uuid
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from epitally.schema import LOADED_REPORT_SCHEMA
 from epitally.sources.files import FileSystem, batched_listing, gathered_by
+from epitally.sources.swaps import FolderSwaps
 
 # Besides the report, a row may say which correction made it, how many copies it stands for, and
 # whether it was kept past its retention as the baseline of its series.
@@ -30,17 +31,16 @@ _FOLDERS = ("report_year", "report_date")
 
 
 class Lake:
-    """A Parquet table under ``root``. Columns of ``schema`` that a file lacks read as null.
+    """A Parquet table under ``root``. Columns that a file lacks read as null.
 
     One job at a time may write to it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType = LAKE_SCHEMA) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._schema = schema
         self._fs = FileSystem(spark, root)
-        self._rewrites = f"{root}/_rewrites"
+        self._swaps = FolderSwaps(spark, root)
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "Lake":
@@ -48,24 +48,42 @@ class Lake:
         lake = cls(spark, root)
         if not lake._fs.exists(root):
             raise FileNotFoundError(f"There is no lake at {root}")
-        if lake._unfinished_rewrites():
+        if lake._swaps.unfinished():
             raise RuntimeError(f"A job is rewriting {root}, or has stopped and must be run again")
         return lake
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of some ``days``. A lake that does not exist yet is empty.
 
-        Parquet files that lie directly in ``root``, or in plain year folders, can be read too.
+        Parquet files in plain year folders, or directly in ``root``, are read too, also where they
+        lie beside days that are filed by date. Of those days, only the ones asked for are listed.
         """
         entries = self._entries()
-        paths = [f"{self.root}/{name}" for name in entries if name.isdigit()]
-        if entries and not paths:
-            paths = [self.root]
+        plain = [f"{self.root}/{name}" for name in entries if not _is_year_folder(name)]
+        if days is None:
+            filed = [f"{self.root}/{name}" for name in entries if _is_year_folder(name)]
+        else:
+            filed = [f"{self.root}/{_day_folder(day)}" for day in self.filed_days() & set(days)]
+        if entries and not any(_is_year_folder(name) or name.isdigit() for name in entries):
+            plain = [self.root]
+
+        def scan(paths: list[str], **options: object) -> DataFrame:
+            reader = self.spark.read.schema(LAKE_SCHEMA).options(**options)
+            return reader.parquet(*paths).select(*LAKE_SCHEMA.names)
+
         with batched_listing(self.spark):
-            rows = self.spark.read.schema(self._schema).parquet(*paths)
-        rows = rows.select(*self._schema.names)
+            parts = [scan(filed, basePath=self.root)] if filed else []
+            if plain or not filed:
+                parts.append(scan(plain, recursiveFileLookup=plain != [self.root]))
+        rows = reduce(DataFrame.union, parts)
         return rows if days is None else rows.where(on_days(days))
 
+    def filed_days(self) -> set[date]:
+        """The days that have been loaded or revised, even if no row of them is left."""
+        years = [f"{self.root}/{name}" for name in self._entries() if _is_year_folder(name)]
+        names = (name.partition("=") for year in years for name in self._fs.children(year))
+        return {date.fromisoformat(day) for column, _, day in names if column == "report_date"}
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole lake."""
         self._write(rows, "static")
@@ -83,41 +101,27 @@ class Lake:
     def rewrite_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Like ``replace_days``, for rows that are computed from these same days.
 
-        Their source is gone once the replacing starts, so the rows are first saved beside the lake.
-        If the job stops halfway, ``finish_rewrites`` completes it from that copy; call it before
-        reading the rows to rewrite.
+        Each row is written once, and the days' folders are then swapped. If the job stops halfway,
+        ``finish_rewrites`` completes it; call that before reading the rows to rewrite.
         """
         if not days:
             return
         self._require_filed_by_date()
-        saved = f"{self._rewrites}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{saved}/rows")
-        self._fs.write_marker(f"{saved}/pending", ",".join(map(str, days)))
-        self._finish_rewrite(saved)
-        self._fs.remove_staging(saved)
+        stage = self._swaps.new_stage()
+        Lake(self.spark, stage).overwrite(rows)
+        self._swaps.swap_in(stage, [_day_folder(day) for day in days])
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that an earlier job began but did not end."""
-        for saved in self._unfinished_rewrites():
-            self._finish_rewrite(saved)
+        self._swaps.finish_all()
 
     def _entries(self) -> list[str]:
         return [name for name in self._fs.children(self.root) if not name.startswith(("_", "."))]
 
     def _require_filed_by_date(self) -> None:
-        if not all(name.startswith("report_year=") for name in self._entries()):
+        if not all(map(_is_year_folder, self._entries())):
             raise ValueError(f"{self.root} is not filed by report date, so no day can be replaced")
 
-    def _unfinished_rewrites(self) -> list[str]:
-        folders = (f"{self._rewrites}/{name}" for name in self._fs.children(self._rewrites))
-        return [saved for saved in folders if self._fs.exists(f"{saved}/pending")]
-
-    def _finish_rewrite(self, saved: str) -> None:
-        days = self._fs.first_line(f"{saved}/pending").split(",")
-        rows = self.spark.read.parquet(f"{saved}/rows")
-        self._replace_days(rows, [date.fromisoformat(day) for day in days])
-        self._fs.rename(f"{saved}/pending", f"{saved}/finished")
-
     def _replace_days(self, rows: DataFrame, days: Collection[date]) -> dict[int, int]:
         if not days:
             return {}
@@ -130,7 +134,7 @@ class Lake:
         )
         no_rows = rows.drop(*_FOLDERS).limit(0)
         for day in set(days) - set(counts["days"]):
-            folder = f"{self.root}/report_year={day.year}/report_date={day}"
+            folder = f"{self.root}/{_day_folder(day)}"
             if self._fs.exists(folder):
                 no_rows.write.mode("overwrite").parquet(folder)
         return {year: counts[str(year)] for year in years}
@@ -146,6 +150,14 @@ class Lake:
         return written.get if metrics else {}
 
 
+def _is_year_folder(name: str) -> bool:
+    return name.startswith("report_year=")
+
+
+def _day_folder(day: date) -> str:
+    return f"report_year={day.year}/report_date={day}"
+
+
 def report_days(rows: DataFrame) -> list[date]:
     """The distinct report dates of some rows. The calendar bounds their number."""
     return sorted(row.report_date for row in rows.select("report_date").distinct().collect())

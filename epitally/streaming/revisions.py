@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.joins import join_null_safe
+from epitally.operators.lookups import join_lookup
 from epitally.operators.revisions import (
     REVISION_KEY,
     REVISION_ORDER,
     apply_revisions,
     winning_revisions,
 )
-from epitally.sources.lake import Lake, report_days
+from epitally.sources.lake import Lake, on_days, report_days
 from epitally.streaming.runner import drain
 from epitally.streaming.sinks import AppendedTable
+from epitally.workspace import materialize
 
 
 def apply_revision_stream(revisions: DataFrame, lake: str, store: str) -> DataFrame | None:
@@ -40,11 +42,14 @@ def apply_revision_stream(revisions: DataFrame, lake: str, store: str) -> DataFr
 
 def _newer_than_ledger(batch: DataFrame, ledger: DataFrame | None, lake: Lake) -> DataFrame:
     """The batch's winners that are news, with the ``old_rows`` their key started out with."""
-    in_lake = lake.read(report_days(batch)).groupBy(*REVISION_KEY).count()
-    winners = join_null_safe(winning_revisions(batch), in_lake, REVISION_KEY, "left")
+    winners = materialize(winning_revisions(batch))
+    days = report_days(winners)
+    revised = join_lookup(lake.read(days), winners.select(*REVISION_KEY), REVISION_KEY, "left_semi")
+    winners = join_null_safe(winners, revised.groupBy(*REVISION_KEY).count(), REVISION_KEY, "left")
     winners = winners.withColumn("old_rows", F.zeroifnull("count")).drop("count")
     if ledger is None:
         return winners
+    ledger = ledger.where(on_days(days))
     standing = ledger.groupBy(*REVISION_KEY).agg(
         F.max(F.struct(*REVISION_ORDER)).alias("standing"), F.max("old_rows").alias("original_rows")
     )

@@ -11,6 +11,7 @@ from epitally.plans.quarantine import quarantine_bad_lines
 from epitally.queries.definitions import sql_definition
 from epitally.queries.inputs import deliveries
 from epitally.schema import REVISION_SCHEMA
+from epitally.sources.files import FileSystem
 from epitally.sources.lake import Lake
 from epitally.sources.tables import table_path
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -55,23 +56,41 @@ def test_merging_twice_equals_merging_once_and_spares_other_days(spark, lake, re
     assert not stored_files(tmp_path / "lake" / "_rewrites")
 
 
-def test_a_merge_that_dies_while_replacing_loses_no_row(spark, lake, revisions, monkeypatch):
-    def die_with_a_day_emptied(*arguments):
-        day = f"{lake.root}/report_year=2021/report_date=2021-03-02"
-        frame(spark, []).drop("report_date").write.mode("overwrite").parquet(day)
-        raise OSError("made-up crash")
+@pytest.mark.parametrize("crash_on", ["2021-03-02", "2021-03-03", "_finished"])
+def test_a_merge_that_dies_while_replacing_loses_no_row(
+    spark, lake, revisions, monkeypatch, crash_on
+):
+    rename = FileSystem.rename
+
+    def die(fs, source, target):
+        """With the day moved out of the lake, or with everything done but for saying so."""
+        if not target.endswith("_finished"):
+            rename(fs, source, target)
+        if target.endswith(crash_on):
+            raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Lake, "_write", die_with_a_day_emptied)
+        patch.setattr(FileSystem, "rename", die)
         maintenance.merge_revisions(spark, lake.root, revisions)
-    assert (2, "South", 3) not in content(lake)
+    assert ((2, "South", 3) not in content(lake)) == crash_on.endswith("03-02")
     with pytest.raises(RuntimeError, match="must be run again"):
         Lake.existing(spark, lake.root)
 
+    lake.finish_rewrites()
+    assert content(Lake.existing(spark, lake.root)) == MERGED
     maintenance.merge_revisions(spark, lake.root, revisions)
     assert content(lake) == MERGED
 
 
+def test_a_merge_writes_once_and_keeps_the_old_days(spark, lake, revisions, tmp_path, monkeypatch):
+    writes, write = [], Lake._write
+    monkeypatch.setattr(Lake, "_write", lambda *given: writes.append(given) or write(*given))
+    maintenance.merge_revisions(spark, lake.root, revisions)
+    assert len(writes) == 1
+    (replaced,) = (tmp_path / "lake" / "_replaced").iterdir()
+    assert [row[2] for row in content(Lake(spark, str(replaced)))] == [2, 2, 3, 4]
+
+
 def test_compacting_again_removes_nothing(spark, lake, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     maintenance.compact_lake(spark, lake.root, once)
