@@ -49,16 +49,6 @@ def conform_current(
     return conform_fields(split_lines(lines, accepted))
 
 
-def conform(report: DataFrame, layout: Layout) -> DataFrame:
-    """Conform a report that was read under its own header names; absent columns become null."""
-
-    def source(column: str) -> Column:
-        header = layout.headers.get(column)
-        return F.col(f"`{header}`") if header else F.lit(None)
-
-    return report.select(*(trimmed(source(c).cast("string")).alias(c) for c in REPORT_COLUMNS))
-
-
 def union_reports(reports: Iterable[DataFrame]) -> DataFrame:
     """Stack tables with the same columns in any order. Repeated rows stay."""
     return reduce(lambda above, below: above.unionByName(below), reports)

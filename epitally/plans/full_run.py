@@ -10,8 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from epitally.layouts import FIRST_REPORT_DAY
-from epitally.plans.ingest import ARCHIVE_LAG, backfill, ingest_day
+from epitally.plans.ingest import ARCHIVE_LAG, extend_archive, ingest_day
 from epitally.plans.serving import DEFAULT_DATABASE, refresh_serving
 from epitally.sources.files import FileSystem
 
@@ -35,6 +34,9 @@ def raw_to_serving(
 ) -> list[str]:
     """Go from landed files to published tables: backfill, daily load, refresh.
 
+    The backfill takes only the days that the lake has never held: the whole archive on the first
+    run, and later just what a missed run or a late delivery left out.
+
     A stage starts only after the one before it has completed. A load that found reports leaves a
     marker in the lake, and is skipped when the same run date is started again. The refresh always
     runs, so the tables are registered also in a catalog that did not outlive the stop. Returns the
@@ -42,7 +44,7 @@ def raw_to_serving(
     """
     fs = FileSystem(spark, lake)
     loads = {
-        "backfill": lambda: backfill(spark, raw, lake, FIRST_REPORT_DAY, run_date - ARCHIVE_LAG),
+        "backfill": lambda: extend_archive(spark, raw, lake, run_date - ARCHIVE_LAG),
         "daily_load": lambda: ingest_day(spark, raw, lake, run_date),
     }
     ran = []

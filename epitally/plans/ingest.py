@@ -22,8 +22,8 @@ from epitally.schema import DATED_REPORT_COLUMNS
 from epitally.sources.lake import Lake, report_days
 from epitally.sources.raw_zone import list_deliveries, scan_deliveries
 from epitally.sources.year_folders import (
-    read_clean_zone,
     scan_typed_csv,
+    stored_years,
     write_clean_zone,
     write_typed_zone,
 )
@@ -134,6 +134,17 @@ def backfill(
     return load_days(spark, raw, lake, days, strict=strict, slash_times=slash_times)
 
 
+def extend_archive(spark: SparkSession, raw: str, lake: str, end: date) -> LoadReport:
+    """Load the reports through ``end`` that the lake has never held, judging by its folders alone.
+
+    A day that was loaded before is left as it is, with any corrections that were merged into it.
+    """
+    table = Lake(spark, lake)
+    table.finish_rewrites()
+    new_days = set(calendar_days(FIRST_REPORT_DAY, end)) - table.filed_days()
+    return load_days(spark, raw, lake, sorted(new_days))
+
+
 def ingest_day(
     spark: SparkSession, raw: str, lake: str, run_date: date, *, strict: bool = False
 ) -> LoadReport:
@@ -167,16 +178,16 @@ def normalize_reports(
     """Conform the reports of whole ``years`` and replace these years in the clean zone."""
     days = [day for year in years for day in _days_of(year)]
     rows, report = scan_days(spark, raw, days, strict=strict, open_ended=True)
-    write_clean_zone(rows.withColumn("report_year", F.year("report_date")), clean)
-    counts = read_clean_zone(spark, clean, years).groupBy("report_year").count().collect()
-    return _with_counts(report, dict(sorted(counts)))
+    counts = write_clean_zone(rows.withColumn("report_year", F.year("report_date")), clean, years)
+    return _with_counts(report, counts)
 
 
 def type_clean_zone(
     spark: SparkSession, clean: str, typed: str, years: Collection[int] | None = None
 ) -> None:
     """Apply the report schema to the clean zone, or some years of it, and write the typed zone."""
-    write_typed_zone(scan_typed_csv(spark, clean, years), typed)
+    rows = scan_typed_csv(spark, clean, years)
+    write_typed_zone(rows, typed, stored_years(spark, clean) if years is None else years)
 
 
 def scan_year_folder(

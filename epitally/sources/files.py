@@ -57,6 +57,10 @@ class FileSystem:
         millis = self._fs.getFileStatus(self._path(path)).getModificationTime()
         return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file."""
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
     def first_line(self, path: str) -> str | None:
         """The first line of a plain or gzipped text file, without reading on; None if empty."""
         location = self._path(path)

@@ -2,13 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import report_date
-from epitally.operators.segments import SEGMENT, find_cuts
+from epitally.operators.segments import SEGMENT, Cuts, find_cuts
 from epitally.session import shuffle_partitions
 from epitally.sources.files import FileSystem, in_parallel
 from epitally.sources.raw_zone import delivery_folder, part_name
@@ -29,12 +30,10 @@ def land_deliveries(files: DataFrame, lines: DataFrame, root: str) -> int:
     deliveries = _not_yet_landed(fs, files, root)
     staging = f"{root}/_landing-{uuid.uuid4().hex}"
     staged: dict[int, list[str]] = {}
+    cuts = find_cuts(lines.where(_is_of(deliveries.values())), ["file_id"], ["line_id"])
     for codec, gzipped in (("none", False), ("gzip", True)):
-        ids = [d.file_id for d in deliveries.values() if d.file_name.endswith(".gz") == gzipped]
-        if ids:
-            # A list and not a join, so that landing a few files skips the lines of all others.
-            has_codec = f"file_id IN ({', '.join(map(str, ids))})"
-            text = _text_by_part(files.where(has_codec), lines.where(has_codec))
+        if alike := [d for d in deliveries.values() if d.file_name.endswith(".gz") == gzipped]:
+            text = _text_by_part(files.where(_is_of(alike)), lines.where(_is_of(alike)), cuts)
             text.write.partitionBy("file_id", "part").text(f"{staging}/{codec}", compression=codec)
             staged |= _parts_by_file(fs, f"{staging}/{codec}")
 
@@ -57,10 +56,16 @@ def _not_yet_landed(fs: FileSystem, files: DataFrame, root: str) -> dict[str, Ro
     return {folder: row for folder, row in by_folder.items() if folder not in landed}
 
 
-def _text_by_part(files: DataFrame, lines: DataFrame) -> DataFrame:
+def _is_of(deliveries: Iterable[Row]) -> str:
+    """A list and not a join, so that landing a few files skips the lines of all others."""
+    ids = ", ".join(str(delivery.file_id) for delivery in deliveries)
+    return f"file_id IN ({ids})" if ids else "false"
+
+
+def _text_by_part(files: DataFrame, lines: DataFrame, cuts: Cuts | None) -> DataFrame:
     """The text of every file in order. A file too large for one task is cut into parts."""
     parts = files.select("file_id", F.lit(0).alias("part"))
-    if cuts := find_cuts(lines, ["file_id"], ["line_id"]):
+    if cuts:
         lines = cuts.assign(lines).withColumnRenamed(SEGMENT, "part")
         parts = parts.union(lines.where(F.col("part") > 0).select("file_id", "part").distinct())
     else:

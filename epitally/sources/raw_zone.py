@@ -14,18 +14,27 @@ delivery it is. A very large delivery continues in further parts, each with the
 import re
 from collections.abc import Iterable
 from datetime import date, datetime
+from posixpath import dirname
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from epitally.functions.dates import report_names
+from epitally.functions.text import csv_fields, is_blank
+from epitally.session import shuffle_partitions
 from epitally.sources.files import FileSystem, batched_listing, in_parallel
 
 # Inside quotes, a doubled quote stands for one; a backslash is ordinary text.
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
 
+# A gzipped file cannot be split. The lines of a larger one than this are dealt out before parsing.
+MAX_UNSPLIT_BYTES_SETTING = "spark.epitally.maxUnsplitBytes"
+DEFAULT_MAX_UNSPLIT_BYTES = 32 << 20
+
+# Unlike the text reader, the CSV reader skips each file's header. Given a separator made of two
+# code points that Unicode keeps out of all text, it leaves the other lines whole.
+_WHOLE_LINES = {"header": "true", "sep": "\ufdd0\ufdd1", "quote": "\ufdd2"}
 _LANDED_AT_FORMAT = "%Y%m%dT%H%M%S.%f"
 _DELIVERY_FOLDER = re.compile(r".*/(\d{8}T\d{6}\.\d{6})_(-?\d+)")
 _PART_PREFIX = re.compile(r"^part-\d+\.")
@@ -98,22 +107,24 @@ def list_deliveries(spark: SparkSession, root: str, days: Iterable[date]) -> Dat
 def scan_deliveries(deliveries: DataFrame) -> DataFrame:
     """The non-blank lines of listed deliveries, each with its ``fields`` and its delivery's row.
 
-    All files go through one CSV scan by field number, whatever their headers are. The listing is
-    broadcast: it has one row per file, like the file index that Spark holds for the scan anyway.
+    All files go through one scan, whatever their headers are, and a line may have any number of
+    fields. The listing is broadcast: it has one row per file, like the file index that Spark holds
+    for the scan anyway.
     """
     spark = deliveries.sparkSession
     per_file = deliveries.withColumn("path", F.explode("paths")).drop("paths")
     listing = per_file.toArrow()
-    width = max([1, *map(len, listing["header"].to_pylist())])
-    by_number = StructType([StructField(f"field_{n}", StringType()) for n in range(width)])
-    paths = [_GLOB_CHARACTERS.sub(r"\\\1", path) for path in listing["path"].to_pylist()]
+    paths = listing["path"].to_pylist()
     with batched_listing(spark):
-        records = spark.read.schema(by_number).options(**CSV_DIALECT).csv(paths)
+        reader = spark.read.schema("line_text string").options(**_WHOLE_LINES)
+        lines = reader.csv([_GLOB_CHARACTERS.sub(r"\\\1", path) for path in paths])
+    lines = lines.select(file_key("_metadata.file_path").alias("file"), "line_text")
+    if _has_large_gzip(spark, paths):
+        lines = lines.repartition(shuffle_partitions(spark))
     files = spark.createDataFrame(listing, per_file.schema).withColumn("file", file_key("path"))
     return (
-        records.select(
-            file_key("_metadata.file_path").alias("file"), F.array(by_number.names).alias("fields")
-        )
+        lines.where(~is_blank(F.col("line_text")))
+        .select("file", csv_fields(F.col("line_text")).alias("fields"))
         .join(F.broadcast(files), "file")
         .drop("file", "path")
     )
@@ -125,3 +136,12 @@ def scan_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     All files must have the same header. One that differs fails the scan and is not misread.
     """
     return spark.read.options(**CSV_DIALECT).csv(paths, enforceSchema=False)
+
+
+def _has_large_gzip(spark: SparkSession, paths: list[str]) -> bool:
+    """Only a dropped file can be one, since a large delivery lands in parts."""
+    dropped = [p for p in paths if p.endswith(".gz") and not _DELIVERY_FOLDER.fullmatch(dirname(p))]
+    if not dropped:
+        return False
+    limit = int(spark.conf.get(MAX_UNSPLIT_BYTES_SETTING, None) or DEFAULT_MAX_UNSPLIT_BYTES)
+    return max(in_parallel(FileSystem(spark, dropped[0]).size, dropped)) > limit

@@ -1,17 +1,19 @@
 """The clean zone (uniform text as CSV) and the typed zone (Parquet), with one folder per year.
 
-A write replaces the years that it holds rows for, so running a year again doubles nothing. With
-``append`` it adds to them instead, and it is then up to the caller not to write anything twice.
+A write replaces the years that it holds rows for, so running a year again doubles nothing. Any
+other of the ``years`` that it is given is left empty. With ``append`` it adds to the years instead,
+and it is then up to the caller not to write anything twice.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from epitally.operators.conform import apply_schema, trim_values
 from epitally.schema import REPORT_COLUMNS, REPORT_SCHEMA
+from epitally.sources.files import FileSystem
 from epitally.sources.raw_zone import CSV_DIALECT
 
 _YEAR = StructField("report_year", IntegerType())
@@ -22,12 +24,17 @@ _CLEAN_DIALECT = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n"}
 _ROWS_PER_CSV_FILE = 2_000_000
 
 
-def write_clean_zone(rows: DataFrame, root: str, *, append: bool = False) -> None:
-    """Write text rows with a ``report_year`` as CSV with headers; ``report_date`` is optional."""
+def write_clean_zone(
+    rows: DataFrame, root: str, years: Collection[int] = (), *, append: bool = False
+) -> dict[int, int]:
+    """Write text rows with a ``report_year`` as CSV with headers; ``report_date`` is optional.
+
+    Returns how many rows were written for each of ``years``.
+    """
     if "report_date" not in rows.columns:
         rows = rows.withColumn("report_date", F.lit(None).cast("date"))
-    writer = _by_year(rows.select(*_CLEAN_COLUMNS, _YEAR.name), append)
-    writer.options(**_CLEAN_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(root)
+    options = {**_CLEAN_DIALECT, "format": "csv", "maxRecordsPerFile": _ROWS_PER_CSV_FILE}
+    return _write_years(rows.select(*_CLEAN_COLUMNS, _YEAR.name), root, years, append, **options)
 
 
 def read_clean_zone(
@@ -50,9 +57,11 @@ def scan_typed_csv(
     return apply_schema(trim_values(read_clean_zone(spark, root, years)))
 
 
-def write_typed_zone(rows: DataFrame, root: str, *, append: bool = False) -> None:
+def write_typed_zone(
+    rows: DataFrame, root: str, years: Collection[int] = (), *, append: bool = False
+) -> None:
     """Write typed rows with a ``report_year`` as Parquet."""
-    _by_year(rows, append).parquet(root)
+    _write_years(rows, root, years, append, format="parquet")
 
 
 def read_typed_zone(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +70,23 @@ def read_typed_zone(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(_YEAR.name, *REPORT_COLUMNS)
 
 
-def _by_year(rows: DataFrame, append: bool) -> DataFrameWriter:
-    writer = rows.write.mode("append" if append else "overwrite")
-    return writer.option("partitionOverwriteMode", "dynamic").partitionBy(_YEAR.name)
+def stored_years(spark: SparkSession, root: str) -> list[int]:
+    """The years that have a folder in a zone."""
+    names = (name.partition("=") for name in FileSystem(spark, root).children(root))
+    return [int(year) for column, _, year in names if column == _YEAR.name and year.isdigit()]
+
+
+def _write_years(
+    rows: DataFrame, root: str, years: Collection[int], append: bool, **options: object
+) -> dict[int, int]:
+    written = Observation()
+    per_year = [F.count_if(F.col(_YEAR.name) == year).alias(str(year)) for year in set(years)]
+    writer = (rows.observe(written, *per_year) if years else rows).write.partitionBy(_YEAR.name)
+    mode = "append" if append else "overwrite"
+    writer.save(root, mode=mode, partitionOverwriteMode="dynamic", **options)
+    counts = {year: written.get.get(str(year), 0) for year in sorted(years)}
+    for year in stored_years(rows.sparkSession, root):
+        if counts.get(year) == 0 and not append:
+            no_rows = rows.drop(_YEAR.name).limit(0)
+            no_rows.write.save(f"{root}/{_YEAR.name}={year}", mode="overwrite", **options)
+    return counts

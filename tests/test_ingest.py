@@ -5,15 +5,16 @@ import os
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from epitally import layouts
-from epitally.operators.conform import conform, union_reports
 from epitally.operators.deliveries import check_by_header
 from epitally.plans import ingest
 from epitally.schema import REPORT_COLUMNS
+from epitally.session import session_settings
 from epitally.sources.lake import Lake
 from epitally.sources.landing import land_deliveries
-from epitally.sources.raw_zone import scan_csv
+from epitally.sources.raw_zone import MAX_UNSPLIT_BYTES_SETTING, scan_csv
 from epitally.sources.year_folders import (
     read_clean_zone,
     read_typed_zone,
@@ -150,6 +151,33 @@ def test_rerunning_a_year_of_the_clean_and_typed_zones_doubles_nothing(spark, ra
     assert rows_of(read_typed_zone(spark, typed).select("confirmed")) == [(None,), (3,), (7,)]
 
 
+def test_a_rerun_empties_a_year_that_has_no_accepted_rows(spark, raw, tmp_path):
+    clean, typed = str(tmp_path / "clean"), str(tmp_path / "typed")
+    drop_file(raw, "12-31-2020.csv", line(1))
+    for header, years, expected in [(HEADER, [2020, 2021], 1), ("nonsense", [2021], 0)]:
+        drop_file(raw, "01-01-2021.csv", line(2), header=header)
+        report = ingest.normalize_reports(spark, str(raw), clean, years)
+        ingest.type_clean_zone(spark, clean, typed)
+        assert report.rows_per_year[2021] == expected
+    assert rows_of(read_clean_zone(spark, clean).select("confirmed")) == [("1",)]
+    assert rows_of(read_typed_zone(spark, typed).select("confirmed")) == [(1,)]
+
+
+def test_a_line_may_have_any_number_of_fields(spark, raw, lake):
+    drop_file(raw, "03-01-2021.csv", line(1) + "," * 50_000, f"\0{line(2)}", f"#{line(3)}", HEADER)
+    ingest.backfill(spark, str(raw), str(lake), MARCH[1], MARCH[1])
+    assert counts(spark, lake) == [(MARCH[1], n) for n in (None, 1, 2, 3)]
+
+
+def test_the_lines_of_a_large_gzip_file_are_spread_before_they_are_parsed(spark, raw):
+    drop_file(raw, "03-01-2021.csv.gz", *map(line, range(200)))
+    with session_settings(spark, {MAX_UNSPLIT_BYTES_SETTING: "100"}):
+        rows, _ = ingest.scan_days(spark, str(raw), [MARCH[1]])
+    found = rows_of(rows.select(F.col("confirmed").cast("int"), F.spark_partition_id()))
+    assert [confirmed for confirmed, _ in found] == list(range(200))
+    assert len({task for _, task in found}) == 8
+
+
 def test_batches_can_be_appended_to_a_year(spark, raw, tmp_path):
     clean, typed = str(tmp_path / "clean"), str(tmp_path / "typed")
     drop_file(raw, "03-01-2021.csv", "North,Avalon,2021-03-02,7,x", header="any,names,will,do")
@@ -184,14 +212,13 @@ def test_a_reordered_header_is_never_misread(spark, raw):
 
 
 def test_every_layout_conforms_to_the_same_nine_columns(spark, raw):
-    reports = []
     for layout in layouts.LAYOUTS:
         names = dict(reversed(layout.headers.items()), unused="Recovered")
         name = f"{layout.first_day:%m-%d-%Y}.csv.gz"
-        path = drop_file(raw, name, ",".join(names), header=",".join(names.values()))
-        reports.append(conform(scan_csv(spark, str(path)), layout))
+        drop_file(raw, name, ",".join(names), header=",".join(names.values()))
+    rows, _ = ingest.scan_days(spark, str(raw), [layout.first_day for layout in layouts.LAYOUTS])
     expected = [(*REPORT_COLUMNS[:n], *[None] * (9 - n)) for n in (5, 7, 7, 9, 9)]
-    assert rows_of(union_reports(reports)) == expected
+    assert rows_of(rows.select(*REPORT_COLUMNS)) == expected
 
 
 def test_catching_up_keeps_the_latest_accepted_delivery(spark, raw, lake, tmp_path):
