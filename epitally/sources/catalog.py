@@ -4,6 +4,7 @@ The catalog is given absolute paths, since it would look for a relative one in i
 """
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,17 +47,25 @@ def publish_partitioned_table(
     time_column: str = "last_update",
     day_column: str = "update_date",
 ) -> DataFrame:
-    """Create or replace a table at ``path``, partitioned by the day of ``time_column``.
+    """Create or replace a table partitioned by the day of ``time_column``.
 
-    Nothing of an older table stays, and a query for one day reads only that day's files.
+    No row of an older table stays, and a query for one day reads only that day's files. Two folders
+    take turns, ``path`` and a twin beside it. The new table is built whole in the idle one and then
+    takes over the name, so the old one answers queries until then, and also if the write fails.
     """
     spark = df.sparkSession
-    _unregister(spark, name)
+    path, successor = absolute_path(spark, path), f"{name}_next"
+    if _is_registered(spark, name) and unquote(_location(spark, name)) == unquote(path):
+        path += "_twin"
+    _unregister(spark, successor)
     dated = df.withColumn(day_column, event_date(time_column))
     with gathered_by(dated, day_column) as by_day, batched_listing(spark):
         writer = by_day.write.format("parquet").mode("overwrite").partitionBy(day_column)
         writer = writer.options(partitionOverwriteMode="static", **_NO_SUCCESS_MARKER)
-        writer.saveAsTable(name, path=absolute_path(spark, path))
+        writer.saveAsTable(successor, path=path)
+    _unregister(spark, name)
+    rename = "ALTER TABLE IDENTIFIER(:successor) RENAME TO IDENTIFIER(:name)"
+    spark.sql(rename, args={"successor": successor, "name": name})
     return spark.table(name)
 
 
@@ -69,9 +78,18 @@ def query_view(
 
 
 def _unregister(spark: SparkSession, name: str) -> None:
-    """Drop an external table, which leaves its files. Dropping a managed one would delete them."""
-    if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    if _is_registered(spark, name):
+        spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+
+
+def _is_registered(spark: SparkSession, name: str) -> bool:
+    """Dropping an external table leaves its files. Dropping a managed one would delete them."""
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} exists and is no external table, so it is not replaced")
-    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    return exists
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()
+    return absolute_path(spark, {row.col_name: row.data_type for row in details}["Location"])

@@ -2,11 +2,14 @@
 
 import os
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from epitally import cli
-from epitally.plans import full_run
+from epitally.plans import full_run, maintenance
 from epitally.plans.serving import (
     CASE_TOTALS,
     DAILY_CASES,
@@ -14,10 +17,11 @@ from epitally.plans.serving import (
     PARTITIONED_HISTORY,
     refresh_serving,
 )
-from epitally.sources.catalog import register_external_table
+from epitally.schema import REVISION_SCHEMA
+from epitally.sources.catalog import publish_partitioned_table, register_external_table
 from epitally.sources.lake import Lake
 from tests.compare import physical_plan, rows_of
-from tests.feeds import drop_file, frame, line, report
+from tests.feeds import drop_file, frame, line, report, revision, stored_files
 
 RUN_DATE = date(2021, 3, 3)
 
@@ -37,17 +41,56 @@ def test_a_second_refresh_leaves_nothing_of_the_first(spark, tmp_path):
     tables = refresh_serving(spark, lake.root, str(out), RUN_DATE, database="twice", files=1)
 
     assert [spark.table(f"twice.{name}").count() for name in tables] == [2, 2, 2, 2]
+    by_day = tables[PARTITIONED_HISTORY]
     days = [("update_date=2021-02-02",), ("update_date=2021-02-03",)]
     assert rows_of(spark.sql(f"SHOW PARTITIONS twice.{PARTITIONED_HISTORY}")) == days
-    assert sorted((path.name,) for path in (out / PARTITIONED_HISTORY).iterdir()) == days
+    (folder,) = {Path(urlparse(uri).path).parents[1] for uri in by_day.inputFiles()}
+    assert sorted((path.name,) for path in folder.iterdir()) == days
     assert len(list((out / HISTORY).glob("*.parquet"))) == 1
     assert not list(out.rglob("_SUCCESS"))
 
-    one_day = tables[PARTITIONED_HISTORY].where("update_date = '2021-02-03'")
+    one_day = by_day.where("update_date = '2021-02-03'")
     assert "PartitionFilters: [isnotnull(update_date" in physical_plan(one_day)
     assert rows_of(one_day.select("diff")) == [(9,)]
 
 
+def test_a_failed_publish_leaves_the_old_table_readable(spark, tmp_path):
+    def publish(rows):
+        return publish_partitioned_table(rows, "outage", str(tmp_path / "by day"))
+
+    for confirmed in (1, 2, 3):
+        rows = frame(spark, [report(f"2021-01-0{confirmed}", confirmed)]).repartition(2)
+        publish(rows)
+        with pytest.raises(Exception, match="made-up failure"):
+            publish(rows.withColumn("deaths", F.raise_error("made-up failure").cast("int")))
+        assert rows_of(spark.table("outage").select("confirmed")) == [(confirmed,)]
+
+
+def test_a_lake_of_mixed_layouts_is_read_whole(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.overwrite(frame(spark, [report("2021-01-01", 2), report("2021-01-02", 3)]))
+    frame(spark, [report("2020-12-31", 1)]).write.parquet(f"{tmp_path}/2020")
+    frame(spark, [report("2019-12-31", 0)]).write.parquet(f"{tmp_path}/imported/in parts")
+    assert rows_of(lake.read().select("confirmed")) == [(0,), (1,), (2,), (3,)]
+    two_days = lake.read([date(2020, 12, 31), date(2021, 1, 2)])
+    assert rows_of(two_days.select("confirmed")) == [(1,), (3,)]
+
+
+def test_the_next_days_run_loads_only_what_is_new(spark, folders, tmp_path):
+    raw, lake, _ = folders
+    full_run.raw_to_serving(spark, *folders, RUN_DATE, database="daily")
+    correction = revision(1, "2021-03-03", report("2021-03-01", 7))
+    maintenance.merge_revisions(spark, lake, frame(spark, [correction], REVISION_SCHEMA))
+    before = stored_files(tmp_path / "lake")
+
+    drop_file(Path(raw), "02-28-2021.csv", line(5, time="2021-03-01 04:00"))
+    drop_file(Path(raw), "03-03-2021.csv", line(30, time="2021-03-04 04:00"))
+    full_run.raw_to_serving(spark, *folders, date(2021, 3, 4), database="daily")
+    assert before.items() < stored_files(tmp_path / "lake").items()
+    loaded = Lake(spark, lake).read().select("confirmed", "revision_id")
+    assert rows_of(loaded) == [(5, None), (7, 1), (25, None), (30, None)]
+
+
 def test_the_output_folder_may_be_relative(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.overwrite(frame(spark, [report("2021-01-05", 5)]))
