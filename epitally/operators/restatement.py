@@ -1,85 +1,78 @@
-"""What newly arrived rows do to a history that has already been computed.
+"""What newly arrived rows do to a history that has already been computed, week by week.
 
 A row that arrives late takes its place inside its series, and so also changes the increment of the
-row after it. The stored rows are scanned, but only those near an arrival are differenced again.
+row after it. All that one week of a series needs to know of the weeks before it is the count with
+which they closed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import week_start
-from epitally.functions.numbers import increment
-from epitally.operators.copies import repeat_rows
-from epitally.operators.history import SERIES_KEY, SERIES_ORDER, carried_count, increment_over
-from epitally.operators.lookups import join_lookup
-from epitally.operators.ordered import LastKnown, Previous, look_back
+from epitally.operators.history import SERIES_KEY, SERIES_ORDER, cumulative_to_increment
 from epitally.workspace import materialize
 
-# Among identical reports, the one loaded first carries the increment.
-STORED_ORDER = (*SERIES_ORDER, "loaded_at")
-STORED_COLUMNS = (*SERIES_KEY, *STORED_ORDER)
+SERIES_WEEK = (*SERIES_KEY, "week")
 
 
-def history_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The history rows that ``arrivals`` add (``copies_change`` 1) and take back (-1).
+def closing_counts(observations: DataFrame) -> DataFrame:
+    """The ``confirmed`` count of the last row of each series and ``week``."""
+    deciding = SERIES_ORDER[: SERIES_ORDER.index("confirmed") + 1]
+    last = F.max(F.struct(*deciding))["confirmed"]
+    return observations.groupBy(*SERIES_WEEK).agg(last.alias("confirmed"))
 
-    Both inputs are observations with their ``loaded_at``. An altered increment shows as its old row
-    taken back and its new row added.
+
+def reopened_weeks(old_closings: DataFrame, new_closings: DataFrame) -> DataFrame:
+    """The series and weeks to difference again, each with the ``confirmed`` count it opens with.
+
+    ``new_closings`` are those of the series and weeks with arrivals. Besides these, a week is
+    reopened if it now opens with another count than before.
     """
-    rows = (
-        _reopened(stored.select(*STORED_COLUMNS), arrivals)
-        .withColumn("is_new", F.lit(False))
-        .unionByName(arrivals.select(*STORED_COLUMNS, F.lit(True).alias("is_new")))
-    )
-    is_new = F.col("is_new")
-    rows = look_back(
-        materialize(rows),
-        SERIES_KEY,
-        [*STORED_ORDER, "is_new"],
-        previous_now=Previous("confirmed", default=0),
-        previous_before=LastKnown(F.when(~is_new, carried_count())),
-    )
-    new_diff = increment("confirmed", "previous_now")
-    old_diff = increment_over("previous_before")
-    added = F.struct(new_diff.alias("diff"), F.lit(1).alias("copies_change"))
-    taken_back = F.struct(old_diff.alias("diff"), F.lit(-1).alias("copies_change"))
-    changes = F.when(is_new, F.array(added)).when(
-        ~new_diff.eqNullSafe(old_diff), F.array(taken_back, added)
+    count = F.struct("confirmed")
+    both = old_closings.select(*SERIES_WEEK, count.alias("old")).unionByName(
+        new_closings.select(*SERIES_WEEK, count.alias("new")), allowMissingColumns=True
     )
-    return rows.select(*STORED_COLUMNS, F.inline(changes))
+    by_week = Window.partitionBy(*SERIES_KEY).orderBy("week")
 
+    def opening(closing: Column) -> Column:
+        before = F.last(closing, True).over(by_week.rowsBetween(Window.unboundedPreceding, -1))
+        return F.when(before.isNull(), 0).otherwise(before["confirmed"])
+
+    return (
+        both.repartition(*SERIES_KEY)
+        .groupBy(*SERIES_WEEK)
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .withColumns({"was": opening(F.col("old")), "confirmed": opening(F.coalesce("new", "old"))})
+        .where(F.isnotnull("new") | ~F.equal_null("was", "confirmed"))
+        .select(*SERIES_WEEK, "confirmed")
+    )
 
-def net_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sum ``copies_change`` over rows equal in ``columns``, and drop what cancels out."""
-    net = changes.groupBy(*columns).agg(F.sum("copies_change").alias("copies_change"))
-    return net.where(F.col("copies_change") != 0)
 
+def restate(rows: DataFrame, reopened: DataFrame) -> DataFrame:
+    """Give all rows of the reopened weeks their ``diff`` anew, and keep the former as ``old_diff``.
 
-def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of ``history`` with copies added and taken back as ``changes`` say."""
-    counted = history.withColumn("copies_change", F.lit(1)).unionByName(changes)
-    remaining = repeat_rows(net_changes(counted, history.columns), "copies_change")
-    return remaining.select(*history.columns)
+    Of identical rows, one that ``is_new`` comes last. A week's opening count stands before its
+    rows as one without a time.
+    """
+    opened = rows.withColumnRenamed("diff", "old_diff").unionByName(reopened, True)
+    restated = cumulative_to_increment(materialize(opened), SERIES_WEEK, [*SERIES_ORDER, "is_new"])
+    return restated.where(F.isnotnull("last_update"))
 
 
-def _reopened(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored rows that can stand next to an arrival in their series.
+def net_changes(restated: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """By how many the copies of each history row change, as ``copies_change``; never by 0.
 
-    These are the rows of the weeks with arrivals, and both ends of each stretch between them.
-    Whatever lies inside a stretch keeps its neighbours, so leaving it out alters no change.
+    An altered increment shows as its old row taken back and its new row added.
     """
-    week = F.unix_date(week_start("last_update"))
-    open_weeks = arrivals.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_set(week)).alias("open"))
-    touched = join_lookup(stored, materialize(open_weeks), SERIES_KEY)
-    is_open = F.array_contains("open", week)
-    stretch = F.array_position(F.sort_array(F.array_append("open", week)), week)
-    row = F.struct(*STORED_ORDER)
-    ends = (
-        touched.where(~is_open)
-        .groupBy(*SERIES_KEY, stretch.alias("stretch"))
-        .agg(F.array(F.min(row), F.max(row)).alias("ends"))
-        .select(*SERIES_KEY, F.inline("ends"))
+    added = F.struct("diff", F.lit(1).alias("copies_change"))
+    taken_back = F.struct(F.col("old_diff").alias("diff"), F.lit(-1).alias("copies_change"))
+    changes = F.when(F.col("is_new"), F.array(added)).when(
+        ~F.equal_null("diff", "old_diff"), F.array(taken_back, added)
+    )
+    return (
+        restated.select(*restated.drop("diff").columns, F.inline(changes))
+        .groupBy(*columns)
+        .agg(F.sum("copies_change").alias("copies_change"))
+        .where(F.col("copies_change") != 0)
     )
-    return touched.where(is_open).drop("open").unionByName(ends)

@@ -1,55 +1,140 @@
 """A stored history that is brought up to date from newly loaded rows instead of being rebuilt."""
 
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
+from epitally.functions.dates import week_start
+from epitally.functions.hashing import row_hash
 from epitally.operators.history import (
     HISTORY_COLUMNS,
+    SERIES_KEY,
+    SERIES_ORDER,
     cumulative_to_increment,
     project_observations,
 )
 from epitally.operators.lookups import join_lookup
-from epitally.operators.restatement import STORED_ORDER, apply_changes, history_changes, net_changes
+from epitally.operators.restatement import (
+    SERIES_WEEK,
+    closing_counts,
+    net_changes,
+    reopened_weeks,
+    restate,
+)
 from epitally.schema import LOADED_REPORT_SCHEMA
-from epitally.sources.lake import Lake, report_days
+from epitally.sources.files import FileSystem, batched_listing, gathered_by
+from epitally.sources.swaps import FolderSwaps
 from epitally.workspace import materialize
 
-_SCHEMA = StructType(
-    [
-        StructField("coordinates", StringType()),
-        *(LOADED_REPORT_SCHEMA[name] for name in STORED_ORDER),
-        StructField("diff", IntegerType()),
-    ]
-)
+_SERIES_WEEK = [StructField("coordinates", StringType()), StructField("week", DateType())]
+_OBSERVED = [LOADED_REPORT_SCHEMA[name] for name in SERIES_ORDER]
+_SCHEMAS = {
+    "rows": StructType([*_SERIES_WEEK, *_OBSERVED, StructField("diff", IntegerType())]),
+    "closings": StructType([*_SERIES_WEEK, LOADED_REPORT_SCHEMA["confirmed"]]),
+}
 
 
 class StoredHistory:
-    """The history under ``root``, filed by report date, with the load time of every row."""
+    """The history under ``root``, filed by the week of ``last_update``.
+
+    Beside its ``rows`` it keeps the count with which each series closed each week, and a ledger of
+    the arrivals that it holds. All three change together, also if a job stops halfway.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = Lake(spark, root, _SCHEMA)
+        self._spark, self._root = spark, root
+        self._fs, self._swaps = FileSystem(spark, root), FolderSwaps(spark, root)
+
+    def read(self, since: date = date.min, until: date = date.max) -> DataFrame:
+        """The same rows as ``full_history`` over all reports that were stored or added.
 
-    def read(self) -> DataFrame:
-        """The same rows as ``full_history`` over all reports that were stored or added."""
-        return self._table.read().select(*HISTORY_COLUMNS)
+        With ``since`` or ``until``, only the weeks that reach into these days are read.
+        """
+        weeks = [n for n in self._weeks("rows") if since < n + timedelta(weeks=1) and n <= until]
+        return self._read("rows", weeks).select(*HISTORY_COLUMNS)
+
+    def arrivals(self) -> list[str]:
+        """The ids of all arrivals that the history holds, once any unfinished update has ended."""
+        self._swaps.finish_all()
+        return self._fs.children(f"{self._root}/arrivals")
 
-    def rebuild(self, reports: DataFrame) -> None:
+    def rebuild(self, reports: DataFrame, arrival_id: str | None = None) -> None:
         """Store the history of ``reports``, in place of whatever was stored."""
-        observations = project_observations(reports, keep=["loaded_at"])
-        self._table.overwrite(cumulative_to_increment(observations, order=STORED_ORDER))
+        self._swaps.finish_all()
+        observations, stage = _observations(reports), self._swaps.new_stage()
+        staged = StoredHistory(self._spark, stage)
+        staged._write("rows", cumulative_to_increment(observations.drop("loaded_at")))
+        staged._write("closings", closing_counts(staged._read("rows")))
+        self._fs.write_marker(f"{stage}/arrivals/{arrival_id or _describe(observations)[0]}")
+        self._swaps.swap_in(stage, ["rows", "closings", "arrivals"])
 
-    def add(self, reports: DataFrame) -> DataFrame:
+    def add(self, reports: DataFrame, arrival_id: str | None = None) -> DataFrame:
         """Add lake rows, and return the history rows that this changed, with ``copies_change``.
 
-        Only report dates with a changed row are rewritten. Rows with one ``loaded_at`` are one load
-        and must be added together; a load that the history already holds is skipped.
+        An arrival that the history already holds changes nothing. It is known by ``arrival_id``,
+        or else by a fingerprint of all its rows. Only the weeks with a new or altered row are read
+        and written; of the other weeks, only the closing counts are read.
         """
-        self._table.finish_rewrites()
-        stored = self._table.read()
-        known_loads = materialize(stored.select("loaded_at").distinct())
-        observations = project_observations(reports, keep=["loaded_at"])
-        arrivals = join_lookup(observations, known_loads, ["loaded_at"], "left_anti")
-        changes = materialize(history_changes(stored, materialize(arrivals)))
-        days = report_days(changes)
-        self._table.rewrite_days(apply_changes(self._table.read(days), changes), days)
-        return net_changes(changes, HISTORY_COLUMNS)
+        known = self.arrivals()
+        arrived = materialize(_observations(reports))
+        fingerprint, arrival_weeks = _describe(arrived)
+        arrival_id = arrival_id or fingerprint
+        if arrival_id in known or not arrival_weeks:
+            return self.read(until=date.min).withColumn("copies_change", F.lit(0).cast("long"))
+
+        arrived = arrived.drop("loaded_at").withColumn("is_new", F.lit(True))
+
+        def with_arrivals(weeks: Collection[date]) -> DataFrame:
+            stored = self._read("rows", weeks).withColumn("is_new", F.lit(False))
+            return stored.unionByName(arrived, allowMissingColumns=True)
+
+        closings = materialize(closing_counts(with_arrivals(arrival_weeks)))
+        touched = closings.join(arrived.select(*SERIES_WEEK).distinct(), list(SERIES_WEEK))
+        series = arrived.select(*SERIES_KEY).distinct()
+        earlier = join_lookup(self._read("closings"), series, SERIES_KEY, "left_semi")
+        reopened = materialize(reopened_weeks(earlier, touched))
+
+        weeks = [row.week for row in reopened.select("week").distinct().collect()]
+        marks = reopened.select(*SERIES_WEEK, F.lit(True).alias("is_open"))
+        rows = join_lookup(with_arrivals(weeks), marks, SERIES_WEEK, "left")
+        restated = materialize(restate(rows.where("is_open"), reopened))
+
+        stage = self._swaps.new_stage()
+        staged = StoredHistory(self._spark, stage)
+        staged._write("rows", rows.where(F.isnull("is_open")).unionByName(restated, True))
+        staged._write("closings", closings)
+        self._fs.write_marker(f"{stage}/arrivals/{arrival_id}")
+        changed = [f"rows/week={week}" for week in weeks]
+        changed += [f"closings/week={week}" for week in arrival_weeks]
+        self._swaps.swap_in(stage, [*changed, f"arrivals/{arrival_id}"])
+        return net_changes(restated, HISTORY_COLUMNS)
+
+    def _weeks(self, table: str) -> set[date]:
+        names = (name.partition("=") for name in self._fs.children(f"{self._root}/{table}"))
+        return {date.fromisoformat(week) for column, _, week in names if column == "week"}
+
+    def _read(self, table: str, weeks: Collection[date] | None = None) -> DataFrame:
+        folder, stored = f"{self._root}/{table}", self._weeks(table)
+        paths = [f"{folder}/week={week}" for week in stored if weeks is None or week in weeks]
+        reader = self._spark.read.schema(_SCHEMAS[table])
+        with batched_listing(self._spark):
+            return reader.options(**{"basePath": folder} if paths else {}).parquet(*paths)
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        with gathered_by(rows.select(*_SCHEMAS[table].names), "week") as filed:
+            filed.write.partitionBy("week").parquet(f"{self._root}/{table}")
+
+
+def _observations(reports: DataFrame) -> DataFrame:
+    observations = project_observations(reports, keep=["loaded_at"])
+    return observations.withColumn("week", week_start("last_update"))
+
+
+def _describe(observations: DataFrame) -> tuple[str, list[date]]:
+    """A fingerprint that does not depend on the order of the rows, and their weeks."""
+    checksum = F.sum(row_hash(observations.columns).cast("decimal(19,0)"))
+    fingerprint = F.concat_ws("_", F.count("*"), checksum)
+    return tuple(observations.agg(fingerprint, F.collect_set("week")).first())

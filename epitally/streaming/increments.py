@@ -4,20 +4,19 @@ The dashboard's totals are restated. The increments per place are final, and set
 Both jobs keep their tables and progress under ``store``, and return None while nothing has arrived.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.history import project_observations
 from epitally.operators.ordered import Greatest, look_back
-from epitally.operators.restatement import history_changes
 from epitally.operators.serving import (
     LOOKBACK_DAYS,
     positive_increments,
     sum_by_location,
     trailing_days,
 )
+from epitally.plans.stored_history import StoredHistory
 from epitally.schema import LOCATION, PLACE
 from epitally.streaming.runner import drain
 from epitally.streaming.sinks import AppendedTable, SnapshotTable
@@ -29,24 +28,37 @@ def track_serving_totals(
 ) -> DataFrame | None:
     """Keep the recent case totals equal to a rebuild over all rows so far, in any arrival order.
 
-    Each batch is turned into the history rows that it adds and takes back, and the totals move by
-    their sum. A ``store`` belongs to one ``as_of`` date.
+    Each batch is added to a stored history, and the totals move by the rows that this adds and
+    takes back. With a later or earlier ``as_of`` than before, they move by the days that leave or
+    enter the look-back, even if nothing has arrived.
     """
-    seen = AppendedTable(reports.sparkSession, f"{store}/observations")
+    history = StoredHistory(reports.sparkSession, f"{store}/history")
     totals = SnapshotTable(reports.sparkSession, f"{store}/table")
-
-    def restate(arrivals: DataFrame, batch_id: int) -> None:
-        stored = seen.read(before=batch_id) or arrivals.limit(0)
-        changes = positive_increments(trailing_days(history_changes(stored, arrivals), as_of, days))
-        movement = F.col("diff").cast("long") * F.col("copies_change")
-        cases = changes.select(*LOCATION, movement.alias("monthly_cases"))
-        if (before := totals.read(before=batch_id)) is not None:
-            cases = cases.unionByName(before)
+    start = as_of - timedelta(days=days)
+
+    def update_totals(changes: DataFrame | None = None) -> None:
+        """The table's note says from which day, and over how many arrivals, it was summed."""
+        n_arrivals, note = len(history.arrivals()), totals.note()
+        if note == f"{start} {n_arrivals}":
+            return
+        if changes is not None and note == f"{start} {n_arrivals - 1}":
+            cases = totals.read().union(_cases(changes, start, F.col("copies_change")))
+        elif note and note.endswith(f" {n_arrivals}"):
+            former = date.fromisoformat(note.split()[0])
+            between = history.read(min(start, former), max(start, former))
+            cases = totals.read().union(_cases(between, start)).union(_cases(between, former, -1))
+        else:
+            cases = _cases(history.read(since=start), start)
         after = sum_by_location(cases, "monthly_cases", "monthly_cases")
-        totals.replace(after.where(F.col("monthly_cases") > 0), batch_id)
-        seen.append(arrivals, batch_id)
+        totals.supersede(after.where(F.col("monthly_cases") > 0), f"{start} {n_arrivals}")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        store_batch = history.add if history.arrivals() else history.rebuild
+        update_totals(store_batch(batch, f"batch-{batch_id}"))
 
-    drain(project_observations(reports, keep=["loaded_at"]), f"{store}/checkpoint", restate)
+    if totals.note():
+        update_totals()
+    drain(reports, f"{store}/checkpoint", add_batch)
     return totals.read()
 
 
@@ -84,6 +96,12 @@ def emit_place_increments(reports: DataFrame, store: str) -> DataFrame | None:
     return table.read()
 
 
+def _cases(history: DataFrame, start: date, copies: Column | int = 1) -> DataFrame:
+    """What so many copies of each history row add to the totals from ``start`` on."""
+    recent = positive_increments(trailing_days(history, start, days=0))
+    return recent.select(*LOCATION, (F.col("diff").cast("long") * copies).alias("monthly_cases"))
+
+
 def _judge(snapshots: DataFrame) -> DataFrame:
     time, latest = F.col("last_update"), F.col("accepted.last_update")
     is_accepted = latest.isNull() | (time > latest)

@@ -19,27 +19,29 @@ class AppendedTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
-        folder = f"{self._root}/{_FOLDER_PREFIX}{batch_id}"
+        folder = self._folder(batch_id)
         rows.write.mode("overwrite").parquet(folder)
         self._fs.write_marker(f"{folder}/{_COMPLETE}")
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The rows of all complete batches, or of those ``before`` one; None if there are none."""
-        folders = [
-            f"{self._root}/{name}"
-            for name in self._fs.children(self._root)
-            if name.startswith(_FOLDER_PREFIX)
-            and (before is None or int(name.removeprefix(_FOLDER_PREFIX)) < before)
-            and self._fs.exists(f"{self._root}/{name}/{_COMPLETE}")
-        ]
+        names = [name for name in self._fs.children(self._root) if name.startswith(_FOLDER_PREFIX)]
+        ids = sorted(int(name.removeprefix(_FOLDER_PREFIX)) for name in names)
+        folders = [self._folder(n) for n in ids if before is None or n < before]
+        # A batch starts only once the one before it is complete, so only the last is in doubt.
+        if folders and not self._fs.exists(f"{folders[-1]}/{_COMPLETE}"):
+            folders.pop()
         return self._spark.read.parquet(*folders) if folders else None
 
     def read_batch(self, batch_id: int) -> DataFrame | None:
         """The rows of one batch; None unless it is complete."""
-        folder = f"{self._root}/{_FOLDER_PREFIX}{batch_id}"
+        folder = self._folder(batch_id)
         is_complete = self._fs.exists(f"{folder}/{_COMPLETE}")
         return self._spark.read.parquet(folder) if is_complete else None
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._root}/{_FOLDER_PREFIX}{batch_id}"
+
 
 class SnapshotTable:
     """A table that every batch replaces.
@@ -57,12 +59,21 @@ class SnapshotTable:
         folder = self._latest(before)
         return self._spark.read.parquet(folder) if folder else None
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
+    def note(self) -> str | None:
+        """What the latest snapshot was stored with; None if there is none."""
+        folder = self._latest(None)
+        return folder and self._fs.first_line(f"{folder}/{_COMPLETE}").partition(" ")[2]
+
+    def supersede(self, rows: DataFrame, note: str) -> None:
+        """Store one more snapshot, for a job that tells by their notes what they stand for."""
+        self.replace(rows, max(self._complete(), default=-1) + 1, note)
+
+    def replace(self, rows: DataFrame, batch_id: int, note: str = "") -> None:
         """Store the table as it is after a batch."""
         previous = self._latest(before=batch_id)
         folder = next(folder for folder in self._folders if folder != previous)
         rows.write.mode("overwrite").parquet(folder)
-        self._fs.write_marker(f"{folder}/{_COMPLETE}", str(batch_id))
+        self._fs.write_marker(f"{folder}/{_COMPLETE}", f"{batch_id} {note}")
 
     def upsert(self, rows: DataFrame, batch_id: int, keys: Sequence[str]) -> None:
         """Store a batch's rows in place of those with the same ``keys``."""
@@ -77,7 +88,7 @@ class SnapshotTable:
     def _complete(self) -> dict[int, str]:
         markers = {folder: f"{folder}/{_COMPLETE}" for folder in self._folders}
         return {
-            int(self._fs.first_line(marker)): folder
+            int(self._fs.first_line(marker).split()[0]): folder
             for folder, marker in markers.items()
             if self._fs.exists(marker)
         }

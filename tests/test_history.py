@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from epitally.operators import serving
+from epitally.functions.dates import calendar_days
 from epitally.operators.history import cumulative_to_increment, full_history, project_observations
 from epitally.plans.stored_history import StoredHistory
 from epitally.sources.tables import read_table
@@ -97,8 +98,14 @@ def test_an_overflowing_increase_is_null(spark):
 
 
 @pytest.mark.usefixtures("tiny_segments")
-def test_a_history_with_cut_series_is_one_scan_and_one_shuffle(spark, data_root):
-    plan = physical_plan(full_history(read_table(spark, data_root / "sf0.001", "lake_reports")))
+def test_a_history_is_a_narrow_sample_then_one_scan_and_one_shuffle(spark, data_root, monkeypatch):
+    lake, samples = read_table(spark, data_root / "sf0.001", "lake_reports"), []
+    to_arrow = type(lake).toArrow
+    monkeypatch.setattr(type(lake), "toArrow", lambda df: samples.append(df) or to_arrow(df))
+    monkeypatch.setattr(type(lake), "count", lambda df: pytest.fail("The lake was counted"))
+    plan = physical_plan(full_history(lake))
+    (sample_plan,) = map(physical_plan, samples)
+    assert not any(name in sample_plan for name in ("deaths", "incident_rate", "fatality"))
     assert "_segment" in plan
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange hashpartitioning") == 1
@@ -109,11 +116,43 @@ def test_a_history_with_cut_series_is_one_scan_and_one_shuffle(spark, data_root)
 @pytest.mark.usefixtures("tiny_segments")
 def test_an_updated_history_equals_a_rebuilt_one(spark, hostile_feed, tmp_path):
     lake = read_table(spark, hostile_feed, "lake_reports")
+    first, second = lake.randomSplit([2.0, 1.0], seed=5)
     stored = StoredHistory(spark, str(tmp_path))
-    stored.rebuild(lake.where("day(loaded_at) < 27"))
-    stored.add(lake.where("day(loaded_at) >= 27"))
+    stored.rebuild(first)
+    stored.add(second)
     assert_same_rows(stored.read(), full_history(lake))
 
     files = stored_files(tmp_path)
-    assert stored.add(lake.where("day(loaded_at) >= 27")).isEmpty()
+    assert stored.add(second.repartition(3)).isEmpty() and stored.add(first).isEmpty()
     assert stored_files(tmp_path) == files
+
+
+def test_a_new_row_with_a_known_load_time_is_stored(spark, tmp_path):
+    stored, time = StoredHistory(spark, str(tmp_path)), datetime(2021, 4, 1)
+    stored.add(frame(spark, [report("2021-03-20", 30, loaded_at=time)]))
+    changes = stored.add(frame(spark, [report("2021-03-01", 10, loaded_at=time)]))
+    figures = changes.select("confirmed", "diff", "copies_change")
+    assert rows_of(figures) == [(10, 10, 1), (30, 20, 1), (30, 30, -1)]
+    assert rows_of(stored.read().select("confirmed", "diff")) == [(10, 10), (30, 20)]
+
+
+def test_an_arrival_opens_only_the_weeks_that_it_changes(spark, tmp_path):
+    days = calendar_days(date(2021, 2, 28), date(2021, 3, 30))
+    rows = [report(day, n * n, lat=lat) for n, day in enumerate(days) for lat in (1.0, 2.0)]
+    # The report of March 13 is taken on a Sunday, so the row after it starts the next week.
+    late = [row for row in rows if row["report_date"] == date(2021, 3, 13)]
+    stored = StoredHistory(spark, str(tmp_path))
+    stored.rebuild(frame(spark, [row for row in rows if row not in late]))
+
+    others = {
+        path: path.read_bytes()
+        for path in (tmp_path / "rows").rglob("*.parquet")
+        if path.parent.name not in ("week=2021-03-08", "week=2021-03-15")
+    }
+    for path in others:
+        path.write_bytes(b"made-up damage, which would fail any job that opened the file")
+    assert stored.add(frame(spark, late)).count() == 6
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 3
+    assert_same_rows(stored.read(), full_history(frame(spark, rows)))
