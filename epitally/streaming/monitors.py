@@ -15,7 +15,6 @@ from epitally.functions.dates import event_date
 from epitally.functions.geo import is_valid_point
 from epitally.functions.numbers import is_finite
 from epitally.operators.history import drop_missing_time
-from epitally.operators.joins import join_null_safe
 from epitally.schema import PLACE
 from epitally.streaming.runner import drain
 from epitally.streaming.sinks import AppendedTable, SnapshotTable
@@ -65,19 +64,12 @@ def track_feed_windows(reports: DataFrame, store: str) -> DataFrame | None:
 def pass_distinct_observations(reports: DataFrame, store: str) -> DataFrame | None:
     """Append each timed observation once, when it is first seen, however late its copies come.
 
-    ``dropDuplicates`` would shuffle every copy to the one task that owns the observation. This
-    aggregates instead, and passes on what the running batch saw first: in a stream,
-    ``current_timestamp`` is the time of the batch, also when the batch is repeated.
+    ``dropDuplicates`` alone would shuffle every copy to the one task that owns the observation. An
+    aggregate before it reduces the copies where they are read.
     """
     table = AppendedTable(reports.sparkSession, f"{store}/table")
-    first_sightings = (
-        drop_missing_time(reports)
-        .withColumn("seen", F.current_timestamp())
-        .groupBy(*OBSERVATION)
-        .agg(F.min("seen").alias("first_seen"))
-        .where(F.col("first_seen") == F.current_timestamp())
-        .drop("first_seen")
-    )
+    sightings = drop_missing_time(reports).groupBy(*OBSERVATION).count()
+    first_sightings = sightings.dropDuplicates(list(OBSERVATION)).drop("count")
     drain(first_sightings, f"{store}/checkpoint", table.append, "update")
     return table.read()
 
@@ -87,6 +79,7 @@ def raise_surge_alerts(reports: DataFrame, store: str) -> DataFrame | None:
 
     Some pair of rows shows a surge just if the day's highest count and the previous day's lowest
     do. So each row is counted towards its own date and the next, and no stream is joined to itself.
+    The state store knows which alerts were raised, so no batch reads the table.
     """
     table = AppendedTable(reports.sparkSession, f"{store}/table")
     count, no_count = F.col("confirmed").cast("long"), F.lit(None).cast("long")
@@ -104,14 +97,9 @@ def raise_surge_alerts(reports: DataFrame, store: str) -> DataFrame | None:
         .agg(F.max("today").alias("highest"), F.min("day_before").alias("lowest_before"))
         .where((rise >= SURGE_CASES) & (rise * SURGE_ONE_PART_IN >= F.col("lowest_before")))
         .select(*PLACE, "report_date")
+        .dropDuplicates()
     )
-
-    def append_unraised(alerts: DataFrame, batch_id: int) -> None:
-        if (raised := table.read(before=batch_id)) is not None:
-            alerts = join_null_safe(alerts, raised, alerts.columns, "left_anti")
-        table.append(alerts, batch_id)
-
-    drain(surges, f"{store}/checkpoint", append_unraised, "update")
+    drain(surges, f"{store}/checkpoint", table.append, "update")
     return table.read()
 
 

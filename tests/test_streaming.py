@@ -14,7 +14,7 @@ from epitally.sources.lake import Lake
 from epitally.sources.tables import read_table
 from epitally.streaming import increments, monitors, revisions, runner
 from epitally.streaming.replay import replay, time_slices
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows_of
 from tests.feeds import frame, report
 
 AS_OF = date(2021, 7, 1)
@@ -92,6 +92,26 @@ def test_a_late_row_takes_the_increase_from_the_row_after_it(spark, tmp_path):
     assert rows_of(totals) == [("10.5,20.25", "South", 10)]
 
 
+def test_the_look_back_moves_with_the_day(spark, tmp_path):
+    rows = [report(f"2021-03-{day:02}", 2**day) for day in range(1, 21)]
+    runs = [(rows[:15], 16, 15), (rows[15:], 19, 20), ([], 30, 20), ([], 9, 20)]
+    for arrived, day, n_rows in runs:
+        job = partial(increments.track_serving_totals, as_of=date(2021, 3, day), days=5)
+        history = full_history(frame(spark, rows[:n_rows]))
+        expected = recent_case_totals(history, date(2021, 3, day), days=5)
+        assert_same_rows(play([frame(spark, arrived)], job, tmp_path), expected)
+
+
+@pytest.mark.parametrize("job", [monitors.pass_distinct_observations, monitors.raise_surge_alerts])
+def test_state_alone_decides_what_is_new(spark, tmp_path, monkeypatch, job):
+    streams = []
+    monkeypatch.setattr(monitors, "drain", lambda stream, *rest: streams.append(stream))
+    play([frame(spark, [])], job, tmp_path)
+    plan = physical_plan(streams[0])
+    assert "StreamingDeduplicate" in plan and "current_" not in plan
+    assert plan.rindex("HashAggregate") > plan.rindex("Exchange")
+
+
 def test_an_alert_is_raised_once_by_the_batch_that_completes_it(spark, tmp_path):
     rows = [report("2021-03-02", 200), report("2021-03-01", 100), report("2021-03-02", 300)]
     raised = [
