@@ -29,13 +29,17 @@ from epitally.schema import PLACE
 def validate_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One verdict per landed file, with counts of its blank, short, long and repeated lines."""
     deliveries = check_by_calendar(files)
-    blank = is_blank(F.col("line_text"))
-    extra_fields = F.size(csv_fields(F.col("line_text"))) - F.col("header_width")
+    text = F.col("line_text")
+    shapes = lines.select(
+        "file_id",
+        F.unhex(F.sha2(text, 256)).alias("digest"),
+        F.when(~is_blank(text), F.size(csv_fields(text))).alias("n_fields"),
+    )
     texts = join_lookup(
-        lines.groupBy("file_id", "line_text").agg(F.count("*").alias("copies")),
+        shapes.groupBy(*shapes.columns).agg(F.count("*").alias("copies")),
         deliveries.select("file_id", F.size("header").alias("header_width")),
         ["file_id"],
-    ).withColumn("surplus", F.when(~blank, extra_fields))
+    ).withColumn("surplus", F.col("n_fields") - F.col("header_width"))
     copies, surplus = F.col("copies"), F.col("surplus")
     counts = {
         "n_lines": copies,
@@ -184,27 +188,32 @@ def reconcile_raw_and_lake(
 
 
 def source_column_coverage(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every header name in the current reports: when it was used, and how often it held a value.
+    """Every header name that a report has used: when, and how often it held a value.
 
     A name without a ``uniform_column`` is data that the load discards, or the first sign of a new
-    layout. Rejected reports count too.
+    layout. Every delivery of a report counts, also a superseded, rejected or empty one.
     """
     meanings = {name: column for column, names in known_spellings().items() for name in names}
     uniform_column = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
-    is_filled = F.transform("fields", lambda field: trimmed(field).isNotNull())
+    reports = describe_deliveries(files).where(F.isnotnull("report_date"))
+    text = F.col("line_text")
+    filled = (
+        lines.where(~is_blank(text))
+        .select("file_id", F.posexplode(csv_fields(text)).alias("position", "field"))
+        .groupBy("file_id", "position")
+        .agg(F.count("*").alias("n_lines"), F.count(trimmed(F.col("field"))).alias("n_filled"))
+    )
+    names = reports.select("*", F.posexplode("header").alias("position", "header_name"))
     return (
-        split_lines(lines, current_deliveries(describe_deliveries(files)))
-        .select("report_date", "header", is_filled.alias("is_filled"))
-        .select("report_date", F.inline(F.arrays_zip("header", "is_filled")))
-        .where(F.isnotnull("header"))
-        .groupBy(F.col("header").alias("header_name"), "report_date")
-        .agg(F.count("*").alias("n_fields"), F.count_if("is_filled").alias("n_filled"))
+        names.join(filled, ["file_id", "position"], "left")
+        # Every line has a first field, and a short one counts as empty in the others.
+        .withColumn("n_fields", F.max("n_lines").over(Window.partitionBy("file_id")))
         .groupBy("header_name", uniform_column[F.col("header_name")].alias("uniform_column"))
         .agg(
             F.min("report_date").alias("first_date"),
             F.max("report_date").alias("last_date"),
-            F.count("*").alias("n_dates"),
-            F.sum("n_fields").alias("n_fields"),
-            F.sum("n_filled").alias("n_filled"),
+            F.count_distinct("report_date").alias("n_dates"),
+            F.zeroifnull(F.sum("n_fields")).alias("n_fields"),
+            F.zeroifnull(F.sum("n_filled")).alias("n_filled"),
         )
     )
