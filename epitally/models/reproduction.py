@@ -10,8 +10,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.analytics.daily import WEEK, by_place, days_before, spread_gap_cases
-from epitally.functions.numbers import positive_part
+from epitally.analytics.daily import WEEK, by_place, days_before
+from epitally.analytics.steady import steady_daily_cases
 from epitally.schema import PLACE
 
 # The days from one case to a case that it causes, as a gamma distribution.
@@ -38,12 +38,13 @@ def serial_interval(
 def reproduction_number(reports: DataFrame, shares: list[float] | None = None) -> DataFrame:
     """The reproduction number over the week up to each date, with a 95% credible interval.
 
-    Cases are first spread over reporting gaps, so that a weekly report is no weekly outbreak.
-    ``shares`` replaces the default ``serial_interval``.
+    It rests on ``steady_daily_cases``, so that no weekly report, slip or backlog passes for an
+    outbreak. ``shares`` replaces the default ``serial_interval``.
     """
     shares = shares or serial_interval()
     pressure = sum(share * days_before("cases", day) for day, share in enumerate(shares, start=1))
     week = by_place().rowsBetween(1 - WEEK, 0)
+    is_first_day = days_before("date", 1).isNull()
     shape = F.col("cases_7d") + _PRIOR_SHAPE
     mean = shape / (F.col("pressure_7d") + _PRIOR_RATE)
 
@@ -52,21 +53,21 @@ def reproduction_number(reports: DataFrame, shares: list[float] | None = None) -
         return mean * F.pow(1 - 1 / (9 * shape) + deviations / (3 * F.sqrt(shape)), 3)
 
     return (
-        spread_gap_cases(reports)
-        .withColumn("cases", positive_part("spread_cases"))
+        steady_daily_cases(reports)
+        .withColumn("cases", F.when(is_first_day, 0).otherwise(F.col("cases")))
         .withColumn("pressure", pressure)
         .withColumns(
             {
                 "cases_7d": F.sum("cases").over(week),
                 "pressure_7d": F.sum("pressure").over(week),
-                "is_whole_week": F.count("pressure").over(week) == WEEK,
+                "is_whole_week": F.count(F.col("cases") + F.col("pressure")).over(week) == WEEK,
             }
         )
         .where(F.col("is_whole_week") & (F.col("pressure_7d") >= MIN_PRESSURE))
         .select(
             *PLACE,
             "date",
-            "cases_7d",
+            F.round("cases_7d").cast("long").alias("cases_7d"),
             mean.alias("reproduction_number"),
             quantile(-_NORMAL_QUANTILE_95).alias("low"),
             quantile(_NORMAL_QUANTILE_95).alias("high"),

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.analytics.daily import WEEK, by_place, days_after, median_of_three
+from epitally.analytics.daily import WEEK, by_place, days_after
+from epitally.analytics.steady import steady_daily_cases
 from epitally.schema import PLACE
 
 # A bend is judged from this many weeks on either side, so it is found no sooner than that.
@@ -20,11 +21,6 @@ SIDE_WEEKS = 3
 MIN_SCORE = 4.0
 # The weekly growth factor has to change by at least this ratio.
 MIN_CHANGE = 1.2
-# Over a longer silence, nothing is known about when the cases occurred.
-MAX_SPREAD_DAYS = 10
-MIN_KNOWN_DAYS = 4
-# A report is a backlog dump if its daily rate is this many times that of the reports around it.
-DUMP_FACTOR = 3
 
 _OFFSETS = range(-SIDE_WEEKS, SIDE_WEEKS + 1)
 # The median of the square of a standard normal variable.
@@ -34,35 +30,11 @@ _MEDIAN_CHI_SQUARE = 0.4549
 def steady_weekly_cases(reports: DataFrame) -> DataFrame:
     """For every place and ``date``, the ``cases`` of the week around it, free of reporting habits.
 
-    Stale repeats and one-day slips are dropped, a report's cases are spread over the days since the
-    one before, and the days of corrections and backlog dumps are filled in from the rest of their
-    week. Whole weeks cancel the weekday pattern. ``cases`` is null where too little is known.
+    Whole weeks cancel the weekday pattern. ``cases`` is null unless all seven days are known.
     """
-    gap = F.datediff("date", F.lag("date").over(by_place()))
-    same_as_before = [F.col(c) == F.lag(c).over(by_place()) for c in ("confirmed", "last_update")]
-    rate, days = F.col("rate"), F.col("days_covered")
-    around = F.percentile(rate, 0.5).over(by_place().rowsBetween(-3, 3))
-    is_dump = rate > DUMP_FACTOR * (around + F.sqrt(F.abs(around) + 1))
     week = by_place().rowsBetween(-(WEEK // 2), WEEK // 2)
-    return (
-        reports.where(F.col("confirmed") >= 0)
-        .groupBy(*PLACE, F.col("report_date").alias("date"))
-        .agg(F.max("confirmed").alias("confirmed"), F.max("last_update").alias("last_update"))
-        .withColumn("is_stale", F.coalesce(same_as_before[0] & same_as_before[1], F.lit(False)))
-        .where(~F.col("is_stale"))
-        .withColumns({"total": median_of_three("confirmed"), "days_covered": gap})
-        .withColumn("rate", (F.col("total") - F.lag("total").over(by_place())) / days)
-        .withColumn("rate", F.when((rate >= 0) & ~is_dump & (days <= MAX_SPREAD_DAYS), rate))
-        .withColumn("days_back", F.explode(F.sequence(F.lit(0), days - 1)))
-        .withColumn("date", F.date_sub("date", "days_back"))
-        .select(
-            *PLACE,
-            "date",
-            F.when(F.count(rate).over(week) >= MIN_KNOWN_DAYS, WEEK * F.avg(rate).over(week)).alias(
-                "cases"
-            ),
-        )
-    )
+    cases = F.when(F.count("cases").over(week) == WEEK, F.sum("cases").over(week))
+    return steady_daily_cases(reports).select(*PLACE, "date", cases.alias("cases"))
 
 
 def detect_trend_changes(reports: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

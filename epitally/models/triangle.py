@@ -1,7 +1,8 @@
 """What the lake knew on every past day, told from load and issue times.
 
 The result is a *development triangle*: each country's new cases of each date, as they stood one,
-two, three ... days later. New cases are the increases of places over their previous known report.
+two, three ... days later. New cases are the increases of places over their previous known report,
+however old that is.
 """
 
 from datetime import date
@@ -15,8 +16,6 @@ from epitally.functions.numbers import positive_part
 from epitally.schema import PLACE
 
 COUNTRY_DAY = ("country_region", "report_date")
-# After a longer silence, a place's increase is a backlog and not that day's cases.
-MAX_GAP_DAYS = 14
 
 # The age under which cells hold what is known on the as-of date.
 _LATEST = 0
@@ -95,12 +94,25 @@ def _new_cases_on(day: Column) -> Column:
 
 
 def _with_past(versions: DataFrame, as_of: date) -> DataFrame:
-    """Add a place's ``earlier`` versions, ``usual`` cases, and last week's as ``expected``."""
-    by_day = Window.partitionBy(*PLACE).orderBy(F.unix_date("report_date"))
-    earlier = F.collect_list(F.struct(*_VERSION)).over(by_day.rangeBetween(-MAX_GAP_DAYS, -1))
+    """Add a place's ``earlier`` versions, ``usual`` cases, and last week's as ``expected``.
+
+    A version is firm if it stood on every day on which a later date is looked at. No search for a
+    previous report gets past it, so ``earlier`` starts at the last firm version.
+    """
+    day = F.unix_date("report_date")
+    by_day = Window.partitionBy(*PLACE).orderBy(day)
+    later_days = by_day.orderBy(-day).rangeBetween(Window.unboundedPreceding, -1)
+    first_needed = F.greatest(F.min("known_from").over(later_days), F.date_add("report_date", 2))
+    is_firm = F.isnull("known_until") & (F.col("known_from") <= first_needed)
+    since_firm = Window.partitionBy(*PLACE, "n_firm").orderBy(day)
+    recent = F.sort_array(F.collect_list(F.struct("report_date", *_VERSION)).over(since_firm))
+    earlier = F.last("recent").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
     usual = F.percentile("cases", 0.5).over(by_day.rangeBetween(-WEEK, 0))
     return (
-        versions.withColumn("earlier", earlier)
+        versions.withColumn("is_firm", is_firm)
+        .withColumn("n_firm", F.count_if("is_firm").over(by_day))
+        .withColumn("recent", recent)
+        .withColumn("earlier", earlier)
         .withColumn("cases", _new_cases_on(F.lit(as_of)))
         .withColumn("usual", F.when(F.isnotnull("cases"), usual))
         .withColumn("expected", F.max("usual").over(by_day.rangeBetween(-WEEK, -WEEK)))

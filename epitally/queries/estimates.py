@@ -1,6 +1,7 @@
 """Sketches, fitted trends and learned models."""
 
 import logging
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,26 +48,32 @@ def reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_next_week(
-    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
+    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END, folder: str | None = None
 ) -> DataFrame:
-    """Train and save the weekly forecast, forecast the later weeks, and log the backtest."""
-    reports, folder = lake_reports(spark, data_dir), new_work_folder(spark, "forecast")
+    """Train the weekly forecast and forecast the later weeks.
+
+    ``folder``, by default a new work folder, gets the ``model``, ``forecasts`` and ``backtest``.
+    """
+    reports, folder = lake_reports(spark, data_dir), folder or new_work_folder(spark, "forecast")
     forecast.train_forecast(reports, training_end, f"{folder}/model")
     weeks = forecast.forecast_next_week(reports, training_end, f"{folder}/model")
     weeks = overwrite_dataset(weeks, f"{folder}/forecasts")
-    logger.info("%s", forecast.backtest(weeks))
+    _store_report(spark, forecast.backtest(weeks), f"{folder}/backtest")
     return weeks
 
 
 def predict_surge(
-    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END
+    spark: SparkSession, data_dir: str, training_end: date = TRAINING_END, folder: str | None = None
 ) -> DataFrame:
-    """Train and save the surge warning, score the later weeks, and log its quality on them."""
-    reports, folder = lake_reports(spark, data_dir), new_work_folder(spark, "surge")
+    """Train the surge warning and score the later weeks.
+
+    ``folder``, by default a new work folder, gets the ``model``, ``scores`` and their ``quality``.
+    """
+    reports, folder = lake_reports(spark, data_dir), folder or new_work_folder(spark, "surge")
     surge.train_surge_warning(reports, training_end, f"{folder}/model")
     weeks = surge.predict_surge(reports, training_end, f"{folder}/model")
     weeks = overwrite_dataset(weeks, f"{folder}/scores")
-    logger.info("%s", surge.warning_quality(weeks))
+    _store_report(spark, surge.warning_quality(weeks), f"{folder}/quality")
     return weeks
 
 
@@ -89,3 +96,15 @@ def nowcast_recent_cases(spark: SparkSession, data_dir: str, as_of: date = RUN_D
 def detect_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a place's growth really changed."""
     return trend_changes.detect_trend_changes(lake_reports(spark, data_dir))
+
+
+def _store_report(
+    spark: SparkSession, report: forecast.Backtest | surge.WarningQuality, path: str
+) -> None:
+    """Log a model's report, and write it as a table of one row."""
+    logger.info("%s", report)
+    columns = [
+        F.lit(value).cast("long" if isinstance(value, int) else "double").alias(name)
+        for name, value in asdict(report).items()
+    ]
+    overwrite_dataset(spark.range(1, numPartitions=1).select(*columns), path)

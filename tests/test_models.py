@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.analytics.daily import daily_place_series
-from epitally.models import forecast, nowcast, shapes, surge
+from epitally.analytics.steady import steady_daily_cases
+from epitally.models import forecast, nowcast, shapes
 from epitally.models.reproduction import reproduction_number, serial_interval
-from epitally.models.trend_changes import detect_trend_changes
+from epitally.models.trend_changes import detect_trend_changes, steady_weekly_cases
 from epitally.queries import estimates
 from epitally.queries.definitions import sql_definition
-from epitally.schema import REVISION_SCHEMA
+from epitally.schema import PLACE, REVISION_SCHEMA
 from epitally.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.feeds import at, frame, report, revision
@@ -27,8 +28,8 @@ def sample(data_root):
     return str(data_root / "sf0.01")
 
 
-def test_the_forecast_beats_repeating_last_week(spark, sample):
-    weeks = estimates.forecast_next_week(spark, sample)
+def test_the_forecast_beats_repeating_last_week(spark, sample, tmp_path):
+    weeks = estimates.forecast_next_week(spark, sample, folder=str(tmp_path))
     assert_matches_sql(weeks.drop("forecast"), sql_definition("forecast_examples"), sample)
     known = weeks.toPandas().dropna(subset="actual")
 
@@ -37,17 +38,18 @@ def test_the_forecast_beats_repeating_last_week(spark, sample):
 
     assert len(known) >= 1000
     assert error(known.forecast) < 0.92 * error(known.cases)
-    assert forecast.backtest(weeks).model_error == pytest.approx(error(known.forecast))
+    backtest = spark.read.parquet(f"{tmp_path}/backtest").first()
+    assert backtest.model_error == pytest.approx(error(known.forecast))
 
 
-def test_the_warning_ranks_surges_above_quiet_spells(spark, sample):
-    weeks = estimates.predict_surge(spark, sample)
+def test_the_warning_ranks_surges_above_quiet_spells(spark, sample, tmp_path):
+    weeks = estimates.predict_surge(spark, sample, folder=str(tmp_path))
     assert_matches_sql(weeks.drop("probability"), sql_definition("surge_examples"), sample)
     known = weeks.where("surged IS NOT NULL").toPandas()
     surged, quiet = known.probability[known.surged], known.probability[~known.surged]
     share_ranked_right = (surged.to_numpy()[:, None] > quiet.to_numpy()).mean()
     assert share_ranked_right > 0.75
-    quality = surge.warning_quality(weeks)
+    quality = spark.read.parquet(f"{tmp_path}/quality").first()
     assert quality.area_under_roc == pytest.approx(share_ranked_right, abs=0.01)
 
 
@@ -92,8 +94,7 @@ def test_every_place_with_a_shape_is_clustered(spark, any_feed):
 def test_the_nowcast_on_held_out_days(spark, sample):
     reports = read_table(spark, sample, "lake_reports")
     revisions = read_table(spark, sample, "report_revisions")
-    triangle = nowcast.development_triangle(reports, revisions, date(2021, 7, 1), max_age=1)
-    final = triangle.where("age_days = 1").select("country_region", "report_date", "latest")
+    final = spark.createDataFrame(run_sql(sql_definition("final_country_cases"), sample))
     first, second = (
         nowcast.nowcast_recent_cases(reports, revisions, as_of)
         for as_of in (date(2021, 3, 18), date(2021, 4, 28))
@@ -106,6 +107,25 @@ def test_the_nowcast_on_held_out_days(spark, sample):
     assert errors.nowcast_cases < 0.7 * errors.reported_cases
 
 
+def test_the_triangle_ends_at_the_increases_of_the_merged_lake(spark, any_feed):
+    tables = [read_table(spark, any_feed, name) for name in ("lake_reports", "report_revisions")]
+    triangle = nowcast.development_triangle(*tables, date(2030, 1, 1), max_age=1)
+    final = rows_of(run_sql(sql_definition("final_country_cases"), any_feed))
+    latest = triangle.where("latest > 0").select("country_region", "report_date", "latest")
+    assert rows_of(latest) == [row for row in final if row[2]]
+
+
+def test_cases_after_a_long_silence_are_counted(spark):
+    days = [START + timedelta(days=n) for n in range(200)]
+    rows = [report(day, 10 * n) for n, day in enumerate(days)]
+    rows += [report(days[n], count, lat=1.0) for n, count in ((183, 100), (199, 1600))]
+    rows += [report(days[n], count, lat=2.0) for n, count in ((0, 1), (199, 8))]
+    result = nowcast.nowcast_recent_cases(
+        frame(spark, rows), frame(spark, [], REVISION_SCHEMA), days[-1] + timedelta(days=1), days=2
+    )
+    assert rows_of(result.select("age_days", "reported_cases")) == [(1, 1517), (2, 10)]
+
+
 def test_the_nowcast_adds_a_place_that_is_always_late(spark):
     days = [START + timedelta(days=n) for n in range(70)]
     prompt = [report(day, 10 * n) for n, day in enumerate(days)]
@@ -143,8 +163,8 @@ def test_trend_changes_are_found_and_reporting_habits_are_not(spark):
     steady = 200 * np.exp(0.005 * day)
     peak = 2000 * np.exp(-0.04 * abs(day - 100))
 
-    def place(name, daily, reports_on=day, extra=0, taken_on=day):
-        totals = (np.cumsum(chance.poisson(daily)) + extra)[taken_on]
+    def place(name, daily, reports_on=day, extra=0, taken_on=day, counted_on=day):
+        totals = (np.cumsum(chance.poisson(daily)) + extra)[taken_on][counted_on]
         return [
             report(
                 START + timedelta(days=int(n)),
@@ -167,15 +187,100 @@ def test_trend_changes_are_found_and_reporting_habits_are_not(spark):
         *place("corrects downwards", steady, extra=-9000 * (day >= 100)),
         *place("slips a digit", steady, extra=250_000 * (day == 100)),
         *place("counts more kinds of cases", steady * np.where(day < 100, 1, 2)),
+        *place("peak, counted weekly", peak, counted_on=day - day % 7),
+        *place("peak, counted twice a week", peak, counted_on=day - day % 7 % 4),
+        *place("freezes", steady, counted_on=np.where((day > 90) & (day < 115), 90, day)),
+        *place("freezes for good", steady, counted_on=np.minimum(day, 100)),
+        *place("pauses in a boom", 9 * np.exp(0.04 * day), reports_on=[*day[:90], *day[130:]]),
     ]
     changes = detect_trend_changes(frame(spark, rows))
     found = rows_of(changes.select("province_state", "kind", "change_date"))
     assert [row[:2] for row in found] == [
         ("peak", "peaked"),
+        ("peak, counted twice a week", "peaked"),
+        ("peak, counted weekly", "peaked"),
         ("peak, reported weekly", "peaked"),
         ("trough", "rebounded"),
     ]
     assert all(abs((row[2] - START).days - 100) <= 3 for row in found)
+    weekly = steady_weekly_cases(frame(spark, rows)).where("province_state LIKE 'peak%'")
+    on_day_70 = weekly.where(F.col("date") == START + timedelta(days=70)).toPandas().cases
+    assert list(on_day_70) == pytest.approx([peak[67:74].sum()] * 4, rel=0.05)
+
+
+def test_the_sample_feed_has_trend_changes_that_its_counts_bear_out(spark, sample):
+    changes = estimates.detect_trend_changes(spark, sample).toPandas()
+    days = rows_of(run_sql(sql_definition("spread_gap_cases"), sample))
+    totals = {row[:5]: row[-2] for row in days}
+
+    def bends_upwards(change):
+        place = [None if value != value else value for value in change[: len(PLACE)]]
+        dates = [change.change_date + timedelta(days=n) for n in (-21, -7, 7, 21)]
+        before, around, after = np.diff([totals[(*place, day)] for day in dates])
+        return before * after > around**2
+
+    found = changes.weekly_factor_after > changes.weekly_factor_before
+    assert len(changes) > 100
+    assert (found == list(map(bends_upwards, changes.itertuples(index=False)))).mean() > 0.9
+
+
+def test_the_steadied_curve_loses_no_case(spark, any_feed):
+    steadied = steady_daily_cases(read_table(spark, any_feed, "lake_reports"))
+    total = F.round(F.sum(F.zeroifnull("cases") + F.col("undated_cases")))
+    expected = []
+    days = rows_of(run_sql(sql_definition("spread_gap_cases"), any_feed))
+    for place, group in groupby(days, key=lambda row: row[:4]):
+        spread = [row[-1] for row in group]
+        expected.append((*place, len(spread), sum(spread), 0))
+    found = steadied.groupBy(*PLACE).agg(F.count("*"), total, F.count_if(F.col("cases") < 0))
+    assert_same_rows(found, expected)
+
+
+def test_steadied_cases_by_hand(spark):
+    curves = {
+        "dump": [0, 5, 10, 15, 120, 125, 130, 135],
+        "correction": [50, 55, 60, 65, 30, 35, 40, 45],
+        "frozen": [0, 5, 10, 10, 10, 25, 30, 30],
+        "quiet": [7, 7, 7, 7, 7, 12, 17, 22],
+    }
+    rows = [
+        report(START + timedelta(days=n), count, province_state=name)
+        for name, counts in curves.items()
+        for n, count in enumerate(counts)
+    ]
+    days = steady_daily_cases(frame(spark, rows)).orderBy("date").toPandas().fillna(-1)
+    by_name = days.groupby("province_state")
+    assert by_name.cases.apply(list).to_dict() == {
+        "dump": [-1, 5, 5, 5, 5, 5, 5, 5],
+        "correction": [-1, 5, 5, 5, 5, 5, 5, 5],
+        "frozen": [-1, 5, 5, 5, 5, 5, 5, -1],
+        "quiet": [-1, 0, 0, 0, 0, 5, 5, 5],
+    }
+    undated = by_name.undated_cases.sum().to_dict()
+    assert undated == {"dump": 100, "correction": -40, "frozen": 0, "quiet": 0}
+
+
+def test_dirt_leaves_the_reproduction_number_of_a_flat_curve_near_one(spark):
+    day = np.arange(120)
+    totals = 5000 + np.cumsum(np.random.default_rng(1).poisson(400, len(day)))
+    curves = {
+        "tenfold day": totals * np.where(day == 60, 10, 1),
+        "zero day": totals * (day != 60),
+        "two tenfold days": totals * np.where(day // 2 == 30, 10, 1),
+        "tenfold last day": totals * np.where(day == 119, 10, 1),
+        "dump": totals + 30_000 * (day >= 60),
+        "correction": totals - 9000 * (day >= 60),
+        "frozen": totals[np.where((day > 50) & (day < 75), 50, day)],
+        "weekly": totals[day - day % 7],
+    }
+    rows = [
+        report(START + timedelta(days=n), int(count), province_state=name)
+        for name, counts in curves.items()
+        for n, count in enumerate(counts)
+    ]
+    numbers = reproduction_number(frame(spark, rows)).toPandas().reproduction_number
+    assert len(numbers) == 100 * len(curves)
+    assert numbers.between(0.9, 1.1).all()
 
 
 def test_the_reproduction_number_of_steady_growth(spark):
@@ -192,14 +297,15 @@ def test_the_reproduction_number_of_steady_growth(spark):
 
 def test_reproduction_numbers_equal_a_plain_convolution(spark, hostile_feed):
     expected = []
-    days = rows_of(run_sql(sql_definition("spread_gap_cases"), hostile_feed))
+    days = rows_of(steady_daily_cases(read_table(spark, hostile_feed, "lake_reports")))
     for place, group in groupby(days, key=lambda row: row[:4]):
-        dates, cases = zip(*((row[4], max(row[-1], 0)) for row in group))
+        first, *later = (row[4:6] for row in group)
+        dates, cases = zip((first[0], 0), *(row for row in later if row[1] is not None))
         pressure = np.convolve(cases, [0, *serial_interval()])
         for n in range(20, len(dates)):
             week_cases, week_pressure = sum(cases[n - 6 : n + 1]), pressure[n - 6 : n + 1].sum()
             if week_pressure >= 12:
                 number = (week_cases + 1) / (week_pressure + 0.2)
-                expected.append((*place, dates[n], week_cases, number))
+                expected.append((*place, dates[n], pytest.approx(week_cases, abs=0.501), number))
     estimated = estimates.reproduction_number(spark, hostile_feed)
     assert_same_rows(estimated.drop("low", "high"), expected)
