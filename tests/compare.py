@@ -36,12 +36,13 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str) -> None:
-    """The same column names, types and rows as the statement gives."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str) -> int:
+    """The same column names, types and rows as the statement gives. Returns their number."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+    return actual.num_rows
 
 
 def physical_plan(df: DataFrame) -> str:

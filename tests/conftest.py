@@ -1,5 +1,5 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
@@ -7,8 +7,10 @@ from pyspark.sql import SparkSession
 
 from epitally.operators.lookups import MAX_BROADCAST_ROWS_SETTING
 from epitally.operators.segments import MIN_SEGMENT_ROWS_SETTING
+from epitally.queries.catalog import all_queries
 from epitally.session import build_session, session_settings
-from tests.feeds import write_hostile_feed
+from tests.compare import rows_of
+from tests.feeds import write_feed, write_hostile_feed
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +65,14 @@ def hostile_feed(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(params=["sample", "hostile"])
 def any_feed(request: pytest.FixtureRequest, data_root: Path, hostile_feed: str) -> str:
     return str(data_root / "sf0.01") if request.param == "sample" else hostile_feed
+
+
+@pytest.fixture
+def ask(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a named query on the given tables, and return the sorted rows of some expressions."""
+
+    def run(name: str, expressions: str, lake: Iterable[dict] = (), **tables: list[dict]) -> list:
+        folder = write_feed(tmp_path, lake_reports=list(lake), **tables)
+        return rows_of(all_queries()[name](spark, str(folder)).selectExpr(*expressions.split()))
+
+    return run

@@ -42,6 +42,28 @@ def report(day: date | str, confirmed: int | None, **values: object) -> dict:
     }
 
 
+def curve(counts: Iterable[object], first: str = "2021-03-01", **values: object) -> list[dict]:
+    """One report a day from ``first`` on, which by default is a Monday; ``...`` skips a day."""
+    days = ((date.fromisoformat(first) + timedelta(n), count) for n, count in enumerate(counts))
+    return [report(day, count, **values) for day, count in days if count is not ...]
+
+
+def delivered(*files: tuple) -> dict[str, list[dict]]:
+    """The tables of deliveries given as name, header and lines. Ids count from 1; times tie."""
+    landed_at = datetime(2021, 7, 1)
+    return {
+        "report_files": [
+            {"file_id": file_id, "file_name": name, "header_line": header, "landed_at": landed_at}
+            for file_id, (name, header, *_) in enumerate(files, 1)
+        ],
+        "report_lines": [
+            {"line_id": 100 * file_id + number, "file_id": file_id, "line_text": text}
+            for file_id, (_, _, *lines) in enumerate(files, 1)
+            for number, text in enumerate(lines)
+        ],
+    }
+
+
 def revision(revision_id: int, issued: str, row: dict, withdrawn: bool = False) -> dict:
     issued_at = datetime.fromisoformat(issued)
     return {**row, "revision_id": revision_id, "issued_at": issued_at, "withdrawn": withdrawn}
@@ -101,7 +123,7 @@ def write_hostile_feed(folder: Path) -> Path:
             {"report_year": 2021, "province_state": "two\nlines\r\nand\rmore", "lat": "1\n"},
             {"report_year": 2021, **{name: name for name in REPORT_COLUMNS}},
         ],
-        lake_reports=lake,
+        lake_reports=lake + curve([800, 790, 830], "2021-06-20", province_state="New", lat=-40.0),
         report_revisions=_hostile_revisions(chance, lake),
         dashboard_lookups=_hostile_lookups(chance),
         country_renames=[{"old_name": old, "new_name": new} for old, new in renames.items()],
