@@ -123,14 +123,20 @@ def apply_quality_rules(
     changes = changes.where(~F.col("kept") | (F.size("removed_lines") > 0))
     changes = materialize(changes.select(*document, "kept", "removed_lines").distinct())
 
+    @F.arrow_udf("string")
+    def without_lines(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        left = map(_without_lines, each_bytes(texts), numbers.to_pylist())
+        return pa.array(left, pa.binary(), size=len(texts)).view(pa.string())
+
     name = unused_name(docs, "change")
     change = F.col(name)
-    left = F.filter(
-        F.split("text", "\n"), lambda _, number: ~F.array_contains(change["removed_lines"], number)
-    )
-    text = F.when(F.isnull(change), F.col("text")).otherwise(F.array_join(left, "\n"))
     kept = with_match(docs, name, changes, document).where(F.isnull(change) | change["kept"])
-    return kept.withColumn("text", text).drop(name)
+    return kept.withColumn("text", without_lines("text", change["removed_lines"])).drop(name)
+
+
+def _without_lines(text: bytes, numbers: list[int] | None) -> bytes:
+    gone = set(numbers or ())
+    return b"\n".join(line for number, line in enumerate(text.split(b"\n")) if number not in gone)
 
 
 def _profile(text: bytes) -> tuple:
