@@ -12,11 +12,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm import tokens
 from epitally.llm.mixing import draw_mixture
 from epitally.llm.near_duplicates import drop_near_duplicates
 from epitally.llm.quality_rules import apply_quality_rules
-from epitally.llm.queries import fit_corpus_mixture, read_corpus_table
+from epitally.llm.queries import fit_corpus_mixture, read_corpus_table, tokenize_corpus
 from epitally.llm.repeated_passages import remove_repeated_passages
 from epitally.session import build_session
 from epitally.workspace import new_work_folder
@@ -43,9 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``: null and 0 for a null text."""
-    encoded = tokens.encode(docs, tokens.load_vocabulary()).drop("text")
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)))
+    """Replace each text by its token ids, and check them by decoding. A null text gives null."""
+    return tokenize_corpus(docs)
 
 
 STAGES = [

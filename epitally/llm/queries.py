@@ -97,14 +97,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The token ids of every document, and whether they decode to its text again."""
-    vocabulary = tokens.load_vocabulary(model_path)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return tokens.encode(docs, vocabulary).select(
-        "doc_id",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).alias("n_tokens"),
-        "token_ids",
-        tokens.decode("token_ids", vocabulary).eqNullSafe(F.col("text")).alias("decodes_to_text"),
-    )
+    return tokenize_corpus(docs, model_path)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +129,16 @@ def fit_corpus_mixture(docs: DataFrame) -> mixing.Mixture:
     return mixing.fit_mixture(memberships, model, weights, MIX_TOKEN_SHARE)
 
 
+def tokenize_corpus(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Replace ``text`` by its ``token_ids``, their number, and whether they decode to it again."""
+    vocabulary = tokens.load_vocabulary(model_path)
+    summary = {
+        "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)),
+        "decodes_to_text": tokens.decode("token_ids", vocabulary).eqNullSafe(F.col("text")),
+    }
+    return tokens.encode(docs, vocabulary).withColumns(summary).drop("text")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
