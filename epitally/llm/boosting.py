@@ -1,5 +1,6 @@
 """Gradient-boosted trees for two classes, grown from histograms and held in flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,14 +8,19 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the trees are grown. ``ridge`` shrinks the value of a leaf that rests on few rows."""
+    """How the trees are grown.
+
+    ``ridge`` shrinks the value of a leaf that rests on few rows. Each tree sees a random
+    ``feature_share`` of the features, so that the forest does not lean on one of several alike.
+    """
 
     n_trees: int = 100
-    depth: int = 4
+    depth: int = 3
     n_bins: int = 64
     learning_rate: float = 0.15
     ridge: float = 1.0
     min_leaf_rows: int = 2
+    feature_share: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -53,12 +59,15 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
     edges = np.array([_bin_edges(column, boosting.n_bins) for column in rows.T])
     bins = np.array([np.searchsorted(upper, column) for upper, column in zip(edges, rows.T)])
     margins = np.full(len(rows), forest.bias)
+    chance, n_seen = np.random.default_rng(0), math.ceil(boosting.feature_share * len(bins))
     for tree in range(n_trees):
+        seen = chance.choice(len(bins), n_seen, replace=False)
         predicted = _sigmoid(margins)
         gradients, hessians = predicted - labels, predicted * (1 - predicted)
         nodes = np.zeros(len(rows), np.int64)
         for width in 2 ** np.arange(boosting.depth):
-            features, last_bins = _best_splits(bins, nodes, width, gradients, hessians, boosting)
+            best, last_bins = _best_splits(bins[seen], nodes, width, gradients, hessians, boosting)
+            features = seen[best]
             forest.features[tree, width - 1 : 2 * width - 1] = features
             forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, last_bins]
             nodes = 2 * nodes + (bins[features[nodes], np.arange(len(rows))] > last_bins[nodes])

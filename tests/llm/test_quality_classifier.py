@@ -39,7 +39,7 @@ def test_held_out_labels_are_predicted(spark, data_root):
 def test_trees_learn_what_no_single_feature_shows():
     rows = np.random.default_rng(0).normal(size=(3000, 4))
     classes = (rows[:, 0] * rows[:, 2] > 0).astype(float)
-    forest = fit_forest(rows[:2000], classes[:2000], Boosting(n_trees=60, depth=3))
+    forest = fit_forest(rows[:2000], classes[:2000], Boosting(n_trees=60, feature_share=1))
     assert ((forest.probabilities(rows[2000:]) > 0.5) == classes[2000:]).mean() > 0.93
 
     margin = forest.bias
