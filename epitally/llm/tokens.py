@@ -30,7 +30,8 @@ from epitally.workspace import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_ENCODED_AT_ONCE = 1 << 22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ENCODED_AT_ONCE = 1 << 21
 _DECODED_AT_ONCE = 1 << 16
 # How far the piece at a boundary reaches before and beyond it.
 _STATE = pa.struct({"piece": pa.int32(), "before": pa.int32(), "beyond": pa.int32()})
@@ -66,7 +67,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 1 << 14)
     An empty text has no tokens, and a null text null. Every row stays, repeated or not, and the
     column replaces any of that name. A text of two chunks or more is giant. The chunk size does not
     affect the result, except for which of two splits with equal unigram scores is taken.
+
+    Ids take more room than their text, so the session's Arrow batches are made small, unless the
+    caller has chosen their size.
     """
+    settings = docs.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, None) or _ENCODED_AT_ONCE)
     if chunk_bytes < 2 * vocabulary.longest:
         raise ValueError(f"A chunk must have at least {2 * vocabulary.longest} bytes")
     spaced = F.concat(F.lit(" "), F.replace("text", F.lit(SPACE_SIGN), F.lit(" ")))
