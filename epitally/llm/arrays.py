@@ -15,6 +15,11 @@ def each_bytes(texts: pa.Array) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def each_text(texts: pa.Array) -> Iterator[str]:
+    """One text after the other; a null is empty, and bytes that are not UTF-8 read as U+FFFD."""
+    return (text.decode(errors="replace") for text in each_bytes(texts))
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts and their offsets; a null has none."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

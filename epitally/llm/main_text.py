@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import flat_bytes, list_offsets, offsets_of, row_slices
+from epitally.llm.arrays import each_text, flat_bytes, list_offsets, offsets_of, row_slices
 from epitally.llm.crf import ChainModel, Sequences, fit_chain
 from epitally.llm.frames import bounded_sample, scratch_tables, with_fields
 from epitally.llm.page_blocks import Block, block_features, leaf_blocks
@@ -30,10 +30,10 @@ def train_extractor(labelled: DataFrame, max_pages: int = 2000) -> ChainModel:
     @F.arrow_udf("features array<array<int>>, labels array<int>")
     def describe(pages: pa.Array, main_texts: pa.Array) -> pa.Array:
         numbers, features, labels = _FeatureNumbers(), [], []
-        for page, main_text in zip(pages, main_texts):
-            blocks = leaf_blocks(page.as_py())
+        for page, main_text in zip(each_text(pages), each_text(main_texts)):
+            blocks = leaf_blocks(page)
             features.append(pa.array(numbers.of_blocks(blocks), pa.list_(pa.int32())))
-            labels.append(_block_labels(blocks, main_text.as_py()))
+            labels.append(_block_labels(blocks, main_text))
         offsets = offsets_of([len(page) for page in labels])
         columns = [
             pa.ListArray.from_arrays(offsets, pa.concat_arrays(features)),
@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     def articles(column: pa.Array) -> Iterator[str]:
         for rows in row_slices(flat_bytes(column)[1], _PARSED_AT_ONCE):
-            parsed = [leaf_blocks(page or "") for page in column[rows].to_pylist()]
+            parsed = list(map(leaf_blocks, each_text(column[rows])))
             numbers = _FeatureNumbers()
             features = [block for blocks in parsed for block in numbers.of_blocks(blocks)]
             offsets = offsets_of([len(blocks) for blocks in parsed])

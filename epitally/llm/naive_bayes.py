@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import run_heads, run_offsets
+from epitally.llm.arrays import each_text, run_heads, run_offsets
 
 # Labels times buckets. It bounds the broadcast matrix at 128 MB, whatever the size of the corpus.
 MAX_MODEL_CELLS = 1 << 25
@@ -44,8 +44,7 @@ class NgramHashing:
     def count(self, texts: pa.Array) -> Iterator[SparseCounts]:
         """The n-gram counts of all passages, in batches of bounded size."""
         rows, passages, size = [], [], 0
-        for row, value in enumerate(texts):
-            text = value.as_py() or ""
+        for row, text in enumerate(each_text(texts)):
             for start in range(0, len(text), self.passage_chars):
                 rows.append(row)
                 passages.append(f" {text[start : start + self.passage_chars].lower()} ")

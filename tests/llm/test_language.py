@@ -3,6 +3,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from epitally.llm.language import identify_language, train_language_model
 from epitally.llm.naive_bayes import NgramHashing
@@ -39,6 +40,13 @@ def test_odd_rows(spark, model):
     assert "Exchange" not in physical_plan(found)
 
 
+def test_bytes_that_are_not_utf_8_are_passed_over(spark, model):
+    # Made-up damage at the start of the text.
+    damaged = F.concat(F.lit(b"\xff").cast("string"), "text")
+    docs = documents(spark, [(1, prose(1, 30, "south"))]).withColumn("text", damaged)
+    assert identify_language(docs, model).select("lang_pred").first()[0] == "south"
+
+
 def test_a_long_text_is_judged_by_all_of_it(spark, model):
     text = f"{prose(1, 20_000)} {prose(2, 60_000, 'south')}"
     assert identify_language(documents(spark, [(1, text)]), model).first().lang_pred == "south"
