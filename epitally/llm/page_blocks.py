@@ -42,6 +42,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_MISLEADING_NAMES = re.compile(r"\b(?:(?:has|with|no|tag)-[\w-]+|(?:article|entry|post)-header)")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -92,12 +93,11 @@ def block_features(blocks: list[Block]) -> Iterator[tuple[frozenset[str], list[s
         prose[element.container] += len(text) * (1 - link_share)
         prose[element.outer_container] += len(text) * (1 - link_share) / 2
     most_prose = max(prose.values(), default=0) or 1
-    on_page = frozenset().union(*{block.element.traits for block in blocks})
-    landmarks = on_page & _LANDMARKS
+    ancestry = _ancestor_features({block.element.traits for block in blocks})
 
     for number, (text, element, link_share) in enumerate(blocks):
         around = max(prose[element.container], prose[element.outer_container] / 2)
-        yield element.traits, [
+        yield ancestry[element.traits], [
             f"tag:{element.block_tag}",
             f"length:{min(len(text).bit_length() // 2, 4)}",
             f"links:{round(link_share * 2)}",
@@ -105,10 +105,24 @@ def block_features(blocks: list[Block]) -> Iterator[tuple[frozenset[str], list[s
             f"copyright:{'©' in text}",
             f"prose:{round(3 * around / most_prose)}",
             f"place:{4 * number // len(blocks)}",
-            *(f"not {landmark}" for landmark in landmarks - element.traits),
         ]
 
 
+def _ancestor_features(kinds: set[frozenset[str]]) -> dict[frozenset[str], frozenset[str]]:
+    """Set the traits of each kind of block on a page against those of the other kinds.
+
+    A form or a named box around everything else is a wrapper, and no furniture.
+    """
+    landmarks = _LANDMARKS & frozenset().union(*kinds)
+    wrappers = _FURNITURE.intersection(*kinds) if len(kinds) > 2 else set()
+    features = {}
+    for traits in kinds:
+        absent = {f"not {landmark}" for landmark in landmarks - traits}
+        role = f"furniture:{bool(traits & _FURNITURE - wrappers)} marked:{bool(traits & landmarks)}"
+        features[traits] = traits - wrappers | absent | {role}
+    return features
+
+
 def _longest(parts: list[tuple[str, Element]]) -> Element:
     return max(parts, key=lambda part: len(part[0]))[1]
 
@@ -146,8 +160,10 @@ def _child(parent: Element, tag: str, attributes: str, position: int) -> Element
     if tag not in ("html", "body") and attributes:
         own.update(_attribute_traits(attributes))
     traits = parent.traits | own
-    if own & _FURNITURE:
-        traits = traits - _LANDMARKS | {"furniture"}
+    if tag == "main":
+        traits -= _FURNITURE
+    elif own & _FURNITURE:
+        traits -= _LANDMARKS
     if tag in _CONTAINERS:
         return Element(tag, tag, traits, position, parent.container)
     block_tag = parent.block_tag if tag in _INLINE else tag
@@ -159,7 +175,7 @@ def _attribute_traits(attributes: str) -> Iterator[str]:
         yield "hidden"
     if _HIDDEN_STYLE.search(attributes):
         yield "hidden"
-    words = _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))
+    words = _NAME_WORDS.findall(_MISLEADING_NAMES.sub("", " ".join(_NAMES.findall(attributes))))
     hints = {_HINT_OF_WORD.get(word.lower()) for word in words} - {None}
     # In a name like "post-comments" it is the other word that counts.
     yield from (f"named:{hint}" for hint in hints - {"content"} or hints)

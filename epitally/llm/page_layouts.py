@@ -1,8 +1,9 @@
 """A starter set of labelled pages, for training the extractor before anyone has labelled a page.
 
 Each page sets a filler article among the furniture of common site layouts, marked up with semantic
-elements, with named containers or with neither. The extractor never looks at which words a text
-has, so filler teaches it as much as prose would. Add your own labelled pages with ``union``.
+elements, with named containers, or in part or wholly with neither. The extractor never looks at
+which words a text has, so filler teaches it as much as prose would. Add your own labelled pages
+with ``union``.
 """
 
 import random
@@ -34,23 +35,27 @@ class _Layout:
     def __init__(self, seed: int) -> None:
         self._random = random.Random(seed)
         self._style = self._pick("semantic", "semantic", "semantic", "named", "named", "bare")
+        self._bare_share = 1 if self._style == "bare" else self._pick(0, 0, 0.3)
+        self._in_article = False
 
     def page(self) -> tuple[str, str]:
         parts = [self._part() for _ in range(self._pick(1, 1, 2, 3, 5, 8, 12))]
         title = self._maybe(0.9, f"<h1>{self._words(1, 12)}{self._pick('', '', '.')}</h1>")
         if self._style == "semantic" and self._random.random() < 0.2:
             title = f"<header>{title}</header>"
+        if self._bare_share == 0 and self._random.random() < 0.15:
+            parts = [f"<p>{self._words(1, 5)}</p>"]
         if self._random.random() < 0.04:
             title, parts = "", []
         main_text = "\n".join(block.text for block in leaf_blocks(title + "".join(parts)))
 
-        inserts = self._style != "bare"
+        inserts = self._in_article = self._style != "bare"
         body = "".join(part + self._maybe(0.1 * inserts, self._insert()) for part in parts)
         body = self._pick(body, body, self._box("content", body), f"<section>{body}</section>")
-        comments = self._maybe(0.45, self._comments())
-        inside, below = self._pick(("", comments), (comments, "")) if inserts else ("", comments)
-        article = self._box("content", title + body + inside, "article", "article", "main") + below
-        article += self._maybe(0.2, self._sidebar())
+        body += self._maybe(0.2 * inserts, self._comments())
+        self._in_article = False
+        article = self._box("content", title + body, "article", "article", "main")
+        article += self._maybe(0.3, self._comments()) + self._maybe(0.2, self._sidebar())
         article = self._pick(article, article, self._box("content", article, "main"))
 
         above = [self._maybe(0.6, self._header()), self._maybe(0.8, self._menu())]
@@ -84,8 +89,10 @@ class _Layout:
 
     def _box(self, hint: str, content: str, *elements: str) -> str:
         """A container that tells its purpose as far as the page's style does."""
+        if not self._in_article and self._random.random() < self._bare_share:
+            return f"<div>{content}</div>"
         name = self._pick(*NAME_HINTS[hint].split())
-        named = f' {self._pick("class", "class", "id")}="{name}"' * (self._style != "bare")
+        named = f' {self._pick("class", "class", "id")}="{name}"'
         if self._style == "semantic" and elements and self._random.random() < 0.9:
             tag = self._pick(*elements)
             return f"<{tag}{self._maybe(0.2, named)}>{content}</{tag}>"

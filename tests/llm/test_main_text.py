@@ -28,6 +28,10 @@ LAYOUTS = {
         <h1>Title</h1><p>{FIRST}</p><h2>Part</h2><ul><li>One</li><li>Two</li></ul><p>{SECOND}</p>
         <div class="post-comments"><p>{REMARK}</p><p>{REMARK}</p></div></div>
         <div class="right-sidebar"><p>{REMARK}</p></div></div><div id="footer">Imprint</div>""",
+    "wrapped": f"""<form id="all"><nav><a href="/">Home</a></nav><div class="x1 has-sidebar">
+        <article><div class="entry-header"><h1>Title</h1></div><p>{FIRST}</p><h2>Part</h2>
+        <ul><li>One</li><li>Two</li></ul><p>{SECOND}</p></article>
+        <div class="x2"><p>{REMARK}</p></div></div><footer>Imprint</footer></form>""",
     "bare": f"""<div><a href="/">Home</a> | <a href="/a">News</a> | <a href="/b">About</a></div>
         <div><h1>Title</h1><p>{FIRST}</p><h2>Part</h2><ul><li>One</li><li>Two</li></ul>
         <p>{SECOND}</p></div><div><ul><li><a href="/c">Read this too</a></li></ul></div>
