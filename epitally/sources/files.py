@@ -44,12 +44,12 @@ class FileSystem:
         statuses = self._fs.listStatus(self._path(folder))
         return sorted(statuses[n].getPath().getName() for n in range(len(statuses)))
 
-    def data_files(self, folder: str) -> list[str]:
-        """Every file below a folder that is not hidden, found by Spark's parallel listing."""
-        if not self.exists(folder):
+    def data_files(self, *paths: str) -> list[str]:
+        """Every file at or below some paths that is not hidden, by Spark's parallel listing."""
+        if not paths:
             return []
         with batched_listing(self._spark):
-            files = self._spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+            files = self._spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
         return sorted(unquote(uri) for uri in files.inputFiles())
 
     def modified_at(self, path: str) -> datetime:

@@ -12,7 +12,7 @@ from epitally.functions.dates import report_date
 from epitally.operators.segments import SEGMENT, Cuts, find_cuts
 from epitally.session import shuffle_partitions
 from epitally.sources.files import FileSystem, in_parallel
-from epitally.sources.raw_zone import delivery_folder, part_name
+from epitally.sources.raw_zone import delivery_folder, files_of_years, part_name
 
 # A delivered name is used as it is only if it cannot leave its folder, hide, or pass for a part.
 _SAFE_NAME = re.compile(r"(?!part-)[A-Za-z0-9][A-Za-z0-9 ._()-]{0,199}")
@@ -51,7 +51,8 @@ def _not_yet_landed(fs: FileSystem, files: DataFrame, root: str) -> dict[str, Ro
     """The deliveries to land, by folder. A file that is no report goes by its landing year."""
     year = F.coalesce(F.year(report_date(F.col("file_name"))), F.year("landed_at"))
     listing = files.select("file_id", "file_name", "landed_at", year.alias("year")).collect()
-    landed = {"/".join(path.split("/")[-3:-1]) for path in fs.data_files(root)}
+    paths = files_of_years(fs, root, {row.year for row in listing})
+    landed = {"/".join(path.split("/")[-3:-1]) for path in paths}
     by_folder = {delivery_folder(row.year, row.landed_at, row.file_id): row for row in listing}
     return {folder: row for folder, row in by_folder.items() if folder not in landed}
 

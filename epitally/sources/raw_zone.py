@@ -12,7 +12,7 @@ delivery it is. A very large delivery continues in further parts, each with the
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date, datetime
 from posixpath import dirname
 
@@ -65,15 +65,27 @@ def file_key(path: Column | str) -> Column:
     return F.substring_index(path, "/", -2)
 
 
-def list_deliveries(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
+def files_of_years(fs: FileSystem, root: str, years: Collection[int]) -> list[str]:
+    """The files of the raw zone, without listing the folders of other years."""
+    names = [name for name in fs.children(root) if not name.startswith(("_", "."))]
+    needed = [name for name in names if not name.isdecimal() or int(name) in years]
+    return fs.data_files(*(f"{root}/{_as_pattern(name)}" for name in needed))
+
+
+def list_deliveries(
+    spark: SparkSession, root: str, days: Collection[date], *, in_any_year: bool = False
+) -> DataFrame:
     """One row per delivery of a report dated on ``days``, with its header line and its ``paths``.
 
-    Only the first line of each of these deliveries is read, and no other file is opened.
+    Only the first line of each of these deliveries is read, and no other file is opened. A report
+    is looked for under its own year and under the next, in which it may have arrived; with
+    ``in_any_year``, under all.
     """
     fs = FileSystem(spark, root)
     wanted = {name for day in days for name in report_names(day)}
     parts: dict[tuple[str, str], list[str]] = {}
-    for path in fs.data_files(root):
+    years = range(10_000) if in_any_year else {day.year + n for day in days for n in (0, 1)}
+    for path in files_of_years(fs, root, years):
         folder, name = path.rsplit("/", 1)
         if _DELIVERY_FOLDER.fullmatch(folder):
             name = _PART_PREFIX.sub("", name)
@@ -117,7 +129,7 @@ def scan_deliveries(deliveries: DataFrame) -> DataFrame:
     paths = listing["path"].to_pylist()
     with batched_listing(spark):
         reader = spark.read.schema("line_text string").options(**_WHOLE_LINES)
-        lines = reader.csv([_GLOB_CHARACTERS.sub(r"\\\1", path) for path in paths])
+        lines = reader.csv(list(map(_as_pattern, paths)))
     lines = lines.select(file_key("_metadata.file_path").alias("file"), "line_text")
     if _has_large_gzip(spark, paths):
         lines = lines.repartition(shuffle_partitions(spark))
@@ -138,6 +150,10 @@ def scan_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.options(**CSV_DIALECT).csv(paths, enforceSchema=False)
 
 
+def _as_pattern(path: str) -> str:
+    return _GLOB_CHARACTERS.sub(r"\\\1", path)
+
+
 def _has_large_gzip(spark: SparkSession, paths: list[str]) -> bool:
     """Only a dropped file can be one, since a large delivery lands in parts."""
     dropped = [p for p in paths if p.endswith(".gz") and not _DELIVERY_FOLDER.fullmatch(dirname(p))]

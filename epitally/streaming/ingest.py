@@ -49,9 +49,9 @@ def ingest_new_reports(
     rejected: list[RejectedFile] = []
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        listed = check_by_calendar(list_deliveries(spark, raw, report_days(batch)))
         deliveries = materialize(
-            listed.withColumn("file", file_key(F.col("paths")[0]))
+            check_by_calendar(list_deliveries(spark, raw, report_days(batch), in_any_year=True))
+            .withColumn("file", file_key(F.col("paths")[0]))
             .join(batch.select("file", F.lit(True).alias("is_new")), "file", "left")
             .drop("file")
         )
