@@ -13,7 +13,9 @@ from epitally.schema import PLACE
 # A count is frozen, and not just quiet, if its unchanged days would usually bring this many cases.
 FROZEN_CASES = 3
 # A report is a backlog dump if its daily rate is this many times that of the reports around it.
+# The longer the silence before it, the more the rate may really have grown.
 DUMP_FACTOR = 3
+UNSEEN_DOUBLING_DAYS = 14
 
 _NEIGHBOURS = 3
 
@@ -31,7 +33,8 @@ def steady_daily_cases(reports: DataFrame) -> DataFrame:
     steps = _steps(_without_slips(reported_days(reports)))
     rate, days = F.col("change") / F.col("days"), F.col("days")
     around = _usual(rate, -_NEIGHBOURS, _NEIGHBOURS)
-    is_dump = rate > DUMP_FACTOR * (around + F.sqrt(around + 1))
+    unseen_growth = F.pow(2, (days - 1) / UNSEEN_DOUBLING_DAYS)
+    is_dump = rate > DUMP_FACTOR * unseen_growth * (around + F.sqrt(around + 1))
     is_frozen = F.col("rate_before") * days >= FROZEN_CASES
     dated = (
         F.when((rate < 0) | is_dump, F.zeroifnull(around) * days)

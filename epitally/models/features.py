@@ -45,7 +45,6 @@ def weekly_examples(series: DataFrame) -> DataFrame:
             "next_week": weeks_ago("confirmed", -1) - total,
             "next_two_weeks": weeks_ago("confirmed", -2) - total,
             "is_old_enough": weeks_ago("confirmed", _WEEKS_SEEN).isNotNull(),
-            "is_silent": F.col("rises") + weeks_ago("rises", 1) == 0,
             "is_sporadic": F.avg("n_reports").over(so_far) < _SPORADIC_SHARE * WEEK,
             "days_unreported": F.datediff("week_end", F.max("last_report").over(so_far)),
             "long_run_level": log_count(F.avg("last_week").over(so_far)),
@@ -56,12 +55,16 @@ def weekly_examples(series: DataFrame) -> DataFrame:
     return weeks.where("is_old_enough")
 
 
-def curve_features() -> dict[str, Column]:
-    """The features of a weekly example, by name."""
+def curve_features(*without: str) -> dict[str, Column]:
+    """The features of a weekly example, by name.
+
+    A model goes ``without`` those that backward elimination dropped, which was judged on the last
+    quarter of its training weeks and on no later one.
+    """
     total, change = F.col("confirmed"), F.col("last_week")
     steady = [F.col(f"log_steady_{n}") for n in range(_WEEKS_SEEN)]
     late_lead = F.try_divide("late_rises", "rises") - 0.5
-    return {
+    features = {
         "constant": F.lit(1),
         **{f"log_cases_{n}": F.col(f"log_cases_{n}") for n in range(_WEEKS_SEEN)},
         **{f"log_steady_{n}": steady[n] for n in range(_WEEKS_SEEN)},
@@ -76,9 +79,8 @@ def curve_features() -> dict[str, Column]:
         "level_if_inflated": F.when(3 * change > 2 * total, steady[1]),
         "rebound_if_collapsed": F.when(-change > total, log_count(-change) - steady[1]),
         "log_days_unreported": F.log1p("days_unreported"),
-        "is_silent": F.col("is_silent"),
-        "level_if_silent": F.when(F.col("is_silent"), F.col("long_run_level")),
     }
+    return {name: value for name, value in features.items() if name not in without}
 
 
 def fit_model(

@@ -34,7 +34,7 @@ def train_forecast(reports: DataFrame, through: date, model_path: str) -> None:
     """
     examples = weekly_examples(daily_place_series(reports.where(F.col("report_date") <= through)))
     growth = F.when(F.isnotnull("next_week"), log_count("next_week") - log_count("last_week"))
-    fit_model(examples, curve_features(), growth, "gaussian", model_path)
+    fit_model(examples, _features(), growth, "gaussian", model_path)
 
 
 def forecast_next_week(reports: DataFrame, since: date, model_path: str) -> DataFrame:
@@ -43,7 +43,7 @@ def forecast_next_week(reports: DataFrame, since: date, model_path: str) -> Data
     ``cases`` is the week that ended then, and ``actual`` the next one where it is already known.
     """
     examples = weekly_examples(daily_place_series(reports)).where(F.col("week_end") >= since)
-    return apply_model(examples, curve_features(), model_path).select(
+    return apply_model(examples, _features(), model_path).select(
         *PLACE,
         "week_end",
         positive_part("last_week").alias("cases"),
@@ -59,3 +59,7 @@ def backtest(forecasts: DataFrame) -> Backtest:
         return F.sqrt(F.avg(F.pow(F.log1p(guess) - F.log1p("actual"), 2)))
 
     return Backtest(*forecasts.agg(F.count("actual"), error("forecast"), error("cases")).first())
+
+
+def _features() -> dict[str, Column]:
+    return curve_features("log_days_unreported", "level_if_inflated")

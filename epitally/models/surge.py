@@ -72,7 +72,8 @@ def _threshold() -> Column:
 
 
 def _features() -> dict[str, Column]:
-    return {**curve_features(), "log_threshold": log_count(_threshold())}
+    features = curve_features("log_total", "log_cases_0", "log_cases_2")
+    return {**features, "log_threshold": log_count(_threshold())}
 
 
 def _examples(reports: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from epitally.operators.conform import (
 from epitally.operators.deliveries import (
     DELIVERY_ORDER,
     check_by_calendar,
-    current_deliveries,
     describe_deliveries,
     is_accepted,
     is_current,
