@@ -36,7 +36,7 @@ from epitally.llm.arrays import (
     run_offsets,
 )
 from epitally.llm.frames import Store, scratch_tables, unused_name, with_fields, with_match
-from epitally.llm.suffixes import GRAM_BYTES, Runs, anchor_runs, first_windows
+from epitally.llm.suffixes import GRAM_BYTES, Runs, Sightings, anchor_runs, first_windows
 from epitally.operators.lookups import join_lookup
 from epitally.workspace import materialize
 
@@ -131,17 +131,17 @@ def _find_spans(docs: DataFrame, length: int, max_fragments: int = 1024) -> Data
 def _suspects(texts: DataFrame, length: int, q: int) -> DataFrame:
     """For each text, the ``runs`` of windows whose anchor occurs more than once in the corpus.
 
-    Two runs of a batch are enough to tell the others that their anchor is repeated. Any more are
-    salted, so that a frequent anchor does not gather in one task.
+    Two runs of a task are enough to tell the others that their anchor is repeated. Any more are
+    salted, so that a frequent anchor does not gather in one place.
     """
 
     def find_anchors(batches: Batches) -> Batches:
+        sightings = Sightings()
         for batch in _resliced(batches, _ANCHORED_AT_ONCE):
             runs = anchor_runs(*flat_bytes(batch["bytes"]), length, q)
-            order = np.argsort(runs.anchors)
-            surplus = order[ranges(0, np.diff(run_offsets(runs.anchors[order]))) >= 2]
+            surplus = np.flatnonzero(sightings.count_earlier(runs.anchors) >= 2)
             owners = {name: batch[name].to_numpy()[runs.rows] for name in _OWNER}
-            salts = np.zeros(len(order), np.int64)
+            salts = np.zeros(len(runs.rows), np.int64)
             salts[surplus] = (owners["text_hash"][surplus] + 2 * surplus) | 1
             found = {"start": runs.starts, "n_windows": runs.n_windows, "anchor": runs.anchors}
             yield pa.record_batch({**owners, **found, "salt": salts})

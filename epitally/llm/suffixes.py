@@ -17,6 +17,7 @@ GRAM_BYTES = 8
 _MAX_RUN_WINDOWS = 128
 _HASHED_AT_ONCE = 1 << 15
 _REFINED_AT_ONCE = 1 << 14
+_REMEMBERED_ANCHORS = 1 << 21
 
 
 class Runs(NamedTuple):
@@ -28,6 +29,24 @@ class Runs(NamedTuple):
     anchors: np.ndarray
 
 
+class Sightings:
+    """Counts anchors in a table of fixed size. One that is pushed out starts again from zero."""
+
+    def __init__(self) -> None:
+        self._table = np.zeros(_REMEMBERED_ANCHORS, [("anchor", np.int64), ("count", np.uint8)])
+
+    def count_earlier(self, anchors: np.ndarray) -> np.ndarray:
+        """How often each anchor has surely been seen before, here or in an earlier call."""
+        order = np.argsort(anchors)
+        slots = anchors % _REMEMBERED_ANCHORS
+        known = self._table[slots]
+        earlier = np.where(known["anchor"] == anchors, known["count"], 0).astype(np.int64)
+        earlier[order] += ranges(0, np.diff(run_offsets(anchors[order])))
+        known["anchor"], known["count"] = anchors, np.minimum(earlier + 1, 255)
+        self._table[slots[order]] = known[order]
+        return earlier
+
+
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, q: int) -> Runs:
     """Put every window of every row into exactly one run.
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from epitally.llm.queries import repeated_passages
 from epitally.llm.repeated_passages import remove_repeated_passages, with_repeated_spans
-from epitally.llm.suffixes import suffix_order
+from epitally.llm.suffixes import Sightings, suffix_order
 from tests.compare import rows_of
 from tests.llm.corpora import documents, plain_repeats, prose, sample_rows, with_extras
 
@@ -39,6 +39,13 @@ def test_refinement_sorts_the_suffixes(parts):
     assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
 
 
+def test_sightings_are_counted_across_batches_and_never_too_high():
+    sightings, same_slot = Sightings(), 7 + (1 << 40)
+    batches = [[7, -3], [], [7, 7, -3], [same_slot], [7]]
+    counts = [sorted(sightings.count_earlier(np.array(batch, np.int64))) for batch in batches]
+    assert counts == [[0, 0], [], [1, 1, 2], [0], [0]]
+
+
 @pytest.mark.parametrize("length", [100, 12])
 def test_frequent_periodic_and_borderline_passages(spark, no_broadcasts, tiny_segments, length):
     line, passage, other = prose(1, 9), prose(2, 60), prose(3, 60)
