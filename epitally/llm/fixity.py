@@ -22,6 +22,7 @@ LEVELS = ("record", "range", "wide_range", "file", "shelf", "root")
 _RANGE_BITS = 16
 _RANGES_PER_WIDE_RANGE_BITS = 7
 _N_SHELVES = 1024
+_MAX_LISTED_FILES = 200
 _NODE = ["file", "position"]
 
 
@@ -65,9 +66,9 @@ def audit_replicas(spark: SparkSession, trees: Mapping[str, str]) -> DataFrame:
     if len(trees) < 2:
         raise ValueError("An audit needs at least two replicas")
     with scratch_tables(spark, "fixity") as store:
-        differing = None
+        differing, in_suspect_file = None, F.lit(True)
         for level in reversed(LEVELS):
-            nodes = _read_level(spark, trees, level)
+            nodes = _read_level(spark, trees, level).where(in_suspect_file)
             if differing is not None:
                 parents = differing.select(F.struct(*_NODE).alias("parent")).distinct()
                 nodes = nodes.withColumn("parent", _parent(level))
@@ -77,6 +78,8 @@ def audit_replicas(spark: SparkSession, trees: Mapping[str, str]) -> DataFrame:
             if differing.isEmpty():
                 differing = _read_level(spark, trees, "record").limit(0)
                 break
+            if level == "file":
+                in_suspect_file = _in_files(differing)
         return materialize(_findings(differing, list(trees)))
 
 
@@ -92,6 +95,12 @@ def _parent(level: str) -> Column:
     return F.struct(file.alias("file"), position.cast("long").alias("position"))
 
 
+def _in_files(nodes: DataFrame) -> Column:
+    """A filter on a few files lets the scans of the large levels skip those of all others."""
+    files = [row.file for row in nodes.select("file").distinct().take(_MAX_LISTED_FILES + 1)]
+    return F.col("file").isin(files) if len(files) <= _MAX_LISTED_FILES else F.lit(True)
+
+
 def _read_level(spark: SparkSession, trees: Mapping[str, str], level: str) -> DataFrame:
     tables = [
         spark.read.parquet(f"{tree}/{level}").withColumn("number", F.lit(number))
