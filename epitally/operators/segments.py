@@ -101,10 +101,12 @@ def _sample_cuts(
     """The cuts for segments of about ``segment_rows``, and a rough count of all rows."""
     stride = min(_SAMPLED_ROWS_PER_SEGMENT, segment_rows)
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("cut"))
+    # Like a cut, each tallied row stands for a segment's worth of rows, but of any group.
+    is_tally = F.rand(seed=1 << 40) * stride < 1
     per_group = (
         df.select(*keys, F.struct(*order).alias("cut"))
         .sample(fraction=stride / segment_rows, seed=0)
-        .withColumns({"is_cut": rank % stride == 0, "is_tally": F.rand(1 << 40) * stride < 1})
+        .withColumns({"is_cut": rank % stride == 0, "is_tally": is_tally})
         .where("is_cut OR is_tally")
         .groupBy(*keys)
         .agg(
