@@ -9,8 +9,9 @@
    sketch, then the exact similarity. It returns at most one link per node, never the pairs.
 
 A circle too large for one tile is dealt out over many, twice, which connects a crowd of near
-copies in linear time. Whatever is then still outside its largest group meets all the rest, block
-by block, so that no link is lost.
+copies in linear time. Counts on the full sets then dismiss, in linear time too, the texts that
+merely share a template. Whatever is still outside the circle's largest group meets all the rest,
+block by block, so that no link is lost.
 """
 
 from functools import reduce
@@ -80,10 +81,12 @@ def _group_rows(docs: DataFrame, similarity: Similarity, block_nodes: int = 128)
         sets = store(_full_sets(texts, nodes, members, similarity, store))
 
         groups = connected_components(_links(_dealt_tiles(members), sets, similarity))
-        remaining = store(_remaining_tiles(members, groups, store))
-        if not remaining.isEmpty():
-            known = groups.toDF("a", "b")
-            groups = connected_components(known.union(_links(remaining, sets, similarity)))
+        crowded = members.where(F.col("n_blocks") > 1)
+        if not crowded.isEmpty():
+            hopeful = store(_with_group(_within_reach(crowded, sets, similarity, store), groups))
+            links = store(_links(_remaining_tiles(hopeful, store), sets, similarity))
+            if not links.isEmpty():
+                groups = connected_components(links.union(groups))
 
         components = with_group_aggregates(
             _with_group(nodes, groups), ["group"], ["node"], first_id=(F.min, F.col("doc_id"))
@@ -131,15 +134,20 @@ def _spare_values(similarity: Similarity) -> Column:
     return F.least("n_shingles", F.lit(similarity.sketch_size)) - shared
 
 
+def _with_own_values(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``n_own``: how many of a row's ``values`` no other row has."""
+    postings = rows.select(key, F.explode("values").alias("value"))
+    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min(key).alias(key))
+    unshared = lists.where(F.col("length") == 1).groupBy(key).agg(F.count("*").alias("n_own"))
+    return rows.join(unshared, key, "left").fillna(0, "n_own")
+
+
 def _nodes(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each distinct set that may have a copy, with the first document that has it."""
-    postings = sketches.select("row", F.explode("values").alias("value"))
-    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("row").alias("row"))
-    unshared = lists.where(F.col("length") == 1).groupBy("row").agg(F.count("*").alias("n_own"))
-    counted = sketches.join(unshared, "row", "left").fillna(0, "n_own")
     first = F.struct(F.isnull("doc_id"), "doc_id", "text_hash", "n_shingles", "n_own", "values")
     return (
-        counted.where(F.col("n_own") <= _spare_values(similarity))
+        _with_own_values(sketches, "row")
+        .where(F.col("n_own") <= _spare_values(similarity))
         .groupBy("digest")
         .agg(F.min("row").alias("node"), F.min(first).alias("first"))
         .select("node", "digest", "first.*")
@@ -201,9 +209,26 @@ def _dealt_tiles(members: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, deals).distinct().withColumn("group", F.col("node"))
 
 
-def _remaining_tiles(members: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
+def _within_reach(
+    crowded: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """The members that can have a near copy among the other members of their circle.
+
+    A set shares at most the shingles that are not its own, and that limits the size of its near
+    copies: its ``reach``. The smaller set of a linked pair therefore reaches at least its own
+    size, and both reach the smallest such set of the circle.
+    """
+    counted = _with_own_values(sets.join(crowded, "node", "left_semi"), "node")
+    size = F.size("values").cast("long")
+    reach = (100 + similarity.percent) * (size - F.col("n_own")) / similarity.percent - size
+    measures = [reach.alias("reach"), F.when(reach >= size, size).alias("size")]
+    measured = store(crowded.join(counted.select("node", *measures), "node"))
+    judged = with_group_aggregates(measured, ["circle"], ["node"], smallest=(F.min, F.col("size")))
+    return judged.where(F.col("reach") >= F.col("smallest")).select(*crowded.columns)
+
+
+def _remaining_tiles(crowded: DataFrame, store: Store) -> DataFrame:
     """Tiles in which each block outside a circle's largest group meets each other block."""
-    crowded = store(_with_group(members.where(F.col("n_blocks") > 1), groups))
     loads = crowded.groupBy("circle", "group").agg(F.sum("load").alias("load"))
     circles = loads.groupBy("circle").agg(
         F.max_by("group", "load").alias("largest"),

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from epitally.llm import near_duplicates as operator
 from epitally.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from epitally.llm.queries import near_duplicates
 from epitally.llm.sketches import Similarity
@@ -42,6 +43,28 @@ def test_crowds_chains_and_thresholds_in_tiny_blocks(spark, no_broadcasts, tiny_
     assert rows_of(found.drop("text_hash")) == rows_of(plain_components(texts))
 
 
+def test_texts_that_only_share_a_template_are_not_compared_block_by_block(spark, monkeypatch):
+    template, n_compared, links = prose("template", 104), [], operator._links
+
+    def counting(tiles, *rest):
+        n_compared.append(tiles.count())
+        return links(tiles, *rest)
+
+    monkeypatch.setattr(operator, "_links", counting)
+    docs = documents(spark, [(n, f"{template} {prose(n, 20)}") for n in range(300)])
+    assert near_duplicate_groups(docs, block_nodes=10).where("kept").count() == 300
+    assert 2 * 300 <= sum(n_compared) <= 3 * 300
+
+
+def test_the_one_link_in_a_large_crowd_is_found(spark):
+    # Only the two shortest are near copies. The copied text, which names the circle, is of no help.
+    template, tails = prose("template", 60), [8, 8, *[15] * 200]
+    texts = [f"{template} {prose(n, length)}" for n, length in enumerate(tails)]
+    texts += [f"{template} {prose('long', 60)}"] * 2
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_nodes=2)
+    assert rows_of(found.where("NOT kept").select("doc_id", "component_id")) == [(1, 0), (203, 202)]
+
+
 @pytest.mark.parametrize("union", [4, 100, 132, 148, 200, 4000])
 def test_sketches_pass_pairs_at_the_threshold_and_stop_distant_ones(union):
     chance, similarity = np.random.default_rng(union), Similarity()
