@@ -4,6 +4,7 @@ import random
 import pytest
 
 from epitally.llm import search
+from epitally.llm.__main__ import main
 from epitally.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from tests.compare import assert_matches_sql, physical_plan, rows_of
 from tests.llm.corpora import with_extras
@@ -33,6 +34,11 @@ def test_the_sample_agrees_with_sql(spark, sample):
     assert_matches_sql(found, NEAREST_EMBEDDINGS_SQL, sample)
 
 
+def test_the_command_line_writes_a_result(spark, sample, tmp_path):
+    main(["nearest_embeddings", sample, str(tmp_path / "found")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "found")), NEAREST_EMBEDDINGS_SQL, sample)
+
+
 @pytest.mark.parametrize("largest", [2, 2**29])
 def test_ties_uneven_lengths_and_huge_scores_over_many_tasks(spark, largest):
     chance = random.Random(1)
