@@ -98,7 +98,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The token ids of every document, and whether they decode to its text again."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return tokenize_corpus(docs, model_path)
+    encoded = tokenize_corpus(docs, model_path)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "decodes_to_text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
