@@ -41,15 +41,13 @@ def steady_daily_cases(reports: DataFrame) -> DataFrame:
         .when((rate == 0) & is_frozen & F.col("is_last"), None)
         .otherwise(F.col("change"))
     )
-    ratio = (F.col("rate_after") + 1) / (F.col("rate_before") + 1)
-    reach = F.sum(days).over(by_place().rowsBetween(1 - _NEIGHBOURS, _NEIGHBOURS - 1))
     weights = F.transform(
         F.sequence(F.lit(0), F.zeroifnull(days - 1)), lambda back: F.exp(-F.col("growth") * back)
     )
     total_weight = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight)
     undated = F.when(F.col("days_back") == 0, F.col("change") - F.col("dated"))
     return (
-        steps.withColumns({"dated": dated, "growth": F.zeroifnull(F.log(ratio) / reach)})
+        steps.withColumns({"dated": dated, "growth": _daily_growth(rate, days)})
         .withColumn("weights", weights)
         .withColumn("unit", F.col("dated") / total_weight)
         .select("*", F.posexplode_outer("weights").alias("days_back", "weight"))
@@ -62,6 +60,22 @@ def steady_daily_cases(reports: DataFrame) -> DataFrame:
     )
 
 
+def _daily_growth(rate: Column, days: Column) -> Column:
+    """The growth within a stretch: that from the rates before it to the rates after it.
+
+    A long silence that brought more than either side climbs from the rate before it instead.
+    """
+    before, after = F.col("rate_before") + 1, F.col("rate_after") + 1
+    reach = F.sum(days).over(by_place().rowsBetween(1 - _NEIGHBOURS, _NEIGHBOURS - 1))
+    # A climb by the factor e^x has a mean of (e^x - 1) / x times its start: a guess, refined once.
+    lead = F.log(rate / F.col("rate_before"))
+    guess = lead + F.log1p(lead)
+    log_factor = lead + F.log(F.try_divide(guess, -F.expm1(-guess)))
+    hid_a_rise = (days > 2 * UNSEEN_DOUBLING_DAYS) & (rate > F.greatest(before, after))
+    climb = F.when(hid_a_rise, log_factor / days)
+    return F.coalesce(climb, F.log(after / before) / reach, F.lit(0))
+
+
 def _without_slips(days: DataFrame) -> DataFrame:
     before, after = F.lag("confirmed").over(by_place()), F.lead("confirmed").over(by_place())
     excess = F.greatest(F.col("confirmed") - after, before - F.col("confirmed"))

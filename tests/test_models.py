@@ -283,6 +283,13 @@ def test_dirt_leaves_the_reproduction_number_of_a_flat_curve_near_one(spark):
     assert numbers.between(0.9, 1.1).all()
 
 
+def test_months_of_silence_make_no_sudden_outbreak(spark):
+    rows = [report(START + timedelta(days=n), 3 * n) for n in range(30)]
+    rows.append(report(START + timedelta(days=200), 50_000))
+    assert reproduction_number(frame(spark, rows)).toPandas().reproduction_number.max() < 1.3
+    assert steady_daily_cases(frame(spark, rows)).toPandas().cases.sum() == pytest.approx(50_000)
+
+
 def test_the_reproduction_number_of_steady_growth(spark):
     growth = 0.05
     rows = [report(START + timedelta(days=n), round(1e5 * math.exp(growth * n))) for n in range(60)]
