@@ -14,9 +14,21 @@ from epitally.workspace import new_work_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+SMALL_BATCH_BYTES = 1 << 21
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SAMPLE_TICKETS = 1 << 40
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand small Arrow batches to Python, unless the caller has chosen a size.
+
+    The setting stays, since it is read only when the caller computes a result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SMALL_BATCH_BYTES)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A variant of ``name`` that none of the columns has."""
     taken = {column.lower() for column in rows.columns}

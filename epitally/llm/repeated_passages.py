@@ -35,7 +35,14 @@ from epitally.llm.arrays import (
     run_heads,
     run_offsets,
 )
-from epitally.llm.frames import Store, scratch_tables, unused_name, with_fields, with_match
+from epitally.llm.frames import (
+    Store,
+    scratch_tables,
+    unused_name,
+    use_small_batches,
+    with_fields,
+    with_match,
+)
 from epitally.llm.suffixes import GRAM_BYTES, Runs, Sightings, anchor_runs, first_windows
 from epitally.operators.lookups import join_lookup
 from epitally.workspace import materialize
@@ -103,6 +110,7 @@ def _find_spans(docs: DataFrame, length: int, max_fragments: int = 1024) -> Data
     """The ``spans`` of each text that has any."""
     if length < GRAM_BYTES:
         raise ValueError(f"A passage must have at least {GRAM_BYTES} bytes")
+    use_small_batches(docs.sparkSession)
     q, *longer = sorted({max(GRAM_BYTES, length * sixths // 6) for sixths in (2, 5, 6)})
     texts = docs.select(
         *(value.alias(name) for name, value in _owner().items()),

@@ -23,15 +23,13 @@ from epitally.llm.arrays import (
     ranges,
     row_slices,
 )
-from epitally.llm.frames import unused_name
+from epitally.llm.frames import SMALL_BATCH_BYTES, unused_name, use_small_batches
 from epitally.llm.lattice import Chunk, best_paths, best_states, transfer_matrix
 from epitally.llm.vocabulary import SPACE_SIGN, Vocabulary
 from epitally.workspace import materialize
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ENCODED_AT_ONCE = 1 << 21
 _DECODED_AT_ONCE = 1 << 16
 # How far the piece at a boundary reaches before and beyond it.
 _STATE = pa.struct({"piece": pa.int32(), "before": pa.int32(), "beyond": pa.int32()})
@@ -71,8 +69,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 1 << 14)
     Ids take more room than their text, so the session's Arrow batches are made small, unless the
     caller has chosen their size.
     """
-    settings = docs.sparkSession.conf
-    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, None) or _ENCODED_AT_ONCE)
+    use_small_batches(docs.sparkSession)
     if chunk_bytes < 2 * vocabulary.longest:
         raise ValueError(f"A chunk must have at least {2 * vocabulary.longest} bytes")
     spaced = F.concat(F.lit(" "), F.replace("text", F.lit(SPACE_SIGN), F.lit(" ")))
@@ -121,7 +118,7 @@ def _best_path(data: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def best_path(texts: pa.Array) -> pa.Array:
         parts = []
-        for rows in row_slices(flat_bytes(texts)[1], _ENCODED_AT_ONCE):
+        for rows in row_slices(flat_bytes(texts)[1], SMALL_BATCH_BYTES):
             ids, offsets = best_paths(vocabulary, *flat_bytes(texts[rows]))
             parts.append(pa.ListArray.from_arrays(offsets, ids, mask=texts[rows].is_null()))
         return pa.concat_arrays(parts)
