@@ -21,18 +21,20 @@ from epitally.llm.naive_bayes import NaiveBayes, NgramHashing, train_naive_bayes
 from epitally.llm.words import count_words
 from epitally.workspace import materialize
 
-# The targets travel with every task, so their number is bounded.
-MAX_SOURCES = 50_000
-
 _PASSAGES = NgramHashing(orders=(3,), passage_chars=1024)
 _TICKETS = 1 << 52
 
 
 class Weights(NamedTuple):
-    """Relative token weights. Either kind may be left empty; else a name not listed weighs 0."""
+    """Relative token weights. Either kind may be left empty.
+
+    Otherwise a domain that is not listed weighs 0, and the sources that are not listed weigh
+    ``other_sources`` together.
+    """
 
     domains: Mapping[str, float]
     sources: Mapping[str | None, float]
+    other_sources: float = 0.0
 
 
 class Mixture(NamedTuple):
@@ -81,17 +83,26 @@ def domain_memberships(docs: DataFrame, model: NaiveBayes) -> DataFrame:
     return materialize(classified.select("doc_id", "source", "text_hash", "found.*"))
 
 
-def tempered_weights(memberships: DataFrame, model: NaiveBayes, exponent: float) -> Weights:
-    """Each domain's and source's tokens to a power: 1 keeps the present mix, 0 levels it."""
-    sources = memberships.groupBy("source").agg(F.sum("n_tokens")).orderBy("source")
-    sources = dict(sources.take(MAX_SOURCES + 1))
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"Group the sources into at most {MAX_SOURCES}, or weigh domains alone")
+def tempered_weights(
+    memberships: DataFrame, model: NaiveBayes, exponent: float, listed_sources: int = 50_000
+) -> Weights:
+    """Each domain's and source's tokens to a power: 1 keeps the present mix, 0 levels it.
+
+    The targets travel with every task, so only the largest ``listed_sources`` get one each, ties
+    going by name. All others share one target, which is the sum of their own weights.
+    """
+    sizes = memberships.groupBy("source").agg(F.sum("n_tokens").alias("size")).where("size > 0")
+    largest = sizes.orderBy(F.desc("size"), "source").take(listed_sources)
+    sources, other_sources = {source: size**exponent for source, size in largest}, 0.0
+    if len(sources) == listed_sources:
+        total = sizes.select(F.sum(F.pow("size", F.lit(exponent)))).first()[0] or 0.0
+        other_sources = max(total - sum(sources.values()), 0.0)
     shares = memberships.select("n_tokens", F.posexplode("posteriors").alias("domain", "share"))
     domains = shares.groupBy("domain").agg(F.sum(F.col("n_tokens") * F.col("share"))).collect()
     return Weights(
         {model.labels[domain]: tokens**exponent for domain, tokens in domains if tokens},
-        {source: tokens**exponent for source, tokens in sources.items() if tokens},
+        sources,
+        other_sources,
     )
 
 
@@ -117,14 +128,15 @@ def fit_mixture(
     """
     if unknown := set(weights.domains) - set(model.labels):
         raise ValueError(f"The model knows no domain {sorted(unknown)}")
-    if min([token_share, max_rate, *weights.domains.values(), *weights.sources.values()]) < 0:
+    source_weights = [*weights.sources.values(), weights.other_sources]
+    if min([token_share, max_rate, *weights.domains.values(), *source_weights]) < 0:
         raise ValueError("Weights, shares and rates cannot be negative")
 
     n_domains, sources = len(model.labels), tuple(weights.sources)
     on_offer = _expected_tokens(memberships, _Descent(n_domains, sources, 1.0, 1.0))
     kinds = (
         np.array([weights.domains.get(name, 0.0) for name in model.labels]),
-        np.array([*weights.sources.values(), 0.0]),
+        np.array(source_weights, float),
     )
     shares = np.concatenate([kind / (kind.sum() or 1) for kind in kinds])
     targets = token_share * on_offer[n_domains:].sum() * shares
@@ -154,7 +166,7 @@ def fit_mixture(
 
     def by_name(tokens: np.ndarray) -> Weights:
         domains, rest = tokens[:n_domains].tolist(), tokens[n_domains:].tolist()
-        return Weights(dict(zip(model.labels, domains)), dict(zip(sources, rest)))
+        return Weights(dict(zip(model.labels, domains)), dict(zip(sources, rest)), rest[-1])
 
     return Mixture(rates, by_name(targets), by_name(expected), len(descent.steps))
 

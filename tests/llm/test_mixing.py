@@ -70,6 +70,25 @@ def test_a_target_out_of_reach_shows_in_what_is_expected(corpus):
         mixing.fit_mixture(memberships, model, Weights({"west": 1}, {}), 1.0)
 
 
+@pytest.mark.parametrize(
+    ("n_listed", "listed", "others"),
+    [
+        (0, {}, 325),
+        (2, {"big": 139, "a": 46}, 139),
+        (5, {"big": 139, **dict.fromkeys("abcd", 46)}, 0),
+    ],
+)
+def test_sources_beyond_the_listed_ones_keep_their_weight(spark, corpus, n_listed, listed, others):
+    sizes = {"big": 900, **dict.fromkeys("abcd", 100)}
+    rows = [(n, source, n, size, [1.0, 0.0]) for n, (source, size) in enumerate(sizes.items())]
+    memberships = spark.createDataFrame(rows, corpus[2].schema).coalesce(1)
+    weights = mixing.tempered_weights(memberships, corpus[1], 0.5, listed_sources=n_listed)
+    # The square roots of the sizes split 325 tokens as 30 to 10 to 10 to 10 to 10.
+    expected = mixing.fit_mixture(memberships, corpus[1], weights, token_share=0.25).expected
+    assert expected.sources == pytest.approx(listed, abs=1)
+    assert expected.other_sources == pytest.approx(others, abs=1)
+
+
 def test_odd_rows(spark):
     text = prose(1, 50)
     rows = [(1, None), (2, ""), (None, text, None, None), (4, text), (4, text), (5, text)]
