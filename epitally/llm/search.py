@@ -40,8 +40,12 @@ def integer_vectors(rows: DataFrame, key: str, vector: str, scale: int) -> DataF
     return usable.groupBy("id").agg(F.max(weights).alias("weights"))
 
 
-def build_block_index(vectors: DataFrame, block_size: int = 64) -> DataFrame:
-    """One row for each block of up to ``block_size`` vectors with consecutive ids, checkpointed."""
+def build_block_index(vectors: DataFrame, block_size: int = 64, reorder: bool = False) -> DataFrame:
+    """One row for each block of up to ``block_size`` consecutive vectors, checkpointed.
+
+    The vectors follow each other by id. Where ids say nothing about content, ``reorder`` sorts them
+    by their two heaviest terms first, which tightens the bounds and changes no result.
+    """
 
     def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,7 +59,8 @@ def build_block_index(vectors: DataFrame, block_size: int = 64) -> DataFrame:
             }
             yield pa.record_batch(columns, pa.schema(dict.fromkeys(columns, pa.list_(pa.int64()))))
 
-    in_order = vectors.select("id", "weights").orderBy("id")
+    order = [_heaviest_terms(2), "id"] if reorder else ["id"]
+    in_order = vectors.select("id", "weights").orderBy(*order)
     return materialize(in_order.mapInArrow(pack_blocks, _BLOCK_SCHEMA))
 
 
@@ -168,6 +173,14 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return matrix
 
 
+def _heaviest_terms(count: int) -> Column:
+    """The positions and signs of a vector's largest absolute weights."""
+    terms = F.transform(
+        "weights", lambda weight, n: F.struct(-F.abs(weight), F.struct(n, weight > 0).alias("term"))
+    )
+    return F.slice(F.sort_array(terms), 1, count)["term"]
+
+
 def _one_of(count: int, key: Column) -> Column:
     return F.pmod(F.hash(key), F.lit(count))
 

@@ -39,13 +39,13 @@ def test_the_command_line_writes_a_result(spark, sample, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "found")), NEAREST_EMBEDDINGS_SQL, sample)
 
 
-@pytest.mark.parametrize("largest", [2, 2**29])
-def test_ties_uneven_lengths_and_huge_scores_over_many_tasks(spark, largest):
+@pytest.mark.parametrize(("largest", "reorder"), [(2, False), (2**29, False), (2, True)])
+def test_ties_uneven_lengths_and_huge_scores_over_many_tasks(spark, largest, reorder):
     chance = random.Random(1)
     rows = [(n, [chance.randint(-largest, largest) for _ in range(n % 6)]) for n in range(-9, 90)]
     rows += [(n, [1, 1, 1]) for n in range(100, 150)] + [(200, [1] * 5000)]
     table = vectors(spark, as_floats(rows))
-    index = search.build_block_index(table, block_size=4)
+    index = search.build_block_index(table, block_size=4, reorder=reorder)
     found = search.top_k(index, table, 5, shard_weights=2000, batch_queries=60)
     assert rows_of(found) == plain_top_k(rows, 5)
 
@@ -59,6 +59,17 @@ def test_blocks_below_the_kth_score_are_not_visited(spark):
     assert one_task.n_visits <= 2 * len(rows) < len(blocks) * len(rows) / 5
 
 
+def test_reordering_prunes_clusters_whose_ids_are_scattered(spark):
+    rows = [(n, [(100 + n // 20) * (term == n % 20) for term in range(20)]) for n in range(400)]
+    table, visits = vectors(spark, as_floats(rows)), {}
+    for reorder in (False, True):
+        blocks = search.build_block_index(table, block_size=20, reorder=reorder).toArrow()
+        one_task = search.BlockSearch(blocks, table.toArrow(), 10, skip_own_id=True)
+        assert rows_of(one_task.run()) == sorted((q, n, s) for q, _, n, s in plain_top_k(rows, 10))
+        visits[reorder] = one_task.n_visits
+    assert 5 * visits[True] <= visits[False]
+
+
 def test_odd_rows(spark):
     unusable = [(1, None), (2, [1.0, None]), (3, [math.nan]), (4, [-math.inf]), (5, [1e30])]
     rows = [*unusable, (None, [1.0]), (6, [-0.001]), (6, [-0.001]), (7, [0.1]), (7, [0.5])]
