@@ -53,16 +53,18 @@ def follow_to_root(links: DataFrame) -> DataFrame:
 def cycle_minima(links: DataFrame) -> DataFrame:
     """The smallest ``node`` of every cycle, where each node has exactly one ``parent``.
 
-    A walk of as many steps as there are links has either ended or is going around a cycle, and a
-    second such walk from there passes every node of that cycle.
+    Each pass doubles every node's walk. Once no walk meets a smaller node than before, those on a
+    cycle all know its smallest, which alone has met itself. The number of passes therefore grows
+    with the longest chain or cycle, and not with the number of links.
     """
     walks = materialize(links.select("node", "parent", F.col("parent").alias("smallest")))
-    for _ in range(walks.count().bit_length()):
-        smallest = F.least("smallest", "ahead.smallest").alias("smallest")
-        longer = _look_ahead(walks, walks, "parent").select("node", "ahead.parent", smallest)
-        walks = materialize(longer)
-    on_cycles = _look_ahead(walks, walks, "parent")
-    return on_cycles.select(F.col("ahead.smallest").alias("node")).distinct()
+    smallest = F.least("smallest", "ahead.smallest").alias("smallest")
+    improved = (F.col("ahead.smallest") < F.col("smallest")).alias("improved")
+    while True:
+        longer = _look_ahead(walks, walks, "parent")
+        walks = materialize(longer.select("node", "ahead.parent", smallest, improved))
+        if walks.where("improved").isEmpty():
+            return walks.where(F.col("node") == F.col("smallest")).select("node")
 
 
 def _look_ahead(rows: DataFrame, nodes: DataFrame, pointer: str) -> DataFrame:

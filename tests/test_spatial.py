@@ -131,3 +131,18 @@ def test_following_a_cycle_fails_instead_of_looping(spark):
 def test_cycles_are_named_by_their_own_smallest_node(spark):
     links = [(1, 2), (2, 9), (9, 7), (7, 8), (8, 9), (3, 3), (4, 5), (5, 6)]
     assert rows_of(cycle_minima(table(spark, links, "node int, parent int"))) == [(3,), (7,)]
+
+
+def test_cycles_of_random_links_are_all_found(spark):
+    chance = random.Random(3)
+    parents = dict(zip(range(200), chance.sample(range(200), 200)))
+    parents |= {node: chance.randrange(-210, 200) for node in range(-200, 0)}
+
+    def is_cycle_minimum(node):
+        walk = [parents[node]]
+        while walk[-1] in parents and len(walk) < len(parents):
+            walk.append(parents[walk[-1]])
+        return min(walk) == node
+
+    found = cycle_minima(table(spark, list(parents.items()), "node int, parent int"))
+    assert rows_of(found) == [(node,) for node in sorted(parents) if is_cycle_minimum(node)]
