@@ -28,3 +28,9 @@ def apply_revisions(reports: DataFrame, winners: DataFrame) -> DataFrame:
         *DATED_REPORT_COLUMNS, F.col("issued_at").alias("loaded_at"), "revision_id"
     )
     return untouched.unionByName(revised, allowMissingColumns=True)
+
+
+def keep_corrections(reports: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Late reports together with the lake rows that corrected them beforehand, which win."""
+    untouched = join_lookup(reports, corrected.select(*REVISION_KEY), REVISION_KEY, "left_anti")
+    return untouched.unionByName(corrected, allowMissingColumns=True)

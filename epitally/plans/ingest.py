@@ -18,6 +18,7 @@ from epitally.operators.deliveries import (
     describe_deliveries,
     is_accepted,
 )
+from epitally.operators.revisions import keep_corrections
 from epitally.schema import DATED_REPORT_COLUMNS
 from epitally.sources.lake import Lake, report_days
 from epitally.sources.raw_zone import list_deliveries, scan_deliveries
@@ -138,11 +139,25 @@ def extend_archive(spark: SparkSession, raw: str, lake: str, end: date) -> LoadR
     """Load the reports through ``end`` that the lake has never held, judging by its folders alone.
 
     A day that was loaded before is left as it is, with any corrections that were merged into it.
+    A day that so far has only corrections gets its report, and keeps them; its rows are not among
+    those counted per year. Days that have expired are not brought back.
     """
     table = Lake(spark, lake)
     table.finish_rewrites()
-    new_days = set(calendar_days(FIRST_REPORT_DAY, end)) - table.filed_days()
-    return load_days(spark, raw, lake, sorted(new_days))
+    due = set(calendar_days(max(FIRST_REPORT_DAY, table.retained_from()), end))
+    filed = due & table.filed_days()
+    report = load_days(spark, raw, lake, sorted(due - filed))
+    if not (awaited := table.days_awaiting_report(filed)):
+        return report
+    rows, late = scan_days(spark, raw, sorted(awaited))
+    whole_days = keep_corrections(as_lake_rows(rows), table.read(late.loaded_days))
+    table.rewrite_days(whole_days, late.loaded_days, reported=True)
+    return replace(
+        report,
+        loaded_days=sorted(report.loaded_days + late.loaded_days),
+        missing_days=sorted(report.missing_days + late.missing_days),
+        rejected_files=sorted(report.rejected_files + late.rejected_files),
+    )
 
 
 def ingest_day(

@@ -36,8 +36,9 @@ def merge_revisions(spark: SparkSession, lake: str, revisions: DataFrame) -> Non
 
 def compact_lake(spark: SparkSession, source: str, target: str) -> None:
     """Write the lake without the copies that retried appends left, and check that none is lost."""
-    rows, compacted = _source_and_target(spark, source, target)
-    compacted.overwrite(collapse_copies(rows))
+    lake, compacted = _source_and_target(spark, source, target)
+    rows = lake.read()
+    compacted.succeed(lake, collapse_copies(rows))
     before, after = fingerprint(rows), fingerprint(compacted.read())
     if before != after:
         raise RowsLostError(f"{source} holds {before}, but {target} holds {after}")
@@ -47,18 +48,19 @@ def expire_lake(
     spark: SparkSession, source: str, target: str, as_of: date, days: int = RETENTION_DAYS
 ) -> None:
     """Write the last ``days`` of the lake, with one older baseline row for each series."""
-    rows, retained = _source_and_target(spark, source, target)
-    retained.overwrite(expire_with_baseline(rows.drop("is_baseline"), as_of - timedelta(days=days)))
+    lake, retained = _source_and_target(spark, source, target)
+    cutoff = as_of - timedelta(days=days)
+    retained.succeed(lake, expire_with_baseline(lake.read().drop("is_baseline"), cutoff), cutoff)
 
 
 def relabel_countries(
     spark: SparkSession, source: str, target: str, renames: DataFrame
 ) -> DataFrame:
     """Write the lake with current country names, and return what became of each former label."""
-    rows, relabelled = _source_and_target(spark, source, target)
-    resolved = resolve_renames(renames)
+    lake, relabelled = _source_and_target(spark, source, target)
+    rows, resolved = lake.read(), resolve_renames(renames)
     current = with_current_names(rows, resolved).withColumn("country_region", F.col("current_name"))
-    relabelled.overwrite(current.select(*rows.columns))
+    relabelled.succeed(lake, current.select(*rows.columns))
     labels = rows.groupBy("country_region").agg(
         F.count("*").alias("n_rows"),
         F.min("report_date").alias("first_date"),
@@ -79,8 +81,8 @@ def fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.sum(copies).alias("n_reports"), checksum.alias("checksum")).first()
 
 
-def _source_and_target(spark: SparkSession, source: str, target: str) -> tuple[DataFrame, Lake]:
+def _source_and_target(spark: SparkSession, source: str, target: str) -> tuple[Lake, Lake]:
     first, second = sorted(f"{absolute_path(spark, path)}/" for path in (source, target))
     if second.startswith(first):
         raise ValueError(f"The target {target} must lie apart from the source {source}")
-    return Lake.existing(spark, source).read(), Lake(spark, target)
+    return Lake.existing(spark, source), Lake(spark, target)

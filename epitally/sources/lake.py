@@ -7,6 +7,7 @@ The report date is the unit of every write. It comes from the file name and neve
 from collections.abc import Collection
 from datetime import date
 from functools import reduce
+from itertools import compress
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from epitally.schema import LOADED_REPORT_SCHEMA
-from epitally.sources.files import FileSystem, batched_listing, gathered_by
+from epitally.sources.files import FileSystem, batched_listing, gathered_by, in_parallel
 from epitally.sources.swaps import FolderSwaps
 
 # Besides the report, a row may say which correction made it, how many copies it stands for, and
@@ -28,6 +29,10 @@ LAKE_SCHEMA = StructType(
     ]
 )
 _FOLDERS = ("report_year", "report_date")
+# Lies in the folder of a day that corrections reached before its report did.
+_AWAITS_REPORT = "_awaits_report"
+# Lies in the root of a lake whose older days have expired, and names the first day that is kept.
+_RETAINED_FROM = "_retained_from"
 
 
 class Lake:
@@ -84,10 +89,30 @@ class Lake:
         names = (name.partition("=") for year in years for name in self._fs.children(year))
         return {date.fromisoformat(day) for column, _, day in names if column == "report_date"}
 
+    def days_awaiting_report(self, days: Collection[date]) -> set[date]:
+        """Those of ``days`` that have been revised, but never loaded."""
+        days = list(days)
+        markers = [f"{self.root}/{_day_folder(day)}/{_AWAITS_REPORT}" for day in days]
+        return set(compress(days, in_parallel(self._fs.exists, markers)))
+
+    def retained_from(self) -> date:
+        """The day before which all reports have expired; ``date.min`` if none has."""
+        marker = f"{self.root}/{_RETAINED_FROM}"
+        if not self._fs.exists(marker):
+            return date.min
+        return date.fromisoformat(self._fs.first_line(marker))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole lake."""
         self._write(rows, "static")
 
+    def succeed(self, source: "Lake", rows: DataFrame, retained_from: date = date.min) -> None:
+        """Like ``overwrite``, and remember which days of ``source`` have expired or lack a report."""
+        self.overwrite(rows)
+        self._await_reports(source.days_awaiting_report(self.filed_days()))
+        if (first_day := max(retained_from, source.retained_from())) > date.min:
+            self._fs.write_marker(f"{self.root}/{_RETAINED_FROM}", first_day.isoformat())
+
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> dict[int, int]:
         """Make ``rows`` the whole content of ``days``, and return the row count of each year.
 
@@ -98,23 +123,31 @@ class Lake:
         self.finish_rewrites()
         return self._replace_days(rows, days)
 
-    def rewrite_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def rewrite_days(self, rows: DataFrame, days: Collection[date], reported: bool = False) -> None:
         """Like ``replace_days``, for rows that are computed from these same days.
 
         Each row is written once, and the days' folders are then swapped. If the job stops halfway,
-        ``finish_rewrites`` completes it; call that before reading the rows to rewrite.
+        ``finish_rewrites`` completes it; call that before reading the rows to rewrite. Days that
+        were never loaded go on awaiting their report, unless they are now ``reported``.
         """
         if not days:
             return
         self._require_filed_by_date()
         stage = self._swaps.new_stage()
-        Lake(self.spark, stage).overwrite(rows)
+        staged = Lake(self.spark, stage)
+        staged.overwrite(rows)
+        if not reported:
+            staged._await_reports((set(days) - self.filed_days()) | self.days_awaiting_report(days))
         self._swaps.swap_in(stage, [_day_folder(day) for day in days])
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that an earlier job began but did not end."""
         self._swaps.finish_all()
 
+    def _await_reports(self, days: Collection[date]) -> None:
+        markers = [f"{self.root}/{_day_folder(day)}/{_AWAITS_REPORT}" for day in days]
+        in_parallel(self._fs.write_marker, markers)
+
     def _entries(self) -> list[str]:
         return [name for name in self._fs.children(self.root) if not name.startswith(("_", "."))]
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epitally import cli
 from epitally.plans import full_run, maintenance
+from epitally.plans.ingest import extend_archive
 from epitally.plans.serving import (
     CASE_TOTALS,
     DAILY_CASES,
@@ -91,6 +92,38 @@ def test_the_next_days_run_loads_only_what_is_new(spark, folders, tmp_path):
     assert rows_of(loaded) == [(5, None), (7, 1), (25, None), (30, None)]
 
 
+def test_a_report_that_lands_after_its_corrections_is_still_loaded(spark, folders):
+    raw, first_lake, lake = folders
+    extend_archive(spark, raw, first_lake, RUN_DATE)
+    for number, day in enumerate(["2021-02-27", "2021-02-28", "2021-02-28"]):
+        correction = revision(number, "2021-03-03", report(day, 6 + number))
+        maintenance.merge_revisions(spark, first_lake, frame(spark, [correction], REVISION_SCHEMA))
+    maintenance.compact_lake(spark, first_lake, lake)
+    assert date(2021, 2, 28) in extend_archive(spark, raw, lake, RUN_DATE).missing_days
+
+    corrected, other = line(5), line(3, "South")
+    drop_file(Path(raw), "02-28-2021.csv", corrected, other)
+    loaded = extend_archive(spark, raw, lake, RUN_DATE)
+    assert loaded.loaded_days == [date(2021, 2, 28)] and date(2021, 2, 27) in loaded.missing_days
+    day = Lake(spark, lake).read(loaded.loaded_days)
+    found = day.select("province_state", "confirmed", "revision_id")
+    assert rows_of(found) == [("North", 8, 2), ("South", 3, None)]
+    assert extend_archive(spark, raw, lake, RUN_DATE).loaded_days == []
+
+
+def test_expired_days_are_not_loaded_again(spark, folders, tmp_path):
+    raw, lake, retained = folders
+    drop_file(Path(raw), "01-05-2021.csv", line(1, time="2021-01-06 04:00"))
+    drop_file(Path(raw), "01-06-2021.csv", line(2, time="2021-01-07 04:00"))
+    extend_archive(spark, raw, lake, RUN_DATE)
+    maintenance.expire_lake(spark, lake, retained, RUN_DATE)
+    maintenance.compact_lake(spark, retained, compacted := str(tmp_path / "compacted"))
+
+    drop_file(Path(raw), "02-28-2021.csv", line(5, time="2021-03-01 04:00"))
+    assert extend_archive(spark, raw, compacted, RUN_DATE).loaded_days == [date(2021, 2, 28)]
+    assert rows_of(Lake(spark, compacted).read().select("confirmed")) == [(2,), (5,), (10,), (25,)]
+
+
 def test_the_output_folder_may_be_relative(spark, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"))
     lake.overwrite(frame(spark, [report("2021-01-05", 5)]))
