@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.analytics.daily import WEEK
 from epitally.functions.locations import location_label
 from epitally.functions.numbers import PER_100K, implied_population, is_finite
-from epitally.functions.text import null_if_empty
+from epitally.functions.text import folded
 from epitally.operators.joins import join_null_safe
 from epitally.operators.lookups import join_lookup
 from epitally.operators.ordered import Least, Total, look_back
@@ -120,13 +120,13 @@ def lookup_incidence_as_of(lookups: DataFrame, reports: DataFrame) -> DataFrame:
         "country_region",
     )
     loads = (
-        reports.withColumn("name", _match_key(location_label()))
+        reports.withColumn("name", folded(location_label()))
         .where(F.isnotnull("name") & is_finite("incident_rate"))
         .groupBy("name", F.col("loaded_at").alias("time"))
         .agg(F.min(best_first).alias("offer"))
     )
     questions = lookups.select(
-        _match_key(F.col("place_name")).alias("name"), F.col("asked_at").alias("time"), "lookup_id"
+        folded(F.col("place_name")).alias("name"), F.col("asked_at").alias("time"), "lookup_id"
     )
     # Loads have no lookup id, so they sort before the lookups of the same moment.
     timeline = materialize(loads).unionByName(questions, allowMissingColumns=True)
@@ -137,7 +137,3 @@ def lookup_incidence_as_of(lookups: DataFrame, reports: DataFrame) -> DataFrame:
         F.date_from_unix_date(-F.col("answer.negated_date")).alias("report_date"),
         (-F.col("answer.negated_rate")).alias("incident_rate"),
     )
-
-
-def _match_key(name: Column) -> Column:
-    return null_if_empty(F.lower(F.trim(name)))

@@ -23,6 +23,11 @@ def trimmed(text: Column) -> Column:
     return F.when(is_bare, text).otherwise(null_if_empty(F.btrim(text, F.lit(PADDING))))
 
 
+def folded(name: Column) -> Column:
+    """A name as it is looked up: without outer spaces and in lower case; null if that is empty."""
+    return null_if_empty(F.lower(F.trim(name)))
+
+
 def is_blank(text: Column) -> Column:
     """Whether the text holds nothing but padding."""
     return ~text.rlike(r"[^\x00-\x20]")
