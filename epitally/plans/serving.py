@@ -39,8 +39,22 @@ def refresh_serving(
     so they agree with each other and nothing has to be cached. ``files`` fixes the number of files
     per dataset, for consumers that want a single one. Returns the four tables by name.
     """
-    history = full_history(Lake.existing(spark, lake).read())
-    history = overwrite_dataset(history, f"{out}/{HISTORY}", files)
+    reports = Lake.existing(spark, lake).read()
+    return publish_dashboard(reports, out, as_of, database=database, days=days, files=files)
+
+
+def publish_dashboard(
+    reports: DataFrame,
+    out: str,
+    as_of: date,
+    *,
+    database: str = DEFAULT_DATABASE,
+    days: int = LOOKBACK_DAYS,
+    files: int | None = None,
+) -> dict[str, DataFrame]:
+    """Like ``refresh_serving``, from lake rows that the caller has read or chosen."""
+    spark = reports.sparkSession
+    history = overwrite_dataset(full_history(reports), f"{out}/{HISTORY}", files)
     daily = recent_daily_cases(history, as_of, days)
     daily = overwrite_dataset(daily, f"{out}/{DAILY_CASES}", files)
     totals = sum_by_location(daily, "cases", "monthly_cases")
