@@ -33,6 +33,7 @@ _FOLDERS = ("report_year", "report_date")
 _AWAITS_REPORT = "_awaits_report"
 # Lies in the root of a lake whose older days have expired, and names the first day that is kept.
 _RETAINED_FROM = "_retained_from"
+VERSIONS_FOLDER = "_versions"
 
 
 class Lake:
@@ -53,6 +54,8 @@ class Lake:
         lake = cls(spark, root)
         if not lake._fs.exists(root):
             raise FileNotFoundError(f"There is no lake at {root}")
+        if lake._fs.exists(f"{root}/{VERSIONS_FOLDER}"):
+            raise ValueError(f"{root} keeps versions, and must be read as a VersionedLake")
         if lake._swaps.unfinished():
             raise RuntimeError(f"A job is rewriting {root}, or has stopped and must be run again")
         return lake
@@ -68,7 +71,7 @@ class Lake:
         if days is None:
             filed = [f"{self.root}/{name}" for name in entries if _is_year_folder(name)]
         else:
-            filed = [f"{self.root}/{_day_folder(day)}" for day in self.filed_days() & set(days)]
+            filed = [f"{self.root}/{day_folder(day)}" for day in self.filed_days() & set(days)]
         if entries and not any(_is_year_folder(name) or name.isdigit() for name in entries):
             plain = [self.root]
 
@@ -92,7 +95,7 @@ class Lake:
     def days_awaiting_report(self, days: Collection[date]) -> set[date]:
         """Those of ``days`` that have been revised, but never loaded."""
         days = list(days)
-        markers = [f"{self.root}/{_day_folder(day)}/{_AWAITS_REPORT}" for day in days]
+        markers = [f"{self.root}/{day_folder(day)}/{_AWAITS_REPORT}" for day in days]
         return set(compress(days, in_parallel(self._fs.exists, markers)))
 
     def retained_from(self) -> date:
@@ -138,14 +141,14 @@ class Lake:
         staged.overwrite(rows)
         if not reported:
             staged._await_reports((set(days) - self.filed_days()) | self.days_awaiting_report(days))
-        self._swaps.swap_in(stage, [_day_folder(day) for day in days])
+        self._swaps.swap_in(stage, [day_folder(day) for day in days])
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that an earlier job began but did not end."""
         self._swaps.finish_all()
 
     def _await_reports(self, days: Collection[date]) -> None:
-        markers = [f"{self.root}/{_day_folder(day)}/{_AWAITS_REPORT}" for day in days]
+        markers = [f"{self.root}/{day_folder(day)}/{_AWAITS_REPORT}" for day in days]
         in_parallel(self._fs.write_marker, markers)
 
     def _entries(self) -> list[str]:
@@ -167,7 +170,7 @@ class Lake:
         )
         no_rows = rows.drop(*_FOLDERS).limit(0)
         for day in set(days) - set(counts["days"]):
-            folder = f"{self.root}/{_day_folder(day)}"
+            folder = f"{self.root}/{day_folder(day)}"
             if self._fs.exists(folder):
                 no_rows.write.mode("overwrite").parquet(folder)
         return {year: counts[str(year)] for year in years}
@@ -187,7 +190,8 @@ def _is_year_folder(name: str) -> bool:
     return name.startswith("report_year=")
 
 
-def _day_folder(day: date) -> str:
+def day_folder(day: date) -> str:
+    """Where a report date lies within a lake."""
     return f"report_year={day.year}/report_date={day}"
 
 
