@@ -1,18 +1,21 @@
-"""The whole chain for one run date: archive backfill, daily load, serving refresh."""
+"""The chains from landed files to published tables: with the archive, or day by day without it."""
 
 import logging
 import time
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-from epitally.plans.ingest import ARCHIVE_LAG, extend_archive, ingest_day
+from epitally.functions.dates import calendar_days
+from epitally.plans.ingest import ARCHIVE_LAG, DAILY_LAG, extend_archive, ingest_day, load_days
 from epitally.plans.serving import DEFAULT_DATABASE, refresh_serving
 from epitally.sources.files import FileSystem
+from epitally.sources.lake import Lake
 
 logger = logging.getLogger(__name__)
 
@@ -64,6 +67,42 @@ def raw_to_serving(
     return [*ran, "refresh"]
 
 
+def daily_serving(
+    spark: SparkSession,
+    raw: str,
+    lake: str,
+    out: str,
+    run_date: date,
+    *,
+    database: str = DEFAULT_DATABASE,
+    retries: int = 2,
+    retry_delay_seconds: float = 30.0,
+) -> list[date]:
+    """Load yesterday's report into an existing lake and refresh the tables, after any missed runs.
+
+    A run sees only the deliveries that had landed by the end of its date, so a late run does what
+    the punctual one would have done. A missing or rejected report is logged, and the refresh still
+    follows. No other report date is read from the raw zone or written. Returns the dates it ran.
+    """
+    Lake.existing(spark, lake)
+    fs, runs = FileSystem(spark, lake), f"{lake}/_daily_runs"
+    due = max(map(date.fromisoformat, fs.children(runs)), default=run_date)
+    if fs.exists(f"{runs}/{due}/refresh"):
+        due += timedelta(days=1)
+    run_dates = calendar_days(min(due, run_date), run_date)
+    for day in run_dates:
+        fs.make_folder(f"{runs}/{day}")
+        if not fs.exists(loaded := f"{runs}/{day}/daily_load"):
+            load = partial(load_days, spark, raw, lake, [day - DAILY_LAG], landed_by=day)
+            _with_retries("daily_load", load, retries, retry_delay_seconds)
+            fs.write_marker(loaded)
+        refresh = partial(refresh_serving, spark, lake, out, day, database=database)
+        _with_retries("refresh", refresh, retries, retry_delay_seconds)
+        if not fs.exists(refreshed := f"{runs}/{day}/refresh"):
+            fs.write_marker(refreshed)
+    return run_dates
+
+
 def _with_retries(name: str, stage: Callable[[], Result], retries: int, delay: float) -> Result:
     """Every stage replaces what it writes, so a failed one can simply be run again."""
     for attempt in range(1, retries + 1):

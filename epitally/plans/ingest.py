@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.dates import calendar_days
+from epitally.functions.dates import calendar_days, event_date
 from epitally.functions.text import null_if_empty, without_byte_order_mark
 from epitally.layouts import FIRST_REPORT_DAY, LATEST_FULL_HEADER
 from epitally.operators.conform import apply_schema, conform_fields
@@ -78,14 +78,19 @@ def scan_days(
     *,
     strict: bool = False,
     open_ended: bool = False,
+    landed_by: date | None = None,
 ) -> tuple[DataFrame, LoadReport]:
     """The conformed text rows of the current delivery of each day, and what was found.
 
     A delivery whose header does not fit its date's layout is rejected whole, and no earlier one
     stands in for it. ``strict`` makes a missing or rejected report an error. With ``open_ended``,
     the days after the last delivered one are not yet due, so they do not count as missing.
+    Deliveries that landed after the day ``landed_by`` are passed over.
     """
-    current = current_deliveries(check_by_calendar(list_deliveries(spark, raw, days)))
+    landed = list_deliveries(spark, raw, days)
+    if landed_by:
+        landed = landed.where(event_date("landed_at") <= landed_by)
+    current = current_deliveries(check_by_calendar(landed))
     delivered = set(report_days(current))
     rejected = report_rejected(current.where(~is_accepted()))
     last_due = max(delivered, default=date.min) if open_ended else date.max
@@ -113,9 +118,10 @@ def load_days(
     *,
     strict: bool = False,
     slash_times: bool = False,
+    landed_by: date | None = None,
 ) -> LoadReport:
     """Replace each of ``days`` that has an accepted report: one scan, one shuffle, one write."""
-    rows, report = scan_days(spark, raw, days, strict=strict)
+    rows, report = scan_days(spark, raw, days, strict=strict, landed_by=landed_by)
     counts = Lake(spark, lake).replace_days(as_lake_rows(rows, slash_times), report.loaded_days)
     return _with_counts(report, counts)
 
