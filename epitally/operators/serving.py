@@ -97,14 +97,28 @@ def totals_by_run(
 ) -> DataFrame:
     """The recent totals that each missed daily refresh would have published, and the day before's.
 
-    A run sees the rows whose ``loaded_at`` falls on or before its date. The lake is sorted once for
-    all runs: every row finds, for each run, the last row before it which that run could see.
+    A run sees the rows whose ``loaded_at`` falls on or before its date.
     """
-    runs = {f"before_run_{n}": day for n, day in enumerate(calendar_days(first_run, last_run))}
-    if not runs:
+    if first_run > last_run:
         raise ValueError(f"The first run {first_run} is after the last run {last_run}")
+    observations = project_observations(reports, keep=["loaded_at"])
+    totals = totals_as_known(observations, calendar_days(first_run, last_run), days)
+    day_before = Window.partitionBy(*LOCATION).orderBy(F.unix_date("run_date")).rangeBetween(-1, -1)
+    return totals.withColumn("previous_cases", F.max("monthly_cases").over(day_before))
+
+
+def totals_as_known(
+    observations: DataFrame, run_dates: Sequence[date], days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The recent totals as of each ``run_date``, over the observations loaded by its end.
+
+    One without ``loaded_at`` has always been known. The rows are sorted once for all dates: every
+    row finds, for each date, the last row before it that was known by then.
+    """
+    runs = {f"before_run_{n}": day for n, day in enumerate(run_dates)}
+    first_run, last_run = min(run_dates), max(run_dates)
     visible_from = F.greatest(event_date("loaded_at"), F.lit(first_run))
-    rows = project_observations(reports.withColumn("visible_from", visible_from), ["visible_from"])
+    rows = observations.withColumn("visible_from", visible_from).drop("loaded_at")
     rows = look_back(
         rows.where(F.col("visible_from") <= last_run),
         SERIES_KEY,
@@ -125,11 +139,9 @@ def totals_by_run(
         .where(event_date("last_update") >= lookback_start(F.col("run_date"), days))
         .withColumn("diff", increment_over("before"))
     )
-    totals = sum_by_location(
+    return sum_by_location(
         positive_increments(increases), "diff", "monthly_cases", ("run_date", *LOCATION)
     )
-    day_before = Window.partitionBy(*LOCATION).orderBy(F.unix_date("run_date")).rangeBetween(-1, -1)
-    return totals.withColumn("previous_cases", F.max("monthly_cases").over(day_before))
 
 
 def _only(df: DataFrame, location: str | None) -> DataFrame:

@@ -11,6 +11,7 @@ from epitally.functions.dates import week_start
 from epitally.functions.hashing import row_hash
 from epitally.operators.history import (
     HISTORY_COLUMNS,
+    OBSERVATION_COLUMNS,
     SERIES_KEY,
     SERIES_ORDER,
     cumulative_to_increment,
@@ -56,6 +57,10 @@ class StoredHistory:
         weeks = [n for n in self._weeks("rows") if since < n + timedelta(weeks=1) and n <= until]
         return self._read("rows", weeks).select(*HISTORY_COLUMNS)
 
+    def observations(self) -> DataFrame:
+        """All stored rows as they were before differencing."""
+        return self._read("rows").select(*OBSERVATION_COLUMNS)
+
     def arrivals(self) -> list[str]:
         """The ids of all arrivals that the history holds, once any unfinished update has ended."""
         self._swaps.finish_all()

@@ -1,19 +1,22 @@
 """Increments from a stream of cumulative snapshots, with two answers to a late snapshot.
 
 The dashboard's totals are restated. The increments per place are final, and set it aside.
-Both jobs keep their tables and progress under ``store``, and return None while nothing has arrived.
+The jobs keep their tables and progress under ``store``, and return None while nothing has arrived.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.dates import event_date
+from epitally.operators.history import project_observations
 from epitally.operators.ordered import Greatest, look_back
 from epitally.operators.serving import (
     LOOKBACK_DAYS,
     positive_increments,
     sum_by_location,
+    totals_as_known,
     trailing_days,
 )
 from epitally.plans.stored_history import StoredHistory
@@ -32,34 +35,47 @@ def track_serving_totals(
     takes back. With a later or earlier ``as_of`` than before, they move by the days that leave or
     enter the look-back, even if nothing has arrived.
     """
-    history = StoredHistory(reports.sparkSession, f"{store}/history")
-    totals = SnapshotTable(reports.sparkSession, f"{store}/table")
-    start = as_of - timedelta(days=days)
-
-    def update_totals(changes: DataFrame | None = None) -> None:
-        """The table's note says from which day, and over how many arrivals, it was summed."""
-        n_arrivals, note = len(history.arrivals()), totals.note()
-        if note == f"{start} {n_arrivals}":
-            return
-        if changes is not None and note == f"{start} {n_arrivals - 1}":
-            cases = totals.read().union(_cases(changes, start, F.col("copies_change")))
-        elif note and note.endswith(f" {n_arrivals}"):
-            former = date.fromisoformat(note.split()[0])
-            between = history.read(min(start, former), max(start, former))
-            cases = totals.read().union(_cases(between, start)).union(_cases(between, former, -1))
-        else:
-            cases = _cases(history.read(since=start), start)
-        after = sum_by_location(cases, "monthly_cases", "monthly_cases")
-        totals.supersede(after.where(F.col("monthly_cases") > 0), f"{start} {n_arrivals}")
+    totals = _RecentTotals(reports.sparkSession, store, days)
+    if totals.as_of():
+        totals.update(as_of)
+    drain(reports, f"{store}/checkpoint", lambda batch, number: totals.add(batch, number, as_of))
+    return totals.table.read().drop("as_of") if totals.as_of() else None
+
+
+def track_moving_totals(
+    reports: DataFrame, store: str, days: int = LOOKBACK_DAYS
+) -> DataFrame | None:
+    """Keep the recent totals as of the latest load, and return those that closed each month.
+
+    The month under way is included as it stands. Rows should arrive in ``loaded_at`` order; one that
+    does not still counts from then on, but alters no closed month. A month that ends between two
+    batches is closed by copying the totals. Only a batch with a month's end inside it reads the
+    whole history, once for all such months.
+    """
+    totals = _RecentTotals(reports.sparkSession, store, days)
+    closed = AppendedTable(reports.sparkSession, f"{store}/closed_months")
+
+    def closing_totals(batch: DataFrame, first_load: date, month_ends: list[date]) -> DataFrame:
+        if month_ends[-1] < first_load:
+            return totals.table.read()
+        arrived = project_observations(batch, keep=["loaded_at"])
+        rows = arrived.unionByName(totals.history.observations(), allowMissingColumns=True)
+        return totals_as_known(rows, month_ends, days).withColumnRenamed("run_date", "as_of")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        store_batch = history.add if history.arrivals() else history.rebuild
-        update_totals(store_batch(batch, f"batch-{batch_id}"))
+        loads = batch.select(F.collect_set(event_date("loaded_at"))).first()[0]
+        reached = totals.as_of() or min(loads, default=None)
+        if reached is None:
+            return
+        passed = sorted(day for day in [reached, *loads] if day >= reached)
+        *month_ends, as_of = {day.replace(day=1): day for day in passed}.values()
+        if month_ends and not totals.holds(batch_id):
+            closed.append(closing_totals(batch, min(loads), month_ends), batch_id)
+        totals.add(batch, batch_id, as_of)
 
-    if totals.note():
-        update_totals()
     drain(reports, f"{store}/checkpoint", add_batch)
-    return totals.read()
+    current, earlier = totals.table.read(), closed.read()
+    return current if earlier is None else earlier.unionByName(current)
 
 
 def emit_place_increments(reports: DataFrame, store: str) -> DataFrame | None:
@@ -96,6 +112,54 @@ def emit_place_increments(reports: DataFrame, store: str) -> DataFrame | None:
     return table.read()
 
 
+class _RecentTotals:
+    """A stored history, and the ``table`` of its recent totals with their ``as_of``.
+
+    The table's note says from which day, and over how many arrivals, it was summed.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, days: int) -> None:
+        self.history = StoredHistory(spark, f"{store}/history")
+        self.table = SnapshotTable(spark, f"{store}/table")
+        self._look_back = timedelta(days=days)
+
+    def as_of(self) -> date | None:
+        start, _ = self._summed()
+        return start and start + self._look_back
+
+    def holds(self, batch_id: int) -> bool:
+        return f"batch-{batch_id}" in self.history.arrivals()
+
+    def add(self, batch: DataFrame, batch_id: int, as_of: date) -> None:
+        store = self.history.add if self.history.arrivals() else self.history.rebuild
+        self.update(as_of, None if self.holds(batch_id) else store(batch, f"batch-{batch_id}"))
+
+    def update(self, as_of: date, changes: DataFrame | None = None) -> None:
+        """Apply the last arrival's ``changes`` and move the look-back; failing that, sum anew."""
+        start, n_arrivals = as_of - self._look_back, len(self.history.arrivals())
+        former, n_summed = self._summed()
+        if (former, n_summed) == (start, n_arrivals):
+            return
+        if n_summed == n_arrivals or (changes is not None and n_summed == n_arrivals - 1):
+            cases = self.table.read().drop("as_of")
+            if n_summed < n_arrivals:
+                cases = cases.union(_cases(changes, former, F.col("copies_change")))
+            if former != start:
+                between = self.history.read(min(start, former), max(start, former))
+                cases = cases.union(_cases(between, start)).union(_cases(between, former, -1))
+        else:
+            cases = _cases(self.history.read(since=start), start)
+        after = sum_by_location(cases, "monthly_cases", "monthly_cases").where("monthly_cases > 0")
+        dated = after.select(F.lit(as_of).alias("as_of"), "*")
+        self.table.supersede(dated, f"{start} {n_arrivals}")
+
+    def _summed(self) -> tuple[date, int] | tuple[None, None]:
+        if not (note := self.table.note()):
+            return None, None
+        start, n_arrivals = note.split()
+        return date.fromisoformat(start), int(n_arrivals)
+
+
 def _cases(history: DataFrame, start: date, copies: Column | int = 1) -> DataFrame:
     """What so many copies of each history row add to the totals from ``start`` on."""
     recent = positive_increments(trailing_days(history, start, days=0))
