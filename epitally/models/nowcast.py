@@ -40,50 +40,65 @@ def nowcast_recent_cases(
     issued after ``as_of`` is used, so an earlier date gives an honest backtest.
     """
     triangle = materialize(development_triangle(reports, revisions, as_of, days))
-    is_settled = age_on(as_of) >= max(SETTLED_DAYS, days + 1)
-    cells = _completed(triangle, is_settled)
+    young = triangle.where(F.col("age_days") == age_on(as_of))
+    return estimate_cells(young, settled_cells(triangle, as_of, days), coverage).select(
+        *COUNTRY_DAY,
+        "age_days",
+        "n_places",
+        F.col("reported").alias("reported_cases"),
+        F.col("estimate").alias("nowcast_cases"),
+        F.when(F.col("is_learned"), F.col("lower")).alias("low_cases"),
+        F.when(F.col("is_learned"), F.col("upper")).alias("high_cases"),
+    )
+
+
+def settled_cells(triangle: DataFrame, as_of: date, days: int) -> DataFrame:
+    """The cells of dates so old that their ``latest`` cases count as final."""
+    return triangle.where(age_on(as_of) >= max(SETTLED_DAYS, days + 1))
+
+
+def estimate_cells(cells: DataFrame, settled: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+    """Add ``estimate``, ``lower`` and ``upper`` to cells, as learned from ``settled`` ones.
+
+    Where none of those has a cell's age, it is not ``is_learned`` and all three are its cases so far.
+    """
+    cells, settled = _classified(cells), _classified(settled)
+    # Only cells that await much say what the awaited bring; on the others, revisions drown it out.
+    growth = (F.col("latest") - F.col("reported")) / F.col("awaited")
+    shares = (
+        settled.where("awaits_much")
+        .groupBy("age_days")
+        .agg(F.percentile_approx(growth, 0.5).alias("share"))
+    )
+    cells, settled = (rows.join(shares, "age_days", "left") for rows in (cells, settled))
+    completed = F.col("reported") + F.zeroifnull("share") * F.col("awaited")
 
     tail = (1 - coverage) / 2
-    error = (F.col("latest") - F.col("completed")) / F.col("scale")
+    error = (F.col("latest") - completed) / F.col("scale")
     quantiles = F.percentile_approx(error, [tail, 0.5, 1 - tail])
-    settled = cells.where(is_settled)
     of_alike = settled.groupBy(*_ALIKE).agg(
         F.when(F.count("*") >= _MIN_ALIKE_CELLS, quantiles).alias("of_alike")
     )
     of_age = settled.groupBy("age_days").agg(quantiles.alias("of_age"))
-    low, middle, high = (
-        F.col("completed") + F.coalesce("of_alike", "of_age")[n] * F.col("scale") for n in range(3)
-    )
+    errors = F.coalesce("of_alike", "of_age", F.lit([0.0] * 3))
+    low, middle, high = (completed + errors[n] * F.col("scale") for n in range(3))
     return (
-        cells.where(F.col("age_days") == age_on(as_of))
-        .join(of_alike, _ALIKE, "left")
+        cells.join(of_alike, _ALIKE, "left")
         .join(of_age, "age_days", "left")
         .select(
-            *COUNTRY_DAY,
-            "age_days",
-            "n_places",
-            F.col("reported").alias("reported_cases"),
-            positive_part(F.floor(F.coalesce(middle, "completed") + 0.5)).alias("nowcast_cases"),
-            F.when(low.isNotNull(), positive_part(F.floor(low))).alias("low_cases"),
-            F.when(high.isNotNull(), positive_part(F.ceil(high))).alias("high_cases"),
+            *cells.columns,
+            positive_part(F.floor(middle + 0.5)).alias("estimate"),
+            positive_part(F.floor(low)).alias("lower"),
+            positive_part(F.ceil(high)).alias("upper"),
+            F.isnotnull("of_age").alias("is_learned"),
         )
     )
 
 
-def _completed(triangle: DataFrame, is_settled: Column) -> DataFrame:
-    """Add to each cell the share of its awaited cases that came on settled dates."""
-    awaited, growth = F.col("awaited"), F.col("latest") - F.col("reported")
-    cells = triangle.withColumns(
+def _classified(cells: DataFrame) -> DataFrame:
+    return cells.withColumns(
         {
             "size_class": F.floor(F.log(4.0, F.col("n_places") + 1)),
-            "awaits_much": awaited > _MUCH_OF_A_DAY * F.col("scale"),
+            "awaits_much": F.col("awaited") > _MUCH_OF_A_DAY * F.col("scale"),
         }
     )
-    # Only cells that await much say what the awaited bring; on the others, revisions drown it out.
-    shares = (
-        cells.where(is_settled & F.col("awaits_much"))
-        .groupBy("age_days")
-        .agg(F.percentile_approx(growth / awaited, 0.5).alias("share"))
-    )
-    completed = F.col("reported") + F.zeroifnull("share") * awaited
-    return cells.join(shares, "age_days", "left").withColumn("completed", completed)

@@ -16,6 +16,8 @@ from epitally.functions.numbers import positive_part
 from epitally.schema import PLACE
 
 COUNTRY_DAY = ("country_region", "report_date")
+# What a cell holds if nothing has come for its date, and nothing is awaited.
+EMPTY_CELL = {"n_places": 0, "reported": 0, "awaited": 0.0, "scale": 1.0}
 
 # The age under which cells hold what is known on the as-of date.
 _LATEST = 0
@@ -33,7 +35,8 @@ def development_triangle(
     """Per country, date and ``age_days``: the new cases ``reported`` by then, and the ``latest``.
 
     ``awaited`` is the usual cases of the places that had reported a week before, but not yet for
-    this date. ``scale`` is the size of the day, by which errors can be compared.
+    this date. ``scale`` is the size of the day, by which errors can be compared. Apart from
+    ``latest``, a cell uses nothing that came after its age.
     """
     versions = _with_past(count_versions(reports, revisions, as_of), as_of)
     cells = _with_awaited(_sum_by_age(versions, as_of, max_age))
@@ -107,13 +110,15 @@ def _with_past(versions: DataFrame, as_of: date) -> DataFrame:
     since_firm = Window.partitionBy(*PLACE, "n_firm").orderBy(day)
     recent = F.sort_array(F.collect_list(F.struct("report_date", *_VERSION)).over(since_firm))
     earlier = F.last("recent").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    # The usual cases are frozen on the first day on which the date a week later asks for them.
+    frozen_on = F.least(F.date_add("report_date", WEEK + 1), F.lit(as_of))
     usual = F.percentile("cases", 0.5).over(by_day.rangeBetween(-WEEK, 0))
     return (
         versions.withColumn("is_firm", is_firm)
         .withColumn("n_firm", F.count_if("is_firm").over(by_day))
         .withColumn("recent", recent)
         .withColumn("earlier", earlier)
-        .withColumn("cases", _new_cases_on(F.lit(as_of)))
+        .withColumn("cases", _new_cases_on(frozen_on))
         .withColumn("usual", F.when(F.isnotnull("cases"), usual))
         .withColumn("expected", F.max("usual").over(by_day.rangeBetween(-WEEK, -WEEK)))
     )
