@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.operators.history import full_history
 from epitally.plans import full_run, ingest, maintenance, serving
+from epitally.plans.editions import LIVE_DATABASE, publish_edition
 from epitally.plans.quarantine import quarantine_bad_lines
 from epitally.plans.stored_history import StoredHistory
+from epitally.plans.versions import VersionedLake
 from epitally.queries.catalog import all_queries
 from epitally.schema import LOADED_REPORT_SCHEMA, REVISION_SCHEMA
 from epitally.session import build_session
@@ -31,6 +33,7 @@ _MONITORS = {
     "current-incidence": monitors.track_current_incidence,
     "distinct-observations": monitors.pass_distinct_observations,
     "feed-windows": monitors.track_feed_windows,
+    "moving-totals": increments.track_moving_totals,
     "place-increments": increments.emit_place_increments,
     "surge-alerts": monitors.raise_surge_alerts,
 }
@@ -46,6 +49,41 @@ def _merge(spark: SparkSession, lake: str, revisions: str) -> None:
     maintenance.merge_revisions(spark, lake, spark.read.parquet(revisions))
 
 
+def _republish(
+    spark: SparkSession,
+    lake: str,
+    out: str,
+    as_of: date,
+    version: int | None = None,
+    database: str = LIVE_DATABASE,
+) -> None:
+    """Publish a new edition of the dashboard's tables, without disturbing their readers."""
+    versioned = VersionedLake(spark, lake)
+    has_versions = version is not None or versioned.versions()
+    reports = versioned.read(version) if has_versions else Lake.existing(spark, lake).read()
+    publish_edition(reports, out, as_of, database=database)
+
+
+def _keep_versions(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a plain lake into one that keeps its versions."""
+    VersionedLake(spark, target).overwrite(Lake.existing(spark, source).read())
+
+
+def _load_version(spark: SparkSession, raw: str, lake: str, run_date: date) -> None:
+    """Load yesterday's report as a new version of a lake that keeps them."""
+    VersionedLake(spark, lake).load_days(raw, [run_date - ingest.DAILY_LAG])
+
+
+def _merge_version(spark: SparkSession, lake: str, revisions: str) -> None:
+    """Merge a Parquet table of corrections as a new version of a lake that keeps them."""
+    VersionedLake(spark, lake).merge_revisions(spark.read.parquet(revisions))
+
+
+def _restore(spark: SparkSession, lake: str, version: int, start: date, end: date) -> None:
+    """Make some report dates what they were in an earlier version, as a new version."""
+    VersionedLake(spark, lake).restore(version, start, end)
+
+
 def _relabel(spark: SparkSession, source: str, target: str, renames: str) -> None:
     """Write the lake with current country names."""
     maintenance.relabel_countries(spark, source, target, spark.read.parquet(renames))
@@ -112,7 +150,13 @@ _COMMANDS: dict[str, Callable[..., object]] = {
     "fill-gaps": ingest.backfill_missing_days,
     "refresh": serving.refresh_serving,
     "run": full_run.raw_to_serving,
+    "run-daily": full_run.daily_serving,
+    "republish": _republish,
     "merge": _merge,
+    "keep-versions": _keep_versions,
+    "load-version": _load_version,
+    "merge-version": _merge_version,
+    "restore": _restore,
     "compact": maintenance.compact_lake,
     "expire": maintenance.expire_lake,
     "relabel": _relabel,
@@ -151,6 +195,7 @@ _OPTIONS = {
     "since": {**_DAY, "help": "ignore reports dated earlier"},
     "run_date": {**_DAY, "help": "day of the run, which loads the report of the day before"},
     "as_of": {**_DAY, "help": "day from which to count back"},
+    "version": {"type": int, "help": "number of a version of the lake"},
     "years": {"type": int, "nargs": "+", "help": "years to process"},
     "days": {"type": int, "help": "number of days to count back"},
     "files": {"type": int, "help": "number of files per dataset, such as 1"},

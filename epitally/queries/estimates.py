@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from epitally.analytics import sketches
 from epitally.models import forecast, growth, nowcast, reproduction, shapes, surge, trend_changes
+from epitally.models.backtest import Method, backtest_nowcast, backtest_scores
 from epitally.operators.serving import recent_daily_cases
 from epitally.plans.ingest import DAILY_LAG
 from epitally.queries.inputs import RUN_DATE, lake_history, lake_reports, lake_series
@@ -20,6 +21,8 @@ logger = logging.getLogger(__name__)
 
 # The models learn from the reports through this Sunday, and are judged on the weeks after it.
 TRAINING_END = date(2021, 2, 28)
+# The nowcast is replayed on these days, which leaves the last of them a month to settle.
+BACKTEST_DAYS = (date(2021, 3, 1), date(2021, 5, 31))
 
 
 def approx_active_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +97,22 @@ def nowcast_recent_cases(spark: SparkSession, data_dir: str, as_of: date = RUN_D
     return nowcast.nowcast_recent_cases(lake_reports(spark, data_dir), revisions, as_of)
 
 
+def nowcast_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    method: Method = nowcast.estimate_cells,
+    out: str | None = None,
+) -> DataFrame:
+    """Replay the nowcast on past days, and store its ``rows`` and ``scores`` under ``out``."""
+    out = out or new_work_folder(spark, "backtest")
+    revisions = read_table(spark, data_dir, "report_revisions")
+    rows = backtest_nowcast(lake_reports(spark, data_dir), revisions, *BACKTEST_DAYS, method)
+    rows = overwrite_dataset(rows, f"{out}/rows")
+    overwrite_dataset(backtest_scores(rows), f"{out}/scores", files=1)
+    logger.info("The scores of the backtest are in %s/scores", out)
+    return rows
+
+
 def detect_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a place's growth really changed."""
     return trend_changes.detect_trend_changes(lake_reports(spark, data_dir))

@@ -1,10 +1,11 @@
 """From delivered files to the clean zone, the typed zone and the lake."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.dates import calendar_days
 from epitally.layouts import FIRST_REPORT_DAY
 from epitally.operators import conform
 from epitally.operators.deliveries import (
@@ -13,13 +14,15 @@ from epitally.operators.deliveries import (
     describe_deliveries,
     is_accepted,
 )
+from epitally.operators.revisions import apply_revisions, winning_revisions
 from epitally.plans import ingest
-from epitally.plans.full_run import raw_to_serving
+from epitally.plans.full_run import daily_serving, raw_to_serving
 from epitally.plans.serving import CASE_TOTALS
 from epitally.queries.inputs import (
     RUN_DATE,
     deliveries,
     lake_reports,
+    land_days,
     new_lake,
     new_raw_zone,
     new_warehouse,
@@ -28,7 +31,7 @@ from epitally.schema import DATED_REPORT_COLUMNS
 from epitally.sources.lake import on_days, report_days
 from epitally.sources.tables import read_table
 from epitally.sources.year_folders import read_clean_zone, read_typed_zone, write_clean_zone
-from epitally.workspace import new_work_folder
+from epitally.workspace import materialize, new_work_folder
 
 
 def archive_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -41,7 +44,7 @@ def archive_backfill(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 def daily_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Land yesterday's report, load it into the existing lake, and return the whole lake."""
     lake = new_lake(spark, lake_reports(spark, data_dir).drop("loaded_at"))
-    raw = _land_days(spark, data_dir, [run_date - ingest.DAILY_LAG])
+    raw = land_days(spark, data_dir, [run_date - ingest.DAILY_LAG])
     ingest.ingest_day(spark, raw, lake.root, run_date)
     return lake.read().select(*DATED_REPORT_COLUMNS)
 
@@ -51,7 +54,7 @@ def backfill_missing_days(
 ) -> DataFrame:
     """Load the dates that the lake lacks, and sum up every date that it then holds."""
     lake, last_day = new_lake(spark, lake_reports(spark, data_dir)), run_date - ingest.DAILY_LAG
-    raw = _land_days(spark, data_dir, ingest.missing_days(spark, lake.root, last_day))
+    raw = land_days(spark, data_dir, ingest.missing_days(spark, lake.root, last_day))
     report = ingest.backfill_missing_days(spark, raw, lake.root, last_day)
     return (
         lake.read()
@@ -72,6 +75,23 @@ def raw_to_serving_run(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return spark.table(f"{database}.{CASE_TOTALS}")
 
 
+def daily_serving_run(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, n_runs: int = 3
+) -> DataFrame:
+    """Run the everyday chain on a corrected lake, and return the totals that each run published."""
+    first_run = run_date - timedelta(days=n_runs - 1)
+    winners = materialize(winning_revisions(read_table(spark, data_dir, "report_revisions")))
+    corrected = apply_revisions(lake_reports(spark, data_dir), winners)
+    lake = new_lake(spark, corrected.where(F.col("report_date") < first_run - ingest.DAILY_LAG))
+    raw, (out, database) = new_raw_zone(*deliveries(spark, data_dir)), new_warehouse(spark)
+    published = []
+    for day in calendar_days(first_run, run_date):
+        daily_serving(spark, raw, lake.root, out, day, database=database)
+        totals = spark.table(f"{database}.{CASE_TOTALS}")
+        published.append(materialize(totals.select(F.lit(day).alias("run_date"), "*")))
+    return conform.union_reports(published)
+
+
 def normalize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all deliveries, conform them to the uniform text columns, and return the clean zone."""
     files, lines = deliveries(spark, data_dir)
@@ -110,8 +130,3 @@ def conform_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_legacy_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the clean rows, accepting the slash dates of the early reports too."""
     return conform.recover_legacy_timestamps(read_table(spark, data_dir, "clean_rows"))
-
-
-def _land_days(spark: SparkSession, data_dir: str, days: list[date]) -> str:
-    files, lines = deliveries(spark, data_dir)
-    return new_raw_zone(describe_deliveries(files).where(on_days(days)), lines)

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.analytics.daily import daily_place_series
+from epitally.operators.deliveries import describe_deliveries
 from epitally.operators.history import full_history
-from epitally.sources.lake import Lake
+from epitally.sources.lake import Lake, on_days
 from epitally.sources.landing import land_deliveries
 from epitally.sources.tables import read_table
 from epitally.workspace import new_work_folder
@@ -42,6 +43,12 @@ def new_raw_zone(files: DataFrame, lines: DataFrame) -> str:
     return raw
 
 
+def land_days(spark: SparkSession, data_dir: str, days: list[date]) -> str:
+    """A raw zone with just the deliveries of some report dates."""
+    files, lines = deliveries(spark, data_dir)
+    return new_raw_zone(describe_deliveries(files).where(on_days(days)), lines)
+
+
 def new_lake(spark: SparkSession, rows: DataFrame | None = None) -> Lake:
     """A lake of its own, empty or holding ``rows``."""
     lake = Lake(spark, new_work_folder(spark, "lake"))

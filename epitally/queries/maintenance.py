@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import moment
+from epitally.operators.conform import union_reports
 from epitally.plans import maintenance
+from epitally.plans.ingest import DAILY_LAG
 from epitally.plans.stored_history import StoredHistory
-from epitally.queries.inputs import RUN_DATE, lake_reports, new_lake
+from epitally.plans.versions import VersionedLake
+from epitally.queries.inputs import RUN_DATE, lake_reports, land_days, new_lake
 from epitally.schema import DATED_REPORT_COLUMNS
 from epitally.sources.tables import read_table, table_path
 from epitally.workspace import new_work_folder
@@ -21,6 +24,23 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read().select(*DATED_REPORT_COLUMNS, "revision_id")
 
 
+def restore_lake_version(
+    spark: SparkSession, data_dir: str, start: date = date(2021, 5, 1), end: date = date(2021, 5, 31)
+) -> DataFrame:
+    """Store the lake, merge, load a day and undo the merge for some dates; sum up each version."""
+    lake, yesterday = VersionedLake(spark, new_work_folder(spark, "lake")), [RUN_DATE - DAILY_LAG]
+    original = lake.overwrite(lake_reports(spark, data_dir))
+    lake.merge_revisions(read_table(spark, data_dir, "report_revisions"))
+    lake.load_days(land_days(spark, data_dir, yesterday), yesterday)
+    lake.restore(original, start, end)
+    rows = union_reports(lake.read(n).withColumn("version", F.lit(n)) for n in lake.versions())
+    return rows.groupBy("version", "report_date").agg(
+        F.count("*").alias("n_rows"),
+        F.count("revision_id").alias("n_revised"),
+        F.sum("confirmed").alias("confirmed_sum"),
+    )
+
+
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lake without copies, and return it with the number that each row stands for."""
     compacted = new_lake(spark)

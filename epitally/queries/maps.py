@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.analytics import directory, maps
+from epitally.analytics import directory, identities, maps, spelling
 from epitally.operators.serving import recent_daily_cases
 from epitally.queries.inputs import RUN_DATE, lake_history, lake_reports
 from epitally.queries.serving import case_heatmap
@@ -42,6 +42,17 @@ def stitch_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.stitch_places(lake_reports(spark, data_dir))
 
 
+def stitched_case_totals(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """The recent cases of every lasting identity, carried across its moves and renames."""
+    return identities.stitched_case_totals(lake_reports(spark, data_dir), as_of)
+
+
+def match_typed_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location that each viewer meant, even by a misspelt name."""
+    lookups = read_table(spark, data_dir, "dashboard_lookups")
+    return spelling.match_typed_places(lookups, lake_reports(spark, data_dir))
+
+
 def point_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that each map point has carried over time."""
     return directory.point_label_history(lake_reports(spark, data_dir))

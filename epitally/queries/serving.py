@@ -1,12 +1,15 @@
 """The history, the dashboard's datasets and the data of its charts."""
 
+from contextlib import suppress
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.dates import event_date
 from epitally.operators import history, serving
 from epitally.operators.conform import union_reports
+from epitally.plans.editions import EditionRejectedError, publish_edition
 from epitally.plans.serving import (
     CASE_TOTALS,
     DAILY_CASES,
@@ -18,7 +21,7 @@ from epitally.plans.serving import (
 from epitally.queries.inputs import RUN_DATE, lake_history, lake_reports, new_warehouse
 from epitally.sources.catalog import overwrite_dataset, query_view
 from epitally.sources.tables import table_path
-from epitally.workspace import new_work_folder
+from epitally.workspace import materialize, new_work_folder
 
 WEEKLY_COUNTRY_CASES = """
     SELECT country_region,
@@ -72,6 +75,40 @@ def serving_refresh(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
     )
 
 
+def republish_without_outage(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
+) -> DataFrame:
+    """Rehearse a failed refresh: what readers get during it, after it, and after the retry."""
+    (out, database), reports, seen = new_warehouse(spark), lake_reports(spark, data_dir), []
+
+    def read_published(stage: str) -> None:
+        summaries = union_reports(
+            spark.table(f"{database}.{name}").select(
+                F.lit(stage).alias("stage"),
+                F.lit(name).alias("table_name"),
+                F.count("*").alias("n_rows"),
+                F.count_distinct("coordinates").alias("n_series"),
+                F.sum(cases).alias("cases"),
+            )
+            for name, cases in _CASES_COLUMN.items()
+        )
+        seen.append(materialize(summaries))
+
+    def reject(tables: dict[str, DataFrame]) -> None:
+        read_published("during")
+        raise EditionRejectedError(f"{', '.join(tables)} were held back for the rehearsal")
+
+    day_before = as_of - timedelta(days=1)
+    earlier = reports.where(event_date("loaded_at") <= day_before)
+    publish_edition(earlier, out, day_before, database=database)
+    with suppress(EditionRejectedError):
+        publish_edition(reports, out, as_of, database=database, audit=reject)
+    read_published("failed")
+    publish_edition(reports, out, as_of, database=database)
+    read_published("retried")
+    return union_reports(seen)
+
+
 def publish_partitioned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history partitioned by day, and list what each partition holds."""
     out, database = new_warehouse(spark)

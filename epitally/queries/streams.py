@@ -45,6 +45,11 @@ def stream_serving_totals(spark: SparkSession, data_dir: str, as_of: date = RUN_
     return _replay_lake(spark, data_dir, partial(increments.track_serving_totals, as_of=as_of))
 
 
+def stream_moving_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent totals with which each month closed, as the look-back moves with the loads."""
+    return _replay_lake(spark, data_dir, increments.track_moving_totals)
+
+
 def stream_place_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final increments per place, emitted as the snapshots load."""
     return _replay_lake(spark, data_dir, increments.emit_place_increments)
