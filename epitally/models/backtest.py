@@ -18,7 +18,7 @@ from epitally.operators.joins import join_null_safe
 from epitally.operators.revisions import apply_revisions, winning_revisions
 from epitally.workspace import materialize
 
-# Takes open cells and settled ones, and adds ``estimate``, ``lower`` and ``upper`` to the open ones.
+# Takes open and settled cells, and adds ``estimate``, ``lower`` and ``upper`` to the open ones.
 Method = Callable[[DataFrame, DataFrame], DataFrame]
 
 # A country takes part while the lake knows a report of it from so many days before.
@@ -59,7 +59,7 @@ def backtest_nowcast(
 
 
 def backtest_scores(backtest: DataFrame, coverage: float = 0.9) -> DataFrame:
-    """The errors of the ``nowcast`` and of the ``known`` cases, per ``age_days`` and (null) overall.
+    """The errors of the ``nowcast`` and the ``known`` cases, per ``age_days`` and (null) overall.
 
     On the scale ln(1 + cases): the root mean squared error, and the interval score of Gneiting and
     Raftery (2007), which is the range's width plus a penalty for a miss. ``coverage`` is the share
@@ -92,14 +92,17 @@ def backtest_scores(backtest: DataFrame, coverage: float = 0.9) -> DataFrame:
     )
 
 
-def _active_countries(reports: DataFrame, revisions: DataFrame, first: date, last: date) -> DataFrame:
+def _active_countries(
+    reports: DataFrame, revisions: DataFrame, first: date, last: date
+) -> DataFrame:
     """Each ``as_of`` with the countries of which it knew a recent row, with or without a count."""
     matters = F.col("report_date").between(first - timedelta(days=ACTIVE_DAYS), last)
     reports, revisions = (
         rows.where(matters).withColumn("confirmed", F.lit(0)) for rows in (reports, revisions)
     )
     since = F.greatest(F.date_add("report_date", 1), "known_from", F.lit(first))
-    until = F.least(F.date_add("report_date", ACTIVE_DAYS), F.date_sub("known_until", 1), F.lit(last))
+    recent_until = F.date_add("report_date", ACTIVE_DAYS)
+    until = F.least(recent_until, F.date_sub("known_until", 1), F.lit(last))
     return (
         count_versions(reports, revisions, last)
         .where(since <= until)

@@ -8,7 +8,7 @@ taken from the errors that this estimate made on the old dates.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.numbers import positive_part
@@ -60,7 +60,7 @@ def settled_cells(triangle: DataFrame, as_of: date, days: int) -> DataFrame:
 def estimate_cells(cells: DataFrame, settled: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Add ``estimate``, ``lower`` and ``upper`` to cells, as learned from ``settled`` ones.
 
-    Where none of those has a cell's age, it is not ``is_learned`` and all three are its cases so far.
+    If none of those has a cell's age, ``is_learned`` is false and all three are its cases so far.
     """
     cells, settled = _classified(cells), _classified(settled)
     # Only cells that await much say what the awaited bring; on the others, revisions drown it out.

@@ -25,7 +25,10 @@ def merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_lake_version(
-    spark: SparkSession, data_dir: str, start: date = date(2021, 5, 1), end: date = date(2021, 5, 31)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2021, 5, 1),
+    end: date = date(2021, 5, 31),
 ) -> DataFrame:
     """Store the lake, merge, load a day and undo the merge for some dates; sum up each version."""
     lake, yesterday = VersionedLake(spark, new_work_folder(spark, "lake")), [RUN_DATE - DAILY_LAG]

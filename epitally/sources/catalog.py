@@ -70,7 +70,7 @@ def publish_partitioned_table(
 
 
 def point_view(spark: SparkSession, name: str, table: str) -> None:
-    """Make the lasting view ``name`` show a table. Replacing it would drop it first; this does not."""
+    """Make the lasting view ``name`` show a table, without ever dropping the view."""
     quoted = ".".join("`" + part.replace("`", "``") + "`" for part in table.split("."))
     verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
     spark.sql(f"{verb} VIEW IDENTIFIER(:name) AS SELECT * FROM {quoted}", args={"name": name})

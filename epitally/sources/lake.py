@@ -110,7 +110,7 @@ class Lake:
         self._write(rows, "static")
 
     def succeed(self, source: "Lake", rows: DataFrame, retained_from: date = date.min) -> None:
-        """Like ``overwrite``, and remember which days of ``source`` have expired or lack a report."""
+        """Like ``overwrite``, and note which days of ``source`` have expired or lack a report."""
         self.overwrite(rows)
         self._await_reports(source.days_awaiting_report(self.filed_days()))
         if (first_day := max(retained_from, source.retained_from())) > date.min:

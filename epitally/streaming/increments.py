@@ -47,9 +47,9 @@ def track_moving_totals(
 ) -> DataFrame | None:
     """Keep the recent totals as of the latest load, and return those that closed each month.
 
-    The month under way is included as it stands. Rows should arrive in ``loaded_at`` order; one that
-    does not still counts from then on, but alters no closed month. A month that ends between two
-    batches is closed by copying the totals. Only a batch with a month's end inside it reads the
+    The month under way is included as it stands. Rows should arrive in ``loaded_at`` order; one
+    that does not still counts from then on, but alters no closed month. A month that ends between
+    two batches is closed by copying the totals. Only a batch with a month's end inside it reads the
     whole history, once for all such months.
     """
     totals = _RecentTotals(reports.sparkSession, store, days)

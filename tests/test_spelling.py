@@ -44,7 +44,8 @@ def test_labels_of_every_length_agree_with_trying_them_all(ask, no_broadcasts):
     def misspelt(text):
         for _ in range(chance.randint(1, 3)):
             at = chance.choice([0, len(text), chance.randint(0, len(text))])
-            text = text[:at] + chance.choice(["", "", *ALPHABET]) + text[at + chance.randint(0, 1) :]
+            inserted = chance.choice(["", "", *ALPHABET])
+            text = text[:at] + inserted + text[at + chance.randint(0, 1) :]
         return text
 
     lengths = [1, 2, 2, 3, 4, 4, 9, *range(29, 38), 120]

@@ -104,9 +104,8 @@ def test_readers_get_whole_tables_wherever_a_refresh_stops(spark, tmp_path, monk
 
 def test_the_everyday_chain_resumes_and_catches_up(spark, tmp_path, monkeypatch):
     counts = [(1, 99), (2, 20), (3, 30), (3, 77), (5, 25)]
-    tables = delivered(
-        *((f"03-0{n}-2021.csv", HEADER, line(count, time=f"2021-03-0{n + 1}")) for n, count in counts)
-    )
+    lines = [(n, line(count, time=f"2021-03-0{n + 1}")) for n, count in counts]
+    tables = delivered(*((f"03-0{n}-2021.csv", HEADER, text) for n, text in lines))
     for file, day in zip(tables["report_files"], (2, 3, 4, 5, 6)):
         file["landed_at"] = datetime(2021, 3, day, 23, 59)
     raw = new_raw_zone(*deliveries(spark, str(write_feed(tmp_path, **tables))))
