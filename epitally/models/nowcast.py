@@ -3,7 +3,7 @@
 Old dates in the development triangle show how figures of a given age went on to change, and the
 young dates are completed in the same way. What is still to come depends on who is missing, so the
 estimate adds a learned share of the usual cases of the places that are still awaited. The range is
-taken from the errors that this estimate made on the old dates.
+taken from the errors that the median share made on the old dates.
 """
 
 from datetime import date
@@ -65,10 +65,15 @@ def estimate_cells(cells: DataFrame, settled: DataFrame, coverage: float = COVER
     cells, settled = _classified(cells), _classified(settled)
     # Only cells that await much say what the awaited bring; on the others, revisions drown it out.
     growth = (F.col("latest") - F.col("reported")) / F.col("awaited")
+    # Where most of the awaited never come, the median share is 0 although some do. The estimate
+    # therefore takes the least-squares share of the gap, on the log scale.
+    known = F.log1p("reported")
+    gap = F.log1p(F.col("reported") + F.col("awaited")) - known
+    log_share = F.try_divide(F.sum(gap * (F.log1p("latest") - known)), F.sum(gap * gap))
     shares = (
         settled.where("awaits_much")
         .groupBy("age_days")
-        .agg(F.percentile_approx(growth, 0.5).alias("share"))
+        .agg(F.percentile_approx(growth, 0.5).alias("share"), log_share.alias("log_share"))
     )
     cells, settled = (rows.join(shares, "age_days", "left") for rows in (cells, settled))
     completed = F.col("reported") + F.zeroifnull("share") * F.col("awaited")
@@ -82,6 +87,8 @@ def estimate_cells(cells: DataFrame, settled: DataFrame, coverage: float = COVER
     of_age = settled.groupBy("age_days").agg(quantiles.alias("of_age"))
     errors = F.coalesce("of_alike", "of_age", F.lit([0.0] * 3))
     low, middle, high = (completed + errors[n] * F.col("scale") for n in range(3))
+    fitted = F.when(F.col("awaits_much"), F.expm1(known + F.col("log_share") * gap))
+    middle = F.least(F.greatest(F.coalesce(fitted, middle), low), high)
     return (
         cells.join(of_alike, _ALIKE, "left")
         .join(of_age, "age_days", "left")
