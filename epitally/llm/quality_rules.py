@@ -34,15 +34,13 @@ class QualityRules:
 
     A document fails the base rules with under ``min_words`` words, or with over
     ``max_repeat_percent`` of them in repeated three-word windows. A line is boilerplate on a host
-    if it is in more than ``max_line_documents`` of the host's documents and also in more than
-    ``max_line_share`` of them. A document is depleted if removing such lines leaves it under
-    ``min_left_percent`` of its words.
+    if it is in more than ``max_line_documents`` of the host's documents, however many the host has.
+    A document is depleted if removing such lines leaves it under ``min_left_percent`` of its words.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 4
-    max_line_share: float = 0.01
     min_left_percent: int = 40
 
 
@@ -75,15 +73,10 @@ def judge_documents(
         profiles = store(profiles.select("doc_id", *document, "profile.*"))
         distinct = store(profiles.select(*document, "lines").dropDuplicates(document))
         lines = distinct.select(*document, F.inline("lines"))
-        host_sizes = store(distinct.groupBy("host").agg(F.count("*").alias("size")))
-        frequent = (
+        boilerplate = store(
             lines.groupBy("host", "line")
             .agg(F.count_distinct("text_hash").alias("n_documents"))
             .where(F.col("n_documents") > rules.max_line_documents)
-        )
-        boilerplate = store(
-            join_lookup(store(frequent), host_sizes, ["host"])
-            .where(F.col("n_documents") > rules.max_line_share * F.col("size"))
             .select("host", "line")
         )
         losses = store(

@@ -51,13 +51,26 @@ def test_frequent_lines_go_host_by_host(spark, no_broadcasts, tiny_segments):
     }
 
 
-def test_a_line_must_also_be_in_a_large_share_of_its_host(spark):
+def test_a_line_must_be_in_more_documents_than_the_limit(spark):
     rows = [(n, prose(n, 60) + "\nhalf" * (n < 5) + "\nmost" * (n < 6)) for n in range(10)]
-    verdicts = judge_documents(documents(spark, rows), rules=QualityRules(max_line_share=0.5))
+    verdicts = judge_documents(documents(spark, rows), rules=QualityRules(max_line_documents=5))
     removed = [lines for _, lines in rows_of(verdicts.select("doc_id", "removed_lines"))]
     assert removed == [[2]] * 5 + [[1]] + [[]] * 4
 
 
+def test_a_footer_still_goes_when_its_host_grows(spark):
+    footer = prose("footer", 70)
+    rows = [(n, f"{prose(n, 60 if n < 2 else 10)}\n{footer}") for n in range(5)]
+    expected = [(n, [1], n >= 2, n < 2) for n in range(5)]
+    for n_clean in (0, 2_000):
+        clean = range(5, 5 + n_clean)
+        docs = documents(spark, rows + [(n, prose(n, 60)) for n in clean])
+        verdicts = judge_documents(docs).select("doc_id", "removed_lines", "depleted", "kept")
+        assert rows_of(verdicts) == expected + [(n, [], False, True) for n in clean]
+    left = rows_of(apply_quality_rules(docs).select("doc_id", "text"))
+    assert left == [(n, prose(n, 60)) for n in (0, 1, *clean)]
+
+
 def test_odd_rows(spark):
     text = prose(1, 60)
     rows = [(None, text, None, None), (2, None), (3, ""), *[(4, text)] * 9]
