@@ -7,6 +7,7 @@ one nonnegative sampling rate per document, by least squares on the expected tok
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +17,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import each_bytes
-from epitally.llm.frames import bounded_sample, scratch_tables, unused_name, with_match
+from epitally.llm.frames import Store, bounded_sample, scratch_tables, unused_name, with_match
 from epitally.llm.naive_bayes import NaiveBayes, NgramHashing, train_naive_bayes
 from epitally.llm.words import count_words
+from epitally.operators.lookups import join_lookup
 from epitally.workspace import materialize
 
 _PASSAGES = NgramHashing(orders=(3,), passage_chars=1024)
 _TICKETS = 1 << 52
 
 
+class SourceTable(Mapping[str | None, float]):
+    """A number per source, held in ``rows``: a DataFrame with one ``source`` and ``value`` each.
+
+    The fit reads only ``rows``, so there may be any number of sources. Reading the table as a
+    mapping collects them all.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows.toDF("source", "value")
+
+    def __getitem__(self, source: str | None) -> float:
+        return self._collected[source]
+
+    def __iter__(self) -> Iterator[str | None]:
+        return iter(self._collected)
+
+    def __len__(self) -> int:
+        return len(self._collected)
+
+    @cached_property
+    def _collected(self) -> dict[str | None, float]:
+        return dict(self.rows.collect())
+
+
 class Weights(NamedTuple):
     """Relative token weights. Either kind may be left empty.
 
@@ -83,26 +109,18 @@ def domain_memberships(docs: DataFrame, model: NaiveBayes) -> DataFrame:
     return materialize(classified.select("doc_id", "source", "text_hash", "found.*"))
 
 
-def tempered_weights(
-    memberships: DataFrame, model: NaiveBayes, exponent: float, listed_sources: int = 50_000
-) -> Weights:
+def tempered_weights(memberships: DataFrame, model: NaiveBayes, exponent: float) -> Weights:
     """Each domain's and source's tokens to a power: 1 keeps the present mix, 0 levels it.
 
-    The targets travel with every task, so only the largest ``listed_sources`` get one each, ties
-    going by name. All others share one target, which is the sum of their own weights.
+    Every source that has tokens gets a weight of its own, in a ``SourceTable``.
     """
     sizes = memberships.groupBy("source").agg(F.sum("n_tokens").alias("size")).where("size > 0")
-    largest = sizes.orderBy(F.desc("size"), "source").take(listed_sources)
-    sources, other_sources = {source: size**exponent for source, size in largest}, 0.0
-    if len(sources) == listed_sources:
-        total = sizes.select(F.sum(F.pow("size", F.lit(exponent)))).first()[0] or 0.0
-        other_sources = max(total - sum(sources.values()), 0.0)
+    sources = materialize(sizes.select("source", F.pow("size", F.lit(exponent))))
     shares = memberships.select("n_tokens", F.posexplode("posteriors").alias("domain", "share"))
     domains = shares.groupBy("domain").agg(F.sum(F.col("n_tokens") * F.col("share"))).collect()
     return Weights(
         {model.labels[domain]: tokens**exponent for domain, tokens in domains if tokens},
-        sources,
-        other_sources,
+        SourceTable(sources),
     )
 
 
@@ -123,52 +141,73 @@ def fit_mixture(
     is a source like any other. Rows without tokens get the rate 0. Targets that the corpus cannot
     meet are approached in the least-squares sense, and ``expected`` tells how closely.
 
-    A step is one pass over the memberships that returns one sum per target. The descent ends when
-    a step moves no total by more than ``tolerance`` of the tokens on offer for it.
+    A step is one pass over the memberships that yields one sum per target. The targets, sums and
+    steps of the listed sources stay in a table; only those of the domains and of ``other_sources``
+    are collected. The descent ends when a step moves no total by more than ``tolerance`` of the
+    tokens on offer for it.
     """
     if unknown := set(weights.domains) - set(model.labels):
         raise ValueError(f"The model knows no domain {sorted(unknown)}")
-    source_weights = [*weights.sources.values(), weights.other_sources]
-    if min([token_share, max_rate, *weights.domains.values(), *source_weights]) < 0:
+    listed = _source_rows(memberships, weights.sources)
+    least, listed_weight = listed.agg(F.min("value"), F.sum("value")).fillna(0).first()
+    if min(token_share, max_rate, *weights.domains.values(), least, weights.other_sources) < 0:
         raise ValueError("Weights, shares and rates cannot be negative")
 
-    n_domains, sources = len(model.labels), tuple(weights.sources)
-    on_offer = _expected_tokens(memberships, _Descent(n_domains, sources, 1.0, 1.0))
-    kinds = (
-        np.array([weights.domains.get(name, 0.0) for name in model.labels]),
-        np.array(source_weights, float),
-    )
-    shares = np.concatenate([kind / (kind.sum() or 1) for kind in kinds])
-    targets = token_share * on_offer[n_domains:].sum() * shares
-    weighed = np.concatenate([np.full(len(kind), kind.any()) for kind in kinds])
+    n_domains = len(model.labels)
+    domain_weights = np.array([weights.domains.get(name, 0.0) for name in model.labels])
+    kinds = np.array([domain_weights.sum(), listed_weight + weights.other_sources], float)
+    wanted = token_share * (memberships.agg(F.sum("n_tokens")).first()[0] or 0)
+    domain_unit, source_unit = (wanted / (kind or 1) for kind in kinds.tolist())
+    targets = np.append(domain_unit * domain_weights, source_unit * weights.other_sources)
     # With each squared error divided by the tokens on offer, the curvature is at most the number
     # of kinds that have targets, so this step always descends.
-    step_size = 2 / (1 + sum(kind.any() for kind in kinds))
-    scale = weighed / np.maximum(on_offer, 1)
-
-    descent = _Descent(n_domains, sources, min(token_share, max_rate), max_rate)
-    expected = descent.first_rate * on_offer
-    for _ in range(max_steps):
-        # Rounding hides the order in which the tasks' sums were added.
-        step = np.round(step_size * scale * (expected - targets), 9)
-        descent = replace(descent, steps=(*descent.steps, step))
-        before, expected = expected, _expected_tokens(memberships, descent)
-        if np.abs(scale * (expected - before)).max() <= tolerance:
-            break
+    step_size = 2 / (1 + int(np.count_nonzero(kinds)))
+
+    with scratch_tables(memberships.sparkSession, "mixture") as store:
+        sources = listed.select(
+            "source",
+            (source_unit * F.col("value")).alias("target"),
+            F.array().cast("array<double>").alias("steps"),
+        )
+        on_offer, sources = _expected_tokens(memberships, sources, _Descent(n_domains, 1, 1), store)
+        scale = np.repeat(kinds > 0, [n_domains, 1]) / np.maximum(on_offer, 1)
+
+        descent = _Descent(n_domains, min(token_share, max_rate), max_rate)
+        expected, tokens = descent.first_rate * on_offer, F.col("tokens")
+        sources = sources.withColumn("scale", float(kinds[1] > 0) / F.greatest(tokens, F.lit(1)))
+        sources = sources.withColumn("tokens", descent.first_rate * tokens)
+        source_moved = F.abs(F.col("scale") * (tokens - F.col("before"))) > tolerance
+        for _ in range(max_steps):
+            # Rounding hides the order in which the tasks' sums were added.
+            step = np.round(step_size * scale * (expected - targets), 9)
+            source_step = F.bround(step_size * F.col("scale") * (tokens - F.col("target")), 9)
+            descent = replace(descent, steps=(*descent.steps, step))
+            sources = sources.withColumn("steps", F.array_append("steps", source_step))
+            before, sources = expected, sources.withColumn("before", tokens).drop("tokens")
+            expected, sources = _expected_tokens(memberships, sources, descent, store)
+            settled = np.abs(scale * (expected - before)).max() <= tolerance
+            if settled and sources.where(source_moved).isEmpty():
+                break
+        sources = materialize(sources.select("source", "target", "tokens", "steps"))
 
     @F.arrow_udf("double")
-    def rate(posteriors: pa.Array, source: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(*descent.design(posteriors, source)))
+    def rate(posteriors: pa.Array, source_steps: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(*descent.design(posteriors, source_steps)))
 
     luck = F.pmod(F.xxhash64("doc_id", "text_hash", F.lit(seed)), F.lit(_TICKETS)) / _TICKETS
-    rates = memberships.withColumn("rate", rate("posteriors", "source") * F.sign("n_tokens"))
+    steps = unused_name(memberships, "steps")
+    source_steps = sources.select("source", F.col("steps").alias(steps))
+    rates = join_lookup(memberships, source_steps, ["source"], "left")
+    rates = rates.withColumn("rate", rate("posteriors", steps) * F.sign("n_tokens")).drop(steps)
     rates = rates.withColumn("n_copies", F.floor(F.col("rate") + luck).cast("int"))
 
-    def by_name(tokens: np.ndarray) -> Weights:
-        domains, rest = tokens[:n_domains].tolist(), tokens[n_domains:].tolist()
-        return Weights(dict(zip(model.labels, domains)), dict(zip(sources, rest)), rest[-1])
+    def by_name(totals: np.ndarray, column: str) -> Weights:
+        *domains, others = totals.tolist()
+        per_source = SourceTable(sources.select("source", column))
+        return Weights(dict(zip(model.labels, domains)), per_source, others)
 
-    return Mixture(rates, by_name(targets), by_name(expected), len(descent.steps))
+    n_steps = len(descent.steps)
+    return Mixture(rates, by_name(targets, "target"), by_name(expected, "tokens"), n_steps)
 
 
 def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -185,47 +224,75 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 class _Descent:
     """The steps so far, from which a task recomputes its documents' rates instead of storing them.
 
-    A step has one entry per domain, one per listed source and one for all other sources.
+    A step has one entry per domain and one for the sources that the caller has not listed. The
+    steps of a listed source come with its documents.
     """
 
     n_domains: int
-    sources: tuple[str | None, ...]
     first_rate: float
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
 
-    @property
-    def n_targets(self) -> int:
-        return self.n_domains + len(self.sources) + 1
-
-    def design(self, posteriors: pa.Array, source: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The posteriors as a matrix, and the target that each document's source counts for."""
-        listed = pc.index_in(source, pa.array(self.sources, source.type))
-        shares = posteriors.flatten().to_numpy().reshape(len(source), self.n_domains)
-        return shares, self.n_domains + listed.fill_null(len(self.sources)).to_numpy()
+    def design(self, posteriors: pa.Array, source_steps: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As matrices, each document's share in each entry of a step, and its source's steps."""
+        listed = source_steps.is_valid().to_numpy(zero_copy_only=False)
+        shares = posteriors.flatten().to_numpy().reshape(len(listed), self.n_domains)
+        steps = np.zeros((len(listed), len(self.steps)))
+        steps[listed] = source_steps.flatten().to_numpy().reshape(listed.sum(), len(self.steps))
+        return np.column_stack([shares, ~listed]), steps
 
-    def rates(self, shares: np.ndarray, source_targets: np.ndarray) -> np.ndarray:
+    def rates(self, shares: np.ndarray, source_steps: np.ndarray) -> np.ndarray:
         rates = np.full(len(shares), self.first_rate, float)
-        for step in self.steps:
-            gradient = shares @ step[: self.n_domains] + step[source_targets]
+        for step, source_step in zip(self.steps, source_steps.T):
+            gradient = shares @ step + source_step
             rates = np.clip(rates - gradient, 0, self.max_rate)
         return rates
 
 
-def _expected_tokens(memberships: DataFrame, descent: _Descent) -> np.ndarray:
+def _source_type(memberships: DataFrame) -> str:
+    return memberships.schema["source"].dataType.simpleString()
+
+
+def _source_rows(memberships: DataFrame, sources: Mapping[str | None, float]) -> DataFrame:
+    if isinstance(sources, SourceTable):
+        return sources.rows
+    rows = [(source, float(value)) for source, value in sources.items()]
+    schema = f"source {_source_type(memberships)}, value double"
+    return memberships.sparkSession.createDataFrame(rows, schema)
+
+
+def _expected_tokens(
+    memberships: DataFrame, sources: DataFrame, descent: _Descent, store: Store
+) -> tuple[np.ndarray, DataFrame]:
+    """What the rates yield for each entry of a step, and ``sources`` with their ``tokens``."""
+
     def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(descent.n_targets)
+        names = ["entry", "source", "tokens"]
         for batch in batches:
-            shares, source_targets = descent.design(batch["posteriors"], batch["source"])
-            tokens = batch["n_tokens"].to_numpy() * descent.rates(shares, source_targets)
-            totals[: descent.n_domains] += tokens @ shares
-            np.add.at(totals, source_targets, tokens)
-        targets = np.flatnonzero(totals)
-        yield pa.record_batch({"target": targets, "tokens": totals[targets]})
+            shares, source_steps = descent.design(batch["posteriors"], batch["steps"])
+            tokens = batch["n_tokens"].to_numpy() * descent.rates(shares, source_steps)
+            entries = np.arange(descent.n_domains + 1)
+            no_source = pa.nulls(len(entries), batch["source"].type)
+            yield pa.record_batch([entries, no_source, tokens @ shares], names)
+
+            listed = shares[:, -1] == 0
+            if listed.any():
+                found = pc.dictionary_encode(batch["source"].filter(listed), null_encoding="encode")
+                sums = np.bincount(found.indices.to_numpy(), tokens[listed])
+                no_entry = pa.nulls(len(sums), pa.int64())
+                yield pa.record_batch([no_entry, found.dictionary, sums], names)
 
     needed = memberships.select("source", "n_tokens", "posteriors")
-    partial = needed.mapInArrow(partial_totals, "target long, tokens double")
-    totals = np.zeros(descent.n_targets)
-    for target, tokens in partial.groupBy("target").sum("tokens").collect():
-        totals[target] = tokens
-    return totals
+    needed = join_lookup(needed, sources.select("source", "steps"), ["source"], "left")
+    schema = f"entry long, source {_source_type(memberships)}, tokens double"
+    carried = [F.first(name, True).alias(name) for name in sources.drop("source").columns]
+    summed = store(
+        needed.mapInArrow(partial_totals, schema)
+        .unionByName(sources, allowMissingColumns=True)
+        .groupBy("entry", "source")
+        .agg(F.coalesce(F.sum("tokens"), F.lit(0.0)).alias("tokens"), *carried)
+    )
+    totals = np.zeros(descent.n_domains + 1)
+    for entry, tokens in summed.where(F.isnotnull("entry")).select("entry", "tokens").collect():
+        totals[entry] = tokens
+    return totals, summed.where(F.isnull("entry")).drop("entry")

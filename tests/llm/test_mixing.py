@@ -1,10 +1,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from epitally.llm import mixing
 from epitally.llm.mixing import Weights
 from epitally.llm.queries import MIX_EXPONENT, MIX_TOKEN_SHARE, fit_corpus_mixture, mixture_rates
+from tests.compare import rows_of
 from tests.llm.corpora import documents, prose, sample_rows, with_extras
 
 
@@ -82,13 +84,50 @@ def test_sources_beyond_the_listed_ones_keep_their_weight(spark, corpus, n_liste
     sizes = {"big": 900, **dict.fromkeys("abcd", 100)}
     rows = [(n, source, n, size, [1.0, 0.0]) for n, (source, size) in enumerate(sizes.items())]
     memberships = spark.createDataFrame(rows, corpus[2].schema).coalesce(1)
-    weights = mixing.tempered_weights(memberships, corpus[1], 0.5, listed_sources=n_listed)
+    tempered = mixing.tempered_weights(memberships, corpus[1], 0.5)
+    roots = [(source, tempered.sources[source]) for source in sizes]
+    rest = sum(root for _, root in roots[n_listed:])
+    weights = Weights(tempered.domains, dict(roots[:n_listed]), rest)
     # The square roots of the sizes split 325 tokens as 30 to 10 to 10 to 10 to 10.
     expected = mixing.fit_mixture(memberships, corpus[1], weights, token_share=0.25).expected
     assert expected.sources == pytest.approx(listed, abs=1)
     assert expected.other_sources == pytest.approx(others, abs=1)
 
 
+def test_each_of_very_many_sources_is_fitted_to_its_own_target(spark, corpus):
+    memberships = spark.range(60_000, numPartitions=3).selectExpr(
+        "id AS doc_id",
+        "concat('host', id) AS source",
+        "id AS text_hash",
+        "CASE WHEN id < 5000 THEN 100L WHEN id < 10000 THEN 900L ELSE 1600L END AS n_tokens",
+        "array(1D, 0D) AS posteriors",
+    )
+    weights = mixing.tempered_weights(memberships, corpus[1], 0.5)
+    mixture = mixing.fit_mixture(memberships, corpus[1], weights, token_share=0.2)
+    found = mixture.rates.groupBy("n_tokens").agg(F.count("*"), F.min("rate"), F.max("rate"))
+    # A fifth of 85 million tokens is split by square roots that add up to 2.2 million.
+    counts = {100: 5000, 900: 5000, 1600: 50_000}
+    for row, (size, n) in zip(rows_of(found), counts.items(), strict=True):
+        rate = 17 / 2.2 / size**0.5
+        assert row == pytest.approx((size, n, rate, rate), abs=1e-3)
+    assert mixture.targets.sources.rows.count() == 60_000
+    assert mixture.expected.other_sources == 0
+
+
+def test_sources_are_fitted_where_their_steps_cannot_be_broadcast(
+    spark, corpus, no_broadcasts, tiny_segments
+):
+    sizes = [("hot", 30)] * 30 + [(None, 100)] * 4 + [("small", 100), ("wordless", 0)]
+    rows = [(n, source, n, size, [1.0, 0.0]) for n, (source, size) in enumerate(sizes)]
+    memberships = spark.createDataFrame(rows, corpus[2].schema).coalesce(2).localCheckpoint()
+    weights = mixing.tempered_weights(memberships, corpus[1], 0.5)._replace(domains={})
+    mixture = mixing.fit_mixture(memberships, corpus[1], weights, token_share=0.3)
+    # The square roots of the sizes split 420 tokens as 30 to 20 to 10.
+    assert mixture.expected.sources == pytest.approx({"hot": 210, None: 140, "small": 70})
+    rates = [rate for _, rate in rows_of(mixture.rates.select("doc_id", "rate"))]
+    assert rates == pytest.approx([210 / 900] * 30 + [0.35] * 4 + [0.7, 0])
+
+
 def test_odd_rows(spark):
     text = prose(1, 50)
     rows = [(1, None), (2, ""), (None, text, None, None), (4, text), (4, text), (5, text)]
