@@ -5,6 +5,7 @@ two, three ... days later. New cases are the increases of places over their prev
 however old that is.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,12 @@ EMPTY_CELL = {"n_places": 0, "reported": 0, "awaited": 0.0, "scale": 1.0}
 _LATEST = 0
 _VERSION = ("known_from", "known_until", "confirmed")
 
+# About how many lake rows and revisions one task follows through their versions.
+ROWS_PER_TASK_SETTING = "spark.epitally.versionRowsPerTask"
+DEFAULT_ROWS_PER_TASK = 200_000
+# Spark shuffles anew for a window over floating-point keys, so places are dealt by their hash.
+_HASHED_PLACE = ("place_hash", *PLACE)
+
 
 def age_on(day: date) -> Column:
     """How many days old a report date is on ``day``."""
@@ -46,7 +53,8 @@ def development_triangle(
 def count_versions(reports: DataFrame, revisions: DataFrame, as_of: date) -> DataFrame:
     """Every cumulative count that a place has had for a date: ``known_from``, ``known_until``.
 
-    The largest loaded count stands until a revision replaces or withdraws it.
+    The largest loaded count stands until a revision replaces or withdraws it. Both inputs are
+    counted right away, to deal the places to tasks of a bounded size.
     """
     count = F.when(F.col("confirmed") >= 0, F.col("confirmed"))
     loaded = reports.where(count.isNotNull()).select(
@@ -60,13 +68,15 @@ def count_versions(reports: DataFrame, revisions: DataFrame, as_of: date) -> Dat
         "revision_id",
         F.when(~F.col("withdrawn"), count).alias("confirmed"),
     )
-    in_order = Window.partitionBy(*PLACE).orderBy("report_date", "known_from")
+    in_order = Window.partitionBy(*_HASHED_PLACE).orderBy("report_date", "known_from")
     is_replaced = F.lead("report_date").over(in_order) == F.col("report_date")
     return (
         loaded.unionByName(revised, allowMissingColumns=True)
         .where(F.col("known_from") <= as_of)
         .groupBy(*PLACE, "report_date", "known_from")
         .agg(F.max(F.struct("report_date", "issued_at", "revision_id", "confirmed")).alias("claim"))
+        .withColumn("place_hash", F.xxhash64(*PLACE))
+        .repartition(_n_tasks(reports, revisions), "place_hash")
         .withColumns(
             {
                 "known_until": F.when(is_replaced, F.lead("known_from").over(in_order)),
@@ -78,6 +88,18 @@ def count_versions(reports: DataFrame, revisions: DataFrame, as_of: date) -> Dat
     )
 
 
+def _n_tasks(reports: DataFrame, revisions: DataFrame) -> int:
+    """Enough tasks to keep their rows bounded, and at least one per core.
+
+    Adaptive execution would size them by compressed bytes, which say little here: a task holds its
+    rows once for each order in which the windows need them.
+    """
+    spark = reports.sparkSession
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    n_rows = reports.select().union(revisions.select()).count()
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+
+
 def _stands_on(version: Column, day: Column) -> Column:
     until = version["known_until"]
     return (version["known_from"] <= day) & (until.isNull() | (day < until))
@@ -103,11 +125,11 @@ def _with_past(versions: DataFrame, as_of: date) -> DataFrame:
     previous report gets past it, so ``earlier`` starts at the last firm version.
     """
     day = F.unix_date("report_date")
-    by_day = Window.partitionBy(*PLACE).orderBy(day)
+    by_day = Window.partitionBy(*_HASHED_PLACE).orderBy(day)
     later_days = by_day.orderBy(-day).rangeBetween(Window.unboundedPreceding, -1)
     first_needed = F.greatest(F.min("known_from").over(later_days), F.date_add("report_date", 2))
     is_firm = F.isnull("known_until") & (F.col("known_from") <= first_needed)
-    since_firm = Window.partitionBy(*PLACE, "n_firm").orderBy(day)
+    since_firm = Window.partitionBy(*_HASHED_PLACE, "n_firm").orderBy(day)
     recent = F.sort_array(F.collect_list(F.struct("report_date", *_VERSION)).over(since_firm))
     earlier = F.last("recent").over(by_day.rangeBetween(Window.unboundedPreceding, -1))
     # The usual cases are frozen on the first day on which the date a week later asks for them.
