@@ -124,7 +124,8 @@ def _with_past(versions: DataFrame, as_of: date) -> DataFrame:
     A version is firm if it stood on every day on which a later date is looked at. No search for a
     previous report gets past it, so ``earlier`` starts at the last firm version.
     """
-    day = F.unix_date("report_date")
+    # Windows share a sort only if they are ordered by the same column, not by equal expressions.
+    day = F.col("day")
     by_day = Window.partitionBy(*_HASHED_PLACE).orderBy(day)
     later_days = by_day.orderBy(-day).rangeBetween(Window.unboundedPreceding, -1)
     first_needed = F.greatest(F.min("known_from").over(later_days), F.date_add("report_date", 2))
@@ -136,7 +137,8 @@ def _with_past(versions: DataFrame, as_of: date) -> DataFrame:
     frozen_on = F.least(F.date_add("report_date", WEEK + 1), F.lit(as_of))
     usual = F.percentile("cases", 0.5).over(by_day.rangeBetween(-WEEK, 0))
     return (
-        versions.withColumn("is_firm", is_firm)
+        versions.withColumn("day", F.unix_date("report_date"))
+        .withColumn("is_firm", is_firm)
         .withColumn("n_firm", F.count_if("is_firm").over(by_day))
         .withColumn("recent", recent)
         .withColumn("earlier", earlier)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from epitally.models.triangle import ROWS_PER_TASK_SETTING, count_versions, development_triangle
 from epitally.schema import REVISION_SCHEMA
 from epitally.session import session_settings
-from tests.compare import rows_of
+from tests.compare import physical_plan, rows_of
 from tests.feeds import curve, frame, report
 
 AS_OF = date(2021, 4, 1)
@@ -28,3 +28,9 @@ def test_both_signs_of_zero_are_one_place(spark):
     triangle = development_triangle(lake, frame(spark, [], REVISION_SCHEMA), AS_OF, max_age=1)
     found = triangle.where("reported > 0").select("report_date", "reported")
     assert rows_of(found) == [(date(2021, 3, 2), 4)]
+
+
+def test_the_windows_by_day_share_their_sort(spark):
+    lake, revisions = frame(spark, curve([1, 2])), frame(spark, [], REVISION_SCHEMA)
+    steps = physical_plan(development_triangle(lake, revisions, AS_OF, max_age=2)).splitlines()
+    assert sum("- Sort [" in step and "long_" in step for step in steps) <= 2 + 5
