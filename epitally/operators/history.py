@@ -64,15 +64,16 @@ def cumulative_to_increment(
     order: Sequence[str] = SERIES_ORDER,
     measure: str = "confirmed",
     default: int | None = 0,
+    presort: bool = False,
 ) -> DataFrame:
     """Add ``diff``: the measure minus that of the previous row of the series, whatever the gap.
 
     The first row of a series subtracts ``default``; None makes its increment unknown. A null count
-    makes its own increment and the next one null.
+    makes its own increment and the next one null. ``presort`` is that of ``look_back``.
     """
     total_order = list(dict.fromkeys([*order, measure]))
     return (
-        look_back(df, keys, total_order, _previous=Previous(measure, default))
+        look_back(df, keys, total_order, presort, _previous=Previous(measure, default))
         .withColumn("diff", increment(measure, "_previous"))
         .drop("_previous")
     )
@@ -92,9 +93,10 @@ def increment_over(carried: Column | str) -> Column:
     return F.when(diff.between(-(2**31), 2**31 - 1), diff).cast("int")
 
 
-def full_history(reports: DataFrame) -> DataFrame:
+def full_history(reports: DataFrame, presort: bool = False) -> DataFrame:
     """Every timed report with its series key and increase; repeats and corrections stay."""
-    return cumulative_to_increment(project_observations(reports)).select(*HISTORY_COLUMNS)
+    observations = project_observations(reports)
+    return cumulative_to_increment(observations, presort=presort).select(*HISTORY_COLUMNS)
 
 
 def place_increments(reports: DataFrame) -> DataFrame:

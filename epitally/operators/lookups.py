@@ -1,7 +1,7 @@
 """Give rows something that belongs to their key, without sending a hot key's rows to one task.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
-after it relies on the partitioning. These two operators do not depend on that.
+after it relies on the partitioning. These operators do not depend on that.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,6 +20,8 @@ MAX_BROADCAST_BYTES_SETTING = "spark.epitally.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 
 _SLOT_BYTES = 8
+# A sieve has so many words of 64 bits however many keys it holds, so it is safe to broadcast.
+_SIEVE_WORDS = 1 << 19
 
 
 def join_lookup(
@@ -48,6 +50,29 @@ def join_lookup(
     return cold.union(join_null_safe(rows, lookup, [*keys, "_salt"], how).drop("_salt"))
 
 
+def drop_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` are not in ``lookup``, nulls being equal.
+
+    Of a lookup too large to broadcast, one bit per hashed key still is. Only the rows whose bit is
+    set can have a match, so only they are shuffled and compared.
+    """
+    lookup = lookup.select(*keys)
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, "left_anti")
+    # Equal values of different types do not hash alike.
+    if rows.select(*keys).dtypes != lookup.dtypes:
+        return join_lookup(rows, lookup, keys, "left_anti")
+
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    sifted = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    clear, doubtful = (sifted.where(kept).drop(*sieve.columns) for kept in (~may_match, may_match))
+    return clear.union(join_lookup(doubtful, lookup, keys, "left_anti"))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether one pass over ``df`` finds it within the session's limits on rows and on bytes."""
     settings = df.sparkSession.conf

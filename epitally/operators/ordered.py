@@ -117,7 +117,11 @@ Measure = Previous | Running
 
 
 def look_back(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    presort: bool = False,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed from the rows before each row in its group.
 
@@ -125,19 +129,21 @@ def look_back(
     that tie must be interchangeable: they have to agree in every column that a measure reads.
 
     Some columns of ``df`` are sampled right away to find its hot groups; materialize it first if
-    it is costly to compute.
+    it is costly to compute. With ``presort``, each task orders its rows before the shuffle too,
+    which makes the shuffle smaller where the rows of a group resemble each other.
     """
     leading = _leading_columns(order, measures)
     cuts = find_cuts(df, keys, leading)
     if cuts and cuts.has_mass_copies and len(leading) < len(order):
         cuts = find_cuts(df, keys, order)
     if cuts is None:
-        measured = _measure_whole_groups(df, keys, order, measures)
+        measured = _measure_whole_groups(df, keys, order, measures, presort)
     elif cuts.has_mass_copies:
-        distinct = _measure_segments(count_copies(df, _COPIES), cuts, order, measures)
+        distinct = _measure_segments(count_copies(df, _COPIES), cuts, order, measures, presort)
         measured = _restore_copies(distinct, measures)
     else:
-        measured = _measure_segments(df.withColumn(_COPIES, F.lit(1)), cuts, order, measures)
+        single = df.withColumn(_COPIES, F.lit(1))
+        measured = _measure_segments(single, cuts, order, measures, presort)
     return measured.select(*df.columns, *measures)
 
 
@@ -153,8 +159,14 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
 
 
 def _measure_whole_groups(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    presort: bool,
 ) -> DataFrame:
+    if presort:
+        df = df.sortWithinPartitions(*keys, *order)
     group = Window.partitionBy(*keys).orderBy(*order)
 
     def measured(measure: Measure) -> Column:
@@ -166,13 +178,15 @@ def _measure_whole_groups(
 
 
 def _measure_segments(
-    df: DataFrame, cuts: Cuts, order: Sequence[str], measures: Mapping[str, Measure]
+    df: DataFrame, cuts: Cuts, order: Sequence[str], measures: Mapping[str, Measure], presort: bool
 ) -> DataFrame:
     rows = cuts.assign(df)
     running = {name: m for name, m in measures.items() if isinstance(m, Running)}
     if running:
         handed_on = F.broadcast(_before_segments(rows, cuts, running))
         rows = join_null_safe(rows, handed_on, [*cuts.keys, SEGMENT], "left")
+    if presort:
+        rows = rows.sortWithinPartitions(*cuts.keys, *order)
     segment = Window.partitionBy(*cuts.keys, SEGMENT).orderBy(*order)
 
     def measured(name: str, measure: Measure) -> Column:

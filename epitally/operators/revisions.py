@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.lookups import join_lookup
+from epitally.operators.lookups import drop_matches
 from epitally.schema import DATED_REPORT_COLUMNS, PLACE
 
 REVISION_KEY = ("report_date", *PLACE)
@@ -23,7 +23,7 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 def apply_revisions(reports: DataFrame, winners: DataFrame) -> DataFrame:
     """Remove all rows with a revised key, and add one for each winner that is no withdrawal."""
-    untouched = join_lookup(reports, winners.select(*REVISION_KEY), REVISION_KEY, "left_anti")
+    untouched = drop_matches(reports, winners, REVISION_KEY)
     revised = winners.where(~F.col("withdrawn")).select(
         *DATED_REPORT_COLUMNS, F.col("issued_at").alias("loaded_at"), "revision_id"
     )
@@ -32,5 +32,5 @@ def apply_revisions(reports: DataFrame, winners: DataFrame) -> DataFrame:
 
 def keep_corrections(reports: DataFrame, corrected: DataFrame) -> DataFrame:
     """Late reports together with the lake rows that corrected them beforehand, which win."""
-    untouched = join_lookup(reports, corrected.select(*REVISION_KEY), REVISION_KEY, "left_anti")
+    untouched = drop_matches(reports, corrected, REVISION_KEY)
     return untouched.unionByName(corrected, allowMissingColumns=True)

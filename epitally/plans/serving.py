@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.operators.history import full_history
 from epitally.operators.serving import LOOKBACK_DAYS, recent_daily_cases, sum_by_location
+from epitally.session import session_defaults
 from epitally.sources.catalog import (
     create_database,
     overwrite_dataset,
@@ -22,6 +23,12 @@ PARTITIONED_HISTORY = "fulldataset_partitioned"
 
 DEFAULT_DATABASE = "epitally"
 
+# A task sorts the lake rows that it reads, so it gets no more than it can hold in memory.
+_SORTABLE_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 def refresh_serving(
     spark: SparkSession,
@@ -54,7 +61,8 @@ def publish_dashboard(
 ) -> dict[str, DataFrame]:
     """Like ``refresh_serving``, from lake rows that the caller has read or chosen."""
     spark = reports.sparkSession
-    history = overwrite_dataset(full_history(reports), f"{out}/{HISTORY}", files)
+    with session_defaults(spark, _SORTABLE_SPLITS):
+        history = overwrite_dataset(full_history(reports, presort=True), f"{out}/{HISTORY}", files)
     daily = recent_daily_cases(history, as_of, days)
     daily = overwrite_dataset(daily, f"{out}/{DAILY_CASES}", files)
     totals = sum_by_location(daily, "cases", "monthly_cases")
