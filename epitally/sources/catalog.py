@@ -8,8 +8,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.functions.dates import event_date
-from epitally.sources.files import absolute_path, batched_listing, gathered_by
+from epitally.functions.dates import event_date, week_start
+from epitally.sources.files import absolute_path, batched_listing, gathered_by, parquet_codec
 
 # Warehouses that load a dataset by wildcard choke on a marker file among the Parquet files.
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -22,7 +22,8 @@ def overwrite_dataset(df: DataFrame, path: str, files: int | None = None) -> Dat
     writing loses its parallelism and not the work before it.
     """
     rows = df if files is None else df.repartition(files)
-    rows.write.mode("overwrite").options(**_NO_SUCCESS_MARKER).parquet(path)
+    writer = rows.write.mode("overwrite").options(**_NO_SUCCESS_MARKER)
+    writer.parquet(path, compression=parquet_codec(df.sparkSession))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -58,11 +59,13 @@ def publish_partitioned_table(
     if _is_registered(spark, name) and unquote(_location(spark, name)) == unquote(path):
         path += "_twin"
     _unregister(spark, successor)
-    dated = df.withColumn(day_column, event_date(time_column))
-    with gathered_by(dated, day_column) as by_day, batched_listing(spark):
+    # Gathered by week, a series' consecutive rows stay neighbours, and the shuffle packs well.
+    weekly = df.withColumn(day_column, week_start(time_column))
+    with gathered_by(weekly, day_column) as by_week, batched_listing(spark):
+        by_day = by_week.withColumn(day_column, event_date(time_column))
         writer = by_day.write.format("parquet").mode("overwrite").partitionBy(day_column)
         writer = writer.options(partitionOverwriteMode="static", **_NO_SUCCESS_MARKER)
-        writer.saveAsTable(successor, path=path)
+        writer.saveAsTable(successor, path=path, compression=parquet_codec(spark))
     _unregister(spark, name)
     rename = "ALTER TABLE IDENTIFIER(:successor) RENAME TO IDENTIFIER(:name)"
     spark.sql(rename, args={"successor": successor, "name": name})

@@ -116,6 +116,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return session_defaults(spark, {setting: str(tasks)})
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session names, or else Zstandard, which packs tighter than the default."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 @contextmanager
 def gathered_by(rows: DataFrame, column: str) -> Iterator[DataFrame]:
     """The rows arranged for writing one folder per value of ``column``, within this block.
