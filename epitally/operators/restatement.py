@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.operators.history import SERIES_KEY, SERIES_ORDER, cumulative_to_increment
-from epitally.workspace import materialize
 
 SERIES_WEEK = (*SERIES_KEY, "week")
 
@@ -23,11 +22,11 @@ def closing_counts(observations: DataFrame) -> DataFrame:
     return observations.groupBy(*SERIES_WEEK).agg(last.alias("confirmed"))
 
 
-def reopened_weeks(old_closings: DataFrame, new_closings: DataFrame) -> DataFrame:
-    """The series and weeks to difference again, each with the ``confirmed`` count it opens with.
+def opening_counts(old_closings: DataFrame, new_closings: DataFrame) -> DataFrame:
+    """The ``confirmed`` count with which each series opens each of its weeks.
 
-    ``new_closings`` are those of the series and weeks with arrivals. Besides these, a week is
-    reopened if it now opens with another count than before.
+    ``new_closings`` are those of the weeks with arrivals. Besides these, a week ``is_reopened`` if
+    it now opens with another count than before.
     """
     count = F.struct("confirmed")
     both = old_closings.select(*SERIES_WEEK, count.alias("old")).unionByName(
@@ -39,24 +38,25 @@ def reopened_weeks(old_closings: DataFrame, new_closings: DataFrame) -> DataFram
         before = F.last(closing, True).over(by_week.rowsBetween(Window.unboundedPreceding, -1))
         return F.when(before.isNull(), 0).otherwise(before["confirmed"])
 
+    is_reopened = F.isnotnull("new") | ~F.equal_null("was", "confirmed")
     return (
         both.repartition(*SERIES_KEY)
         .groupBy(*SERIES_WEEK)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .withColumns({"was": opening(F.col("old")), "confirmed": opening(F.coalesce("new", "old"))})
-        .where(F.isnotnull("new") | ~F.equal_null("was", "confirmed"))
-        .select(*SERIES_WEEK, "confirmed")
+        .select(*SERIES_WEEK, "confirmed", is_reopened.alias("is_reopened"))
     )
 
 
-def restate(rows: DataFrame, reopened: DataFrame) -> DataFrame:
-    """Give all rows of the reopened weeks their ``diff`` anew, and keep the former as ``old_diff``.
+def restate(rows: DataFrame, openings: DataFrame) -> DataFrame:
+    """Give all rows of some weeks their ``diff`` anew, and keep the former as ``old_diff``.
 
-    Of identical rows, one that ``is_new`` comes last. A week's opening count stands before its
-    rows as one without a time.
+    Of identical rows, one that ``is_new`` comes last. The opening count of each series stands
+    before its rows as one without a time, so a week can be differenced as one long run. Its rows
+    thus end up in few tasks, and can be filed by week without another shuffle.
     """
-    opened = rows.withColumnRenamed("diff", "old_diff").unionByName(reopened, True)
-    restated = cumulative_to_increment(materialize(opened), SERIES_WEEK, [*SERIES_ORDER, "is_new"])
+    opened = rows.withColumnRenamed("diff", "old_diff").unionByName(openings, True)
+    restated = cumulative_to_increment(opened, ["week"], [*SERIES_KEY, *SERIES_ORDER, "is_new"])
     return restated.where(F.isnotnull("last_update"))
 
 

@@ -118,11 +118,13 @@ def totals_as_known(
     runs = {f"before_run_{n}": day for n, day in enumerate(run_dates)}
     first_run, last_run = min(run_dates), max(run_dates)
     visible_from = F.greatest(event_date("loaded_at"), F.lit(first_run))
-    rows = observations.withColumn("visible_from", visible_from).drop("loaded_at")
+    # Rows that tie up to their count add the same to the same location, whichever comes first.
+    deciding = SERIES_ORDER[: SERIES_ORDER.index("confirmed") + 1]
+    rows = observations.select(*SERIES_KEY, *deciding, visible_from.alias("visible_from"))
     rows = look_back(
         rows.where(F.col("visible_from") <= last_run),
         SERIES_KEY,
-        [*SERIES_ORDER, "visible_from"],
+        [*deciding, "visible_from"],
         **{
             name: LastKnown(F.when(F.col("visible_from") <= day, carried_count()))
             for name, day in runs.items()

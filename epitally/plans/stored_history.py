@@ -12,20 +12,13 @@ from epitally.functions.hashing import row_hash
 from epitally.operators.history import (
     HISTORY_COLUMNS,
     OBSERVATION_COLUMNS,
-    SERIES_KEY,
     SERIES_ORDER,
     cumulative_to_increment,
     project_observations,
 )
-from epitally.operators.lookups import join_lookup
-from epitally.operators.restatement import (
-    SERIES_WEEK,
-    closing_counts,
-    net_changes,
-    reopened_weeks,
-    restate,
-)
+from epitally.operators.restatement import closing_counts, net_changes, opening_counts, restate
 from epitally.schema import LOADED_REPORT_SCHEMA
+from epitally.sources.catalog import overwrite_dataset
 from epitally.sources.files import FileSystem, batched_listing, gathered_by
 from epitally.sources.swaps import FolderSwaps
 from epitally.workspace import materialize
@@ -83,11 +76,12 @@ class StoredHistory:
         or else by a fingerprint of all its rows. Only the weeks with a new or altered row are read
         and written; of the other weeks, only the closing counts are read.
         """
-        known = self.arrivals()
-        arrived = materialize(_observations(reports))
+        known, stage = self.arrivals(), self._swaps.new_stage()
+        arrived = overwrite_dataset(_observations(reports), f"{stage}/arrived")
         fingerprint, arrival_weeks = _describe(arrived)
         arrival_id = arrival_id or fingerprint
         if arrival_id in known or not arrival_weeks:
+            self._fs.remove_staging(stage)
             return self.read(until=date.min).withColumn("copies_change", F.lit(0).cast("long"))
 
         arrived = arrived.drop("loaded_at").withColumn("is_new", F.lit(True))
@@ -96,26 +90,25 @@ class StoredHistory:
             stored = self._read("rows", weeks).withColumn("is_new", F.lit(False))
             return stored.unionByName(arrived, allowMissingColumns=True)
 
-        closings = materialize(closing_counts(with_arrivals(arrival_weeks)))
-        touched = closings.join(arrived.select(*SERIES_WEEK).distinct(), list(SERIES_WEEK))
-        series = arrived.select(*SERIES_KEY).distinct()
-        earlier = join_lookup(self._read("closings"), series, SERIES_KEY, "left_semi")
-        reopened = materialize(reopened_weeks(earlier, touched))
-
-        weeks = [row.week for row in reopened.select("week").distinct().collect()]
-        marks = reopened.select(*SERIES_WEEK, F.lit(True).alias("is_open"))
-        rows = join_lookup(with_arrivals(weeks), marks, SERIES_WEEK, "left")
-        restated = materialize(restate(rows.where("is_open"), reopened))
-
-        stage = self._swaps.new_stage()
         staged = StoredHistory(self._spark, stage)
-        staged._write("rows", rows.where(F.isnull("is_open")).unionByName(restated, True))
-        staged._write("closings", closings)
+        staged._write("closings", closing_counts(with_arrivals(arrival_weeks)))
+        openings = opening_counts(self._read("closings"), staged._read("closings"))
+        openings = overwrite_dataset(openings, f"{stage}/openings")
+        weeks = openings.where("is_reopened").agg(F.collect_set("week")).first()[0]
+
+        openings = openings.where(F.col("week").isin(weeks)).drop("is_reopened")
+        restated = restate(with_arrivals(weeks), openings)
+        # The files also hold is_new and old_diff, so the changes are found without sorting again.
+        restated.write.partitionBy("week").parquet(f"{stage}/rows")
+        with batched_listing(self._spark):
+            restated = self._spark.read.schema(restated.schema).parquet(f"{stage}/rows")
+        altered = materialize(restated.where(F.col("is_new") | ~F.equal_null("diff", "old_diff")))
+
         self._fs.write_marker(f"{stage}/arrivals/{arrival_id}")
         changed = [f"rows/week={week}" for week in weeks]
         changed += [f"closings/week={week}" for week in arrival_weeks]
         self._swaps.swap_in(stage, [*changed, f"arrivals/{arrival_id}"])
-        return net_changes(restated, HISTORY_COLUMNS)
+        return net_changes(altered, HISTORY_COLUMNS)
 
     def _weeks(self, table: str) -> set[date]:
         names = (name.partition("=") for name in self._fs.children(f"{self._root}/{table}"))
