@@ -1,6 +1,6 @@
 """A stored history that is brought up to date from newly loaded rows instead of being rebuilt."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,7 @@ class StoredHistory:
 
         With ``since`` or ``until``, only the weeks that reach into these days are read.
         """
-        weeks = [n for n in self._weeks("rows") if since < n + timedelta(weeks=1) and n <= until]
+        weeks = _reaching(self._weeks("rows"), since, until)
         return self._read("rows", weeks).select(*HISTORY_COLUMNS)
 
     def observations(self) -> DataFrame:
@@ -66,20 +66,28 @@ class StoredHistory:
         staged = StoredHistory(self._spark, stage)
         staged._write("rows", cumulative_to_increment(observations.drop("loaded_at")))
         staged._write("closings", closing_counts(staged._read("rows")))
-        self._fs.write_marker(f"{stage}/arrivals/{arrival_id or _describe(observations)[0]}")
+        self._fs.write_marker(f"{stage}/arrivals/{arrival_id or _fingerprint(observations)}")
         self._swaps.swap_in(stage, ["rows", "closings", "arrivals"])
 
-    def add(self, reports: DataFrame, arrival_id: str | None = None) -> DataFrame:
+    def add(
+        self,
+        reports: DataFrame,
+        arrival_id: str | None = None,
+        since: date = date.min,
+        columns: Sequence[str] = HISTORY_COLUMNS,
+    ) -> DataFrame:
         """Add lake rows, and return the history rows that this changed, with ``copies_change``.
 
         An arrival that the history already holds changes nothing. It is known by ``arrival_id``,
         or else by a fingerprint of all its rows. Only the weeks with a new or altered row are read
         and written; of the other weeks, only the closing counts are read.
+
+        All rows are stored whole. The changes are told only for the weeks that reach ``since`` or
+        later, and by ``columns``, which must include ``diff``.
         """
         known, stage = self.arrivals(), self._swaps.new_stage()
         arrived = overwrite_dataset(_observations(reports), f"{stage}/arrived")
-        fingerprint, arrival_weeks = _describe(arrived)
-        arrival_id = arrival_id or fingerprint
+        arrival_id, arrival_weeks = arrival_id or _fingerprint(arrived), _weeks_of(arrived)
         if arrival_id in known or not arrival_weeks:
             self._fs.remove_staging(stage)
             return self.read(until=date.min).withColumn("copies_change", F.lit(0).cast("long"))
@@ -94,7 +102,7 @@ class StoredHistory:
         staged._write("closings", closing_counts(with_arrivals(arrival_weeks)))
         openings = opening_counts(self._read("closings"), staged._read("closings"))
         openings = overwrite_dataset(openings, f"{stage}/openings")
-        weeks = openings.where("is_reopened").agg(F.collect_set("week")).first()[0]
+        weeks = _weeks_of(openings.where("is_reopened"))
 
         openings = openings.where(F.col("week").isin(weeks)).drop("is_reopened")
         restated = restate(with_arrivals(weeks), openings)
@@ -102,13 +110,15 @@ class StoredHistory:
         restated.write.partitionBy("week").parquet(f"{stage}/rows")
         with batched_listing(self._spark):
             restated = self._spark.read.schema(restated.schema).parquet(f"{stage}/rows")
-        altered = materialize(restated.where(F.col("is_new") | ~F.equal_null("diff", "old_diff")))
+        told = restated.where(F.col("week").isin(_reaching(weeks, since)))
+        altered = told.where(F.col("is_new") | ~F.equal_null("diff", "old_diff"))
+        altered = materialize(altered.select(*columns, "is_new", "old_diff"))
 
         self._fs.write_marker(f"{stage}/arrivals/{arrival_id}")
         changed = [f"rows/week={week}" for week in weeks]
         changed += [f"closings/week={week}" for week in arrival_weeks]
         self._swaps.swap_in(stage, [*changed, f"arrivals/{arrival_id}"])
-        return net_changes(altered, HISTORY_COLUMNS)
+        return net_changes(altered, columns)
 
     def _weeks(self, table: str) -> set[date]:
         names = (name.partition("=") for name in self._fs.children(f"{self._root}/{table}"))
@@ -131,8 +141,15 @@ def _observations(reports: DataFrame) -> DataFrame:
     return observations.withColumn("week", week_start("last_update"))
 
 
-def _describe(observations: DataFrame) -> tuple[str, list[date]]:
-    """A fingerprint that does not depend on the order of the rows, and their weeks."""
+def _weeks_of(rows: DataFrame) -> list[date]:
+    return [row.week for row in rows.select("week").distinct().collect()]
+
+
+def _reaching(weeks: Collection[date], since: date, until: date = date.max) -> list[date]:
+    return [week for week in weeks if since - week < timedelta(weeks=1) and week <= until]
+
+
+def _fingerprint(observations: DataFrame) -> str:
+    """A fingerprint that does not depend on the order of the rows."""
     checksum = F.sum(row_hash(observations.columns).cast("decimal(19,0)"))
-    fingerprint = F.concat_ws("_", F.count("*"), checksum)
-    return tuple(observations.agg(fingerprint, F.collect_set("week")).first())
+    return observations.agg(F.concat_ws("_", F.count("*"), checksum)).first()[0]

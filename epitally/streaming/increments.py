@@ -25,6 +25,9 @@ from epitally.streaming.runner import drain
 from epitally.streaming.sinks import AppendedTable, SnapshotTable
 from epitally.workspace import materialize
 
+# All that the totals need to know of a history row.
+_SUMMED_COLUMNS = (*LOCATION, "last_update", "diff")
+
 
 def track_serving_totals(
     reports: DataFrame, store: str, as_of: date, days: int = LOOKBACK_DAYS
@@ -131,8 +134,13 @@ class _RecentTotals:
         return f"batch-{batch_id}" in self.history.arrivals()
 
     def add(self, batch: DataFrame, batch_id: int, as_of: date) -> None:
-        store = self.history.add if self.history.arrivals() else self.history.rebuild
-        self.update(as_of, None if self.holds(batch_id) else store(batch, f"batch-{batch_id}"))
+        arrival_id, changes = f"batch-{batch_id}", None
+        if not self.history.arrivals():
+            self.history.rebuild(batch, arrival_id)
+        elif not self.holds(batch_id):
+            summed_from = self._summed()[0] or date.min
+            changes = self.history.add(batch, arrival_id, summed_from, _SUMMED_COLUMNS)
+        self.update(as_of, changes)
 
     def update(self, as_of: date, changes: DataFrame | None = None) -> None:
         """Apply the last arrival's ``changes`` and move the look-back; failing that, sum anew."""

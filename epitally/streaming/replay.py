@@ -12,6 +12,9 @@ from epitally.streaming.runner import read_inbox
 
 Result = TypeVar("Result")
 
+# A slice of time often comes from a few input files. Delivered as few, it would leave cores idle.
+_ROWS_PER_FILE = 250_000
+
 
 def time_slices(rows: DataFrame, time_column: str, n_slices: int) -> list[DataFrame]:
     """Part all rows into slices of about equal size, oldest first. Equal times stay together."""
@@ -35,6 +38,7 @@ def replay(
     The job stops after every slice and starts again from its saved progress.
     """
     for rows in slices:
-        rows.select(*schema.names).write.mode("append").parquet(inbox)
+        writer = rows.select(*schema.names).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.mode("append").parquet(inbox)
         result = job(read_inbox(rows.sparkSession, inbox, schema))
     return result

@@ -156,3 +156,13 @@ def test_an_arrival_opens_only_the_weeks_that_it_changes(spark, tmp_path):
         path.write_bytes(content)
     assert len(others) == 3
     assert_same_rows(stored.read(), full_history(frame(spark, rows)))
+
+
+def test_changes_can_be_told_in_part_while_all_rows_are_stored(spark, tmp_path):
+    old = [report("2021-03-02", 20), report("2021-03-20", 50)]
+    late = [report("2021-03-01", 5), report("2021-03-19", 45)]
+    stored = StoredHistory(spark, str(tmp_path))
+    stored.rebuild(frame(spark, old))
+    changes = stored.add(frame(spark, late), "late", date(2021, 3, 21), ["confirmed", "diff"])
+    assert rows_of(changes) == [(45, 25, 1), (50, 5, 1), (50, 30, -1)]
+    assert_same_rows(stored.read(), full_history(frame(spark, old + late)))

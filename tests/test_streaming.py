@@ -118,3 +118,11 @@ def test_an_alert_is_raised_once_by_the_batch_that_completes_it(spark, tmp_path)
         play([frame(spark, [row])], monitors.raise_surge_alerts, tmp_path).count() for row in rows
     ]
     assert raised == [0, 1, 1]
+
+
+def test_a_large_slice_is_delivered_in_several_files(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1)
+    replay([rows], str(tmp_path), rows.schema, lambda stream: None)
+    delivered = spark.read.parquet(str(tmp_path))
+    assert len(delivered.inputFiles()) == 3
+    assert delivered.distinct().count() == delivered.count() == 600_000
